@@ -27,9 +27,9 @@ def term_ids(terms: DataFrame) -> DataFrame:
 
 
 def repository_ids(repositories: DataFrame) -> DataFrame:
-    """`repository_fk` by loosely written `repository_name`."""
+    """`repository_fk` by loosely written `repository_name`. A blank name means no repository."""
     name = loose_name("repository_name").alias("repository_name")
-    return lowest_ids(repositories, name, "repository_fk")
+    return lowest_ids(repositories.where(F.col("repository_name") != ""), name, "repository_fk")
 
 
 def term_name(metadata_key: Column) -> Column:
