@@ -1,4 +1,7 @@
-"""Casts from cell text that give null, never an error, for text of the wrong form."""
+"""Casts from cell text that give null, never an error, for text of the wrong form.
+
+Each checks the form first: Spark's casts accept more, and a failing one is slow.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -7,7 +10,8 @@ from pyspark.sql import types as T
 
 def whole_number(text: Column) -> Column:
     """A 64-bit integer. Spreadsheets write 20 as `20.0`, which counts; `7.5` does not."""
-    return F.regexp_extract(text, r"^([+-]?[0-9]+)(?:\.0+)?\z", 1).try_cast("long")
+    digits = F.substring_index(text, ".", 1)
+    return F.when(text.rlike(r"^[+-]?[0-9]+(?:\.0+)?\z"), digits.try_cast("long"))
 
 
 def finite_number(text: Column) -> Column:

@@ -20,48 +20,75 @@ _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
 _SCALAR = rf'"({_STRING_BODY})"|(?<=[:,\[\s])({_NUMBER})(?=\s*+[,\]}}])'
 _TAGGED_SCALAR = rf'"([^:"]++):"|("):({_STRING_BODY}")'
 
+# Nearly all metadata nests no more than once. That much a pattern can validate, and much faster.
+_SPACE = r"[ \t\r\n]*+"
+_VALID_STRING = r'"(?:[^"\\\x00-\x1F]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
+_FLAT = f"(?:{_VALID_STRING}|{_NUMBER}|true|false|null)"
+_KEY = f"{_VALID_STRING}{_SPACE}:{_SPACE}"
+_ITEMS = rf"{_SPACE}(?:%s{_SPACE}(?:,{_SPACE}(?![\]}}])|(?=[\]}}])))*+"
+_NESTED_ONCE = rf"(?:{_FLAT}|\[{_ITEMS % _FLAT}\]|\{{{_ITEMS % (_KEY + _FLAT)}\}})"
+_SHALLOW_OBJECT = rf"^{_SPACE}\{{{_ITEMS % (_KEY + _NESTED_ONCE)}\}}{_SPACE}\z"
+
 _END_MARK = "end"
+_ENTRIES = "array<struct<key: string, tagged: string>>"
 _MEMBERS = T.MapType(T.StringType(), T.StringType())
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def is_object(text: Column | str) -> Column:
     """Whether the text is exactly one valid JSON object."""
-    return _parse(text, _MEMBERS).isNotNull()
+    shallow = F.coalesce(F.rlike(text, F.lit(_SHALLOW_OBJECT)), F.lit(False))
+    return shallow | _parse(text, _MEMBERS).isNotNull()
 
 
 def object_keys(text: Column | str, normalize: Callable[[Column], Column]) -> Column:
     """The distinct normalized top-level keys; null unless the text is a JSON object."""
-    keys = F.map_keys(_parse(text, _MEMBERS))
-    return F.array_distinct(F.transform(keys, lambda key: normalize(_string(key))))
+    keys = F.transform(F.json_object_keys(text), normalize)
+    return F.when(is_object(text), F.array_distinct(keys))
 
 
 def object_entries(
     text: Column | str, normalize: Callable[[Column], Column] = lambda key: key
 ) -> Column:
-    """The top-level entries as structs of `key`, `type` and `value`; null unless an object.
+    """The top-level entries as structs of `key` and `tagged`; null unless the text is an object.
 
-    Among keys that are equal once normalized, the last in the text wins. A value is a string's
-    content, null for JSON null, and otherwise compact JSON text.
+    Among keys that are equal once normalized, the last in the text wins. Read `tagged` with
+    `value_text` and `value_type`, best after exploding, where they run as generated code.
     """
 
-    def placed(member: Column, place: Column) -> Column:
-        key = normalize(_string(member["key"]))
-        return F.struct(key.alias("key"), place.alias("place"), member["value"].alias("tagged"))
+    def entries(members: Column, keys: Column) -> Column:
+        pairs = F.arrays_zip(keys, F.map_values(members)).cast(_ENTRIES)
+        repeats = F.size(F.array_distinct(keys)) < F.size(keys)
+        return F.when(repeats, _last_of_each_key(pairs)).otherwise(pairs)
 
-    def last_of_each_key(ordered: Column) -> Column:
-        return F.filter(
-            ordered, lambda entry, i: ~entry["key"].eqNullSafe(F.get(ordered, i + 1)["key"])
-        )
+    return using(
+        _parse(text, _MEMBERS),
+        lambda members: using(
+            F.transform(F.map_keys(members), lambda key: normalize(_string(key))),
+            lambda keys: entries(members, keys),
+        ),
+    )
 
-    def decoded(entry: Column) -> Column:
-        tagged = entry["tagged"]
-        return F.struct(
-            entry["key"].alias("key"), _type(tagged).alias("type"), _value(tagged).alias("value")
-        )
 
-    by_key = F.sort_array(F.transform(F.map_entries(_parse(text, _MEMBERS)), placed))
-    return F.transform(using(by_key, last_of_each_key), decoded)
+def value_type(tagged: Column) -> Column:
+    """`string`, `number`, `boolean`, `null`, `array` or `object`."""
+    return (
+        F.when(tagged.startswith(":"), "string")
+        .when(tagged.endswith(":"), "number")
+        .when(tagged.startswith("["), "array")
+        .when(tagged.startswith("{"), "object")
+        .when(tagged.isNull(), "null")
+        .otherwise("boolean")
+    )
+
+
+def value_text(tagged: Column) -> Column:
+    """A string's content, null for JSON null, and otherwise compact JSON text."""
+    return (
+        F.when(tagged.startswith(":"), _string(tagged))
+        .when(tagged.endswith(":"), F.substring_index(tagged, ":", 1))
+        .otherwise(F.regexp_replace(_unescape_surrogates(tagged), _TAGGED_SCALAR, "$1$2$3"))
+    )
 
 
 def records_at(text: Column | str, path: Sequence[str], fields: Sequence[str]) -> Column:
@@ -79,7 +106,7 @@ def records_at(text: Column | str, path: Sequence[str], fields: Sequence[str]) -
 
     def member(record: Column, name: str) -> Column:
         from_end = F.array_position(F.reverse(F.map_keys(record)), f":{name}").cast("int")
-        last_value = using(F.element_at(F.map_values(record), -from_end), _value)
+        last_value = using(F.element_at(F.map_values(record), -from_end), value_text)
         return F.when(from_end > 0, F.struct(last_value.alias("value"))).alias(name)
 
     return F.transform(records, lambda record: F.struct(*[member(record, f) for f in fields]))
@@ -99,23 +126,17 @@ def _string(tagged: Column) -> Column:
     return F.substr(tagged, F.lit(2))
 
 
-def _type(tagged: Column) -> Column:
-    return (
-        F.when(tagged.startswith(":"), "string")
-        .when(tagged.endswith(":"), "number")
-        .when(tagged.startswith("["), "array")
-        .when(tagged.startswith("{"), "object")
-        .when(tagged.isNull(), "null")
-        .otherwise("boolean")
-    )
-
-
-def _value(tagged: Column) -> Column:
-    return (
-        F.when(tagged.startswith(":"), _string(tagged))
-        .when(tagged.endswith(":"), F.substring_index(tagged, ":", 1))
-        .otherwise(F.regexp_replace(_unescape_surrogates(tagged), _TAGGED_SCALAR, "$1$2$3"))
+def _last_of_each_key(entries: Column) -> Column:
+    """Sort by key and place, and keep each entry that the next one doesn't repeat."""
+    placed = F.transform(
+        entries, lambda entry, at: F.struct(entry["key"].alias("key"), at, entry.alias("entry"))
     )
+    return using(
+        F.sort_array(placed),
+        lambda ordered: F.filter(
+            ordered, lambda this, index: ~this["key"].eqNullSafe(F.get(ordered, index + 1)["key"])
+        ),
+    )["entry"]
 
 
 def _unescape_surrogates(nested: Column) -> Column:

@@ -13,7 +13,7 @@ NON_ASCII = r"[^\x00-\x7F]"
 
 def strip_non_ascii(text: Column | str) -> Column:
     """Delete every character above U+007F; nothing is transliterated."""
-    return F.regexp_replace(text, NON_ASCII, "")
+    return F.regexp_replace(text, f"{NON_ASCII}++", "")
 
 
 def clean_text(text: Column | str) -> Column:
@@ -52,6 +52,11 @@ def any_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.or_, conditions, F.lit(False))
 
 
+def has_word(text: Column, word: str) -> Column:
+    """Whether a lower-case word of ASCII letters and digits occurs whole, in any case."""
+    return F.lower(text).contains(word) & text.rlike(f"(?i)(?<![a-z0-9]){word}(?![a-z0-9])")
+
+
 def words(*texts: Column | str) -> Column:
     """All runs of letters and digits in the texts, lower-cased, in order; nulls hold none."""
     return F.regexp_extract_all(F.lower(F.concat_ws(" ", *texts)), F.lit(r"[\p{L}\p{N}]+"), 0)

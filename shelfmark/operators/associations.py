@@ -6,20 +6,26 @@ from pyspark.sql import functions as F
 from shelfmark.operators.joins import lookup
 from shelfmark.runtime import materialize
 
+# The excess of a rare cue is shrunk as if it had this many more sightings that told nothing.
+_NEUTRAL_SIGHTINGS = 20
+
 
 def significant_associations(
-    sightings: DataFrame, shares: DataFrame, min_deviations: float, min_sightings: int = 1
+    sightings: DataFrame, shares: DataFrame, min_deviations: float, min_excess: float
 ) -> DataFrame:
-    """The pairs of `cue` and `outcome` that are seen together significantly often.
+    """The pairs of `cue` and `outcome` that are seen together clearly more often than expected.
 
-    `shares` holds each outcome's overall `share`. A pair is significant if its count lies more
-    than `min_deviations` standard deviations above what that share predicts. Returns the pair with
-    `together`, the `cue_total` and the `share`; the result is sparse however many cues there are.
+    `shares` holds each outcome's overall `share`. A pair's `excess` is how much likelier than that
+    the outcome is beside the cue. It must reach `min_excess`, and lie `min_deviations` standard
+    deviations above chance. A cue's excesses sum to less than 1, so the result is always sparse.
     """
     counts = materialize(sightings.groupBy("cue", "outcome").agg(F.count("*").alias("together")))
-    totals = counts.groupBy("cue").agg(F.sum("together").alias("cue_total"))
-    together, expected = F.col("together"), F.col("cue_total") * F.col("share")
-    deviation = F.sqrt(expected * (1 - F.col("share")))
-    return lookup(lookup(counts, totals, "cue"), shares, "outcome", "inner").where(
-        (together >= min_sightings) & (together - expected > min_deviations * deviation)
+    totals = counts.groupBy("cue").agg(F.sum("together").alias("total"))
+    share, total = F.col("share"), F.col("total")
+    surplus = F.col("together") - total * share
+    return (
+        lookup(lookup(counts, totals, "cue"), shares, "outcome", "inner")
+        .where(surplus > min_deviations * F.sqrt(total * share * (1 - share)))
+        .select("cue", "outcome", share, (surplus / (total + _NEUTRAL_SIGHTINGS)).alias("excess"))
+        .where(F.col("excess") >= min_excess)
     )

@@ -11,13 +11,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.operators.joins import lookup, matching, unmatched
+from shelfmark.operators.joins import lookup, matching
 from shelfmark.operators.selection import stack
 from shelfmark.runtime import materialize, measure
 
 _LINKS_PER_MERGE = 2_000_000
 _LEVELS_PER_UNION = 32
-_STEPS_PER_CHECKPOINT = 5
 
 
 def connected_components(members: DataFrame) -> DataFrame:
@@ -103,36 +102,11 @@ def hops_from(start: DataFrame, members: DataFrame) -> DataFrame:
             levels = [materialize(stack(levels).hint("rebalance"))]
         touched = matching(ties, frontier.join_side, "node")
         entered = touched.groupBy("group").agg(F.min("node").alias("via"))
-        # A neighbour of the frontier is either new or in one of the last two levels.
-        unseen = unmatched(unmatched(ties, frontier.join_side, "node"), previous.join_side, "node")
-        reached = lookup(unseen, entered, "group", "inner")
-        previous, frontier = frontier, measure(reached.groupBy("node").agg(F.min("via").alias("via")))
+        reached = lookup(ties, entered, "group", "inner").select("node", "via")
+        # A neighbour of the frontier is new unless it is in one of the last two levels.
+        seen = stack([frontier.rows, previous.rows]).select("node")
+        ways = stack([reached, seen]).groupBy("node")
+        via = F.when(F.every(F.col("via").isNotNull()), F.min("via"))
+        new = ways.agg(via.alias("via")).dropna()
+        previous, frontier = frontier, measure(new)
         hops += 1
-
-
-def page_rank(links: DataFrame, steps: int, damping: float) -> DataFrame:
-    """`node`, `degree` and `score` after a fixed number of steps over undirected links.
-
-    Takes distinct pairs of `left` and `right` nodes. Scores start out equal and sum to 1.
-    """
-    both_ways = F.array(
-        F.struct(F.col("left").alias("node"), F.col("right").alias("neighbour")),
-        F.struct(F.col("right").alias("node"), F.col("left").alias("neighbour")),
-    )
-    arrows = materialize(links.select(F.inline(both_ways)))
-    nodes = measure(arrows.groupBy("node").agg(F.count("*").alias("degree")))
-    even_share = 1 / max(nodes.row_count, 1)
-    scores = nodes.rows.withColumn("score", F.lit(even_share))
-    for step in range(1, steps + 1):
-        shares = scores.select("node", (F.col("score") / F.col("degree")).alias("share"))
-        scores = (
-            lookup(arrows, shares, "node", "inner")
-            .groupBy(F.col("neighbour").alias("node"))
-            .agg(
-                F.count("*").alias("degree"),
-                ((1 - damping) * even_share + damping * F.sum("share")).alias("score"),
-            )
-        )
-        if step % _STEPS_PER_CHECKPOINT == 0:
-            scores = materialize(scores)
-    return scores

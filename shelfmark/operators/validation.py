@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Row
-from pyspark.sql import functions as F
 
 from shelfmark.errors import RejectedInput
 from shelfmark.functions.text import any_of

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfmark.functions.evaluation import once
 from shelfmark.functions.text import clean_text, format_url
-from shelfmark.operators.joins import distinct_keys, lookup, matching
+from shelfmark.operators.joins import lookup, matching
 from shelfmark.operators.validation import reject_any
 from shelfmark.runtime import materialize, measure
 from shelfmark.sources import archive
@@ -20,7 +20,7 @@ STRICT_ITEMS = {"title": "title", "summary": "summary", "taxon": "taxon", "gdsTy
 def annotate(
     rows: DataFrame, replies: DataFrame, items: Sequence[str] = ANNOTATION_ITEMS
 ) -> DataFrame:
-    """Cleaned items, landing URL and repository name for each distinct `dataset_accession`.
+    """Add cleaned items, landing URL and repository name to rows with distinct accessions.
 
     A lookup never fails the job. If it finds nothing, or one of the wanted items is empty, the
     texts are blank. Accessions that aren't the archive's have a blank repository name too.
@@ -32,7 +32,7 @@ def annotate(
     texts = {name: clean_text(archive.item_value("items", name)) for name in items}
     texts["dataset_landing_url"] = format_url(archive.LANDING_URL, accession)
     return _look_up(rows, replies).select(
-        accession,
+        *rows.columns,
         *[F.when(found, text).otherwise("").alias(name) for name, text in texts.items()],
         F.when(in_archive, archive.ARCHIVE_NAME).otherwise("").alias("repository_name"),
     )
@@ -50,12 +50,12 @@ def annotate_strictly(
     items: Mapping[str, str] = STRICT_ITEMS,
     raise_on_failure: bool = False,
 ) -> DataFrame:
-    """Uncleaned items for each distinct accession of any form; `failure` names a failed request."""
+    """Add uncleaned items to distinct accessions of any form; `failure` names a failed request."""
     found = F.col("items").isNotNull()
     failure = F.when(F.col("record_id").isNull(), "search").when(~found, "summary")
     landing_url = format_url(archive.LANDING_URL, "dataset_accession")
     annotations = _look_up(rows, replies).select(
-        "dataset_accession",
+        *rows.columns,
         *[archive.item_value("items", item).alias(name) for item, name in items.items()],
         F.when(found, landing_url).alias("dataset_landing_url"),
         F.when(found, archive.ARCHIVE_NAME).alias("repository_name"),
@@ -68,13 +68,11 @@ def annotate_strictly(
 
 
 def _look_up(rows: DataFrame, replies: DataFrame) -> DataFrame:
-    """Each distinct accession with its `record_id` and summary `items`, null where that fails."""
-    accessions = distinct_keys(rows, "dataset_accession")
-    searched = _with_latest_body(accessions, "dataset_accession", replies, "search")
-    identified = searched.select("dataset_accession", archive.record_id("body").alias("record_id"))
-    return _with_latest_body(identified, "record_id", replies, "summary").select(
-        "dataset_accession", "record_id", once(archive.named_items("body")).alias("items")
-    )
+    """The rows with their `record_id` and summary `items`, which are null where that fails."""
+    searched = _with_latest_body(rows, "dataset_accession", replies, "search")
+    identified = searched.withColumn("record_id", archive.record_id("body")).drop("body")
+    summarized = _with_latest_body(identified, "record_id", replies, "summary")
+    return summarized.withColumn("items", once(archive.named_items("body")))
 
 
 def _with_latest_body(rows: DataFrame, key: str, replies: DataFrame, endpoint: str) -> DataFrame:

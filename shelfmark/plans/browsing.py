@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.errors import RejectedInput
-from shelfmark.functions.text import any_of, loose_value
+from shelfmark.functions.text import any_of, has_word, loose_value
 from shelfmark.operators.joins import follow, matching
 from shelfmark.operators.selection import top_per_group
 from shelfmark.plans.natural_keys import with_term_names
@@ -97,10 +97,7 @@ def search_by_keywords(catalog: Catalog, keywords: Sequence[str]) -> DataFrame:
 
     def found_in(*texts: str) -> Column:
         text = F.concat_ws(" ", *texts)
-        return sum(
-            text.rlike(f"(?i)(?<![a-z0-9]){word}(?![a-z0-9])").cast("long") * (1 << bit)
-            for bit, word in enumerate(words)
-        )
+        return sum(has_word(text, word).cast("long") * (1 << bit) for bit, word in enumerate(words))
 
     analyses = catalog.read("canned_analysis").withColumn(
         "in_analysis", found_in("canned_analysis_title", "canned_analysis_description")
@@ -127,8 +124,8 @@ def search_by_keywords(catalog: Catalog, keywords: Sequence[str]) -> DataFrame:
 
 def metadata_facets(catalog: Catalog, values_per_term: int = 10) -> DataFrame:
     """Each term's most common values, counted in distinct analyses."""
-    values = _named_metadata(catalog).select("id", "term_name", loose_value("value").alias("value"))
-    stated = matching(values.where(F.col("value") != ""), catalog.read("canned_analysis"), "id")
+    rows = matching(_named_metadata(catalog), catalog.read("canned_analysis"), "id")
+    stated = rows.where(F.trim("value") != "").withColumn("value", loose_value("value"))
     # No stated value is null, so null marks the count for a whole term.
     counts = materialize(
         stated.groupingSets([["term_name", "value"], ["term_name"]], "term_name", "value").agg(

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.functions.dates import day_literal
-from shelfmark.operators.joins import follow, lookup, unmatched
+from shelfmark.operators.joins import distinct_keys, follow, lookup, unmatched
 from shelfmark.operators.numbering import with_next_ids
 from shelfmark.operators.selection import keep_last, stack
 from shelfmark.plans.annotations import annotate_as_datasets
@@ -65,7 +65,7 @@ def backfill_annotations(catalog: Catalog, replies: DataFrame) -> DataFrame:
         & is_archive_accession(F.col("dataset_accession"))
     ).select("id", "dataset_accession")
     # A failed lookup leaves the landing URL blank.
-    found = annotate_as_datasets(untitled, replies).where(
+    found = annotate_as_datasets(distinct_keys(untitled, "dataset_accession"), replies).where(
         F.col("dataset_title").isNotNull() & (F.col("dataset_landing_url") != "")
     )
     filled = measure(lookup(untitled, found.drop("repository_name"), "dataset_accession", "inner"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfmark.functions.dates import day_literal
 from shelfmark.functions.text import null_if_in
-from shelfmark.operators.joins import lookup
+from shelfmark.operators.joins import distinct_keys, lookup
 from shelfmark.operators.numbering import dense_ids
 from shelfmark.operators.selection import keep_first, stack
 from shelfmark.plans.annotations import annotate_as_datasets
@@ -30,17 +30,16 @@ def datasets_from_analyses(
     submissions: DataFrame, replies: DataFrame, repository_fk: int = ARCHIVE_REPOSITORY
 ) -> DataFrame:
     """Each `source_file`'s distinct accessions as datasets. An accession is looked up once."""
-    named = materialize(submissions.select("source_file", "dataset_accession").dropna().distinct())
-    return _described(named, replies, repository_fk)
+    described = _described(distinct_keys(submissions, "dataset_accession"), replies, repository_fk)
+    named = submissions.select("source_file", "dataset_accession").dropna().distinct()
+    return lookup(named, described, "dataset_accession")
 
 
-def _described(rows: DataFrame, replies: DataFrame, repository_fk: int) -> DataFrame:
+def _described(accessions: DataFrame, replies: DataFrame, repository_fk: int) -> DataFrame:
     """Add the archive's texts, which are null rather than blank where the lookup found none."""
-    annotations = annotate_as_datasets(rows, replies).select(
-        "dataset_accession", *[null_if_in(F.col(name), [""]).alias(name) for name in DATASET_TEXTS]
-    )
-    described = lookup(rows, annotations, "dataset_accession")
-    return described.withColumn("repository_fk", F.lit(repository_fk).cast("long"))
+    columns = {name: null_if_in(F.col(name), [""]) for name in DATASET_TEXTS}
+    columns["repository_fk"] = F.lit(repository_fk).cast("long")
+    return annotate_as_datasets(accessions, replies).withColumns(columns).drop("repository_name")
 
 
 def datasets_from_portal(replies: DataFrame, repository_fk: int = PORTAL_REPOSITORY) -> DataFrame:
@@ -111,7 +110,7 @@ def build_dataset_table(
     alone, so a stopped run is simply started again.
     """
     mentions = submissions.select("dataset_accession", "source_file", "row_id").dropna()
-    firsts = materialize(keep_first(mentions, ["dataset_accession"], ["source_file", "row_id"]))
+    firsts = keep_first(mentions, ["dataset_accession"], ["source_file", "row_id"])
     submitted = _described(firsts, archive_replies, ARCHIVE_REPOSITORY)
     sources = [submitted, datasets_from_portal(portal_replies)]
     lined_up = stack(rows.withColumn("source", F.lit(rank)) for rank, rows in enumerate(sources))

@@ -1,4 +1,4 @@
-"""Fetching the archive's replies for accessions that the catalog lacks."""
+"""Fetching replies from the archive and from the data portal."""
 
 from dataclasses import dataclass
 from operator import itemgetter
@@ -7,11 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.functions.text import format_url
-from shelfmark.operators.joins import lookup, missing_keys
+from shelfmark.operators.joins import distinct_keys, lookup, missing_keys
 from shelfmark.operators.numbering import highest_value
 from shelfmark.operators.selection import keep_last
 from shelfmark.runtime import materialize
-from shelfmark.schemas import TIME
 from shelfmark.sources import archive
 from shelfmark.sources.remote import Service
 from shelfmark.storage.catalog import Catalog
@@ -76,6 +75,12 @@ def fetch_missing_accessions(
     )
 
 
+def fetch_portal_replies(pages: DataFrame, service: Service) -> DataFrame:
+    """Post to each distinct `url` of the portal's search, and return the replies as a log."""
+    requests = distinct_keys(pages, "url").withColumn("payload", F.lit(""))
+    return materialize(_stamped(service.answer(requests, "url"), first_id=1))
+
+
 def _fetch(
     catalog: Catalog,
     keys: DataFrame,
@@ -89,9 +94,10 @@ def _fetch(
     unseen = missing_keys(keys, settled.where(F.col("endpoint") == endpoint), "request_key")
     url = format_url(archive.REQUEST_URLS[endpoint], "request_key")
     requests = unseen.withColumns({"endpoint": F.lit(endpoint), "url": url})
-    stamps = {
-        "endpoint": F.lit(endpoint),
-        "fetched_at": F.current_timestamp().cast(TIME),
-        "reply_id": F.monotonically_increasing_id() + highest_value(log, "reply_id") + 1,
-    }
-    catalog.append("fetched_reply", service.answer(requests, "request_key").withColumns(stamps))
+    replies = service.answer(requests, "request_key").withColumn("endpoint", F.lit(endpoint))
+    catalog.append("fetched_reply", _stamped(replies, highest_value(log, "reply_id") + 1))
+
+
+def _stamped(replies: DataFrame, first_id: int) -> DataFrame:
+    reply_id = F.monotonically_increasing_id() + first_id
+    return replies.withColumns({"reply_id": reply_id, "fetched_at": F.localtimestamp()})

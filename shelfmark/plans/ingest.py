@@ -13,13 +13,13 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.functions.strict_json import object_entries, object_keys
+from shelfmark.functions.strict_json import object_entries, object_keys, value_text
 from shelfmark.functions.text import strip_non_ascii
-from shelfmark.operators.joins import follow, lookup, missing_keys, unmatched
+from shelfmark.operators.joins import distinct_keys, follow, lookup, unmatched
 from shelfmark.operators.numbering import with_next_ids
-from shelfmark.operators.selection import stack
+from shelfmark.operators.surrogate_keys import Resolved, get_or_create
 from shelfmark.plans.annotations import annotate_as_datasets
-from shelfmark.plans.natural_keys import repository_ids, term_ids, term_name, with_dataset_keys
+from shelfmark.plans.natural_keys import repository_ids, term_name
 from shelfmark.plans.publishing import AUDITED_TABLES, Batch, finish_interrupted
 from shelfmark.plans.screening import screen
 from shelfmark.runtime import concurrently, materialize
@@ -45,40 +45,37 @@ class EnsuredDatasets(NamedTuple):
     keyed_rows: DataFrame
 
 
-def new_datasets(catalog: Catalog, rows: DataFrame, replies: DataFrame) -> DataFrame:
-    """A numbered, annotated dataset for each accession in `rows` that the catalog lacks."""
-    datasets = catalog.read("dataset")
-    annotated = annotate_as_datasets(missing_keys(rows, datasets, "dataset_accession"), replies)
+def resolve_datasets(catalog: Catalog, rows: DataFrame, replies: DataFrame) -> EnsuredDatasets:
+    """Key the rows, making an annotated dataset for each accession that the catalog lacks."""
+    key = "dataset_accession"
+    resolved = get_or_create(distinct_keys(rows, key), key, catalog.read("dataset"), F.col(key))
+    annotated = annotate_as_datasets(resolved.created, replies)
     housed = lookup(annotated, repository_ids(catalog.read("repository")), "repository_name")
-    numbered = with_next_ids(materialize(housed), datasets, ["dataset_accession"])
-    return numbered.select("id", *DATASET_FILE.names)
+    ids = resolved.ids.select(key, F.col("id").alias("dataset_fk"))
+    return EnsuredDatasets(housed.select("id", *DATASET_FILE.names), lookup(rows, ids, key))
 
 
-def new_terms(catalog: Catalog, rows: DataFrame) -> DataFrame:
-    """A numbered term for each `term_name` in `rows` that the catalog lacks."""
-    terms = catalog.read("term")
-    numbered = with_next_ids(missing_keys(rows, term_ids(terms), "term_name"), terms, ["term_name"])
-    return numbered.select("id", "term_name", F.lit("").alias("term_description"))
+def resolve_terms(catalog: Catalog, names: DataFrame) -> Resolved:
+    """Give each distinct `term_name` its `term_fk`, making the terms that the catalog lacks."""
+    ids, created = get_or_create(names, "term_name", catalog.read("term"), F.lower("term_name"))
+    terms = created.select("id", "term_name", F.lit("").alias("term_description"))
+    return Resolved(ids.withColumnRenamed("id", "term_fk"), terms)
 
 
 def ensure_datasets(catalog: Catalog, rows: DataFrame, replies: DataFrame) -> EnsuredDatasets:
     """Store a dataset for every accession in `rows` that lacks one."""
-    created = new_datasets(catalog, rows, replies)
+    resolved = resolve_datasets(catalog, rows, replies)
+    created = materialize(resolved.created)
     catalog.append("dataset", created)
-    return EnsuredDatasets(created, with_dataset_keys(rows, catalog.read("dataset")))
+    return EnsuredDatasets(created, resolved.keyed_rows)
 
 
 def ensure_terms(catalog: Catalog, rows: DataFrame) -> DataFrame:
     """Store a term for every metadata key in `rows` that lacks one; return each key's term."""
     keys = rows.select(F.explode(object_keys("metadata", term_name)).alias("term_name"))
-    used = materialize(keys.groupBy("term_name").agg(F.count("*").alias("analyses")))
-    created = new_terms(catalog, used)
-    catalog.append("term", created)
-    return (
-        lookup(used, term_ids(catalog.read("term")), "term_name")
-        .join(created, "term_name", "left")
-        .select("term_name", "term_fk", F.col("id").isNotNull().alias("created"), "analyses")
-    )
+    terms = resolve_terms(catalog, keys.groupBy("term_name").agg(F.count("*").alias("analyses")))
+    catalog.append("term", terms.created)
+    return terms.ids.select("term_name", "term_fk", "created", "analyses")
 
 
 def plan_ingest(
@@ -97,8 +94,7 @@ def plan_ingest(
     numbered = with_next_ids(screened.accepted, catalog.read("canned_analysis"), order_by)
 
     def datasets_and_analyses() -> tuple[DataFrame, DataFrame]:
-        created = new_datasets(catalog, numbered, replies)
-        keyed = with_dataset_keys(numbered, stack([catalog.read("dataset"), created]))
+        created, keyed = resolve_datasets(catalog, numbered, replies)
         texts = {name: stored_text(name) for name in ANALYSIS_TEXTS}
         return created, keyed.withColumns(texts).select(*ANALYSIS.names)
 
@@ -108,10 +104,10 @@ def plan_ingest(
         values = parsed.select("id", F.inline("entries")).select(
             F.col("id").alias("canned_analysis_fk"),
             F.col("key").alias("term_name"),
-            stored_text("value").alias("value"),
+            value_text(F.col("tagged")).alias("value"),
         )
-        created = new_terms(catalog, values)
-        keyed = lookup(values, term_ids(stack([catalog.read("term"), created])), "term_name")
+        ids, created = resolve_terms(catalog, distinct_keys(values, "term_name"))
+        keyed = lookup(values, ids, "term_name").withColumn("value", stored_text("value"))
         origins = parsed.withColumn("metadata_rows", F.size("entries")).drop("entries")
         return created, keyed.select(*METADATA.names), origins
 

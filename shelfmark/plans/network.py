@@ -1,9 +1,10 @@
 """The web that analyses spin between datasets and tools."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.operators.graphs import hops_from, page_rank
+from shelfmark.operators.graphs import hops_from
+from shelfmark.operators.page_rank import page_rank
 from shelfmark.operators.similarity import most_similar
 
 
@@ -30,10 +31,6 @@ def related_datasets(analyses: DataFrame, start: int | None = None) -> DataFrame
 
 def centrality(analyses: DataFrame, steps: int = 20, damping: float = 0.85) -> DataFrame:
     """The PageRank of each dataset and tool, where an analysis links its dataset and its tool."""
-
-    def node(kind: str) -> Column:
-        return F.struct(F.lit(kind).alias("kind"), F.col(f"{kind}_fk").alias("id"))
-
-    pairs = analyses.select("dataset_fk", "tool_fk").dropna().distinct()
-    links = pairs.select(node("dataset").alias("left"), node("tool").alias("right"))
-    return page_rank(links, steps, damping).select("node.*", "degree", "score")
+    links = analyses.select("dataset_fk", "tool_fk").dropna().distinct().toDF("left", "right")
+    kind = F.when(F.col("is_right"), "tool").otherwise("dataset").alias("kind")
+    return page_rank(links, steps, damping).select(kind, "id", "degree", "score")

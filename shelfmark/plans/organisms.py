@@ -20,9 +20,7 @@ from shelfmark.schemas import PLACEHOLDERS
 from shelfmark.storage.catalog import Catalog
 
 _MIN_DEVIATIONS = 4.0
-_MIN_SIGHTINGS = 3
-# A word's evidence is shrunk as if it had this many more, neutral, sightings.
-_SHRINKAGE = 10
+_MIN_EXCESS = 0.15
 # Decimals add up to the same sum in any order, so equal texts get equal predictions.
 _WEIGHT = "decimal(8, 6)"
 # Beyond this, more evidence changes no confidence but would overflow it.
@@ -99,9 +97,9 @@ def _word_weights(training: DataFrame, shares: DataFrame) -> DataFrame:
     """By how much each telling word raises the log odds of a label."""
     sightings = training.select(F.explode("words").alias("cue"), F.col("label").alias("outcome"))
     share = F.col("share")
-    given_word = (F.col("together") + _SHRINKAGE * share) / (F.col("cue_total") + _SHRINKAGE)
+    given_word = share + F.col("excess")
     weight = F.log(given_word) - F.log1p(-given_word) - F.log(share) + F.log1p(-share)
-    telling = significant_associations(sightings, shares, _MIN_DEVIATIONS, _MIN_SIGHTINGS)
+    telling = significant_associations(sightings, shares, _MIN_DEVIATIONS, _MIN_EXCESS)
     return telling.select("cue", "outcome", "share", weight.cast(_WEIGHT).alias("weight"))
 
 

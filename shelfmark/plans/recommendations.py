@@ -20,8 +20,7 @@ _PAIR = ["dataset_fk", "tool_fk"]
 _MIN_TOOLS_TO_WITHHOLD = 3
 _CONTEXT_WIDTH = 4
 _MIN_DEVIATIONS = 2.0
-# Boosts from rarely seen tools are shrunk as if they had this many more, neutral, sightings.
-_SHRINKAGE = 20
+_MIN_BOOST = 0.01
 # Decimals add up to the same sum in any order, which makes a run repeatable.
 _WEIGHT = "decimal(8, 7)"
 
@@ -75,10 +74,8 @@ def _boosts(known: DataFrame, popularity: DataFrame) -> DataFrame:
     near = earlier.join(known, ["dataset_fk", "place"])
     both_ways = F.stack(F.lit(2), "tool_fk", "other", "other", "tool_fk").alias("cue", "outcome")
     shares = popularity.select(F.col("tool_fk").alias("outcome"), "share")
-    excess = F.col("together") - F.col("cue_total") * F.col("share")
-    boost = (excess / (F.col("cue_total") + _SHRINKAGE)).cast(_WEIGHT)
-    significant = significant_associations(near.select(both_ways), shares, _MIN_DEVIATIONS)
-    return significant.select("cue", "outcome", boost.alias("boost"))
+    found = significant_associations(near.select(both_ways), shares, _MIN_DEVIATIONS, _MIN_BOOST)
+    return found.select("cue", "outcome", F.col("excess").cast(_WEIGHT).alias("boost"))
 
 
 def _candidates(known: DataFrame, popularity: DataFrame, wanted: int) -> DataFrame:

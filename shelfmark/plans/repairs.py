@@ -1,17 +1,16 @@
 """Finding and mending what reloads and repeated ingests leave behind."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.functions.digests import row_digest, set_digest
+from shelfmark.functions.text import null_if_in
 from shelfmark.operators.graphs import connected_components
-from shelfmark.operators.joins import follow, lookup, lowest_ids, matching, unmatched
+from shelfmark.operators.joins import distinct_keys, follow, lookup, lowest_ids, matching, unmatched
 from shelfmark.operators.selection import stack
 from shelfmark.plans.natural_keys import term_ids
-from shelfmark.runtime import concurrently, materialize, measure
-from shelfmark.schemas import FOREIGN_KEYS, PLACEHOLDERS
+from shelfmark.runtime import materialize, measure
+from shelfmark.schemas import DATASET_TEXTS, FOREIGN_KEYS, PLACEHOLDERS
 from shelfmark.storage.catalog import Catalog
 
 
@@ -28,6 +27,17 @@ def orphan_keys(catalog: Catalog) -> DataFrame:
     return stack(orphans(*foreign_key) for foreign_key in FOREIGN_KEYS)
 
 
+def unused_rows(catalog: Catalog) -> DataFrame:
+    """The `id` of each repository, dataset, tool and term that no row points at."""
+
+    def unused(table: str, key: str, parent: str) -> DataFrame:
+        used = distinct_keys(catalog.read(table), key).toDF("id")
+        rows = catalog.read(parent).join(used, "id", "left_anti")
+        return rows.select(F.lit(parent).alias("table_name"), "id")
+
+    return stack(unused(*key) for key in FOREIGN_KEYS if key[-1] != "canned_analysis")
+
+
 def merge_duplicate_terms(catalog: Catalog) -> DataFrame:
     """Collapse terms that differ only in case into the lowest id, and repoint their metadata.
 
@@ -43,11 +53,8 @@ def merge_duplicate_terms(catalog: Catalog) -> DataFrame:
         .groupBy("canned_analysis_fk", F.coalesce("survivor", "term_fk").alias("term_fk"), "value")
         .agg(F.count("*").alias("merged_rows"))
     )
-    writes = [
-        partial(catalog.reloading, "canned_analysis_metadata", merged.drop("merged_rows")),
-        partial(catalog.reloading, "term", unmatched(terms, dropped, "id")),
-    ]
-    catalog.commit(*concurrently(catalog.spark, writes))
+    metadata, survivors = merged.drop("merged_rows"), unmatched(terms, dropped, "id")
+    catalog.reload_together({"canned_analysis_metadata": metadata, "term": survivors})
     return merged
 
 
@@ -89,24 +96,16 @@ def remove_reloaded_analyses(catalog: Catalog) -> DataFrame:
             "canned_analysis": unmatched(analyses, copies.join_side, "id"),
             "canned_analysis_metadata": unmatched(metadata, owners, "canned_analysis_fk"),
         }
-        writes = [partial(catalog.reloading, table, rows) for table, rows in kept.items()]
-        catalog.commit(*concurrently(catalog.spark, writes))
+        catalog.reload_together(kept)
     return copies.rows
 
 
 def duplicate_datasets(datasets: DataFrame, analyses: DataFrame) -> DataFrame:
     """Each dataset's group of entries, tied by any chain of shared accessions and landing URLs."""
-    members = (
-        datasets.withColumn("dataset_accession", F.lower("dataset_accession"))
-        .unpivot("id", ["dataset_accession", "dataset_landing_url"], "kind", "key")
-        .where(~F.col("key").isin(*PLACEHOLDERS))
-        .select(F.col("id").alias("node"), F.concat_ws(":", "kind", "key").alias("group"))
-    )
-    components = connected_components(members).toDF("id", "canonical_id")
     uses = analyses.groupBy(F.col("dataset_fk").alias("id")).agg(F.count("*").alias("analyses"))
     entries = materialize(
         datasets.select("id")
-        .join(components, "id", "left")
+        .join(_canonical_ids(datasets), "id", "left")
         .join(uses, "id", "left")
         .withColumn("canonical_id", F.coalesce("canonical_id", "id"))
         .fillna({"analyses": 0})
@@ -115,3 +114,46 @@ def duplicate_datasets(datasets: DataFrame, analyses: DataFrame) -> DataFrame:
         F.count("*").alias("group_size"), F.sum("analyses").alias("group_analyses")
     )
     return lookup(entries.drop("analyses"), groups, "canonical_id")
+
+
+def merge_duplicate_datasets(catalog: Catalog) -> DataFrame:
+    """Keep one dataset of each group of duplicates, and repoint analyses and calendars at it.
+
+    The lowest id survives. Where it lacks a text, it takes the first real one of its group. All
+    tables change in one commit. Returns each removed `id` with its `canonical_id`.
+    """
+    datasets = catalog.read("dataset")
+    removed = measure(_canonical_ids(datasets))
+    first_real = [
+        F.min_by(name, F.when(~F.col(name).isin(*PLACEHOLDERS), F.col("id"))).alias(name)
+        for name in DATASET_TEXTS
+    ]
+    offers = (
+        datasets.join(removed.join_side, "id")
+        .groupBy("canonical_id")
+        .agg(F.struct(*first_real))
+        .toDF("id", "offered")
+    )
+    filled = {
+        name: F.coalesce(null_if_in(F.col(name), PLACEHOLDERS), F.col("offered")[name], name)
+        for name in DATASET_TEXTS
+    }
+    survivors = unmatched(datasets, removed.join_side, "id").join(offers, "id", "left")
+    tables = {"dataset": survivors.withColumns(filled).drop("offered")}
+    for table in ("canned_analysis", "featured_dataset"):
+        moved = follow(catalog.read(table), "dataset_fk", removed.join_side, "canonical_id")
+        repointed = moved.withColumn("dataset_fk", F.coalesce("canonical_id", "dataset_fk"))
+        tables[table] = repointed.drop("canonical_id")
+    catalog.reload_together(tables)
+    return removed.rows
+
+
+def _canonical_ids(datasets: DataFrame) -> DataFrame:
+    """`id` and `canonical_id` of the datasets that are tied to one with a lower id."""
+    members = (
+        datasets.withColumn("dataset_accession", F.lower("dataset_accession"))
+        .unpivot("id", ["dataset_accession", "dataset_landing_url"], "kind", "key")
+        .where(~F.col("key").isin(*PLACEHOLDERS))
+        .select(F.col("id").alias("node"), F.concat_ws(":", "kind", "key").alias("group"))
+    )
+    return connected_components(members).toDF("id", "canonical_id")

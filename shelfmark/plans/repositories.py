@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from shelfmark.functions.dates import day_literal
 from shelfmark.functions.text import loose_name, rebase_url
-from shelfmark.operators.joins import matching, unmatched
-from shelfmark.operators.numbering import dense_ids, with_next_ids
+from shelfmark.operators.numbering import dense_ids
 from shelfmark.operators.selection import keep_first, keep_last
+from shelfmark.operators.surrogate_keys import get_or_create
 from shelfmark.plans.loading import LOAD_DATE, reload_from_sheets
 from shelfmark.runtime import concurrently, materialize
 from shelfmark.schemas import REPOSITORY, without
@@ -55,19 +55,11 @@ def register_repositories(
     catalog: Catalog, sheets: DataFrame, load_date: date = LOAD_DATE
 ) -> DataFrame:
     """Add the listed repositories that the catalog lacks, and return every listed name's id."""
-    match_name = loose_name("repository_name").alias("match_name")
+    match_name = loose_name("repository_name")
     rows = typed_rows(sheets, without(REPOSITORY, "id", "date")).dropna(subset="repository_name")
-    listed = materialize(keep_first(rows.select("*", match_name), ["match_name"], FILE_ORDER))
-
-    before = catalog.read("repository")
-    unknown = unmatched(listed, before.select(match_name).distinct(), "match_name")
-    created = with_next_ids(unknown, before, ["match_name"])
+    listed = keep_first(rows.withColumn("match_name", match_name), ["match_name"], FILE_ORDER)
+    ids, created = get_or_create(listed, "match_name", catalog.read("repository"), match_name)
     dated = created.drop("match_name", *FILE_ORDER).withColumn("date", day_literal(load_date))
     catalog.append("repository", dated)
-
-    stored = catalog.read("repository").select(match_name, "id", "repository_name")
-    return (
-        matching(keep_first(stored, ["match_name"], ["id"]), listed, "match_name")
-        .join(created.select("match_name", F.lit(True).alias("created")), "match_name", "left")
-        .fillna({"created": False})
-    )
+    stored = catalog.read("repository").join(ids.select("id", "match_name", "created"), "id")
+    return stored.select("match_name", "id", "repository_name", "created")

@@ -77,6 +77,12 @@ def analysis_rows(sheets: DataFrame) -> DataFrame:
     return sheets.where(is_data_row()).select("path", "row_no", stem, *cells)
 
 
+def file_submissions(sheets: DataFrame) -> DataFrame:
+    """The rows of analysis files in the form of submissions; `row_id` counts within a file."""
+    origins = {"path": "source_file", "row_no": "row_id"}
+    return analysis_rows(sheets).withColumnsRenamed(origins).select(*SUBMISSION_COLUMNS)
+
+
 def validate_files(sheets: DataFrame, raise_on_invalid: bool = False) -> DataFrame:
     """For each analysis file, the columns it lacks and the rows that an ingest would drop."""
     nulls = F.col("nulls")

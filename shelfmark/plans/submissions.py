@@ -3,7 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.functions.strict_json import is_object, object_entries, object_keys
+from shelfmark.functions.evaluation import once
+from shelfmark.functions.strict_json import (
+    is_object,
+    object_entries,
+    object_keys,
+    value_text,
+    value_type,
+)
 from shelfmark.functions.text import NON_ASCII, strip_non_ascii
 from shelfmark.operators.joins import follow, lookup
 from shelfmark.operators.numbering import dense_ids
@@ -16,23 +23,29 @@ from shelfmark.runtime import materialize
 def metadata_entries(submissions: DataFrame) -> DataFrame:
     """Each top-level metadata entry as it was written, with its JSON type."""
     entries = submissions.select("row_id", F.inline(object_entries("metadata")))
-    return entries.toDF("row_id", "metadata_key", "value_type", "value")
+    return entries.select(
+        "row_id",
+        F.col("key").alias("metadata_key"),
+        value_type(F.col("tagged")).alias("value_type"),
+        value_text(F.col("tagged")).alias("value"),
+    )
 
 
 def unreadable_metadata(submissions: DataFrame) -> DataFrame:
     """The rows whose metadata is missing or is not a JSON object."""
-    return submissions.where(~is_object("metadata")).select("row_id", "source_file", "metadata")
+    checked = submissions.withColumn("readable", once(is_object("metadata")))
+    return checked.where(~F.col("readable")).select("row_id", "source_file", "metadata")
 
 
 def ascii_losses(submissions: DataFrame) -> DataFrame:
     """The metadata strings that an ingest would alter, with what it would store instead."""
     suspects = submissions.where(F.col("metadata").rlike(rf"{NON_ASCII}|\\u"))
-    submitted = F.col("submitted_value")
+    tagged, submitted = F.col("tagged"), F.col("submitted_value")
     stored = strip_non_ascii(submitted)
     return (
         suspects.select(F.inline(object_entries("metadata", term_name)))
-        .where((F.col("type") == "string") & F.col("value").rlike(NON_ASCII))
-        .groupBy(F.col("key").alias("term_name"), F.col("value").alias("submitted_value"))
+        .where((value_type(tagged) == "string") & tagged.rlike(NON_ASCII))
+        .groupBy(F.col("key").alias("term_name"), value_text(tagged).alias("submitted_value"))
         .agg(F.count("*").alias("row_count"))
         .select(
             "term_name",

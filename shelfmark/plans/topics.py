@@ -5,9 +5,12 @@ subjects. Clusters with similar centres are then merged. That finds the number o
 itself, and mends the splits that a single k-means run leaves.
 """
 
+import math
+
 import numpy as np
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, CountVectorizerModel
+from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -53,19 +56,23 @@ def group_by_topic(
     return lookup(labelled, sizes, "group").select("id", "topic", "topic_size", "topic_words")
 
 
-def _telling_words(texts: DataFrame, total: int) -> list[str]:
-    counts = texts.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").count()
-    telling = counts.where(F.col("count").between(_MIN_WORD_DATASETS, _MAX_WORD_SHARE * total))
-    return [row.word for row in telling.orderBy(F.desc("count"), "word").take(VOCABULARY_SIZE)]
+def _telling_words(texts: DataFrame, total: int) -> dict[str, float]:
+    """The commonest words that can tell of a subject, each with its inverse document frequency."""
+    used = texts.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").count()
+    telling = used.where(F.col("count").between(_MIN_WORD_DATASETS, _MAX_WORD_SHARE * total))
+    commonest = telling.orderBy(F.desc("count"), "word").take(VOCABULARY_SIZE)
+    return {word: math.log(total / count) for word, count in commonest}
 
 
-def _topics(texts: DataFrame, vocabulary: list[str], clusters: int, seed: int) -> DataFrame:
+def _topics(texts: DataFrame, weights: dict[str, float], clusters: int, seed: int) -> DataFrame:
     """`id`, `topic` and `topic_words` of the texts that have a word of the vocabulary."""
+    vocabulary = list(weights)
     known = F.split(F.lit(" ".join(vocabulary)), " ")
     counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="counts")
     counted = counter.transform(texts.where(F.arrays_overlap("words", known)))
-    weighted = IDF(inputCol="counts", outputCol="features").fit(counted).transform(counted)
-    vectors = materialize(weighted.select("id", "features"))
+    scale = Vectors.dense(list(weights.values()))
+    weigher = ElementwiseProduct(scalingVec=scale, inputCol="counts", outputCol="features")
+    vectors = materialize(weigher.transform(counted).select("id", "features"))
     model = KMeans(
         k=clusters, distanceMeasure="cosine", initMode="random", maxIter=_ITERATIONS, seed=seed
     ).fit(vectors)

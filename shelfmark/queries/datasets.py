@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfmark.plans import annotations, dataset_updates, datasets, fetching
+from shelfmark.operators.joins import distinct_keys
+from shelfmark.plans import annotations, dataset_updates, datasets, fetching, input_quality
 from shelfmark.queries.snapshot import Snapshot
 from shelfmark.runtime import concurrently, spread
 from shelfmark.sources import archive, portal
@@ -15,16 +16,23 @@ def summary_items(spark: SparkSession, folder: str) -> DataFrame:
     return archive.summary_items(spread(Snapshot(spark, folder)["lookup_reply"]))
 
 
+def archive_lookup_health(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of the archive's replies were missing or unusable, by day and endpoint."""
+    return input_quality.archive_health(spread(Snapshot(spark, folder)["lookup_reply"]))
+
+
 def annotate_accessions(spark: SparkSession, folder: str) -> DataFrame:
     """Title, summary, landing URL and repository of each submitted accession; blank on failure."""
     data = Snapshot(spark, folder)
-    return annotations.annotate(data["submission"], data["lookup_reply"])
+    accessions = distinct_keys(data["submission"], "dataset_accession")
+    return annotations.annotate(accessions, data["lookup_reply"])
 
 
 def annotate_accessions_strict(spark: SparkSession, folder: str) -> DataFrame:
     """Uncleaned annotations with taxon and study type, and the request at which each one failed."""
     data = Snapshot(spark, folder)
-    return annotations.annotate_strictly(data["submission"], data["lookup_reply"])
+    accessions = distinct_keys(data["submission"], "dataset_accession")
+    return annotations.annotate_strictly(accessions, data["lookup_reply"])
 
 
 def fetch_missing_accessions(spark: SparkSession, folder: str) -> DataFrame:

@@ -51,14 +51,15 @@ with_tool AS (
                      coalesce(max(id), 0)
     FROM canned_analysis
     UNION ALL SELECT 'canned_analysis_metadata',
-                     (SELECT coalesce(sum(len(term_names)), 0)::BIGINT FROM accepted), count(*), NULL
+                     (SELECT coalesce(sum(len(term_names)), 0)::BIGINT FROM accepted),
+                     count(*), NULL
     FROM canned_analysis_metadata
 )
 """
 
 
 def _inputs(data: Snapshot) -> tuple[DataFrame, DataFrame]:
-    return spread(data.as_stored("submission")), data["lookup_reply"]
+    return data.as_stored("submission"), data["lookup_reply"]
 
 
 def ingest_analyses(spark: SparkSession, folder: str) -> DataFrame:

@@ -30,6 +30,19 @@ GROUP BY ALL
 """
 
 
+def unused_catalog_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The repositories, datasets, tools and terms that nothing points at."""
+    return repairs.unused_rows(Snapshot(spark, folder).catalog())
+
+
+UNUSED_ROWS_SQL = """
+SELECT 'repository' AS table_name, r.id FROM repository r ANTI JOIN dataset ON repository_fk = r.id
+UNION ALL SELECT 'dataset', d.id FROM dataset d ANTI JOIN canned_analysis ON dataset_fk = d.id
+UNION ALL SELECT 'tool', t.id FROM tool t ANTI JOIN canned_analysis ON tool_fk = t.id
+UNION ALL SELECT 'term', id FROM term ANTI JOIN canned_analysis_metadata ON term_fk = id
+"""
+
+
 def merge_duplicate_terms(spark: SparkSession, folder: str) -> DataFrame:
     """Collapse terms that were entered again in another case; the rewritten metadata."""
     return repairs.merge_duplicate_terms(Snapshot(spark, folder).catalog())
@@ -93,3 +106,24 @@ SELECT id, canonical_id, count(*) OVER same AS group_size,
        (sum(analyses) OVER same)::BIGINT AS group_analyses
 FROM entries WINDOW same AS (PARTITION BY canonical_id)
 """
+
+
+def merge_duplicate_datasets(spark: SparkSession, folder: str) -> DataFrame:
+    """The dataset table after each group of duplicates is merged into its lowest id."""
+    catalog = Snapshot(spark, folder).catalog()
+    repairs.merge_duplicate_datasets(catalog)
+    return catalog.read("dataset")
+
+
+MERGED_DATASETS_SQL = f"""
+SELECT canonical_id AS id, first(dataset_accession ORDER BY d.id) AS dataset_accession,
+       first(dataset_title ORDER BY coalesce(dataset_title, '') IN ('', '-'), d.id)
+           AS dataset_title,
+       first(dataset_description ORDER BY coalesce(dataset_description, '') IN ('', '-'), d.id)
+           AS dataset_description,
+       first(dataset_landing_url ORDER BY coalesce(dataset_landing_url, '') IN ('', '-'), d.id)
+           AS dataset_landing_url,
+       first(repository_fk ORDER BY d.id) AS repository_fk, first(date ORDER BY d.id) AS date
+FROM dataset d JOIN ({DATASET_GROUPS_SQL}) USING (id)
+GROUP BY canonical_id
+"""

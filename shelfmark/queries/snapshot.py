@@ -10,7 +10,7 @@ from shelfmark.schemas import CATALOG_TABLES, INPUT_TABLES
 from shelfmark.sources.files import FileSet
 from shelfmark.sources.tsv import tsv_sheets
 from shelfmark.sources.workbooks import workbook_sheets
-from shelfmark.storage.catalog import Catalog, Change
+from shelfmark.storage.catalog import Catalog
 
 SNAPSHOT_TABLES = (
     "tool",
@@ -48,9 +48,7 @@ class Snapshot:
     def catalog(self, root: str | None = None) -> Catalog:
         """A new catalog that starts with the snapshot's rows. It shares their files, unchanged."""
         catalog = Catalog(self.spark, root or self.output("catalog"))
-        catalog.commit(
-            *[Change(name, self._path(name), catalog.schema(name), True) for name in SNAPSHOT_TABLES]
-        )
+        catalog.commit(*[catalog.adopting(name, self._path(name)) for name in SNAPSHOT_TABLES])
         return catalog
 
     def output(self, name: str) -> str:

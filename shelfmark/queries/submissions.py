@@ -62,6 +62,22 @@ FROM checked GROUP BY source_file
 """
 
 
+def rejected_submissions(spark: SparkSession, folder: str) -> DataFrame:
+    """The files that an ingest would turn away, with the reason and the first row to correct."""
+    data = Snapshot(spark, folder)
+    return screening.screen(data.as_stored("submission"), data["tool"]).rejected_files
+
+
+REJECTED_FILES_SQL = f"""
+SELECT source_file, if(bool_or(no_tool), 'unknown_tool', 'bad_metadata') AS reason,
+       min(row_id) AS first_row_id, count(*) AS bad_rows
+FROM (SELECT *, NOT EXISTS (FROM tool t WHERE lower(t.tool_name) = lower(c.tool_name)) AS no_tool
+      FROM ({COMPLETE_ROWS_SQL}) c)
+WHERE no_tool OR term_names IS NULL
+GROUP BY source_file
+"""
+
+
 def explode_metadata(spark: SparkSession, folder: str) -> DataFrame:
     """The submitted metadata entries as written; rows with unreadable metadata go to a report."""
     data = Snapshot(spark, folder)

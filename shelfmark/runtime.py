@@ -19,6 +19,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -95,14 +97,14 @@ def measure(rows: DataFrame) -> Measured:
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Share a scan of a few small files among all cores, ahead of costly parsing.
+    """Share a scan of a few small files among all cores by its first column, ahead of parsing.
 
     A scan with more splits than cores is left alone, so large inputs are never shuffled for this.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
     if scan.rdd.getNumPartitions() > cores or len(scan.inputFiles()) >= cores:
         return scan
-    return scan.repartition(cores)
+    return scan.repartition(cores, scan.columns[0])
 
 
 def concurrently(spark: SparkSession, steps: Iterable[Callable[[], Result]]) -> list[Result]:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfmark.functions.paths import base_name
 from shelfmark.operators.selection import no_rows, stack
-from shelfmark.schemas import BINARY, LONG, TEXT, TIME, schema_of
+from shelfmark.schemas import BINARY, TEXT, schema_of
 from shelfmark.storage.folders import Folder
 
 # Larger files are listed without content, to be read in pieces from their `uri`.
@@ -20,8 +20,7 @@ WHOLE_FILE_BYTES = 64 * 1024 * 1024
 # By default a stream ignores files that are a week older than the newest that it has seen.
 ANY_FILE_AGE = "36500d"
 
-FILES = schema_of(path=TEXT, modified_at=TIME, length=LONG, content=BINARY, uri=TEXT)
-
+_URI = "_metadata.file_path"
 _BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
 _SCHEME_AND_HOST = r"^[^/]*(?://[^/]*)?"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
@@ -59,15 +58,23 @@ CALENDAR_FILES = FileSet("featured")
 def read_files(
     spark: SparkSession, root: str, files: FileSet, whole_file_bytes: int = WHOLE_FILE_BYTES
 ) -> DataFrame:
-    """One row of `FILES` per file of the set, empty files included; paths are relative to `root`.
+    """`path`, relative to `root`, and `content` of each file of the set, empty ones included.
 
     As everywhere in Spark, names that start with `.` or `_` are hidden.
     """
     folder = Folder(spark, root)
     scan = _scan(spark, folder, files)
     if scan is None:
-        return no_rows(spark, FILES)
-    return stack([_as_files(scan, folder, whole_file_bytes), _empty_files(scan, folder)])
+        return no_rows(spark, schema_of(path=TEXT, content=BINARY))
+    sizes = scan.coalesce(_reading_tasks(spark)).select("length")
+    count, total, largest = sizes.agg(F.count("*"), F.sum("length"), F.max("length")).first()
+    tasks = _reading_tasks(spark, total or 0)
+    parts = [_whole_files(scan, folder, whole_file_bytes).coalesce(tasks)]
+    if count and largest > whole_file_bytes:
+        parts.append(_large_files(scan, folder, whole_file_bytes))
+    if count < len(listed := scan.inputFiles()):
+        parts.append(_empty_files(scan, listed, folder))
+    return stack(parts)
 
 
 def stream_files(
@@ -77,15 +84,17 @@ def stream_files(
     files_per_batch: int = 100_000,
     whole_file_bytes: int = WHOLE_FILE_BYTES,
 ) -> DataFrame:
-    """A stream with one row of `FILES` per path not seen before, however old; none if empty."""
+    """Like `read_files`, as a stream of the non-empty files not seen before, however old."""
     folder = Folder(spark, root)
     scan = (
         spark.readStream.format("binaryFile")
         .schema(_BINARY_FILE)
-        .options(maxFileAge=ANY_FILE_AGE, maxFilesPerTrigger=files_per_batch, **files.reader_options)
+        .options(maxFileAge=ANY_FILE_AGE, maxFilesPerTrigger=files_per_batch)
+        .options(**files.reader_options)
         .load(f"{folder.path}/{files.folder}")
     )
-    return _as_files(scan, folder, whole_file_bytes)
+    parts = [read(scan, folder, whole_file_bytes) for read in (_whole_files, _large_files)]
+    return stack(part.coalesce(_reading_tasks(spark)) for part in parts)
 
 
 def fingerprint(spark: SparkSession, root: str, files: FileSet) -> int:
@@ -93,7 +102,8 @@ def fingerprint(spark: SparkSession, root: str, files: FileSet) -> int:
     scan = _scan(spark, Folder(spark, root), files)
     if scan is None:
         return 0
-    return scan.agg(F.bit_xor(F.xxhash64("path", "modificationTime", "length"))).first()[0] or 0
+    digest = F.bit_xor(F.xxhash64("path", "modificationTime", "length"))
+    return scan.coalesce(_reading_tasks(spark)).agg(digest).first()[0] or 0
 
 
 def _scan(spark: SparkSession, root: Folder, files: FileSet) -> DataFrame | None:
@@ -107,37 +117,34 @@ def _scan(spark: SparkSession, root: Folder, files: FileSet) -> DataFrame | None
         return reader.load(f"{root.path}/{files.folder}")
 
 
-def _as_files(scan: DataFrame, root: Folder, whole_file_bytes: int) -> DataFrame:
-    uri = F.col("_metadata.file_path")
-    described = [
-        _relative_path(uri, root).alias("path"),
-        F.col("modificationTime").cast(TIME).alias("modified_at"),
-        "length",
-    ]
-    # Two scans, because the source skips a file's content only for a pushed-down length filter.
-    small = F.col("length") <= whole_file_bytes
-    return stack(
-        [
-            scan.where(small).select(*described, "content"),
-            scan.where(~small).select(*described, uri.alias("uri")),
-        ]
-    )
+def _reading_tasks(spark: SparkSession, total_bytes: int = 0) -> int:
+    """Left alone, Spark starts a task, and later writes a file, for every 32 small files."""
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(spark.sparkContext.defaultParallelism, configured, total_bytes // WHOLE_FILE_BYTES)
+
+
+def _whole_files(scan: DataFrame, root: Folder, limit: int) -> DataFrame:
+    """The source applies the length filter before it opens a file."""
+    return scan.where(F.col("length") <= limit).select(_relative_path(_URI, root), "content")
+
+
+def _large_files(scan: DataFrame, root: Folder, limit: int) -> DataFrame:
+    large = scan.where(F.col("length") > limit)
+    return large.select(_relative_path(_URI, root), F.col(_URI).alias("uri"))
 
 
-def _empty_files(scan: DataFrame, root: Folder) -> DataFrame:
+def _empty_files(scan: DataFrame, listed: list[str], root: Folder) -> DataFrame:
     """Spark lists empty files but leaves them out of a scan, so they are the difference."""
-    uris = pa.table({"uri": pa.array(scan.inputFiles(), pa.string())})
-    listed = scan.sparkSession.createDataFrame(uris)
-    scanned = scan.select(F.col("_metadata.file_path").alias("uri"))
-    path = _relative_path(F.col("uri"), root).alias("path")
-    empty = listed.select(path).join(scanned.select(path), "path", "left_anti")
-    return empty.withColumns({"length": F.lit(0), "content": F.lit(b"")})
+    spark = scan.sparkSession
+    scanned = scan.select(_relative_path(_URI, root)).coalesce(_reading_tasks(spark))
+    paths = spark.createDataFrame(pa.table({"uri": listed})).select(_relative_path("uri", root))
+    return paths.join(scanned, "path", "left_anti").withColumn("content", F.lit(b""))
 
 
-def _relative_path(uri: Column, root: Folder) -> Column:
+def _relative_path(uri: str, root: Folder) -> Column:
     depth = re.sub(_SCHEME_AND_HOST, "", root.path).rstrip("/").count("/")
     escaped = F.regexp_replace(uri, f"{_SCHEME_AND_HOST}(?:/[^/]+){{{depth}}}/", "")
-    return F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
+    return F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B"))).alias("path")
 
 
 @contextmanager

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfmark.functions.evaluation import once
 from shelfmark.functions.strict_json import records_at
 
 # The portal's field names, and the dataset columns that they fill.
@@ -45,4 +46,5 @@ def identified_records(replies: DataFrame) -> DataFrame:
 
 def unreadable_replies(replies: DataFrame) -> DataFrame:
     """The replies that are missing, are not valid JSON, or hold no list of records."""
-    return replies.where(records_at("body", RECORDS_PATH, []).isNull())
+    checked = replies.withColumn("unreadable", once(records_at("body", RECORDS_PATH, []).isNull()))
+    return checked.where("unreadable").drop("unreadable")

@@ -55,15 +55,13 @@ class Service:
         return None, problem
 
 
-def http_get(request: Request, timeout_seconds: float = 60) -> str:
-    """Fetch the request's `url`."""
-    with urllib.request.urlopen(request["url"], timeout=timeout_seconds) as response:
-        return response.read().decode()
-
-
-def http_post(url: str, request: Request, timeout_seconds: float = 60) -> str:
-    """Post the request's JSON `payload` to `url`, under its `request_key`."""
-    headers = {"Content-Type": "application/json", "Idempotency-Key": request["request_key"]}
-    post = urllib.request.Request(url, request["payload"].encode(), headers)
-    with urllib.request.urlopen(post, timeout=timeout_seconds) as response:
+def http_call(request: Request, url: str | None = None, timeout_seconds: float = 60) -> str:
+    """Get the request's `url`, or the given one; a request with a JSON `payload` is posted."""
+    call = urllib.request.Request(url or request["url"])
+    if "payload" in request:
+        call.data = request["payload"].encode()
+        call.add_header("Content-Type", "application/json")
+        if "request_key" in request:
+            call.add_header("Idempotency-Key", request["request_key"])
+    with urllib.request.urlopen(call, timeout=timeout_seconds) as response:
         return response.read().decode()

@@ -17,6 +17,7 @@ from shelfmark.functions.evaluation import once
 from shelfmark.operators.joins import lookup
 from shelfmark.runtime import materialize
 from shelfmark.sources.files import FileSet, read_files
+from shelfmark.storage.folders import literal_path
 
 # Cell texts that mean "no value".
 NULL_TOKENS = ("", "NA", "N/A", "NULL", "NaN")
@@ -44,7 +45,7 @@ def tsv_sheets(files: DataFrame, null_tokens: Sequence[str] = NULL_TOKENS) -> Da
     else:
         records = _records_of_whole_files(files.where(F.col("uri").isNull()))
         large_files = files.where(F.col("uri").isNotNull()).select("uri", "path")
-        if uris := [unquote(file.uri) for file in large_files.collect()]:
+        if uris := [literal_path(unquote(file.uri)) for file in large_files.collect()]:
             records = records.unionByName(_records_of_large_files(large_files, uris))
 
     raw_nulls = [*null_tokens, *(f'"{token}"' for token in null_tokens)]
@@ -60,8 +61,9 @@ def _raw_cells(record: Column) -> Column:
 
 
 def _unquoted(raw: Column) -> Column:
-    inside = F.regexp_replace(raw, f'^"({_QUOTED})"?', "$1")
-    return F.when(raw.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(raw)
+    inside, rest = (F.regexp_extract(raw, f'(?s)^"({_QUOTED})"?(.*)', part) for part in (1, 2))
+    text = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), rest)
+    return F.when(raw.startswith('"'), text).otherwise(raw)
 
 
 def _header(record: Column) -> Column:
@@ -146,7 +148,8 @@ def _with_starts_quoted(pieces: DataFrame, in_order: WindowSpec) -> DataFrame:
     from_outside, from_inside = F.col("ends_quoted")[0], F.col("ends_quoted")[1]
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     flips = F.col("_flips")
-    last_reset = F.last(F.when(from_outside == from_inside, from_outside - flips), True).over(earlier)
+    reset = F.when(from_outside == from_inside, from_outside - flips)
+    last_reset = F.last(reset, ignorenulls=True).over(earlier)
     states = [(F.coalesce(last_reset, F.lit(initial)) + flips) % 2 for initial in (0, 1)]
     return (
         pieces.withColumn("_flips", F.count_if(from_outside > from_inside).over(earlier))

@@ -10,6 +10,7 @@ import json
 import re
 import threading
 from collections.abc import Mapping
+from functools import partial
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from shelfmark.errors import CatalogError, RejectedInput
 from shelfmark.operators.selection import no_rows
+from shelfmark.runtime import concurrently
 from shelfmark.schemas import CATALOG_TABLES
 from shelfmark.storage.folders import Folder, fresh_path
 
@@ -114,6 +116,10 @@ class Catalog:
         """Write rows for becoming the table, schema and all."""
         return self._write(table, rows, True)
 
+    def adopting(self, table: str, path: str) -> Change:
+        """Have existing Parquet files become a table's rows, where they lie."""
+        return Change(table, Folder(self.spark, path).path, self.schema(table), replaces=True)
+
     def append(self, table: str, rows: DataFrame, rows_per_file: int = 0) -> None:
         """Add rows to a table."""
         self.commit(self.appending(table, rows, rows_per_file))
@@ -122,6 +128,11 @@ class Catalog:
         """Put rows in place of a table's rows, keeping its schema."""
         self.commit(self.reloading(table, rows))
 
+    def reload_together(self, tables: Mapping[str, DataFrame]) -> None:
+        """Reload several tables in one commit, so that their keys agree at every moment."""
+        writes = [partial(self.reloading, table, rows) for table, rows in tables.items()]
+        self.commit(*concurrently(self.spark, writes))
+
     def replace(self, table: str, rows: DataFrame) -> None:
         """Make rows the table, schema and all."""
         self.commit(self.replacing(table, rows))

@@ -160,7 +160,7 @@ def suggest_tool_names(tables):
     tools = [cells(t, ["id", "tool_name"]) for t in tables["tool"] if t["tool_name"] is not None]
     for name, rows in grouped(named, lambda row: row["tool_name"].lower()).items():
         if name not in tables.tool_names:
-            edits, *tool = min((edit_distance(name, text.lower()), key, text) for key, text in tools)
+            edits, *tool = min((edit_distance(name, tool[1].lower()), *tool) for tool in tools)
             files = len({row["source_file"] for row in rows})
             yield name, len(rows), files, *([*tool, edits] if edits <= 2 else [None] * 3)
 
@@ -235,7 +235,8 @@ def rekey_after_reload(tables):
     for analysis in tables["canned_analysis"]:
         old = analysis["dataset_fk"]
         new = new_ids.get(accessions.get(old))
-        yield analysis["id"], old, new, "rekeyed" if new else "lost" if old in accessions else "orphan"
+        status = "rekeyed" if new else "lost" if old in accessions else "orphan"
+        yield analysis["id"], old, new, status
 
 
 def summary_items(tables):
@@ -245,6 +246,14 @@ def summary_items(tables):
                 yield reply["reply_id"], position, reply["request_key"], *item
 
 
+def archive_lookup_health(tables):
+    days = grouped(tables["lookup_reply"], lambda r: (r["fetched_at"].date(), r["endpoint"]))
+    for (day, endpoint), replies in days.items():
+        bodies = [reply["body"] for reply in replies if reply["body"] is not None]
+        parsed = list(map(read.first_id if endpoint == "search" else read.named_items, bodies))
+        yield day, endpoint, len(replies), len(replies) - len(bodies), parsed.count(None)
+
+
 def annotate_accessions(tables):
     for accession in tables.values("submission", "dataset_accession"):
         repository = ARCHIVE if accession[:3] in ("GSE", "GDS") else ""
@@ -288,7 +297,8 @@ def fetch_missing_accessions(tables):
 
 def datasets_from_analyses(tables):
     rows = sorted(tables["submission"], key=lambda row: row["source_file"])
-    for file, accession in dict.fromkeys(cells(r, ["source_file", "dataset_accession"]) for r in rows):
+    mentions = dict.fromkeys(cells(row, ["source_file", "dataset_accession"]) for row in rows)
+    for file, accession in mentions:
         if accession is not None:
             texts = tables.annotation(accession) or [None] * 3
             yield file, accession, *[text or None for text in texts], 20
@@ -371,7 +381,8 @@ def scan_analysis_files(tables):
 def validate_analysis_files(tables):
     for path, header, rows in tables.files("tsv_file", "analyses/.*"):
         missing = [name for name in ANALYSIS_COLUMNS if name not in header]
-        nulls = [{name for name in row if row[name] is None} for row in rows if None in row.values()]
+        incomplete = [row for row in rows if None in row.values()]
+        nulls = [{name for name in row if row[name] is None} for row in incomplete]
         extra_only = sum(names.isdisjoint(ANALYSIS_COLUMNS) for names in nulls)
         listed = ", ".join(missing), ", ".join(header)
         yield path, not missing, *listed, len(rows), len(nulls), extra_only
@@ -412,6 +423,15 @@ def load_featured(tables):
             )
 
 
+def unreadable_cells(tables):
+    for path, _, rows in tables.files("tsv_file", ".*"):
+        for number, row in enumerate(rows, 1):
+            for name, text in row.items():
+                parse = {"fk": read.whole, "count": read.whole, "day": read.day}
+                if text and parse.get(name.split("_")[-1], str)(text) is None:
+                    yield path, number, name, text
+
+
 def days_from(start, count):
     return [start + timedelta(days=offset) for offset in range(count)]
 

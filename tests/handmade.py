@@ -149,7 +149,7 @@ def _portal(*records):
 
 
 PORTAL_REPLIES = [
-    (5, _portal({"datasetid": "PQL-1", "datasetname": "New", "description": None, "ldplink": "link"})),
+    (5, _portal(dict(datasetid="PQL-1", datasetname="New", description=None, ldplink="link"))),
     (1, _portal({"datasetid": "PQL-1", "datasetname": "late"}, {"datasetid": "GSE3"})),
     (2, _portal({"datasetid": "PQL-2"}, {"datasetid": "PQL-2", "datasetname": AWKWARD})),
     (2, _portal({}, {"datasetid": None}, {"datasetid": ""}, {"x": {"datasetid": "nested"}})),
@@ -184,7 +184,9 @@ WORKBOOKS = {
         [7.5, " padded ", "", None, "NA"],
         [None] * 6 + ["only a category"],
     ),
-    "tools/b/t.xlsx": workbook(list(TOOL_HEADERS)[::-1], [None, "d", "h", "icon", "M", 9.0], [None] * 5 + [40]),
+    "tools/b/t.xlsx": workbook(
+        list(TOOL_HEADERS)[::-1], [None, "d", "h", "icon", "M", 9.0], [None] * 5 + [40]
+    ),
     "tools/c/t.xlsx": workbook(["id", "url"], [1, "lacks headers"]),
     "tools/d/t.xlsx": workbook(list(TOOL_HEADERS), [1, "cut off"])[:200],
     "repositories/a/r.xlsx": workbook(
@@ -213,7 +215,10 @@ TEXT_FILES = {
     "analyses/b/header.txt": "\t".join(ANALYSIS_COLUMNS),
     "analyses/b/lacking.txt": "tool_name\tMetadata\nmapper\t{}\n\t\n",
     "datasets/a/x-datasets.txt": tsv(
-        DATASET_FILE.names, ["GSE1", "", "d", "u", "20.0"], ["NA", "a"], ["gse1", "t", "", "", "7.5"]
+        DATASET_FILE.names,
+        ["GSE1", "", "d", "u", "20.0"],
+        ["NA", "a"],
+        ["gse1", "t", "", "", "7.5"],
     ),
     "datasets/b/y-datasets.txt": tsv(
         ["dataset_title", "dataset_accession"], [AWKWARD, "GSE1"], ["b", ""], ["z", "GSE1"]

@@ -75,12 +75,15 @@ def json_type(value):
 
 
 def json_text(value):
+    """Nested values as compact JSON, with control characters escaped in upper-case hex."""
+
     def compact(part):
         if isinstance(part, Members):
             return "{" + ",".join(f"{compact(k)}:{compact(v)}" for k, v in part) + "}"
         if isinstance(part, list):
             return "[" + ",".join(map(compact, part)) + "]"
-        return part if isinstance(part, Number) else json.dumps(part, ensure_ascii=False)
+        text = part if isinstance(part, Number) else json.dumps(part, ensure_ascii=False)
+        return re.sub(r"(\\u)(....)|\\.", lambda m: m[1] + m[2].upper() if m[1] else m[0], text)
 
     return value if value is None or isinstance(value, str) else compact(value)
 

@@ -33,16 +33,19 @@ STATED_IN_SQL = {
     ingests.resume_publish: ingests.PUBLISHED_ANALYSES_SQL,
     insights.related_tools: insights.RELATED_TOOLS_SQL,
     insights.usage_by_repository_and_tool: insights.USAGE_SQL,
+    repairs.merge_duplicate_datasets: repairs.MERGED_DATASETS_SQL,
     repairs.merge_duplicate_terms: repairs.MERGED_METADATA_SQL,
     repairs.orphan_keys: repairs.ORPHAN_KEYS_SQL,
     repairs.remove_reloaded_analyses: repairs.RELOADED_ANALYSES_SQL,
     repairs.resolve_duplicate_datasets: repairs.DATASET_GROUPS_SQL,
+    repairs.unused_catalog_rows: repairs.UNUSED_ROWS_SQL,
     submissions.check_tools: submissions.TOOL_CHECK_SQL,
     submissions.coverage_counts: submissions.COVERAGE_SQL,
     submissions.find_resubmissions: submissions.RESUBMISSIONS_SQL,
     submissions.first_seen_accessions: submissions.FIRST_SEEN_SQL,
     submissions.lookup_all_matches: submissions.ALL_MATCHES_SQL,
     submissions.missing_key_report: submissions.MISSING_KEYS_SQL,
+    submissions.rejected_submissions: submissions.REJECTED_FILES_SQL,
     transfers.export_analyses_tsv: transfers.EXPORTED_ANALYSES_SQL,
     transfers.mirror_to_database: transfers.MIRRORED_ANALYSES_SQL,
 }
@@ -52,6 +55,7 @@ WORKED_OUT_BY_HAND = [
     calendars.featured_tool_days,
     datasets.annotate_accessions,
     datasets.annotate_accessions_strict,
+    datasets.archive_lookup_health,
     datasets.backfill_annotations,
     datasets.build_dataset_table,
     datasets.dataset_source_conflicts,
@@ -65,6 +69,7 @@ WORKED_OUT_BY_HAND = [
     dimensions.scan_listing_rows,
     dimensions.suggest_tool_names,
     dimensions.tool_reload_changes,
+    dimensions.unreadable_cells,
     ingests.ensure_datasets,
     ingests.normalize_metadata,
     insights.related_dataset_hops,
