@@ -2,25 +2,41 @@
 
 import argparse
 import inspect
+import json
 import sys
 from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfmark.errors import CatalogError, RejectedInput
 from shelfmark.operators.draws import DEFAULT_SEED
-from shelfmark.plans import calendar_files, featured, fetching, ingest, loading, repairs, upload
+from shelfmark.operators.validation import reject_any
+from shelfmark.plans import (
+    calendar_files,
+    datasets,
+    featured,
+    fetching,
+    ingest,
+    loading,
+    repairs,
+    repositories,
+    upload,
+)
 from shelfmark.plans.publishing import Batch, audit_summary
 from shelfmark.plans.rebuild import TARGETS, rebuild_catalog
 from shelfmark.plans.screening import file_submissions
 from shelfmark.runtime import build_session
 from shelfmark.sources import files
+from shelfmark.sources.listings import read_pages
+from shelfmark.sources.portal import unreadable_replies
 from shelfmark.sources.remote import Service, http_call
 from shelfmark.sources.tsv import read_tsv
 from shelfmark.sources.workbooks import read_workbooks
 from shelfmark.storage.catalog import Catalog
+from shelfmark.storage.database import Database
 from shelfmark.storage.exports import write_tsv
 from shelfmark.streaming.analyses import watch_files
 
@@ -33,9 +49,34 @@ def _rebuild(catalog: Catalog, inputs: str, target: str = TARGETS[-1]) -> None:
     print("ran:", ", ".join(rebuild_catalog(catalog, target, inputs)) or "nothing")
 
 
+def _scrape_repositories(catalog: Catalog, inputs: str) -> DataFrame:
+    """List the repositories on the saved index pages."""
+    return repositories.build_repositories(read_pages(catalog.spark, inputs, files.INDEX_PAGES))
+
+
+def _list_datasets(catalog: Catalog, inputs: str) -> DataFrame:
+    """List the analysis files' accessions as datasets, annotated from the fetched replies."""
+    rows = file_submissions(_analysis_files(catalog, inputs))
+    return datasets.datasets_from_analyses(rows, catalog.read("fetched_reply"))
+
+
+def _list_portal_datasets(catalog: Catalog, url: str) -> DataFrame:
+    """List the datasets that the data portal's search at this address returns."""
+    pages = catalog.spark.createDataFrame([(url,)], "url string")
+    replies = fetching.fetch_portal_replies(pages, Service(http_call, 1, _HTTP_ATTEMPTS))
+    reject_any(unreadable_replies(replies), "url", "No readable reply from")
+    return datasets.datasets_from_portal(replies)
+
+
+def _merge_datasets(catalog: Catalog, inputs: str) -> DataFrame:
+    """Merge the sources' dataset lists into one, for approval."""
+    return datasets.merge_datasets(read_tsv(catalog.spark, inputs, files.SOURCE_DATASET_FILES))
+
+
 def _load_scripts(catalog: Catalog, inputs: str) -> DataFrame:
     """Replace the script table; lists the workbooks that were skipped."""
-    loading.load_scripts(catalog, read_workbooks(catalog.spark, inputs, files.SCRIPT_WORKBOOKS))
+    sheets = read_workbooks(catalog.spark, inputs, files.SCRIPT_WORKBOOKS)
+    loading.load_scripts(catalog, sheets, schema=None)
     return catalog.read("skipped_script_file")
 
 
@@ -100,6 +141,12 @@ def _refresh_featured(
     return featured.refresh_featured(catalog, exports, start, seed).orderBy("day")
 
 
+def _mirror(catalog: Catalog, settings: str, table: str) -> None:
+    """Reload a table in the database whose JDBC options stand in a JSON file of settings."""
+    database = Database(catalog.spark, json.loads(Path(settings).read_text(encoding="utf-8")))
+    database.reload(table, catalog.read(table))
+
+
 def _orphans(catalog: Catalog) -> DataFrame:
     """List the foreign keys that name no row."""
     return repairs.orphan_keys(catalog)
@@ -121,6 +168,10 @@ def _analysis_files(catalog: Catalog, inputs: str) -> DataFrame:
 
 _COMMANDS: dict[str, Callable[..., DataFrame | None]] = {
     "rebuild": _rebuild,
+    "scrape-repositories": _scrape_repositories,
+    "list-datasets": _list_datasets,
+    "list-portal-datasets": _list_portal_datasets,
+    "merge-datasets": _merge_datasets,
     "load-scripts": _load_scripts,
     "load-processed": _load_processed,
     "load-featured": _load_featured,
@@ -132,6 +183,7 @@ _COMMANDS: dict[str, Callable[..., DataFrame | None]] = {
     "upload": _upload,
     "watch": _watch,
     "refresh-featured": _refresh_featured,
+    "mirror": _mirror,
     "orphans": _orphans,
     "compact": _compact,
     "sql": _sql,

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 
 def base_name(path: Column | str) -> Column:
-    """The part after the last slash."""
-    return F.substring_index(path, "/", -1)
+    """The part after the last slash. The part files of an export go by their folder's name."""
+    return F.substring_index(F.regexp_replace(path, r"/part-[0-9]{5,}-[^/]*\z", ""), "/", -1)
 
 
 def file_stem(path: Column | str) -> Column:

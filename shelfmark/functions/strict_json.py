@@ -15,14 +15,14 @@ from pyspark.sql import types as T
 
 from shelfmark.functions.evaluation import using
 
-_STRING_BODY = r'(?:[^"\\]++|\\.)*+'
+_STRING_BODY = r'(?>[^"\\]*)(?:\\.(?>[^"\\]*))*+'
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
 _SCALAR = rf'"({_STRING_BODY})"|(?<=[:,\[\s])({_NUMBER})(?=\s*+[,\]}}])'
 _TAGGED_SCALAR = rf'"([^:"]++):"|("):({_STRING_BODY}")'
 
 # Nearly all metadata nests no more than once. That much a pattern can validate, and much faster.
 _SPACE = r"[ \t\r\n]*+"
-_VALID_STRING = r'"(?:[^"\\\x00-\x1F]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
+_VALID_STRING = r'"(?:(?>[^"\\\x00-\x1F]+)|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
 _FLAT = f"(?:{_VALID_STRING}|{_NUMBER}|true|false|null)"
 _KEY = f"{_VALID_STRING}{_SPACE}:{_SPACE}"
 _ITEMS = rf"{_SPACE}(?:%s{_SPACE}(?:,{_SPACE}(?![\]}}])|(?=[\]}}])))*+"

@@ -1,6 +1,6 @@
 """Random orders that depend on the seed and the keys alone, not on how rows are split."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.operators.numbering import dense_ids
@@ -28,11 +28,9 @@ def shuffle(rows: DataFrame, key: str, seed: int = DEFAULT_SEED) -> DataFrame:
 
 def draw(rows: DataFrame, key: str, size: int, seed: int = DEFAULT_SEED) -> DataFrame:
     """The first `size` rows of `shuffle`. Each task sends on only its own first `size`."""
-    if size > SMALL_DRAW:
-        return shuffle(rows, key, seed).where(F.col("position") <= size)
-    order = random_order(seed, key)
-    position = F.row_number().over(Window.orderBy(*order)).cast("long")
-    return rows.orderBy(*order).limit(size).withColumn("position", position)
+    if size <= SMALL_DRAW:
+        rows = rows.orderBy(*random_order(seed, key)).limit(size)
+    return shuffle(rows, key, seed).where(F.col("position") <= size)
 
 
 def shuffle_rounds(rows: DataFrame, key: str, rounds: int, seed: int = DEFAULT_SEED) -> DataFrame:

@@ -101,8 +101,8 @@ def hops_from(start: DataFrame, members: DataFrame) -> DataFrame:
         if len(levels) == _LEVELS_PER_UNION:
             levels = [materialize(stack(levels).hint("rebalance"))]
         touched = matching(ties, frontier.join_side, "node")
-        entered = touched.groupBy("group").agg(F.min("node").alias("via"))
-        reached = lookup(ties, entered, "group", "inner").select("node", "via")
+        entered = measure(touched.groupBy("group").agg(F.min("node").alias("via")))
+        reached = lookup(ties, entered.join_side, "group", "inner").select("node", "via")
         # A neighbour of the frontier is new unless it is in one of the last two levels.
         seen = stack([frontier.rows, previous.rows]).select("node")
         ways = stack([reached, seen]).groupBy("node")

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfmark.operators.selection import present
+
 
 def lookup(
     rows: DataFrame, dimension: DataFrame, on: str | Sequence[str], how: str = "left"
@@ -18,7 +20,7 @@ def lookup(
     """
     keys = [on] if isinstance(on, str) else list(on)
     renamed = {key: f"_matched_{key}" for key in keys}
-    known = dimension.dropna(subset=keys).withColumnsRenamed(renamed)
+    known = present(dimension, *keys).withColumnsRenamed(renamed)
     condition = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return rows.join(known, condition, how).drop(*renamed.values())
 
@@ -35,7 +37,7 @@ def unmatched(rows: DataFrame, dimension: DataFrame, on: str | Sequence[str]) ->
 
 def distinct_keys(rows: DataFrame, key: str) -> DataFrame:
     """The distinct non-null values of one column."""
-    return rows.select(key).dropna().distinct()
+    return present(rows, key).select(key).distinct()
 
 
 def missing_keys(rows: DataFrame, dimension: DataFrame, key: str) -> DataFrame:

@@ -8,6 +8,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
+def present(rows: DataFrame, *columns: str) -> DataFrame:
+    """The rows with a value in all these columns. Unlike `dropna`, this reaches a Parquet scan."""
+    return reduce(DataFrame.where, [F.col(name).isNotNull() for name in columns], rows)
+
+
 def keep_first(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """The first whole row of each key; all null keys form one group."""
     return _keep_one(rows, keys, order_by, F.min_by)

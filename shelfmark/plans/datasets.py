@@ -6,17 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.functions.dates import day_literal
+from shelfmark.functions.tab_separated import NULL_TOKENS
 from shelfmark.functions.text import null_if_in
 from shelfmark.operators.joins import distinct_keys, lookup
 from shelfmark.operators.numbering import dense_ids
-from shelfmark.operators.selection import keep_first, stack
+from shelfmark.operators.selection import keep_first, present, stack
 from shelfmark.plans.annotations import annotate_as_datasets
 from shelfmark.plans.loading import LOAD_DATE
 from shelfmark.runtime import concurrently, materialize
 from shelfmark.schemas import DATASET_FILE, DATASET_TEXTS
 from shelfmark.sources.portal import portal_records
 from shelfmark.sources.sheets import FILE_ORDER, typed_rows
-from shelfmark.sources.tsv import NULL_TOKENS
 from shelfmark.storage.catalog import Catalog
 from shelfmark.storage.exports import write_tsv
 from shelfmark.storage.folders import fresh_path
@@ -31,8 +31,8 @@ def datasets_from_analyses(
 ) -> DataFrame:
     """Each `source_file`'s distinct accessions as datasets. An accession is looked up once."""
     described = _described(distinct_keys(submissions, "dataset_accession"), replies, repository_fk)
-    named = submissions.select("source_file", "dataset_accession").dropna().distinct()
-    return lookup(named, described, "dataset_accession")
+    named = present(submissions, "dataset_accession").select("source_file", "dataset_accession")
+    return lookup(named.distinct(), described, "dataset_accession")
 
 
 def _described(accessions: DataFrame, replies: DataFrame, repository_fk: int) -> DataFrame:

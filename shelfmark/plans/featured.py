@@ -11,7 +11,7 @@ from shelfmark.errors import RejectedInput
 from shelfmark.functions.dates import day_literal, days_after, days_in_span
 from shelfmark.operators.draws import DEFAULT_SEED, draw, shuffle, shuffle_rounds
 from shelfmark.operators.joins import distinct_keys, matching, unmatched
-from shelfmark.operators.selection import stack
+from shelfmark.operators.selection import present, stack
 from shelfmark.runtime import concurrently, materialize, measure
 from shelfmark.storage.catalog import Catalog
 from shelfmark.storage.exports import read_export, write_tsv
@@ -27,7 +27,7 @@ DAYS_PER_TOOL = 7
 
 def featurable_datasets(analyses: DataFrame, datasets: DataFrame) -> DataFrame:
     """The `dataset_fk` of each dataset that has an analysis and a title, be it a blank one."""
-    titled = datasets.dropna(subset="dataset_title").select(F.col("id").alias("dataset_fk"))
+    titled = present(datasets, "dataset_title").select(F.col("id").alias("dataset_fk"))
     return matching(distinct_keys(analyses, "dataset_fk"), titled, "dataset_fk")
 
 

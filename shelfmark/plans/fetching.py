@@ -1,6 +1,8 @@
 """Fetching replies from the archive and from the data portal."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 from operator import itemgetter
 
 from pyspark.sql import DataFrame
@@ -9,33 +11,29 @@ from pyspark.sql import functions as F
 from shelfmark.functions.text import format_url
 from shelfmark.operators.joins import distinct_keys, lookup, missing_keys
 from shelfmark.operators.numbering import highest_value
-from shelfmark.operators.selection import keep_last
-from shelfmark.runtime import materialize
+from shelfmark.operators.selection import keep_last, present
+from shelfmark.runtime import Measured, materialize, measure
 from shelfmark.sources import archive
-from shelfmark.sources.remote import Service
+from shelfmark.sources.remote import Request, Service
 from shelfmark.storage.catalog import Catalog
 
 
-@dataclass(frozen=True)
-class ReplayedArchive:
+@dataclass(frozen=True, kw_only=True)
+class ReplayedArchive(Service):
     """Stands in for the archive without a network, answering from an earlier log of replies."""
 
     log: DataFrame
-    max_in_flight: int
+    call: Callable[[Request], str | None] = itemgetter("body")
 
     def answer(self, requests: DataFrame, key: str) -> DataFrame:
-        """As `Service.answer`; a request without a logged body fails."""
+        """Join each request to its latest logged body; one without a body fails."""
         request = ["endpoint", "request_key"]
         latest = keep_last(self.log, request, archive.REPLY_ORDER).select(*request, "body")
-        service = Service(itemgetter("body"), self.max_in_flight)
-        return service.answer(lookup(requests, latest, request), key)
+        return Service(self.call, self.max_in_flight).answer(lookup(requests, latest, request), key)
 
 
 def fetch_missing_accessions(
-    catalog: Catalog,
-    rows: DataFrame,
-    service: Service | ReplayedArchive,
-    retry_failed: bool = False,
+    catalog: Catalog, rows: DataFrame, service: Service, retry_failed: bool = False
 ) -> DataFrame:
     """Fetch search and summary for the archive accessions in `rows` that the catalog lacks.
 
@@ -43,16 +41,11 @@ def fetch_missing_accessions(
     table `fetched_reply`, which serves as the log of replies for annotating. No key is requested
     again, unless it failed and `retry_failed` is set. Returns each accession's `status`.
     """
-
-    def with_body(keys: DataFrame, key: str, endpoint: str) -> DataFrame:
-        _fetch(catalog, keys.select(key).toDF("request_key"), endpoint, service, retry_failed)
-        bodies = archive.latest_bodies(catalog.read("fetched_reply"), endpoint, key)
-        return lookup(keys, bodies, key)
-
+    with_body = partial(_with_fetched_body, catalog, service, retry_failed)
     accession = F.col("dataset_accession")
     in_archive = rows.where(archive.is_archive_accession(accession))
-    wanted = materialize(missing_keys(in_archive, catalog.read("dataset"), "dataset_accession"))
-    searched = materialize(
+    wanted = measure(missing_keys(in_archive, catalog.read("dataset"), "dataset_accession"))
+    searched = measure(
         with_body(wanted, "dataset_accession", "search").select(
             accession,
             F.col("body").isNull().alias("search_failed"),
@@ -81,21 +74,20 @@ def fetch_portal_replies(pages: DataFrame, service: Service) -> DataFrame:
     return materialize(_stamped(service.answer(requests, "url"), first_id=1))
 
 
-def _fetch(
-    catalog: Catalog,
-    keys: DataFrame,
-    endpoint: str,
-    service: Service | ReplayedArchive,
-    retry_failed: bool,
-) -> None:
-    """Request the distinct keys that the log doesn't settle, and log what comes back."""
-    log = catalog.read("fetched_reply")
-    settled = log.dropna(subset="body") if retry_failed else log
-    unseen = missing_keys(keys, settled.where(F.col("endpoint") == endpoint), "request_key")
+def _with_fetched_body(
+    catalog: Catalog, service: Service, retry_failed: bool, keys: Measured, key: str, endpoint: str
+) -> DataFrame:
+    """Request the distinct keys that the log doesn't settle; add each key's logged `body`."""
+    log = catalog.read("fetched_reply").where(F.col("endpoint") == endpoint)
+    settled = present(log, "body") if retry_failed else log
+    unseen = missing_keys(keys.rows.select(key).toDF("request_key"), settled, "request_key")
     url = format_url(archive.REQUEST_URLS[endpoint], "request_key")
     requests = unseen.withColumns({"endpoint": F.lit(endpoint), "url": url})
-    replies = service.answer(requests, "request_key").withColumn("endpoint", F.lit(endpoint))
-    catalog.append("fetched_reply", _stamped(replies, highest_value(log, "reply_id") + 1))
+    for replies in service.answer_in_waves(requests, "request_key", keys.row_count):
+        stamped = _stamped(replies, highest_value(catalog.read("fetched_reply"), "reply_id") + 1)
+        catalog.append("fetched_reply", stamped.withColumn("endpoint", F.lit(endpoint)))
+    bodies = archive.latest_bodies(catalog.read("fetched_reply"), endpoint, key)
+    return lookup(keys.rows, bodies, key)
 
 
 def _stamped(replies: DataFrame, first_id: int) -> DataFrame:

@@ -61,10 +61,13 @@ def load_processed_datasets(catalog: Catalog, sheets: DataFrame) -> None:
     append_from_sheets(catalog, pending, {"processed_dataset": rows})
 
 
-def load_scripts(catalog: Catalog, sheets: DataFrame, schema: StructType = SCRIPT) -> None:
-    """Replace `script`, schema and all, with the workbooks' rows, numbered in file order."""
+def load_scripts(catalog: Catalog, sheets: DataFrame, schema: StructType | None = SCRIPT) -> None:
+    """Replace `script`, schema and all, with the workbooks' rows, numbered in file order.
+
+    With a `schema` of None, every column of the workbooks is kept, under a guessed type.
+    """
     parsed = materialize(sheets)
-    cells = without(schema, "id")
+    cells = without(schema or infer_schema(parsed), "id")
     scripts = dense_ids(typed_rows(parsed, cells), FILE_ORDER)
     writes = [
         partial(catalog.replacing, "script", scripts.select("id", *cells.names)),

@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from shelfmark.operators.graphs import hops_from
 from shelfmark.operators.page_rank import page_rank
+from shelfmark.operators.selection import present
 from shelfmark.operators.similarity import most_similar
 
 
 def related_tools(analyses: DataFrame, partners: int = 5) -> DataFrame:
     """For each tool, the tools whose sets of datasets are most like its own."""
-    members = analyses.select("tool_fk", "dataset_fk").dropna().toDF("item", "group")
+    members = _pairs(analyses).toDF("group", "item")
     related = most_similar(members, partners)
     return related.toDF("tool_fk", "rank", "related_tool_fk", "shared_datasets", "similarity")
 
@@ -20,7 +21,7 @@ def related_datasets(analyses: DataFrame, start: int | None = None) -> DataFrame
 
     Without a `start`, the search begins at the dataset with the most analyses.
     """
-    rows = analyses.dropna(subset="dataset_fk").select(
+    rows = present(analyses, "dataset_fk").select(
         F.col("dataset_fk").alias("node"), F.col("canned_analysis_url").alias("group")
     )
     eligible = rows if start is None else rows.where(F.col("node") == start)
@@ -31,6 +32,10 @@ def related_datasets(analyses: DataFrame, start: int | None = None) -> DataFrame
 
 def centrality(analyses: DataFrame, steps: int = 20, damping: float = 0.85) -> DataFrame:
     """The PageRank of each dataset and tool, where an analysis links its dataset and its tool."""
-    links = analyses.select("dataset_fk", "tool_fk").dropna().distinct().toDF("left", "right")
+    links = _pairs(analyses).distinct().toDF("left", "right")
     kind = F.when(F.col("is_right"), "tool").otherwise("dataset").alias("kind")
     return page_rank(links, steps, damping).select(kind, "id", "degree", "score")
+
+
+def _pairs(analyses: DataFrame) -> DataFrame:
+    return present(analyses, "dataset_fk", "tool_fk").select("dataset_fk", "tool_fk")

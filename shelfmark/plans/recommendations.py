@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from shelfmark.operators.associations import significant_associations
 from shelfmark.operators.joins import lookup, matching
 from shelfmark.operators.numbering import dense_ids
-from shelfmark.operators.selection import stack, top_per_group
+from shelfmark.operators.selection import present, stack, top_per_group
 from shelfmark.runtime import materialize, measure
 
 _PAIR = ["dataset_fk", "tool_fk"]
@@ -35,7 +35,7 @@ class Recommendations(NamedTuple):
 def recommend_tools(analyses: DataFrame, per_dataset: int = 5) -> Recommendations:
     """Rank unused tools for each dataset, and test that on each dataset's withheld newest tool."""
     pairs = materialize(
-        analyses.dropna(subset=_PAIR).groupBy(*_PAIR).agg(F.min("id").alias("first_id"))
+        present(analyses, *_PAIR).groupBy(*_PAIR).agg(F.min("id").alias("first_id"))
     )
     withheld = materialize(
         pairs.groupBy("dataset_fk")

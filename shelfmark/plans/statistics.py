@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfmark.functions.casts import finite_number
 from shelfmark.operators.joins import follow
+from shelfmark.operators.selection import present
 from shelfmark.plans.natural_keys import with_term_names
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -32,7 +33,7 @@ def usage(analyses: DataFrame, datasets: DataFrame) -> DataFrame:
 def tool_coverage(analyses: DataFrame, relative_error: float = 0.02) -> DataFrame:
     """Estimated distinct datasets and result links for each tool and for all tools together."""
     return (
-        analyses.dropna(subset="tool_fk")
+        present(analyses, "tool_fk")
         .rollup("tool_fk")
         .agg(
             F.when(F.grouping("tool_fk") == 1, "all").otherwise("tool").alias("level"),
@@ -57,8 +58,7 @@ def frequent_values(
     most_pairs = F.lit(int(1 / (min_share - tolerance)) + 1)
     pair = F.concat_ws(":", "term_fk", "value")
     sketches = (
-        metadata.select("term_fk", "value")
-        .dropna()
+        present(metadata, "term_fk", "value")
         .withColumn("group", F.spark_partition_id() % _SKETCH_GROUPS)
         .groupBy("group")
         .agg(
@@ -66,6 +66,7 @@ def frequent_values(
             F.count("*").alias("rows"),
         )
     )
+    # Grouping by a constant gives no row for no input, where there would be no sketch to read.
     merged = sketches.groupBy(F.lit(True)).agg(
         F.call_function("approx_top_k_combine", F.col("sketch"), counters).alias("sketch"),
         F.sum("rows").alias("total_rows"),

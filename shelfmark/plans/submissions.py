@@ -14,7 +14,7 @@ from shelfmark.functions.strict_json import (
 from shelfmark.functions.text import NON_ASCII, strip_non_ascii
 from shelfmark.operators.joins import follow, lookup
 from shelfmark.operators.numbering import dense_ids
-from shelfmark.operators.selection import stack, top_per_group
+from shelfmark.operators.selection import present, stack, top_per_group
 from shelfmark.operators.validation import NAMES_IN_MESSAGE
 from shelfmark.plans.natural_keys import dataset_ids, term_ids, term_name, tool_ids
 from shelfmark.runtime import materialize
@@ -78,7 +78,7 @@ def all_matches(submissions: DataFrame, tools: DataFrame, datasets: DataFrame) -
 def first_seen_accessions(submissions: DataFrame) -> DataFrame:
     """The distinct accessions, with their `position` in the order of first appearance."""
     seen = (
-        submissions.dropna(subset="dataset_accession")
+        present(submissions, "dataset_accession")
         .groupBy("dataset_accession")
         .agg(
             F.min("row_id").alias("first_row_id"),

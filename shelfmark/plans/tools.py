@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.operators.fuzzy import within_edits
-from shelfmark.operators.selection import keep_first, keep_last
+from shelfmark.operators.selection import keep_first, keep_last, present
 from shelfmark.plans.loading import LOAD_DATE, reload_from_sheets
 from shelfmark.plans.natural_keys import with_tool_keys
 from shelfmark.runtime import materialize
@@ -66,12 +66,12 @@ def reload_changes(sheets: DataFrame, tools: DataFrame, analyses: DataFrame) ->
 def suggest_names(submissions: DataFrame, tools: DataFrame, max_edits: int = 2) -> DataFrame:
     """Each unknown submitted tool name, with the nearest tool within `max_edits`, if any."""
     unknown = materialize(
-        with_tool_keys(submissions.dropna(subset="tool_name"), tools)
+        with_tool_keys(present(submissions, "tool_name"), tools)
         .where(F.col("tool_fk").isNull())
         .groupBy(F.col("tool_name").alias("unknown_name"))
         .agg(F.count("*").alias("row_count"), F.count_distinct("source_file").alias("files"))
     )
-    spellings = tools.dropna(subset="tool_name").select(
+    spellings = present(tools, "tool_name").select(
         F.lower("tool_name").alias("known_name"),
         F.col("id").alias("tool_fk"),
         F.col("tool_name").alias("suggested_name"),

@@ -9,7 +9,7 @@ from shelfmark.operators.joins import lookup, unmatched
 from shelfmark.operators.numbering import number_within
 from shelfmark.operators.validation import require_columns
 from shelfmark.plans.screening import SUBMISSION_COLUMNS
-from shelfmark.runtime import materialize
+from shelfmark.runtime import measure
 from shelfmark.schemas import ANALYSIS_COLUMNS
 from shelfmark.sources.remote import Request, Service
 from shelfmark.storage.catalog import Catalog
@@ -53,9 +53,10 @@ def upload_analyses(
         outcomes = catalog.read("upload_reply")
         return outcomes.select("request_key", F.col("body").alias("reply")).dropna()
 
-    requests = materialize(upload_requests(submissions, batch_rows))
+    requests, count, _ = measure(upload_requests(submissions, batch_rows))
     unanswered = unmatched(requests, stored_replies(), "request_key")
-    catalog.append("upload_reply", service.answer(unanswered, "request_key"))
+    for outcomes in service.answer_in_waves(unanswered, "request_key", count):
+        catalog.append("upload_reply", outcomes)
     return lookup(requests, stored_replies(), "request_key").drop("request_key")
 
 

@@ -6,7 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple, TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.storage.folders import fresh_path
@@ -89,11 +89,11 @@ def measure(rows: DataFrame) -> Measured:
         F.coalesce(F.octet_length(F.col(name).cast("string")), F.lit(0)) + _CELL_OVERHEAD_BYTES
         for name in rows.columns
     )
-    totals = Observation()
-    stored = materialize(
-        rows.observe(totals, F.count("*").alias("row_count"), F.sum(width).alias("size"))
-    )
-    return Measured(stored, totals.get["row_count"], totals.get["size"] or 0)
+    observed = rows.observe("totals", F.count("*"), F.sum(width))
+    stored = materialize(observed)
+    # An `Observation` would wait for a listener event, and a busy cluster may drop those.
+    totals = observed._jdf.queryExecution().observedMetrics().apply("totals")
+    return Measured(stored, totals.get(0), totals.get(1) or 0)
 
 
 def spread(scan: DataFrame) -> DataFrame:

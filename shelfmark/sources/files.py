@@ -7,8 +7,9 @@ from contextlib import contextmanager
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from shelfmark.functions.paths import base_name
 from shelfmark.operators.selection import no_rows, stack
@@ -17,6 +18,8 @@ from shelfmark.storage.folders import Folder
 
 # Larger files are listed without content, to be read in pieces from their `uri`.
 WHOLE_FILE_BYTES = 64 * 1024 * 1024
+# The limit for formats that cannot be read in pieces: the most that a Spark value holds.
+LARGEST_VALUE_BYTES = 2**31 - 1
 # By default a stream ignores files that are a week older than the newest that it has seen.
 ANY_FILE_AGE = "36500d"
 
@@ -33,20 +36,26 @@ class FileSet(NamedTuple):
     folder: str
     names: str = "*"
 
+    def fits_name(self, path: Column | str) -> Column:
+        """Whether a path's base name fits."""
+        name_pattern = ".*".join(map(re.escape, self.names.split("*")))
+        return base_name(path).rlike(rf"(?s)^{name_pattern}\z")
+
     def contains(self, path: Column) -> Column:
         """Whether a path, relative to the input root, belongs to the set."""
-        name_pattern = ".*".join(map(re.escape, self.names.split("*")))
-        return path.startswith(f"{self.folder}/") & base_name(path).rlike(rf"(?s)^{name_pattern}\z")
+        return path.startswith(f"{self.folder}/") & self.fits_name(path)
 
-    @property
-    def reader_options(self) -> dict[str, str]:
-        """The same selection, for Spark's file sources."""
-        return {"recursiveFileLookup": "true", "pathGlobFilter": self.names}
+    def load(self, reader: DataFrameReader | DataStreamReader, root: Folder) -> DataFrame:
+        """Scan the set's files. Which ones fit is settled before any is opened."""
+        options = {"recursiveFileLookup": "true", "pathGlobFilter": f"{{{self.names},part-*}}"}
+        source = reader.format("binaryFile").schema(_BINARY_FILE).options(**options)
+        return source.load(f"{root.path}/{self.folder}").where(self.fits_name(_URI))
 
 
 # The layout of an input root.
 TOOL_WORKBOOKS = FileSet("tools")
 REPOSITORY_WORKBOOKS = FileSet("repositories")
+INDEX_PAGES = FileSet("pages")
 SCRIPT_WORKBOOKS = FileSet("scripts")
 ANALYSIS_FILES = FileSet("analyses")
 SOURCE_DATASET_FILES = FileSet("datasets", "*-datasets.txt")
@@ -73,7 +82,7 @@ def read_files(
     if count and largest > whole_file_bytes:
         parts.append(_large_files(scan, folder, whole_file_bytes))
     if count < len(listed := scan.inputFiles()):
-        parts.append(_empty_files(scan, listed, folder))
+        parts.append(_empty_files(scan, listed, folder).where(files.fits_name("path")))
     return stack(parts)
 
 
@@ -86,13 +95,8 @@ def stream_files(
 ) -> DataFrame:
     """Like `read_files`, as a stream of the non-empty files not seen before, however old."""
     folder = Folder(spark, root)
-    scan = (
-        spark.readStream.format("binaryFile")
-        .schema(_BINARY_FILE)
-        .options(maxFileAge=ANY_FILE_AGE, maxFilesPerTrigger=files_per_batch)
-        .options(**files.reader_options)
-        .load(f"{folder.path}/{files.folder}")
-    )
+    reader = spark.readStream.options(maxFileAge=ANY_FILE_AGE, maxFilesPerTrigger=files_per_batch)
+    scan = files.load(reader, folder)
     parts = [read(scan, folder, whole_file_bytes) for read in (_whole_files, _large_files)]
     return stack(part.coalesce(_reading_tasks(spark)) for part in parts)
 
@@ -112,9 +116,8 @@ def _scan(spark: SparkSession, root: Folder, files: FileSet) -> DataFrame | None
         raise FileNotFoundError(root.path)
     if not root.exists(files.folder):
         return None
-    reader = spark.read.format("binaryFile").schema(_BINARY_FILE).options(**files.reader_options)
     with _one_listing_task_per_core(spark):
-        return reader.load(f"{root.path}/{files.folder}")
+        return files.load(spark.read, root)
 
 
 def _reading_tasks(spark: SparkSession, total_bytes: int = 0) -> int:

@@ -3,12 +3,13 @@
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from shelfmark.functions.evaluation import per_document
 from shelfmark.schemas import TEXT, schema_of
+from shelfmark.sources.files import LARGEST_VALUE_BYTES, FileSet, read_files
 
 _ROWS = ArrayType(schema_of(name=TEXT, icon_src=TEXT, description=TEXT))
 # For each element that is tracked, the open elements that its start tag ends.
@@ -21,6 +22,13 @@ _ENDS = {
 }
 
 
+def read_pages(spark: SparkSession, root: str, files: FileSet) -> DataFrame:
+    """A set of saved UTF-8 pages below `root`, with their paths as `page_id`."""
+    pages = read_files(spark, root, files, LARGEST_VALUE_BYTES)
+    html = F.make_valid_utf8(F.col("content").cast("string"))
+    return pages.select(F.col("path").alias("page_id"), html.alias("html"))
+
+
 def listing_rows(pages: DataFrame) -> DataFrame:
     """One row per `tr`, at any depth, of each page's first table, with its `position` from 1.
 

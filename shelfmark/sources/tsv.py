@@ -2,32 +2,20 @@
 
 Spark's CSV source binds the columns of several files by position, gives no row numbers, and reads
 a file with quoted line breaks in a single task. Loads need the opposite on all three counts.
-
-Lines end in LF or CRLF, and lines without any character are no rows. A cell in double quotes may
-hold tabs, line breaks and doubled quotes. Nothing is trimmed.
 """
 
 from collections.abc import Sequence
-from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.functions.evaluation import once
+from shelfmark.functions.tab_separated import NULL_TOKENS, split_cells, split_records
+from shelfmark.functions.text import null_if_in
 from shelfmark.operators.joins import lookup
-from shelfmark.runtime import materialize
+from shelfmark.runtime import measure
 from shelfmark.sources.files import FileSet, read_files
-from shelfmark.storage.folders import literal_path
-
-# Cell texts that mean "no value".
-NULL_TOKENS = ("", "NA", "N/A", "NULL", "NaN")
-
-_QUOTED = r'(?:[^"]++|"")*+'
-_BARE = r"(?:[^\t\r\n]++|\r(?!\n))*+"
-_CELL = rf'(?:"{_QUOTED}"?)?+{_BARE}'
-_RECORD = rf"(?!\r?\n|\z|\A\x{{FEFF}}){_CELL}(?:\t{_CELL})*+"
-# From the start of a cell to the end of a line on which a quote is left open.
-_LEAVES_QUOTE_OPEN = rf'(?:(?:"{_QUOTED}"|(?!"))[^\t]*+\t)*+"{_QUOTED}\z'
+from shelfmark.sources.tsv_blocks import read_records
 
 
 def read_tsv(spark: SparkSession, root: str, files: FileSet) -> DataFrame:
@@ -45,118 +33,26 @@ def tsv_sheets(files: DataFrame, null_tokens: Sequence[str] = NULL_TOKENS) -> Da
     else:
         records = _records_of_whole_files(files.where(F.col("uri").isNull()))
         large_files = files.where(F.col("uri").isNotNull()).select("uri", "path")
-        if uris := [literal_path(unquote(file.uri)) for file in large_files.collect()]:
+        if uris := [file.uri for file in large_files.collect()]:
             records = records.unionByName(_records_of_large_files(large_files, uris))
 
-    raw_nulls = [*null_tokens, *(f'"{token}"' for token in null_tokens)]
-    cells = F.transform(
-        _raw_cells(F.col("record")), lambda raw: F.when(~raw.isin(raw_nulls), _unquoted(raw))
-    )
+    cells = F.transform(split_cells(F.col("record")), lambda cell: null_if_in(cell, null_tokens))
     no_error = F.lit(None).cast("string").alias("error")
     return records.select("path", "header", "row_no", once(cells).alias("cells"), no_error)
 
 
-def _raw_cells(record: Column) -> Column:
-    return F.regexp_extract_all(F.concat(F.lit("\t"), record), F.lit(rf"\t({_CELL})"), 1)
-
-
-def _unquoted(raw: Column) -> Column:
-    inside, rest = (F.regexp_extract(raw, f'(?s)^"({_QUOTED})"?(.*)', part) for part in (1, 2))
-    text = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), rest)
-    return F.when(raw.startswith('"'), text).otherwise(raw)
-
-
-def _header(record: Column) -> Column:
-    return F.coalesce(F.transform(_raw_cells(record), _unquoted), F.array()).alias("header")
-
-
 def _records_of_whole_files(files: DataFrame) -> DataFrame:
-    records = F.regexp_extract_all(F.col("content").cast("string"), F.lit(_RECORD), 0)
+    header = F.coalesce(split_cells(F.get("records", 0)), F.array())
     return (
-        files.select("path", once(records).alias("records"))
-        .select("path", "records", once(_header(F.get("records", 0))).alias("header"))
+        files.select("path", once(split_records(F.col("content").cast("string"))).alias("records"))
+        .select("path", "records", once(header).alias("header"))
         .select("path", "header", F.posexplode_outer("records").alias("row_no", "record"))
         .fillna({"row_no": 0})
     )
 
 
 def _records_of_large_files(files: DataFrame, uris: list[str]) -> DataFrame:
-    """Read the files in blocks of lines, and put records that span lines together again.
-
-    Whether a block starts inside a quoted cell depends on all blocks before it. So each block
-    finds its record starts for both cases, one summary row per block settles which case holds,
-    and the lines then look their block up. No window is wider than a block or a list of blocks.
-    """
-    lines = materialize(_lines_in_both_cases(files.sparkSession, uris))
-    blocks = lines.groupBy("uri", "block").agg(
-        F.max_by("ends_quoted", "line_no").alias("ends_quoted"),
-        F.max_by("records_so_far", "line_no").alias("records"),
-    )
-    in_file = Window.partitionBy("uri").orderBy("block")
-    own_records = F.get("records", "case")
-    settled = (
-        _with_starts_quoted(blocks, in_file)
-        .withColumn("case", F.col("starts_quoted")[0])
-        .withColumn("records_before", F.sum(own_records).over(in_file) - own_records)
-        .select("uri", "block", "case", "records_before")
-    )
-    row_no = F.col("records_before") + F.get("records_so_far", "case") - 1
-    in_order = F.sort_array(F.collect_list(F.struct("block", "line_no", "line")))["line"]
-    numbered = (
-        lookup(lines, settled, ["uri", "block"])
-        .where((F.get("starts_quoted", "case") == 1) | ~_is_blank(F.col("line")))
-        .withColumn("row_no", row_no.cast("int"))
-    )
-    records = numbered.groupBy("uri", "row_no").agg(
-        F.regexp_replace(F.array_join(in_order, "\n"), r"\r\z", "").alias("record")
-    )
-    heads = records.where(F.col("row_no") == 0).select("uri", _header(F.col("record")))
-    return lookup(records, files.join(heads, "uri"), "uri").drop("uri")
-
-
-def _lines_in_both_cases(spark: SparkSession, uris: list[str]) -> DataFrame:
-    """Each line's quote state as pairs: first if its block starts outside quotes, then inside."""
-    line = F.col("line")
-    block = F.col("_metadata.file_block_start")
-    effect = [f"^{_LEAVES_QUOTE_OPEN}", rf'^{_QUOTED}(?:\z|"[^\t]*+\t{_LEAVES_QUOTE_OPEN})']
-    lines = (
-        spark.read.text(uris, lineSep="\n")
-        .select(
-            F.col("_metadata.file_path").alias("uri"),
-            block.alias("block"),
-            F.monotonically_increasing_id().alias("line_no"),
-            F.col("value").alias("line"),
-        )
-        .withColumn("ends_quoted", F.array(*[line.rlike(case).cast("int") for case in effect]))
-    )
-    in_block = Window.partitionBy("uri", "block").orderBy("line_no")
-    starts_record = [(F.col("starts_quoted")[case] == 0) & ~_is_blank(line) for case in (0, 1)]
-    return _with_starts_quoted(lines, in_block).withColumns(
-        {
-            "records_so_far": F.array(*[F.count_if(s).over(in_block) for s in starts_record]),
-            "ends_quoted": F.transform("starts_quoted", lambda state: F.get("ends_quoted", state)),
-        }
-    )
-
-
-def _with_starts_quoted(pieces: DataFrame, in_order: WindowSpec) -> DataFrame:
-    """Chain the pieces' `ends_quoted` pairs into the pair of states that each piece starts in.
-
-    A piece keeps the state, flips it, or resets it to a fixed value. So the state is that of the
-    last reset, or else the initial one, flipped once for every flip since.
-    """
-    from_outside, from_inside = F.col("ends_quoted")[0], F.col("ends_quoted")[1]
-    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    flips = F.col("_flips")
-    reset = F.when(from_outside == from_inside, from_outside - flips)
-    last_reset = F.last(reset, ignorenulls=True).over(earlier)
-    states = [(F.coalesce(last_reset, F.lit(initial)) + flips) % 2 for initial in (0, 1)]
-    return (
-        pieces.withColumn("_flips", F.count_if(from_outside > from_inside).over(earlier))
-        .withColumn("starts_quoted", F.array(*states).cast("array<int>"))
-        .drop("_flips")
-    )
-
-
-def _is_blank(line: Column) -> Column:
-    return line.isin("", "\r")
+    records = read_records(files.sparkSession, uris)
+    header = split_cells(F.col("record")).alias("header")
+    heads = files.join(records.where(F.col("row_no") == 0).select("uri", header), "uri")
+    return lookup(records, measure(heads).join_side, "uri").drop("uri")

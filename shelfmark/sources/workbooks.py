@@ -13,12 +13,10 @@ from pyspark.sql.types import ArrayType
 
 from shelfmark.functions.evaluation import once, per_document
 from shelfmark.schemas import TEXT, schema_of
-from shelfmark.sources.files import FileSet, read_files
+from shelfmark.sources.files import LARGEST_VALUE_BYTES, FileSet, read_files
 
 Cells = list[str | None]
 
-# A zip archive cannot be read in pieces, so workbooks are taken whole up to Spark's limit.
-_LARGEST_VALUE_BYTES = 2**31 - 1
 _LAST_COLUMN = 16_384
 _TAB = schema_of(rows=ArrayType(ArrayType(TEXT)), error=TEXT)
 _DAMAGE = (
@@ -35,7 +33,7 @@ _DAMAGE = (
 
 def read_workbooks(spark: SparkSession, root: str, files: FileSet) -> DataFrame:
     """The sheets of a set of workbooks below `root`."""
-    return workbook_sheets(read_files(spark, root, files, _LARGEST_VALUE_BYTES))
+    return workbook_sheets(read_files(spark, root, files, LARGEST_VALUE_BYTES))
 
 
 def workbook_sheets(files: DataFrame) -> DataFrame:

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shelfmark.functions.tab_separated import NULL_TOKENS
 from shelfmark.functions.text import null_if_in
 from shelfmark.runtime import materialize
 from shelfmark.schemas import TEXT
-from shelfmark.sources.tsv import NULL_TOKENS
 
 # Quotes are doubled, and backslashes and outer spaces mean nothing special.
 _FORMAT = {

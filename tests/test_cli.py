@@ -1,25 +1,55 @@
 """A catalog's life from the command line."""
 
+import json
+
+import pytest
+
 from shelfmark.cli import main
-from tests.handmade import TEXT_FILES, WORKBOOKS
+from shelfmark.storage.database import embedded_database
+from tests.handmade import PAGES, TEXT_FILES, WORKBOOKS
 from tests.helpers import exported_lines, write_files
 
 
-def test_from_an_input_folder_to_a_featured_analysis(spark, tmp_path, capsys):
-    inputs = write_files(tmp_path / "input", WORKBOOKS | TEXT_FILES)
-
-    def run(command, *arguments, status=0):
-        assert main([command, str(tmp_path / "catalog"), *map(str, arguments)], spark) == status
+@pytest.fixture
+def run(spark, tmp_path, capsys):
+    def command(name, *arguments, status=0):
+        assert main([name, str(tmp_path / "catalog"), *map(str, arguments)], spark) == status
         return "".join(capsys.readouterr())
 
+    return command
+
+
+def test_from_an_input_folder_to_a_featured_analysis(run, tmp_path):
+    inputs = write_files(tmp_path / "input", WORKBOOKS | TEXT_FILES)
     assert "ran: load_tools\n" in run("rebuild", inputs, "--target", "load_tools")
-    run("load-processed", inputs)
     assert "exports:" in run("stage", inputs, "june")
     assert "No batch july" in run("publish", "july", status=1)
     run("publish", "june")
     assert "2020-01-02" in run("refresh-featured", tmp_path / "calendars", "--start", "2020-01-01")
 
     tables = "featured_analysis JOIN canned_analysis ON id = canned_analysis_fk"
-    query = f"SELECT count(*) AS n FROM {tables}"
-    run("sql", query, "--output", tmp_path / "result")
+    run("sql", f"SELECT count(*) AS n FROM {tables}", "--output", tmp_path / "result")
     assert exported_lines(tmp_path / "result") == ({("n",)}, [["121"]])
+
+
+def test_one_commands_export_is_the_next_ones_input(run, tmp_path):
+    inputs = write_files(tmp_path / "input", {"analyses/a": "dataset_accession\nGSE1\nGSE1\nX\n"})
+    run("list-datasets", inputs, "--output", f"{inputs}/datasets/submitted-datasets.txt")
+    run("merge-datasets", inputs, "--output", f"{inputs}/datasets/datasets.txt")
+    run("rebuild", inputs)
+    run("sql", "SELECT dataset_accession FROM dataset", "--output", tmp_path / "result")
+    assert sorted(exported_lines(tmp_path / "result")[1]) == [["GSE1"], ["X"]]
+
+
+def test_pages_are_scraped_even_if_not_valid_utf8(run, tmp_path):
+    inputs = write_files(tmp_path / "input", {"pages/1.htm": b"\xff" + PAGES[0].encode()})
+    assert "Twice" in run("scrape-repositories", inputs)
+
+
+def test_scripts_are_loaded_and_mirrored(spark, run, tmp_path):
+    run("load-scripts", write_files(tmp_path / "input", WORKBOOKS))
+    with embedded_database(spark) as database:
+        write_files(tmp_path, {"settings.json": json.dumps(database.options)})
+        run("mirror", tmp_path / "settings.json", "script")
+        assert database.read("script").columns == ["id", "script_url", "script_name"]
+        assert database.count("script") == 4

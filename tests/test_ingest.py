@@ -186,6 +186,21 @@ def test_fetched_portal_pages_read_as_datasets(spark):
     assert_same_rows(listed.select("dataset_accession"), [("one",), ("two",)])
 
 
+def test_a_stopped_upload_keeps_the_replies_of_its_finished_waves(handmade, catalog, monkeypatch):
+    service = Service(upload.count_cells, requests_per_wave=40)
+    run = partial(upload.upload_analyses, catalog, handmade["submission"], service, batch_rows=2)
+
+    def append_and_stop(table, rows):
+        Catalog.append(catalog, table, rows)
+        raise InterruptedError
+
+    with monkeypatch.context() as crash, pytest.raises(InterruptedError):
+        crash.setattr(catalog, "append", append_and_stop)
+        run()
+    assert 0 < catalog.read("upload_reply").count() < 69
+    assert run().dropna().count() == catalog.read("upload_reply").count() == 69
+
+
 def test_an_upload_resends_only_unanswered_batches_under_the_same_key(handmade, catalog):
     def send(attempt, request):
         if attempt == "first" and request["source_file"] == "good":
