@@ -131,7 +131,7 @@ def _upload(catalog: Catalog, inputs: str, url: str, in_flight: int = 8) -> Data
 
 def _watch(catalog: Catalog, inputs: str, every: str = "") -> None:
     """Receive new analysis files: those there now, or at an interval such as '5 minutes'."""
-    watch_files(catalog, inputs, every or None).awaitTermination()
+    watch_files(catalog, inputs, every or None)
 
 
 def _refresh_featured(

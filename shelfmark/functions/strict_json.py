@@ -43,8 +43,7 @@ def is_object(text: Column | str) -> Column:
 
 def object_keys(text: Column | str, normalize: Callable[[Column], Column]) -> Column:
     """The distinct normalized top-level keys; null unless the text is a JSON object."""
-    keys = F.transform(F.json_object_keys(text), normalize)
-    return F.when(is_object(text), F.array_distinct(keys))
+    return F.array_distinct(_keys(_parse(text, _MEMBERS), normalize))
 
 
 def object_entries(
@@ -63,10 +62,7 @@ def object_entries(
 
     return using(
         _parse(text, _MEMBERS),
-        lambda members: using(
-            F.transform(F.map_keys(members), lambda key: normalize(_string(key))),
-            lambda keys: entries(members, keys),
-        ),
+        lambda members: using(_keys(members, normalize), lambda keys: entries(members, keys)),
     )
 
 
@@ -126,6 +122,10 @@ def _string(tagged: Column) -> Column:
     return F.substr(tagged, F.lit(2))
 
 
+def _keys(members: Column, normalize: Callable[[Column], Column]) -> Column:
+    return F.transform(F.map_keys(members), lambda key: normalize(_string(key)))
+
+
 def _last_of_each_key(entries: Column) -> Column:
     """Sort by key and place, and keep each entry that the next one doesn't repeat."""
     placed = F.transform(

@@ -11,12 +11,13 @@ NO_BREAK_SPACE = "\N{NO-BREAK SPACE}"
 NON_ASCII = r"[^\x00-\x7F]"
 
 
-def strip_non_ascii(text: Column | str) -> Column:
+def strip_non_ascii(text: Column) -> Column:
     """Delete every character above U+007F; nothing is transliterated."""
-    return F.regexp_replace(text, f"{NON_ASCII}++", "")
+    is_ascii = F.length(text) == F.octet_length(text)
+    return F.when(is_ascii, text).otherwise(F.regexp_replace(text, NON_ASCII, ""))
 
 
-def clean_text(text: Column | str) -> Column:
+def clean_text(text: Column) -> Column:
     """Text as the catalog stores annotations: ASCII only, with double quotes made single."""
     return F.replace(strip_non_ascii(text), F.lit('"'), F.lit("'"))
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.operators.joins import lookup
-from shelfmark.runtime import materialize
+from shelfmark.runtime import materialize, measure
 
 
 def dense_ids(
@@ -43,7 +43,7 @@ def _range_shift(placed: DataFrame) -> Column:
 def number_within(rows: DataFrame, group: str, order_by: Sequence[str], name: str) -> DataFrame:
     """Number each group's rows from 0. Unlike a window, a large group spans many tasks."""
     numbered = dense_ids(rows, [group, *order_by], name)
-    firsts = numbered.groupBy(group).agg(F.min(name).alias("_first"))
+    firsts = measure(numbered.groupBy(group).agg(F.min(name).alias("_first"))).join_side
     shifted = lookup(numbered, firsts, group).withColumn(name, F.col(name) - F.col("_first"))
     return shifted.drop("_first")
 

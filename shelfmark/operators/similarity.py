@@ -1,5 +1,9 @@
 """Each item's most similar items, by the groups that they share (Jaccard similarity)."""
 
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,9 +14,11 @@ from shelfmark.runtime import materialize, measure
 
 NARROW_GROUP = 256
 
+_MATRIX_CELLS = 2**20
+
 
 def most_similar(members: DataFrame, limit: int, narrow_group: int = NARROW_GROUP) -> DataFrame:
-    """The exact `limit` best partners of each item, from rows of `item` and `group`.
+    """The exact `limit` best partners of each item, from rows of a numeric `item` and a `group`.
 
     Returns `item`, `rank`, `partner`, `shared` and `similarity`; ties go to the lower partner.
     Overlaps are counted directly only in groups of up to `narrow_group` items, so the work per
@@ -33,22 +39,35 @@ def most_similar(members: DataFrame, limit: int, narrow_group: int = NARROW_GROU
 
 
 def _narrow_overlaps(members: DataFrame) -> DataFrame:
-    """Groups with the same items are merged first, and counts are summed before the shuffle."""
-    baskets = (
-        members.groupBy("group")
-        .agg(F.sort_array(F.collect_list("item")).alias("items"))
-        .where(F.size("items") > 1)
-        .groupBy("items")
-        .count()
-    )
+    """Tasks multiply blocks of the group-by-item matrix, so no row is made per group and pair."""
+    baskets = members.groupBy("group").agg(F.collect_list("item").alias("items"))
     return (
-        baskets.withColumn("item", F.explode("items"))
-        .select("item", F.explode(F.array_remove("items", F.col("item"))).alias("partner"), "count")
+        baskets.where(F.size("items") > 1)
+        .select("items")
+        .mapInArrow(_block_products, "item long, partner long, shared long")
         .groupBy("item", "partner")
-        .agg(F.sum("count").alias("shared"))
+        .agg(F.sum("shared").alias("shared"))
     )
 
 
+def _block_products(blocks: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each block's overlaps. A block whose matrix would be too large is halved first."""
+    for block in blocks:
+        baskets = block["items"]
+        items, columns = np.unique(baskets.flatten().to_numpy(), return_inverse=True)
+        if len(baskets) > 1 and len(items) * max(len(items), len(baskets)) > _MATRIX_CELLS:
+            yield from _block_products([block[: len(block) // 2], block[len(block) // 2 :]])
+            continue
+        matrix = np.zeros((len(baskets), len(items)), np.float32)
+        matrix[np.repeat(np.arange(len(baskets)), baskets.value_lengths()), columns] = 1
+        shared = (matrix.T @ matrix).astype(np.int64)
+        np.fill_diagonal(shared, 0)
+        item, partner = shared.nonzero()
+        yield pa.record_batch(
+            {"item": items[item], "partner": items[partner], "shared": shared[item, partner]}
+        )
+
+
 def _with_wide_groups(
     overlaps: DataFrame, members: DataFrame, sizes: DataFrame, limit: int
 ) -> DataFrame:

@@ -11,7 +11,7 @@ from shelfmark.functions.text import any_of, has_word, loose_value
 from shelfmark.operators.joins import follow, matching
 from shelfmark.operators.selection import top_per_group
 from shelfmark.plans.natural_keys import with_term_names
-from shelfmark.runtime import materialize
+from shelfmark.runtime import materialize, measure
 from shelfmark.storage.catalog import Catalog
 
 Pair = tuple[str, str]
@@ -28,9 +28,10 @@ def analysis_documents(catalog: Catalog) -> DataFrame:
         catalog.read("dataset"), "repository_fk", catalog.read("repository"), "repository_name"
     )
     about_dataset = ["dataset_accession", "dataset_title", "repository_name"]
+    datasets = measure(housed.select("id", *about_dataset)).join_side
     analyses = follow(catalog.read("canned_analysis"), "tool_fk", catalog.read("tool"), "tool_name")
     return (
-        follow(analyses, "dataset_fk", housed, *about_dataset)
+        follow(analyses, "dataset_fk", datasets, *about_dataset)
         .join(entries, "id", "left")
         .select(
             "id",

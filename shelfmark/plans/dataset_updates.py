@@ -98,7 +98,7 @@ def rekey_after_reload(
         F.when(F.col("dataset_fk").isNull(), "lost").otherwise("rekeyed").alias("status"),
     )
     moved = materialize(
-        follow(analyses, "dataset_fk", moves, "dataset_accession", "new_dataset_fk", "status")
+        follow(analyses, "dataset_fk", measure(moves).join_side, *moves.columns[1:])
         .withColumnRenamed("dataset_fk", "old_dataset_fk")
         .fillna({"status": "orphan"})
     )

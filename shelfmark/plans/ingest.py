@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.functions.strict_json import object_entries, object_keys, value_text
@@ -89,7 +89,10 @@ def plan_ingest(
 
     Unless `ascii_only` is off, non-ASCII characters are deleted from texts and metadata values.
     """
-    stored_text = strip_non_ascii if ascii_only else F.col
+
+    def stored_text(name: str) -> Column:
+        return strip_non_ascii(F.col(name)) if ascii_only else F.col(name)
+
     screened = screen(submissions, catalog.read("tool"))
     numbered = with_next_ids(screened.accepted, catalog.read("canned_analysis"), order_by)
 

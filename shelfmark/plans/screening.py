@@ -5,12 +5,13 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfmark.functions.evaluation import once
 from shelfmark.functions.paths import file_stem
 from shelfmark.functions.strict_json import is_object
 from shelfmark.operators.joins import unmatched
 from shelfmark.operators.validation import reject_any, require_columns
 from shelfmark.plans.natural_keys import with_tool_keys
-from shelfmark.runtime import materialize, measure
+from shelfmark.runtime import materialize, measure, spread
 from shelfmark.schemas import ANALYSIS_COLUMNS, schema_of, text_columns
 from shelfmark.sources.sheets import is_data_row, missing_headers, null_headers, typed_cells
 
@@ -30,12 +31,17 @@ def screen(submissions: DataFrame, tools: DataFrame) -> Screened:
     A file is all or nothing, so that it can be corrected and submitted again as a whole. Tools are
     never created. Raises if one of the submission columns is missing altogether.
     """
-    complete = require_columns(submissions, SUBMISSION_COLUMNS).dropna()
-    keyed = with_tool_keys(complete.select(*SUBMISSION_COLUMNS), tools).drop("tool_name")
+
+    def keyed(rows: DataFrame) -> DataFrame:
+        return with_tool_keys(rows.dropna().select(*SUBMISSION_COLUMNS), tools).drop("tool_name")
+
+    require_columns(submissions, SUBMISSION_COLUMNS)
     unknown_tool = F.col("tool_fk").isNull()
     reason = F.when(F.bool_or(unknown_tool), "unknown_tool").otherwise("bad_metadata")
     rejected = measure(
-        keyed.where(unknown_tool | ~is_object("metadata"))
+        keyed(spread(submissions))
+        .withColumn("readable", once(is_object("metadata")))
+        .where(unknown_tool | ~F.col("readable"))
         .groupBy("source_file")
         .agg(
             reason.alias("reason"),
@@ -43,7 +49,7 @@ def screen(submissions: DataFrame, tools: DataFrame) -> Screened:
             F.count("*").alias("bad_rows"),
         )
     )
-    return Screened(unmatched(keyed, rejected.join_side, "source_file"), rejected.rows)
+    return Screened(unmatched(keyed(submissions), rejected.join_side, "source_file"), rejected.rows)
 
 
 def check_tools(

@@ -17,7 +17,7 @@ from shelfmark.operators.numbering import dense_ids
 from shelfmark.operators.selection import present, stack, top_per_group
 from shelfmark.operators.validation import NAMES_IN_MESSAGE
 from shelfmark.plans.natural_keys import dataset_ids, term_ids, term_name, tool_ids
-from shelfmark.runtime import materialize
+from shelfmark.runtime import materialize, measure
 
 
 def metadata_entries(submissions: DataFrame) -> DataFrame:
@@ -63,7 +63,7 @@ def all_matches(submissions: DataFrame, tools: DataFrame, datasets: DataFrame) -
 
     def candidates(table: DataFrame, key: str, foreign_key: str) -> DataFrame:
         repeats = table.groupBy(key).agg((F.count("*") > 1).alias(f"{key}_repeats"))
-        return lookup(table.withColumnRenamed("id", foreign_key), repeats, key)
+        return measure(lookup(table.withColumnRenamed("id", foreign_key), repeats, key)).join_side
 
     by_name = candidates(tools.select("id", tool_name), "tool_name", "tool_fk")
     accessions = datasets.select("id", "dataset_accession")

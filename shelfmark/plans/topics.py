@@ -1,15 +1,17 @@
 """Grouping datasets into subjects by their titles and descriptions.
 
 Texts become TF-IDF vectors, and k-means by cosine distance makes more clusters than there can be
-subjects. Clusters with similar centres are then merged. That finds the number of subjects by
-itself, and mends the splits that a single k-means run leaves.
+subjects. Clusters with similar centres are merged, which finds the number of subjects and mends
+the splits that k-means leaves. A classifier learnt from the substantial groups then places every
+dataset, also those whose cluster had formed around a chance phrase.
 """
 
 import math
 
 import numpy as np
+from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
+from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,9 +19,11 @@ from pyspark.sql import functions as F
 from shelfmark.functions.text import words
 from shelfmark.operators.draws import DEFAULT_SEED
 from shelfmark.operators.joins import lookup
-from shelfmark.runtime import materialize
+from shelfmark.operators.selection import no_rows
+from shelfmark.runtime import materialize, measure
+from shelfmark.schemas import INT, LONG, TEXT, schema_of
 
-# Bounds on the model, whose centres are the only thing that is collected.
+# Bounds on the model, which is the only thing that is collected.
 MAX_CLUSTERS = 48
 VOCABULARY_SIZE = 30_000
 
@@ -27,8 +31,11 @@ _DATASETS_PER_CLUSTER = 12
 # A word tells of a subject if it is neither a one-off nor found in a large share of all texts.
 _MIN_WORD_DATASETS = 3
 _MAX_WORD_SHARE = 0.15
-_ITERATIONS = 6
-_SAME_SUBJECT_COSINE = 0.4
+_ITERATIONS = 5
+_SAME_SUBJECT_COSINE = 0.35
+# A subject is as large as an average cluster, or has this share of the average dataset's group.
+_MIN_RELATIVE_SIZE = 0.3
+_SMOOTHING = 0.02
 _WORDS_PER_TOPIC = 6
 
 
@@ -43,16 +50,14 @@ def group_by_topic(
         datasets.select("id", words("dataset_title", "dataset_description").alias("words"))
     )
     total = texts.count()
-    vocabulary = _telling_words(texts, total)
-    if vocabulary:
+    if weights := _telling_words(texts, total):
         clusters = max(2, min(max_clusters, total // _DATASETS_PER_CLUSTER))
-        grouped = texts.select("id").join(_topics(texts, vocabulary, clusters, seed), "id", "left")
+        placed = _topics(_vectors(texts, weights), list(weights), clusters, seed)
     else:
-        nothing = F.lit(None)
-        grouped = texts.select("id", nothing.cast("int"), nothing.cast("string"))
-    grouped = materialize(grouped.toDF("id", "topic", "topic_words"))
+        placed = no_rows(texts.sparkSession, schema_of(id=LONG, topic=INT, topic_words=TEXT))
+    grouped = materialize(texts.select("id").join(placed, "id", "left"))
     labelled = grouped.withColumn("group", F.coalesce("topic", F.lit(0)))
-    sizes = labelled.groupBy("group").agg(F.count("*").alias("topic_size"))
+    sizes = measure(labelled.groupBy("group").agg(F.count("*").alias("topic_size"))).join_side
     return lookup(labelled, sizes, "group").select("id", "topic", "topic_size", "topic_words")
 
 
@@ -64,41 +69,55 @@ def _telling_words(texts: DataFrame, total: int) -> dict[str, float]:
     return {word: math.log(total / count) for word, count in commonest}
 
 
-def _topics(texts: DataFrame, weights: dict[str, float], clusters: int, seed: int) -> DataFrame:
-    """`id`, `topic` and `topic_words` of the texts that have a word of the vocabulary."""
-    vocabulary = list(weights)
-    known = F.split(F.lit(" ".join(vocabulary)), " ")
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="counts")
-    counted = counter.transform(texts.where(F.arrays_overlap("words", known)))
+def _vectors(texts: DataFrame, weights: dict[str, float]) -> DataFrame:
+    """TF-IDF `features` of unit length for the texts that have one of the weighted words."""
+    counter = CountVectorizerModel.from_vocabulary(list(weights), "words", "counts")
     scale = Vectors.dense(list(weights.values()))
-    weigher = ElementwiseProduct(scalingVec=scale, inputCol="counts", outputCol="features")
-    vectors = materialize(weigher.transform(counted).select("id", "features"))
-    model = KMeans(
+    weigher = ElementwiseProduct(scalingVec=scale, inputCol="counts", outputCol="weighted")
+    rows = texts.where(F.arrays_overlap("words", F.split(F.lit(" ".join(weights)), " ")))
+    for step in (counter, weigher, Normalizer(inputCol="weighted", outputCol="features")):
+        rows = step.transform(rows)
+    return materialize(rows.select("id", "features"))
+
+
+def _topics(vectors: DataFrame, vocabulary: list[str], clusters: int, seed: int) -> DataFrame:
+    """`id`, `topic` and `topic_words` for each vector."""
+    clustering = KMeans(
         k=clusters, distanceMeasure="cosine", initMode="random", maxIter=_ITERATIONS, seed=seed
     ).fit(vectors)
+    centres = np.array(clustering.clusterCenters())
+    sizes = np.array(clustering.summary.clusterSizes[: len(centres)])
+    group_of_cluster, sums = _merge_similar(centres * sizes[:, None])
+    group_sizes = np.bincount(group_of_cluster, sizes)
+    typical_size = np.average(group_sizes, weights=group_sizes)
+    subjects = np.flatnonzero(group_sizes >= min(_MIN_RELATIVE_SIZE * typical_size, sizes.mean()))
+
+    group = F.lit(group_of_cluster.tolist())[F.col("prediction")]
+    label = F.array_position(F.lit(subjects.tolist()), group) - 1
+    examples = clustering.transform(vectors).select("features", label.alias("label"))
+    classifier = NaiveBayes(smoothing=_SMOOTHING).fit(examples.where(F.col("label") >= 0))
 
-    topic_of_cluster, centres = _merge_similar(np.array(model.clusterCenters()))
     descriptions = [
-        ", ".join(vocabulary[i] for i in np.argsort(-centre)[:_WORDS_PER_TOPIC] if centre[i] > 0)
-        for centre in centres
+        ", ".join(vocabulary[i] for i in np.argsort(-weights)[:_WORDS_PER_TOPIC] if weights[i] > 0)
+        for weights in sums[subjects]
     ]
-    topic = F.lit(topic_of_cluster)[F.col("prediction")]
-    return model.transform(vectors).select(
+    topic = F.col("prediction").cast("int")
+    return classifier.transform(vectors).select(
         "id", (topic + 1).alias("topic"), F.lit(descriptions)[topic].alias("topic_words")
     )
 
 
-def _merge_similar(centres: np.ndarray) -> tuple[list[int], np.ndarray]:
-    """Merge the two most similar centres until none are alike; also each one's merged index."""
-    merged_index = np.arange(len(centres))
-    while len(centres) > 1:
-        directions = centres / np.linalg.norm(centres, axis=1, keepdims=True)
+def _merge_similar(sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Add up the two most similar vectors until none are alike; also where each one ended up."""
+    destination = np.arange(len(sums))
+    while len(sums) > 1:
+        directions = sums / np.linalg.norm(sums, axis=1, keepdims=True).clip(min=1e-9)
         cosines = np.triu(directions @ directions.T, 1)
         kept, absorbed = np.unravel_index(cosines.argmax(), cosines.shape)
         if cosines[kept, absorbed] < _SAME_SUBJECT_COSINE:
             break
-        centres[kept] += centres[absorbed]
-        centres = np.delete(centres, absorbed, axis=0)
-        merged_index[merged_index == absorbed] = kept
-        merged_index[merged_index > absorbed] -= 1
-    return merged_index.tolist(), centres
+        sums[kept] += sums[absorbed]
+        sums = np.delete(sums, absorbed, axis=0)
+        destination[destination == absorbed] = kept
+        destination[destination > absorbed] -= 1
+    return destination, sums

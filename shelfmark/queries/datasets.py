@@ -38,7 +38,8 @@ def annotate_accessions_strict(spark: SparkSession, folder: str) -> DataFrame:
 def fetch_missing_accessions(spark: SparkSession, folder: str) -> DataFrame:
     """Fetch the submitted accessions that the catalog lacks, from a replay of the archive's log."""
     data = Snapshot(spark, folder)
-    replay = fetching.ReplayedArchive(data["lookup_reply"], spark.sparkContext.defaultParallelism)
+    cores = spark.sparkContext.defaultParallelism
+    replay = fetching.ReplayedArchive(log=data["lookup_reply"], max_in_flight=cores)
     return fetching.fetch_missing_accessions(data.catalog(), data["submission"], replay)
 
 

@@ -1,5 +1,6 @@
 """A folder with one Parquet table per name: the catalog at some moment, and its waiting inputs."""
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,8 +53,10 @@ class Snapshot:
         return catalog
 
     def output(self, name: str) -> str:
-        """A new scratch path that ends in `name`."""
-        return f"{scratch_folder(self.spark, 'output')}/{name}"
+        """A new scratch path that ends in `name`. It is logged, so that the output can be found."""
+        path = f"{scratch_folder(self.spark, 'output')}/{name}"
+        logging.getLogger(__name__).info("Writing %s", path)
+        return path
 
     def _path(self, table: str) -> str:
         return f"{self.folder}/{table}.parquet"

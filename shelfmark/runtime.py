@@ -9,7 +9,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmark.storage.folders import fresh_path
+from shelfmark.storage.folders import Folder, fresh_path
 
 Result = TypeVar("Result")
 
@@ -28,6 +28,7 @@ SESSION_DEFAULTS = {
 
 BROADCAST_BYTES = 32 * 1024 * 1024
 _CELL_OVERHEAD_BYTES = 16
+_SPLIT_BYTES = 128 * 1024 * 1024
 
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -42,11 +43,14 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if folder is None and not context.master.startswith("local"):
+    configured, current = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
+    if configured:
+        if current is None or not current.startswith(Folder(spark, configured).path):
+            context.setCheckpointDir(configured)
+    elif current is None:
+        if not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="shelfmark-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="shelfmark-"))
     return context.getCheckpointDir()
 
 
@@ -96,15 +100,17 @@ def measure(rows: DataFrame) -> Measured:
     return Measured(stored, totals.get(0), totals.get(1) or 0)
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Share a scan of a few small files among all cores by its first column, ahead of parsing.
+def spread(rows: DataFrame) -> DataFrame:
+    """Share the rows of a few small files among all cores, by first column, ahead of parsing.
 
-    A scan with more splits than cores is left alone, so large inputs are never shuffled for this.
+    An input with enough files or bytes to occupy the cores is left alone, so nothing large is ever
+    shuffled for this.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.rdd.getNumPartitions() > cores or len(scan.inputFiles()) >= cores:
-        return scan
-    return scan.repartition(cores, scan.columns[0])
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    if size > cores * _SPLIT_BYTES or not 0 < len(rows.inputFiles()) < cores:
+        return rows
+    return rows.repartition(cores, rows.columns[0])
 
 
 def concurrently(spark: SparkSession, steps: Iterable[Callable[[], Result]]) -> list[Result]:

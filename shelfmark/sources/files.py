@@ -1,7 +1,6 @@
 """Folders of files as tables with one row per file."""
 
 import re
-import threading
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
@@ -27,7 +26,6 @@ _URI = "_metadata.file_path"
 _BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
 _SCHEME_AND_HOST = r"^[^/]*(?://[^/]*)?"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-_listing_lock = threading.Lock()
 
 
 class FileSet(NamedTuple):
@@ -95,6 +93,8 @@ def stream_files(
 ) -> DataFrame:
     """Like `read_files`, as a stream of the non-empty files not seen before, however old."""
     folder = Folder(spark, root)
+    if folder.exists() and not folder.exists(files.folder):
+        folder.make(files.folder)
     reader = spark.readStream.options(maxFileAge=ANY_FILE_AGE, maxFilesPerTrigger=files_per_batch)
     scan = files.load(reader, folder)
     parts = [read(scan, folder, whole_file_bytes) for read in (_whole_files, _large_files)]
@@ -116,7 +116,7 @@ def _scan(spark: SparkSession, root: Folder, files: FileSet) -> DataFrame | None
         raise FileNotFoundError(root.path)
     if not root.exists(files.folder):
         return None
-    with _one_listing_task_per_core(spark):
+    with one_listing_task_per_core(spark):
         return files.load(spark.read, root)
 
 
@@ -151,12 +151,14 @@ def _relative_path(uri: str, root: Folder) -> Column:
 
 
 @contextmanager
-def _one_listing_task_per_core(spark: SparkSession) -> Iterator[None]:
+def one_listing_task_per_core(spark: SparkSession) -> Iterator[None]:
     """By default Spark starts a task per subfolder, which costs more than the listing itself."""
-    with _listing_lock:
-        before = spark.conf.get(_LISTING_TASKS)
-        spark.conf.set(_LISTING_TASKS, min(int(before), spark.sparkContext.defaultParallelism))
-        try:
-            yield
-        finally:
-            spark.conf.set(_LISTING_TASKS, before)
+    before, cores = int(spark.conf.get(_LISTING_TASKS)), spark.sparkContext.defaultParallelism
+    if before <= cores:
+        yield
+        return
+    spark.conf.set(_LISTING_TASKS, cores)
+    try:
+        yield
+    finally:
+        spark.conf.set(_LISTING_TASKS, before)

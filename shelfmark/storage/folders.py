@@ -35,6 +35,10 @@ class Folder:
         """The number of entries in a subfolder; 0 if there is no such subfolder."""
         return len(self._files.listStatus(self._entry(name))) if self.exists(name) else 0
 
+    def make(self, name: str = ".") -> None:
+        """Create a subfolder, or by default the folder itself, unless it exists."""
+        self._files.mkdirs(self._entry(name))
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._files.open(self._entry(name))
@@ -44,21 +48,17 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
-        """Create a small file that appears whole or not at all."""
+        """Create a small file that appears whole or not at all; raises if the name is taken."""
         draft = f"_drafts/{uuid.uuid4().hex}"
         stream = self._files.create(self._entry(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        self.move(draft, name)
-
-    def move(self, source: str, target: str) -> None:
-        """Rename an entry; raises `FileExistsError` if the new name is taken."""
-        destination = self._entry(target)
-        self._files.mkdirs(destination.getParent())
-        if self.exists(target) or not self._files.rename(self._entry(source), destination):
-            raise FileExistsError(f"{self.path}/{target}")
+        target = self._entry(name)
+        self._files.mkdirs(target.getParent())
+        if self.exists(name) or not self._files.rename(self._entry(draft), target):
+            raise FileExistsError(f"{self.path}/{name}")
 
     def _entry(self, name: str):
         return self._new_path(self._root, name)
@@ -69,7 +69,7 @@ class OwnFolder(Folder):
 
     def __init__(self, spark: SparkSession, parent: str, label: str) -> None:
         super().__init__(spark, fresh_path(parent, label))
-        self._files.mkdirs(self._root)
+        self.make()
 
     def remove(self) -> None:
         """Delete the folder with all that was written into it."""

@@ -4,7 +4,6 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from shelfmark.operators.selection import stack
 from shelfmark.operators.validation import has_null
@@ -21,11 +20,11 @@ from shelfmark.schemas import (
     schema_of,
     text_columns,
 )
-from shelfmark.sources.files import ANALYSIS_FILES, stream_files
+from shelfmark.sources.files import ANALYSIS_FILES, one_listing_task_per_core, stream_files
 from shelfmark.sources.sheets import has_headers, is_complete_row, typed_rows, unusable_files
 from shelfmark.sources.tsv import tsv_sheets
 from shelfmark.storage.catalog import Catalog, Change
-from shelfmark.streaming.runner import start_stream
+from shelfmark.streaming.runner import run_stream
 
 RECEIVED = "received_analysis"
 SKIPPED = "skipped_analysis_file"
@@ -34,7 +33,7 @@ DAILY_COVERAGE = "daily_coverage"
 _COUNTS = ("submitted", "incomplete", "unknown_tool", "unseen_dataset")
 
 
-def watch_files(catalog: Catalog, root: str, every: str | None = None) -> StreamingQuery:
+def watch_files(catalog: Catalog, root: str, every: str | None = None) -> None:
     """Append the complete rows of each new analysis file below `root` to `received_analysis`.
 
     A path is loaded once, even if its content changes later, so a correction needs a new name.
@@ -52,13 +51,14 @@ def watch_files(catalog: Catalog, root: str, every: str | None = None) -> Stream
         ]
         return concurrently(files.sparkSession, writes)
 
-    files = stream_files(catalog.spark, root, ANALYSIS_FILES)
-    return start_stream(catalog, "files", files, load, every)
+    with one_listing_task_per_core(catalog.spark):
+        files = stream_files(catalog.spark, root, ANALYSIS_FILES)
+        run_stream(catalog, "files", files, load, every)
 
 
 def ingest_submissions(
     catalog: Catalog, submissions: DataFrame, replies: DataFrame, every: str | None = None
-) -> StreamingQuery:
+) -> None:
     """Ingest a stream of submissions in which each file's rows arrive together.
 
     Every micro-batch is a batch ingest against the catalog as the earlier ones left it, so each
@@ -69,7 +69,7 @@ def ingest_submissions(
         ingest(catalog, f"stream-{number}", rows, replies)
         return []
 
-    return start_stream(catalog, "submissions", submissions, publish, every)
+    run_stream(catalog, "submissions", submissions, publish, every)
 
 
 def daily_counts(submissions: DataFrame, tools: DataFrame, datasets: DataFrame) -> DataFrame:
@@ -95,7 +95,7 @@ def daily_counts(submissions: DataFrame, tools: DataFrame, datasets: DataFrame)
 
 def count_daily_coverage(
     catalog: Catalog, submissions: DataFrame, every: str | None = None
-) -> StreamingQuery:
+) -> None:
     """Keep `daily_coverage` current. There is no watermark: a row counts however late it comes.
 
     The stored table, one row per day, is the stream's whole state.
@@ -108,4 +108,4 @@ def count_daily_coverage(
         totals = days.agg(*[F.sum(name).alias(name) for name in _COUNTS])
         return [catalog.reloading(DAILY_COVERAGE, totals)]
 
-    return start_stream(catalog, "coverage", submissions, add, every)
+    run_stream(catalog, "coverage", submissions, add, every)

@@ -5,7 +5,6 @@ Neither stream has a watermark: a late reply is never dropped, and never overwri
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from shelfmark.operators.joins import distinct_keys, lookup, matching
 from shelfmark.operators.selection import stack
@@ -15,7 +14,7 @@ from shelfmark.sources import archive
 from shelfmark.sources.portal import RECORD_ORDER, identified_records
 from shelfmark.storage.catalog import Catalog, Change
 from shelfmark.storage.keyed import KeyedTable
-from shelfmark.streaming.runner import start_stream
+from shelfmark.streaming.runner import run_stream
 
 PORTAL_DATASETS = KeyedTable(
     "portal_dataset",
@@ -47,9 +46,7 @@ _SUMMARIES = KeyedTable(
 )
 
 
-def track_portal_datasets(
-    catalog: Catalog, replies: DataFrame, every: str | None = None
-) -> StreamingQuery:
+def track_portal_datasets(catalog: Catalog, replies: DataFrame, every: str | None = None) -> None:
     """Keep each portal dataset's latest record and its sightings in `PORTAL_DATASETS`.
 
     The state is one row per dataset, and each micro-batch writes only the datasets it touched.
@@ -70,12 +67,10 @@ def track_portal_datasets(
     def upsert(changed: DataFrame, _: int) -> list[Change]:
         return [PORTAL_DATASETS.upserting(catalog, changed)]
 
-    return start_stream(catalog, "portal", current, upsert, every, output_mode="update")
+    run_stream(catalog, "portal", current, upsert, every, output_mode="update")
 
 
-def track_annotations(
-    catalog: Catalog, replies: DataFrame, every: str | None = None
-) -> StreamingQuery:
+def track_annotations(catalog: Catalog, replies: DataFrame, every: str | None = None) -> None:
     """Keep each searched accession's title and summary in `ANNOTATIONS`.
 
     This is a join of two streams whose rows supersede each other, which Spark's stream joins do
@@ -94,7 +89,7 @@ def track_annotations(
         ]
         return concurrently(catalog.spark, writes)
 
-    return start_stream(catalog, "annotations", replies, upsert, every)
+    run_stream(catalog, "annotations", replies, upsert, every)
 
 
 def _parsed_searches(replies: DataFrame) -> DataFrame:

@@ -3,7 +3,6 @@
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from shelfmark.sources.files import ANY_FILE_AGE
@@ -18,19 +17,20 @@ def stream_table(spark: SparkSession, folder: str, schema: StructType) -> DataFr
     return spark.readStream.schema(schema).options(**options).parquet(folder)
 
 
-def start_stream(
+def run_stream(
     catalog: Catalog,
     name: str,
     rows: DataFrame,
     step: Step,
     every: str | None = None,
     output_mode: str = "append",
-) -> StreamingQuery:
+) -> None:
     """Commit the changes that `step` makes of each micro-batch.
 
-    The stream ends once it has caught up, unless `every` gives an interval such as `"5 minutes"`.
-    Its progress is kept with the catalog under `name`. A batch's number is committed together with
-    its changes, so a batch that Spark replays after a failure adds nothing.
+    Returns once the stream has caught up. With an interval such as `"5 minutes"` for `every`, it
+    runs until it is interrupted or stopped through `spark.streams`. Progress is kept with the
+    catalog under `name`. A batch's number is committed together with its changes, so a batch that
+    Spark replays after a failure adds nothing.
     """
     mark = f"stream/{name}"
 
@@ -42,10 +42,14 @@ def start_stream(
             catalog.commit(*step(batch, number), marks={mark: number})
 
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
-    return (
+    query = (
         rows.writeStream.outputMode(output_mode)
         .option("checkpointLocation", f"{catalog.root}/streams/{name}")
         .trigger(**trigger)
         .foreachBatch(apply)
         .start()
     )
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()

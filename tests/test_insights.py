@@ -143,18 +143,21 @@ def test_held_out_labels_are_never_learnt(catalog):
     assert_same_rows(predicted.select("predicted", "confidence").distinct(), [(None, None)])
 
 
-def test_planted_subjects_are_recovered_and_described(spark):
+@pytest.mark.parametrize("sizes", [[100] * 6, [700, *[100] * 5]])
+def test_planted_subjects_are_recovered_and_described(spark, sizes):
     chance = random.Random(9)
 
     def text(subject):
-        own = [f"s{subject}w{n}" for n in chance.sample(range(12), 6)]
+        own = [f"s{subject}w{n}" for n in chance.sample(range(12 + sizes[subject] // 30), 6)]
         return " ".join(["the", "data", *own, f"noise{chance.randrange(60)}"])
 
-    rows = [(n, None, text(n % 6)) for n in range(600)] + [(600, None, "-", None)]
-    found = topics.group_by_topic(frame(spark, DATASET, rows)).collect()
-    assert [tuple(row) for row in found if row.id == 600] == [(600, None, 1, None)]
-    groups = {(row.id % 6, *row[1:]) for row in found if row.id < 600}
-    assert sorted(group[1:3] for group in groups) == [(topic, 100) for topic in range(1, 7)]
+    subjects = [subject for subject, size in enumerate(sizes) for _ in range(size)]
+    rows = [(n, None, text(subject)) for n, subject in enumerate(subjects)] + [(-1, None, "-")]
+    blank, *found = sorted(topics.group_by_topic(frame(spark, DATASET, rows)).collect())
+    assert blank == (-1, None, 1, None)
+    groups = sorted({(subjects[row.id], *row[1:]) for row in found})
+    assert [size for _, _, size, _ in groups] == sizes
+    assert sorted(topic for _, topic, _, _ in groups) == [1, 2, 3, 4, 5, 6]
     assert all(words.count(f"s{subject}w") == 6 for subject, _, _, words in groups)
 
 

@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 
 from shelfmark import runtime
 from shelfmark.errors import RejectedInput
-from shelfmark.operators import draws, graphs, joins, numbering, selection, validation
+from shelfmark.operators import draws, graphs, joins, numbering, selection, similarity, validation
 from shelfmark.operators.fuzzy import within_edits
 from shelfmark.operators.page_rank import page_rank
-from shelfmark.operators.similarity import most_similar
 from shelfmark.operators.surrogate_keys import get_or_create
 from tests import brute_force
 from tests.helpers import assert_same_rows, executed_plan, frame
@@ -140,7 +139,8 @@ def test_fuzzy_join_misses_no_pair(spark):
 
 
 @pytest.mark.parametrize("narrow_group", [1, 6, 100])
-def test_most_similar_is_exact_wherever_wide_groups_begin(spark, narrow_group):
+def test_most_similar_is_exact_wherever_wide_groups_begin(spark, monkeypatch, narrow_group):
+    monkeypatch.setattr(similarity, "_MATRIX_CELLS", 1_000)
     chance = random.Random(3)
     sizes = [60, 35, 20, *[chance.randint(1, 5) for _ in range(40)]]
     members = [(i, g) for g, size in enumerate(sizes) for i in chance.sample(range(70), size)]
@@ -154,7 +154,7 @@ def test_most_similar_is_exact_wherever_wide_groups_begin(spark, narrow_group):
         )
         expected += [(item, n, p[1], p[2], -p[0]) for n, p in enumerate(partners[:3], 1)]
     rows = frame(spark, "item long, group long", members * 2)
-    assert_same_rows(most_similar(rows, 3, narrow_group), expected)
+    assert_same_rows(similarity.most_similar(rows, 3, narrow_group), expected)
 
 
 def test_components_follow_long_chains_and_hubs_across_tasks(spark, configure):

@@ -27,7 +27,7 @@ def deliver(catalog, rows, deliveries, start, inbox):
     for number, condition in enumerate(deliveries):
         rows.where(condition).write.parquet(str(inbox / f"delivery-{number}"))
         arriving = stream_table(catalog.spark, str(inbox), rows.schema)
-        start(Catalog(catalog.spark, catalog.root), arriving).awaitTermination()
+        start(Catalog(catalog.spark, catalog.root), arriving)
         if number == 0:
             forget_last_commit(catalog)
 
@@ -37,8 +37,9 @@ def test_each_path_is_loaded_once_however_old_or_edited(empty_catalog, tmp_path)
         root = write_files(tmp_path / "input", files)
         if "analyses/old" in files:
             os.utime(f"{root}/analyses/old", (1, 1))
-        analyses.watch_files(empty_catalog, root).awaitTermination()
+        analyses.watch_files(empty_catalog, root)
 
+    run({"elsewhere/a": "nothing has arrived yet"})
     run({"analyses/a": tsv(ANALYSIS_COLUMNS, "x", "1234567"), "analyses/lacking": "a\n1"})
     forget_last_commit(empty_catalog)
     run(dict.fromkeys(["analyses/a", "analyses/old"], tsv(ANALYSIS_COLUMNS, "abcdefg")))
