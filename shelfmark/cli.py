@@ -9,6 +9,7 @@ from datetime import date
 from functools import partial
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfmark.errors import CatalogError, RejectedInput
@@ -38,6 +39,7 @@ from shelfmark.sources.workbooks import read_workbooks
 from shelfmark.storage.catalog import Catalog
 from shelfmark.storage.database import Database
 from shelfmark.storage.exports import write_tsv
+from shelfmark.storage.folders import Folder
 from shelfmark.streaming.analyses import watch_files
 
 _HTTP_ATTEMPTS = 3
@@ -188,6 +190,8 @@ _COMMANDS: dict[str, Callable[..., DataFrame | None]] = {
     "compact": _compact,
     "sql": _sql,
 }
+# For these, a mistyped path must not pass for a new, empty catalog.
+_NEED_A_CATALOG = {"ingest", "stage", "refresh-featured", "mirror", "orphans", "compact", "sql"}
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -218,8 +222,12 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     name, output = arguments.pop("command"), arguments.pop("output", None)
     catalog = Catalog(spark or build_session(f"shelfmark {name}"), arguments.pop("catalog"))
     try:
+        if name in _NEED_A_CATALOG and not catalog.exists():
+            raise CatalogError(f"There is no catalog at {catalog.root}.")
+        if output and Folder(catalog.spark, output).exists():
+            raise RejectedInput(f"{output} exists already.")
         result = _COMMANDS[name](catalog, **arguments)
-    except (CatalogError, FileNotFoundError, RejectedInput) as error:
+    except (AnalysisException, CatalogError, FileNotFoundError, RejectedInput) as error:
         print(f"{type(error).__name__}: {error}", file=sys.stderr)
         return 1
     if output:

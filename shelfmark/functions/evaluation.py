@@ -33,4 +33,5 @@ def per_document(parse: Callable[[Any], Any], kind: DataType, documents: Column
         parsed = [None if document is None else parse(document) for document in batch.to_pylist()]
         return pa.array(parsed, arrow_type)
 
+    parse_batch.__name__ = parse.__name__
     return F.arrow_udf(parse_batch, kind)(documents)

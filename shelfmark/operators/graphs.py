@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfmark.operators.joins import lookup, matching
 from shelfmark.operators.selection import stack
-from shelfmark.runtime import materialize, measure
+from shelfmark.runtime import materialize, materialize_as_table, measure
 
 _LINKS_PER_MERGE = 2_000_000
 _LEVELS_PER_UNION = 32
@@ -30,7 +30,7 @@ def connected_components(members: DataFrame) -> DataFrame:
     links = lookup(members, leaders, "group").select(F.col("node").alias("high"), "low")
     while True:
         proper = links.where(F.col("high") > F.col("low")).distinct()
-        links = materialize(proper.mapInArrow(_merge_within_task, "high long, low long"))
+        links = materialize_as_table(proper.mapInArrow(_merge_within_task, "high long, low long"))
         if _all_stars(links):
             return links.toDF("node", "component")
         links = _small_star(_large_star(links))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.operators.joins import lookup
-from shelfmark.runtime import materialize, measure
+from shelfmark.runtime import concurrently, materialize, measure
 
 
 def dense_ids(
@@ -55,4 +55,7 @@ def highest_value(table: DataFrame, column: str = "id") -> int:
 
 def with_next_ids(rows: DataFrame, table: DataFrame, order_by: Sequence[Column | str]) -> DataFrame:
     """Give the rows the ids that follow the highest `id` in `table`."""
-    return dense_ids(rows, order_by, start=highest_value(table) + 1)
+    numbered, highest = concurrently(
+        rows.sparkSession, [lambda: dense_ids(rows, order_by), lambda: highest_value(table)]
+    )
+    return numbered.withColumn("id", F.col("id") + highest)

@@ -9,13 +9,15 @@ from shelfmark.functions.evaluation import once
 from shelfmark.functions.text import clean_text, format_url
 from shelfmark.operators.joins import lookup, matching
 from shelfmark.operators.validation import reject_any
-from shelfmark.runtime import materialize, measure
+from shelfmark.runtime import estimated_size, materialize, measure
 from shelfmark.sources import archive
 
 # The summary items that annotations are made of; in the strict form, with their column names.
 ANNOTATION_ITEMS = ("title", "summary")
 STRICT_ITEMS = {"title": "title", "summary": "summary", "taxon": "taxon", "gdsType": "gds_type"}
 
+LONG_LOG_BYTES = 64 * 1024 * 1024
+
 
 def annotate(
     rows: DataFrame, replies: DataFrame, items: Sequence[str] = ANNOTATION_ITEMS
@@ -76,9 +78,11 @@ def _look_up(rows: DataFrame, replies: DataFrame) -> DataFrame:
 
 
 def _with_latest_body(rows: DataFrame, key: str, replies: DataFrame, endpoint: str) -> DataFrame:
-    """Add each key's latest `body`. Few keys filter the log in place, before it is shuffled."""
-    asked = measure(rows)
-    if asked.is_small:
-        request_keys = asked.join_side.select(F.col(key).alias("request_key"))
-        replies = matching(replies, request_keys, "request_key")
-    return lookup(asked.rows, archive.latest_bodies(replies, endpoint, key), key)
+    """Add each key's latest `body`. Few keys filter a long log in place, before it is shuffled."""
+    if estimated_size(replies) > LONG_LOG_BYTES:
+        asked = measure(rows)
+        rows = asked.rows
+        if asked.is_small:
+            request_keys = asked.join_side.select(F.col(key).alias("request_key"))
+            replies = matching(replies, request_keys, "request_key")
+    return lookup(rows, archive.latest_bodies(replies, endpoint, key), key)

@@ -65,6 +65,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_as_table(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, but Spark then knows the rows' true size.
+
+    A checkpoint inherits its plan's size estimate. In a loop of self-joins that number is squared
+    again and again, until merely computing it stalls the job.
+    """
+    path = scratch_folder(rows.sparkSession, "table")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 class Measured(NamedTuple):
     """Materialized rows with their exact number and their size in bytes."""
 
@@ -100,6 +111,11 @@ def measure(rows: DataFrame) -> Measured:
     return Measured(stored, totals.get(0), totals.get(1) or 0)
 
 
+def estimated_size(rows: DataFrame) -> int:
+    """Spark's guess at the rows' bytes, at no cost. Fit to choose a plan, not to bound memory."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Share the rows of a few small files among all cores, by first column, ahead of parsing.
 
@@ -107,8 +123,7 @@ def spread(rows: DataFrame) -> DataFrame:
     shuffled for this.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    if size > cores * _SPLIT_BYTES or not 0 < len(rows.inputFiles()) < cores:
+    if estimated_size(rows) > cores * _SPLIT_BYTES or not 0 < len(rows.inputFiles()) < cores:
         return rows
     return rows.repartition(cores, rows.columns[0])
 

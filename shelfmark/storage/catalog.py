@@ -51,6 +51,10 @@ class Catalog:
             "marks": {},
         }
 
+    def exists(self) -> bool:
+        """Whether anything has been committed here."""
+        return self._folder.exists(_index_file(1))
+
     def tables(self) -> list[str]:
         """The names of all tables."""
         return list(self._latest()["tables"])
@@ -96,7 +100,7 @@ class Catalog:
 
     def initialize(self) -> None:
         """Store a new catalog's empty tables with their schemas; an existing one is left alone."""
-        if not self._folder.exists(_index_file(1)):
+        if not self.exists():
             self.commit()
 
     def create(self, table: str, schema: StructType) -> None:

@@ -36,8 +36,9 @@ _COUNTS = ("submitted", "incomplete", "unknown_tool", "unseen_dataset")
 def watch_files(catalog: Catalog, root: str, every: str | None = None) -> None:
     """Append the complete rows of each new analysis file below `root` to `received_analysis`.
 
-    A path is loaded once, even if its content changes later, so a correction needs a new name.
-    Files that lack a required column are listed in `skipped_analysis_file`.
+    A path is loaded once, even if its content changes later. So write a file under a name that
+    starts with a dot and then rename it, and give a correction a new name. Files that lack a
+    required column are listed in `skipped_analysis_file`; Spark passes over empty ones.
     """
     catalog.create(RECEIVED, schema_of(path=TEXT, row_no=INT, **text_columns(*ANALYSIS_COLUMNS)))
     catalog.create(SKIPPED, schema_of(path=TEXT, problem=TEXT))

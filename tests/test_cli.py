@@ -41,6 +41,13 @@ def test_one_commands_export_is_the_next_ones_input(run, tmp_path):
     assert sorted(exported_lines(tmp_path / "result")[1]) == [["GSE1"], ["X"]]
 
 
+def test_mistakes_end_in_a_message(run, tmp_path):
+    assert "no catalog" in run("sql", "SELECT * FROM tool", status=1)
+    assert "FileNotFoundError" in run("rebuild", tmp_path / "nowhere", status=1)
+    assert "exists already" in run("sql", "SELECT 1", "--output", tmp_path, status=1)
+    assert "ParseException" in run("sql", "DROP TABLE tool", status=1)
+
+
 def test_pages_are_scraped_even_if_not_valid_utf8(run, tmp_path):
     inputs = write_files(tmp_path / "input", {"pages/1.htm": b"\xff" + PAGES[0].encode()})
     assert "Twice" in run("scrape-repositories", inputs)

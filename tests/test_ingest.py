@@ -65,6 +65,13 @@ def test_raising_modes_name_the_offenders(handmade):
         annotations.annotate_strictly(accessions, handmade["lookup_reply"], raise_on_failure=True)
 
 
+def test_filtering_a_long_log_first_gives_the_same_annotations(handmade, monkeypatch):
+    monkeypatch.setattr(annotations, "LONG_LOG_BYTES", 0)
+    accessions = distinct_keys(handmade["submission"], "dataset_accession")
+    expected = brute_force.annotate_accessions(brute_force.Tables(handmade.folder))
+    assert_same_rows(annotations.annotate(accessions, handmade["lookup_reply"]), expected)
+
+
 def test_an_ingest_adds_what_it_exports_once_and_no_orphans(handmade, catalog):
     orphans = bag(repairs.orphan_keys(catalog))
     for _ in range(2):

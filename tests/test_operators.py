@@ -166,6 +166,7 @@ def test_components_follow_long_chains_and_hubs_across_tasks(spark, configure):
     found = graphs.connected_components(frame(spark, "node long, group string", members))
     expected = [(node, min(part)) for part in (chain, hub) for node in sorted(part)[1:]]
     assert_same_rows(found, expected)
+    assert found._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 10**6
 
 
 def test_hops_match_a_plain_search(spark, monkeypatch):

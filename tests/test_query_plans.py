@@ -35,7 +35,8 @@ def test_packed_files_are_chosen_by_path_in_the_scan(spark, handmade_folder):
         (submissions.ascii_loss_report, "from_json("),
         (submissions.coverage_counts, "from_json("),
         (datasets.summary_items, "ArrowEvalPython"),
-        (datasets.annotate_accessions, "ArrowEvalPython"),
+        (datasets.annotate_accessions, "_record_id("),
+        (datasets.annotate_accessions, "_named_items("),
         (dimensions.tool_reload_changes, "ArrowEvalPython"),
     ],
 )
