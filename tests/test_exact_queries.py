@@ -1,6 +1,7 @@
 """Every query with a fixed result, against its SQL or a brute-force version."""
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -15,6 +16,7 @@ from shelfmark.queries import (
     submissions,
     transfers,
 )
+from shelfmark.runtime import materialize
 from tests import brute_force
 from tests.helpers import assert_matches_sql, assert_same_rows, bag
 
@@ -79,14 +81,28 @@ WORKED_OUT_BY_HAND = [
 ]
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, folder):
+    """The results of the selected queries. A small query mostly waits, so they run side by side."""
+    tests = [test for test in request.session.items if "results" in test.fixturenames]
+    queries = dict.fromkeys(test.callspec.params["query"] for test in tests)
+
+    def run(query):
+        return materialize(query(spark, folder))
+
+    pool = ThreadPoolExecutor(5)
+    yield {query: pool.submit(run, query) for query in queries}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("query", STATED_IN_SQL)
-def test_query_matches_its_sql(spark, folder, query):
-    assert_matches_sql(query(spark, folder), folder, STATED_IN_SQL[query])
+def test_query_matches_its_sql(results, folder, query):
+    assert_matches_sql(results[query].result(), folder, STATED_IN_SQL[query])
 
 
 @pytest.mark.parametrize("query", WORKED_OUT_BY_HAND)
-def test_query_matches_brute_force(spark, folder, tables, query):
-    assert_same_rows(query(spark, folder), getattr(brute_force, query.__name__)(tables))
+def test_query_matches_brute_force(results, tables, query):
+    assert_same_rows(results[query].result(), getattr(brute_force, query.__name__)(tables))
 
 
 def test_centrality_matches_brute_force(spark, folder, tables):
