@@ -41,6 +41,27 @@ def test_one_commands_export_is_the_next_ones_input(run, tmp_path):
     assert sorted(exported_lines(tmp_path / "result")[1]) == [["GSE1"], ["X"]]
 
 
+def test_appending_commands_fill_their_tables(run, tmp_path):
+    inputs = write_files(tmp_path / "input", TEXT_FILES)
+    for command in ("load-processed", "load-featured", "watch"):
+        run(command, inputs)
+    run("compact", "featured_tool")
+    tables = ["processed_dataset", "featured_tool", "received_analysis"]
+    counts = ", ".join(f"(SELECT count(*) FROM {table}) AS {table}" for table in tables)
+    run("sql", f"SELECT {counts}", "--output", tmp_path / "result")
+    assert exported_lines(tmp_path / "result")[1] == [["3", "4", "134"]]
+
+
+def test_service_commands_call_the_given_address(run, tmp_path):
+    # Local files stand in for the services, with made-up replies.
+    reply = json.dumps({"results": {"documents": [{"datasetid": "PQL-77"}]}})
+    inputs = write_files(tmp_path, {"analyses/a": "tool_name\nx\n", "reply": reply})
+    up, down = (tmp_path / "reply").as_uri(), (tmp_path / "absent").as_uri()
+    assert "PQL-77" in run("list-portal-datasets", up)
+    assert "analyses/a" in run("upload", inputs, down)
+    assert "analyses/a" not in run("upload", inputs, up)
+
+
 def test_mistakes_end_in_a_message(run, tmp_path):
     assert "no catalog" in run("sql", "SELECT * FROM tool", status=1)
     assert "FileNotFoundError" in run("rebuild", tmp_path / "nowhere", status=1)

@@ -1,12 +1,15 @@
 """Streams under restarts, replays and late input."""
 
 import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 
 from pyspark.sql import functions as F
 
 from shelfmark.plans.ingest import ingested_analyses
 from shelfmark.schemas import ANALYSIS_COLUMNS
+from shelfmark.sources.files import stream_files
 from shelfmark.storage.catalog import Catalog
 from shelfmark.streaming import analyses, replies
 from shelfmark.streaming.runner import stream_table
@@ -49,6 +52,29 @@ def test_each_path_is_loaded_once_however_old_or_edited(empty_catalog, tmp_path)
     assert_same_rows(empty_catalog.read(analyses.SKIPPED).select("path"), [("analyses/lacking",)])
 
 
+def test_a_running_watch_picks_up_small_and_large_files(empty_catalog, tmp_path, monkeypatch):
+    monkeypatch.setattr(analyses, "stream_files", partial(stream_files, whole_file_bytes=500))
+    files = {"small": ["1234567"], "large": [[f"line\n{n}", *"234567"] for n in range(50)]}
+    texts = {f"analyses/.{name}": tsv(ANALYSIS_COLUMNS, *rows) for name, rows in files.items()}
+    root = write_files(tmp_path / "input", texts)
+    with ThreadPoolExecutor(1) as pool:
+        watching = pool.submit(analyses.watch_files, empty_catalog, root, every="1 second")
+        deadline = time.monotonic() + 120
+        for number, name in enumerate(files):
+            os.rename(f"{root}/analyses/.{name}", f"{root}/analyses/{name}")
+            while empty_catalog.mark("stream/files") != number and time.monotonic() < deadline:
+                time.sleep(0.2)
+        for query in empty_catalog.spark.streams.active:
+            query.stop()
+        watching.result()
+    expected = [
+        (f"analyses/{name}", number, *row)
+        for name, rows in files.items()
+        for number, row in enumerate(rows, 1)
+    ]
+    assert_same_rows(empty_catalog.read(analyses.RECEIVED), expected)
+
+
 def test_later_deliveries_reuse_created_datasets_and_terms(handmade, catalog, tmp_path):
     first = handmade["submission"].where("source_file IN ('good', 'list')")
     again = {"source_file": F.concat("source_file", F.lit("2")), "row_id": F.col("row_id") + 1_000}
