@@ -23,15 +23,25 @@ def connected_components(members: DataFrame) -> DataFrame:
     """Group nodes that are tied through any chain of shared groups.
 
     Takes `node` and `group`. Returns `node` and `component`, the lowest node it is connected to,
-    for every node that is not itself that lowest one. Alternates the large-star and small-star
-    steps of Kiveris et al. (SoCC 2014), so a chain needs about log(length) passes.
+    for every node that is not itself that lowest one.
     """
     leaders = members.groupBy("group").agg(F.min("node").alias("low"))
-    links = lookup(members, leaders, "group").select(F.col("node").alias("high"), "low")
+    return linked_components(lookup(members, leaders, "group").select("node", "low"))
+
+
+def linked_components(links: DataFrame) -> DataFrame:
+    """Like `connected_components`, for two columns that link a higher node to a lower one.
+
+    Each task merges a bounded share of the links. Between such passes come the large-star and
+    small-star steps of Kiveris et al. (SoCC 2014), so a chain needs about log(length) passes.
+    """
+    links = links.toDF("high", "low")
     while True:
-        proper = links.where(F.col("high") > F.col("low")).distinct()
-        links = materialize_as_table(proper.mapInArrow(_merge_within_task, "high long, low long"))
-        if _all_stars(links):
+        proper = measure(links.where(F.col("high") > F.col("low")).distinct())
+        tasks = proper.row_count // _LINKS_PER_MERGE + 1
+        merged = proper.rows.coalesce(tasks).mapInArrow(_merge_within_task, "high long, low long")
+        links = materialize_as_table(merged)
+        if tasks == 1 or _all_stars(links):
             return links.toDF("node", "component")
         links = _small_star(_large_star(links))
 
