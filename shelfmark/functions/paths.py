@@ -3,10 +3,13 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# How Spark names the files of a text export.
+_EXPORTED_PART = r"/part-[0-9]{5,}-[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}-c[0-9]{3,}\.csv\z"
+
 
 def base_name(path: Column | str) -> Column:
     """The part after the last slash. The part files of an export go by their folder's name."""
-    return F.substring_index(F.regexp_replace(path, r"/part-[0-9]{5,}-[^/]*\z", ""), "/", -1)
+    return F.substring_index(F.regexp_replace(path, _EXPORTED_PART, ""), "/", -1)
 
 
 def file_stem(path: Column | str) -> Column:

@@ -91,9 +91,9 @@ def records_at(text: Column | str, path: Sequence[str], fields: Sequence[str]) -
     """The list of objects under `path`, as structs of `fields`; null if there is no such list.
 
     Each field is a struct of one `value`, or null if the object lacks the field. That keeps an
-    absent field apart from an explicit null.
+    absent field apart from an explicit null. An element that is no object lacks every field.
     """
-    kind: T.DataType = T.ArrayType(_MEMBERS)
+    kind: T.DataType = T.ArrayType(T.StringType())
     for step in reversed(path):
         kind = T.StructType().add(f":{step}", kind)
     records = _parse(text, kind.add(_END_MARK, T.StringType()))
@@ -105,7 +105,13 @@ def records_at(text: Column | str, path: Sequence[str], fields: Sequence[str]) -
         last_value = using(F.element_at(F.map_values(record), -from_end), value_text)
         return F.when(from_end > 0, F.struct(last_value.alias("value"))).alias(name)
 
-    return F.transform(records, lambda record: F.struct(*[member(record, f) for f in fields]))
+    def read(record: Column) -> Column:
+        return F.struct(*[member(record, name) for name in fields])
+
+    def members(element: Column) -> Column:
+        return F.when(element.startswith("{"), F.from_json(element, _MEMBERS))
+
+    return F.transform(F.transform(records, members) if fields else records, read)
 
 
 def _parse(text: Column | str, kind: T.DataType) -> Column:

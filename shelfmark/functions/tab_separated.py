@@ -17,13 +17,16 @@ NULL_TOKENS = ("", "NA", "N/A", "NULL", "NaN")
 _QUOTED = r'(?>[^"]*)(?:""(?>[^"]*))*+'
 _CELL = rf'(?:"{_QUOTED}"?)?+[^\t]*'
 _RECORD = rf'(?:(?>[^"\r\n]+)|(?<![^\t\n])"{_QUOTED}"?|"|\r(?!\n))++'
-# From the start of a cell to the end of a line on which a quote is left open.
-_LEAVES_QUOTE_OPEN = rf'(?:(?:"{_QUOTED}"|(?!"))(?>[^\t]*)\t)*+"{_QUOTED}\z'
+
+
+def without_byte_order_mark(text: Column) -> Column:
+    """The start of a file, less the mark that some editors put there."""
+    return F.ltrim(text, F.lit("\N{BYTE ORDER MARK}"))
 
 
 def split_records(text: Column) -> Column:
-    """A whole file's records, the header first, without their line ends."""
-    return F.regexp_extract_all(F.ltrim(text, F.lit("\N{BYTE ORDER MARK}")), F.lit(_RECORD), 0)
+    """The records of a text that starts with one, without their line ends."""
+    return F.regexp_extract_all(text, F.lit(_RECORD), 0)
 
 
 def split_cells(record: Column) -> Column:
@@ -37,12 +40,6 @@ def split_cells(record: Column) -> Column:
     )
 
 
-def ends_quoted(line: Column) -> Column:
-    """Whether a line ends inside quotes, as 0 or 1: if it starts outside them, and if inside."""
-    cases = [f"^{_LEAVES_QUOTE_OPEN}", rf'^{_QUOTED}(?:\z|"(?>[^\t]*)\t{_LEAVES_QUOTE_OPEN})']
-    return F.array(*[line.rlike(case).cast("int") for case in cases])
-
-
 def _unquote_if_whole(piece: Column) -> Column:
     """Null for a piece whose opening quote is not closed by its last character."""
     inside = F.substr(piece, F.lit(2), F.length(piece) - 2)

@@ -14,7 +14,7 @@ from shelfmark.operators.surrogate_keys import get_or_create
 from shelfmark.plans.loading import LOAD_DATE, reload_from_sheets
 from shelfmark.runtime import concurrently, materialize
 from shelfmark.schemas import REPOSITORY, without
-from shelfmark.sources.listings import listing_rows
+from shelfmark.sources.listings import listing_rows, unreadable_pages
 from shelfmark.sources.sheets import FILE_ORDER, typed_rows, unusable_files
 from shelfmark.storage.catalog import Catalog
 
@@ -23,10 +23,14 @@ INDEX_SITE = "https://datamed.org/"
 
 
 def sort_listing_rows(pages: DataFrame, folder: str) -> DataFrame:
-    """Store the pages' usable rows under `kept` and the others under `rejected`; return all."""
+    """Store the pages' usable rows under `kept` and the others under `rejected`; return all.
+
+    Pages that could not be parsed are listed under `unreadable`.
+    """
     rows = materialize(listing_rows(pages))
     usable = F.col("reject_reason").isNull()
     parts = {"kept": rows.where(usable), "rejected": rows.where(~usable)}
+    parts["unreadable"] = unreadable_pages(pages)
     writes = [partial(part.write.parquet, f"{folder}/{name}") for name, part in parts.items()]
     concurrently(pages.sparkSession, writes)
     return rows

@@ -6,7 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple, TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.storage.folders import Folder, fresh_path
@@ -65,17 +65,27 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_as_table(rows: DataFrame) -> DataFrame:
+def materialize_as_table(rows: DataFrame, folder_per: str | None = None) -> DataFrame:
     """Like `materialize`, but Spark then knows the rows' true size.
 
     A checkpoint inherits its plan's size estimate. In a loop of self-joins that number is squared
-    again and again, until merely computing it stalls the job.
+    again and again, until merely computing it stalls the job. Readers also skip the columns and
+    row groups that they don't need, and the values of `folder_per` that they don't ask for.
     """
     path = scratch_folder(rows.sparkSession, "table")
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=folder_per)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def materialize_with_totals(rows: DataFrame, *totals: Column) -> tuple[DataFrame, list]:
+    """Like `materialize`; also the values of some numeric aggregates, taken in the same pass."""
+    observed = rows.observe("totals", *totals)
+    stored = materialize(observed)
+    # An `Observation` would wait for a listener event, and a busy cluster may drop those.
+    values = observed._jdf.queryExecution().observedMetrics().apply("totals")
+    return stored, [values.get(place) for place in range(len(totals))]
+
+
 class Measured(NamedTuple):
     """Materialized rows with their exact number and their size in bytes."""
 
@@ -100,15 +110,20 @@ def measure(rows: DataFrame) -> Measured:
     Spark cannot estimate the size of a derived table, so it shuffles the other side of a join
     before it learns that a broadcast would have done. A measured size settles that beforehand.
     """
-    width = sum(
-        F.coalesce(F.octet_length(F.col(name).cast("string")), F.lit(0)) + _CELL_OVERHEAD_BYTES
-        for name in rows.columns
-    )
-    observed = rows.observe("totals", F.count("*"), F.sum(width))
-    stored = materialize(observed)
-    # An `Observation` would wait for a listener event, and a busy cluster may drop those.
-    totals = observed._jdf.queryExecution().observedMetrics().apply("totals")
-    return Measured(stored, totals.get(0), totals.get(1) or 0)
+    stored, (count, size) = materialize_with_totals(rows, F.count("*"), _total_bytes(rows))
+    return Measured(stored, count, size or 0)
+
+
+def measure_as_table(rows: DataFrame) -> Measured:
+    """Like `measure`, for use in loops; see `materialize_as_table`."""
+    stored = materialize_as_table(rows)
+    count, size = stored.agg(F.count("*"), _total_bytes(rows)).first()
+    return Measured(stored, count, size or 0)
+
+
+def _total_bytes(rows: DataFrame) -> Column:
+    lengths = [F.octet_length(F.col(name).cast("string")) for name in rows.columns]
+    return F.sum(sum(F.coalesce(length, F.lit(0)) + _CELL_OVERHEAD_BYTES for length in lengths))
 
 
 def estimated_size(rows: DataFrame) -> int:

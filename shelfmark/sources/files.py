@@ -1,31 +1,31 @@
-"""Folders of files as tables with one row per file."""
+"""Folders of files as tables.
+
+Spark's file sources list a folder in one process, and pass over empty files and names that start
+with `_` or `.`. Loads must account for every file, so here the executors list and read them.
+"""
 
 import re
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyarrow import fs
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from shelfmark.functions.paths import base_name
-from shelfmark.operators.selection import no_rows, stack
-from shelfmark.schemas import BINARY, TEXT, schema_of
+from shelfmark.operators.selection import stack
+from shelfmark.runtime import materialize_with_totals
+from shelfmark.sources import file_tasks
 from shelfmark.storage.folders import Folder
 
-# Larger files are listed without content, to be read in pieces from their `uri`.
-WHOLE_FILE_BYTES = 64 * 1024 * 1024
-# The limit for formats that cannot be read in pieces: the most that a Spark value holds.
-LARGEST_VALUE_BYTES = 2**31 - 1
-# By default a stream ignores files that are a week older than the newest that it has seen.
-ANY_FILE_AGE = "36500d"
+# The limit for formats that cannot be read in pieces: about the most that a Spark value holds.
+LARGEST_VALUE_BYTES = 2_000_000_000
 
-_URI = "_metadata.file_path"
-_BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
-_SCHEME_AND_HOST = r"^[^/]*(?://[^/]*)?"
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_TASK_BYTES = 64 * 1024 * 1024
+_OPENING_BYTES = 16 * 1024
 
 
 class FileSet(NamedTuple):
@@ -43,12 +43,6 @@ class FileSet(NamedTuple):
         """Whether a path, relative to the input root, belongs to the set."""
         return path.startswith(f"{self.folder}/") & self.fits_name(path)
 
-    def load(self, reader: DataFrameReader | DataStreamReader, root: Folder) -> DataFrame:
-        """Scan the set's files. Which ones fit is settled before any is opened."""
-        options = {"recursiveFileLookup": "true", "pathGlobFilter": f"{{{self.names},part-*}}"}
-        source = reader.format("binaryFile").schema(_BINARY_FILE).options(**options)
-        return source.load(f"{root.path}/{self.folder}").where(self.fits_name(_URI))
-
 
 # The layout of an input root.
 TOOL_WORKBOOKS = FileSet("tools")
@@ -62,103 +56,85 @@ PROCESSED_FILES = FileSet("processed")
 CALENDAR_FILES = FileSet("featured")
 
 
-def read_files(
-    spark: SparkSession, root: str, files: FileSet, whole_file_bytes: int = WHOLE_FILE_BYTES
-) -> DataFrame:
-    """`path`, relative to `root`, and `content` of each file of the set, empty ones included.
+class Listing(NamedTuple):
+    """Files below the URI `root`, each with its relative `path`, `size` and `modified` time."""
+
+    root: str
+    files: DataFrame
+    tasks: int
+
+    def where(self, condition: Column) -> "Listing":
+        """Some of the files."""
+        return self._replace(files=self.files.where(condition))
+
+    def contents(self, max_bytes: int = LARGEST_VALUE_BYTES) -> DataFrame:
+        """Each file's `path` and `content`; one over `max_bytes` has an `error` instead."""
+        read = partial(file_tasks.read_whole, max_bytes=max_bytes)
+        dealt = self.files.repartition(self.tasks, "path")
+        return _on_executors(dealt, self.root, read, file_tasks.PIECE).drop("piece")
+
+    def line_pieces(self, piece_bytes: int) -> DataFrame:
+        """The files cut at line ends: `path`, `piece` number, and `content` or `error`."""
+        last = F.floor(F.col("size") / piece_bytes)
+        numbers = F.sequence(F.lit(0), F.when(is_compressed(), 0).otherwise(last))
+        pieces = self.files.select("path", F.explode(numbers).alias("piece"))
+        read = partial(file_tasks.read_lines, piece_bytes=piece_bytes)
+        dealt = pieces.repartition(self.tasks, "path", "piece")
+        return _on_executors(dealt, self.root, read, file_tasks.PIECE)
+
+    def fingerprint(self) -> int:
+        """A number that changes when a file is added, removed or touched. None is opened."""
+        return self.files.agg(F.bit_xor(F.xxhash64("path", "size", "modified"))).first()[0] or 0
 
-    As everywhere in Spark, names that start with `.` or `_` are hidden.
+
+def is_compressed() -> Column:
+    """Whether the `path` names a gzip file."""
+    return F.col("path").endswith(file_tasks.COMPRESSED_SUFFIX)
+
+
+def list_files(spark: SparkSession, root: str, files: FileSet) -> Listing:
+    """Every file of the set, except Spark's own markers and names that end in `.inprogress`.
+
+    The set's folder may be absent. A missing root is more likely a typo, and raises.
     """
+    uri = existing_root(spark, root)
+    top = spark.range(1, numPartitions=1).select(F.lit(files.folder).alias("path"))
+    return finish_listing(_on_executors(top, uri, file_tasks.walk, file_tasks.ENTRY), uri, files)
+
+
+def finish_listing(entries: DataFrame, root: str, files: FileSet) -> Listing:
+    """Have all cores list the folders that a first task has left among its entries."""
+    cores = entries.sparkSession.sparkContext.defaultParallelism
+    is_folder = F.col("size").isNull()
+    totals = F.count_if(is_folder), F.sum(F.col("size") + _OPENING_BYTES)
+    parts, work = [], 0
+    while True:
+        wanted = entries.where(is_folder | files.fits_name("path"))
+        stored, (folders, size) = materialize_with_totals(wanted, *totals)
+        parts.append(stored.where(~is_folder))
+        work += size or 0
+        if not folders:
+            return Listing(root, stack(parts), max(cores, work // _TASK_BYTES))
+        unlisted = stored.where(is_folder).repartition(min(cores, folders), "path")
+        entries = _on_executors(unlisted, root, file_tasks.walk, file_tasks.ENTRY)
+
+
+def existing_root(spark: SparkSession, root: str) -> str:
+    """The folder's full URI; raises if there is no such folder."""
     folder = Folder(spark, root)
-    scan = _scan(spark, folder, files)
-    if scan is None:
-        return no_rows(spark, schema_of(path=TEXT, content=BINARY))
-    sizes = scan.coalesce(_reading_tasks(spark)).select("length")
-    count, total, largest = sizes.agg(F.count("*"), F.sum("length"), F.max("length")).first()
-    tasks = _reading_tasks(spark, total or 0)
-    parts = [_whole_files(scan, folder, whole_file_bytes).coalesce(tasks)]
-    if count and largest > whole_file_bytes:
-        parts.append(_large_files(scan, folder, whole_file_bytes))
-    if count < len(listed := scan.inputFiles()):
-        parts.append(_empty_files(scan, listed, folder).where(files.fits_name("path")))
-    return stack(parts)
-
-
-def stream_files(
-    spark: SparkSession,
+    if not folder.exists():
+        raise FileNotFoundError(folder.path)
+    return folder.path
+
+
+def _on_executors(
+    rows: DataFrame,
     root: str,
-    files: FileSet,
-    files_per_batch: int = 100_000,
-    whole_file_bytes: int = WHOLE_FILE_BYTES,
+    task: Callable[[fs.FileSystem, Iterable[dict]], Iterable[dict]],
+    schema: pa.Schema,
 ) -> DataFrame:
-    """Like `read_files`, as a stream of the non-empty files not seen before, however old."""
-    folder = Folder(spark, root)
-    if folder.exists() and not folder.exists(files.folder):
-        folder.make(files.folder)
-    reader = spark.readStream.options(maxFileAge=ANY_FILE_AGE, maxFilesPerTrigger=files_per_batch)
-    scan = files.load(reader, folder)
-    parts = [read(scan, folder, whole_file_bytes) for read in (_whole_files, _large_files)]
-    return stack(part.coalesce(_reading_tasks(spark)) for part in parts)
-
-
-def fingerprint(spark: SparkSession, root: str, files: FileSet) -> int:
-    """A number that changes when a non-empty file is added, removed or touched. None is opened."""
-    scan = _scan(spark, Folder(spark, root), files)
-    if scan is None:
-        return 0
-    digest = F.bit_xor(F.xxhash64("path", "modificationTime", "length"))
-    return scan.coalesce(_reading_tasks(spark)).agg(digest).first()[0] or 0
-
-
-def _scan(spark: SparkSession, root: Folder, files: FileSet) -> DataFrame | None:
-    """None if the set's folder doesn't exist. A missing root is more likely a typo, and raises."""
-    if not root.exists():
-        raise FileNotFoundError(root.path)
-    if not root.exists(files.folder):
-        return None
-    with one_listing_task_per_core(spark):
-        return files.load(spark.read, root)
-
-
-def _reading_tasks(spark: SparkSession, total_bytes: int = 0) -> int:
-    """Left alone, Spark starts a task, and later writes a file, for every 32 small files."""
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(spark.sparkContext.defaultParallelism, configured, total_bytes // WHOLE_FILE_BYTES)
-
-
-def _whole_files(scan: DataFrame, root: Folder, limit: int) -> DataFrame:
-    """The source applies the length filter before it opens a file."""
-    return scan.where(F.col("length") <= limit).select(_relative_path(_URI, root), "content")
-
-
-def _large_files(scan: DataFrame, root: Folder, limit: int) -> DataFrame:
-    large = scan.where(F.col("length") > limit)
-    return large.select(_relative_path(_URI, root), F.col(_URI).alias("uri"))
-
-
-def _empty_files(scan: DataFrame, listed: list[str], root: Folder) -> DataFrame:
-    """Spark lists empty files but leaves them out of a scan, so they are the difference."""
-    spark = scan.sparkSession
-    scanned = scan.select(_relative_path(_URI, root)).coalesce(_reading_tasks(spark))
-    paths = spark.createDataFrame(pa.table({"uri": listed})).select(_relative_path("uri", root))
-    return paths.join(scanned, "path", "left_anti").withColumn("content", F.lit(b""))
-
-
-def _relative_path(uri: str, root: Folder) -> Column:
-    depth = re.sub(_SCHEME_AND_HOST, "", root.path).rstrip("/").count("/")
-    escaped = F.regexp_replace(uri, f"{_SCHEME_AND_HOST}(?:/[^/]+){{{depth}}}/", "")
-    return F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B"))).alias("path")
-
-
-@contextmanager
-def one_listing_task_per_core(spark: SparkSession) -> Iterator[None]:
-    """By default Spark starts a task per subfolder, which costs more than the listing itself."""
-    before, cores = int(spark.conf.get(_LISTING_TASKS)), spark.sparkContext.defaultParallelism
-    if before <= cores:
-        yield
-        return
-    spark.conf.set(_LISTING_TASKS, cores)
-    try:
-        yield
-    finally:
-        spark.conf.set(_LISTING_TASKS, before)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        given = (row for batch in batches for row in batch.to_pylist())
+        return file_tasks.in_batches(task(file_tasks.open_root(root), given), schema)
+
+    return rows.mapInArrow(run, from_arrow_schema(schema))

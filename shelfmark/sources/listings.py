@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from shelfmark.functions.evaluation import per_document
+from shelfmark.functions.evaluation import once, per_document
 from shelfmark.schemas import TEXT, schema_of
-from shelfmark.sources.files import LARGEST_VALUE_BYTES, FileSet, read_files
+from shelfmark.sources.files import FileSet, list_files
 
 _ROWS = ArrayType(schema_of(name=TEXT, icon_src=TEXT, description=TEXT))
+_TABLE = schema_of(rows=_ROWS, error=TEXT)
 # For each element that is tracked, the open elements that its start tag ends.
 _ENDS = {
     "table": (),
@@ -23,10 +24,17 @@ _ENDS = {
 
 
 def read_pages(spark: SparkSession, root: str, files: FileSet) -> DataFrame:
-    """A set of saved UTF-8 pages below `root`, with their paths as `page_id`."""
-    pages = read_files(spark, root, files, LARGEST_VALUE_BYTES)
+    """A set of saved UTF-8 pages below `root`: the path as `page_id`, and `html` or `error`."""
+    pages = list_files(spark, root, files).contents()
     html = F.make_valid_utf8(F.col("content").cast("string"))
-    return pages.select(F.col("path").alias("page_id"), html.alias("html"))
+    return pages.select(F.col("path").alias("page_id"), html.alias("html"), "error")
+
+
+def unreadable_pages(pages: DataFrame) -> DataFrame:
+    """`page_id` and `error` of each page that could not be read or parsed, and so gives no rows."""
+    unread = F.col("error") if "error" in pages.columns else F.lit(None)
+    error = F.coalesce(unread, per_document(_first_table, _TABLE, "html")["error"])
+    return pages.select("page_id", once(error).alias("error")).dropna(subset="error")
 
 
 def listing_rows(pages: DataFrame) -> DataFrame:
@@ -40,7 +48,7 @@ def listing_rows(pages: DataFrame) -> DataFrame:
         .when(F.col("icon_src").isNull(), "no_icon")
         .when(F.col("description").isNull(), "no_cell")
     )
-    rows = F.posexplode(per_document(_first_table_rows, _ROWS, "html")).alias("index", "row")
+    rows = F.posexplode(per_document(_first_table, _TABLE, "html")["rows"]).alias("index", "row")
     return (
         pages.select("page_id", rows)
         .select("page_id", (F.col("index") + 1).alias("position"), "row.*")
@@ -48,14 +56,19 @@ def listing_rows(pages: DataFrame) -> DataFrame:
     )
 
 
-def _first_table_rows(html: str) -> list[tuple[str | None, ...]]:
+def _first_table(html: str) -> tuple[list[tuple[str | None, ...]], str | None]:
+    """The table's rows, and what went wrong if anything did."""
     table = _FirstTable()
-    table.feed(html)
-    table.close()
-    return [
+    try:
+        table.feed(html)
+        table.close()
+    except (AssertionError, ValueError) as error:
+        return [], f"{type(error).__name__}: {error}"
+    rows = [
         (table.text_of(row.first_link), next(iter(row.icons), None), table.text_of(row.last_cell))
         for row in table.rows
     ]
+    return rows, None
 
 
 @dataclass
@@ -83,6 +96,13 @@ class _FirstTable(HTMLParser):
     def text_of(self, element: _Element | None) -> str | None:
         return element and "".join(self._pieces[element.start : element.end])
 
+    def parse_marked_section(self, start: int, report: int = 1) -> int:
+        """Browsers take an unknown `<![...>` for a comment, where the base class raises."""
+        try:
+            return super().parse_marked_section(start, report)
+        except AssertionError:
+            return self.parse_bogus_comment(start, report)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if not self._open and (self._found or tag != "table"):
             return

@@ -1,4 +1,4 @@
-"""Tab-separated files as sheets, in built-in expressions only.
+"""Tab-separated files as sheets, parsed by built-in expressions.
 
 Spark's CSV source binds the columns of several files by position, gives no row numbers, and reads
 a file with quoted line breaks in a single task. Loads need the opposite on all three counts.
@@ -10,49 +10,54 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.functions.evaluation import once
-from shelfmark.functions.tab_separated import NULL_TOKENS, split_cells, split_records
+from shelfmark.functions.tab_separated import (
+    NULL_TOKENS,
+    split_cells,
+    split_records,
+    without_byte_order_mark,
+)
 from shelfmark.functions.text import null_if_in
-from shelfmark.operators.joins import lookup
-from shelfmark.runtime import measure
-from shelfmark.sources.files import FileSet, read_files
-from shelfmark.sources.tsv_blocks import read_records
+from shelfmark.operators.selection import stack
+from shelfmark.sources.files import FileSet, Listing, is_compressed, list_files
+from shelfmark.sources.tsv_blocks import records_of_pieces
+
+PIECE_BYTES = 16 * 1024 * 1024
 
 
 def read_tsv(spark: SparkSession, root: str, files: FileSet) -> DataFrame:
     """The sheets of a set of tab-separated files below `root`."""
-    return tsv_sheets(read_files(spark, root, files))
+    return listed_tsv(list_files(spark, root, files))
+
+
+def listed_tsv(
+    listing: Listing, null_tokens: Sequence[str] = NULL_TOKENS, piece_bytes: int = PIECE_BYTES
+) -> DataFrame:
+    """The sheets of listed files, plain or gzipped. Many tasks share one over `piece_bytes`."""
+    in_pieces = is_compressed() | (F.col("size") > piece_bytes)
+    parts = [_records_of_whole_files(listing.where(~in_pieces).contents())]
+    large = listing.where(in_pieces)
+    if not large.files.isEmpty():
+        parts.append(records_of_pieces(large.files, large.line_pieces(piece_bytes)))
+    return _sheets(stack(parts), null_tokens)
 
 
 def tsv_sheets(files: DataFrame, null_tokens: Sequence[str] = NULL_TOKENS) -> DataFrame:
-    """The sheets of a table of files with `path` and `content`.
-
-    Files that come with a `uri` in place of their content are read from there by many tasks.
-    """
-    if "uri" not in files.columns:
-        records = _records_of_whole_files(files)
-    else:
-        records = _records_of_whole_files(files.where(F.col("uri").isNull()))
-        large_files = files.where(F.col("uri").isNotNull()).select("uri", "path")
-        if uris := [file.uri for file in large_files.collect()]:
-            records = records.unionByName(_records_of_large_files(large_files, uris))
+    """The sheets of a table of files with `path` and `content`."""
+    return _sheets(_records_of_whole_files(files), null_tokens)
 
+
+def _sheets(records: DataFrame, null_tokens: Sequence[str]) -> DataFrame:
     cells = F.transform(split_cells(F.col("record")), lambda cell: null_if_in(cell, null_tokens))
-    no_error = F.lit(None).cast("string").alias("error")
-    return records.select("path", "header", "row_no", once(cells).alias("cells"), no_error)
+    return records.select("path", "header", "row_no", once(cells).alias("cells"), "error")
 
 
 def _records_of_whole_files(files: DataFrame) -> DataFrame:
+    records = split_records(without_byte_order_mark(F.col("content").cast("string")))
     header = F.coalesce(split_cells(F.get("records", 0)), F.array())
     return (
-        files.select("path", once(split_records(F.col("content").cast("string"))).alias("records"))
+        files.select("path", once(records).alias("records"))
         .select("path", "records", once(header).alias("header"))
         .select("path", "header", F.posexplode_outer("records").alias("row_no", "record"))
         .fillna({"row_no": 0})
+        .withColumn("error", F.lit(None).cast("string"))
     )
-
-
-def _records_of_large_files(files: DataFrame, uris: list[str]) -> DataFrame:
-    records = read_records(files.sparkSession, uris)
-    header = split_cells(F.col("record")).alias("header")
-    heads = files.join(records.where(F.col("row_no") == 0).select("uri", header), "uri")
-    return lookup(records, measure(heads).join_side, "uri").drop("uri")

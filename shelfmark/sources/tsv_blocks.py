@@ -1,101 +1,93 @@
-"""Reading one large tab-separated file with many tasks, although its cells may span lines.
+"""Parsing one large tab-separated file with many tasks, although its cells may span lines.
 
-Whether a block of lines starts inside a quoted cell depends on all blocks before it. So each block
-finds its record starts for both cases, one summary row per block settles which case holds, and the
-lines then look their block up. No window is wider than a block or a file's list of blocks.
+Whether a piece of the file starts inside a quoted cell depends on all pieces before it. So each
+piece is split into records for both cases, one summary row per piece settles which case holds, and
+the records that span pieces are joined again. The grammar is the very one used for whole files.
 
-A quote state is 0 outside quotes and 1 inside. Columns hold pairs of values, indexed by the state
-in which the block starts.
+A quote state is 0 outside quotes and 1 inside. Pairs are indexed by the state at a piece's start.
 """
 
-from urllib.parse import unquote
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfmark.functions.tab_separated import ends_quoted
+from shelfmark.functions.evaluation import once
+from shelfmark.functions.tab_separated import split_cells, split_records, without_byte_order_mark
 from shelfmark.operators.joins import lookup
+from shelfmark.operators.selection import stack
 from shelfmark.runtime import materialize, measure
-from shelfmark.storage.folders import literal_path
-
-
-def read_records(spark: SparkSession, uris: list[str]) -> DataFrame:
-    """`uri`, `row_no` from 0 and `record` for every record of the files."""
-    lines = materialize(_lines_in_both_cases(spark, uris))
-    line = F.col("line")
-    continued, open_ended = (F.get(end, "case") == 1 for end in ("starts_quoted", "ends_quoted"))
-    row_no = F.col("records_before") + F.get("records_so_far", "case") - 1
-    numbered = (
-        lookup(lines, measure(_settled_blocks(lines)).join_side, ["uri", "block"])
-        .where(continued | ~_is_blank(line))
-        .withColumn("row_no", row_no.cast("int"))
-    )
-    in_order = F.sort_array(F.collect_list(F.struct("block", "line_no", "line")))["line"]
-    record = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-    return (
-        numbered.where(continued | open_ended)
-        .groupBy("uri", "row_no")
-        .agg(F.array_join(in_order, "\n").alias("line"))
-        .union(numbered.where(~continued & ~open_ended).select("uri", "row_no", "line"))
-        .select("uri", "row_no", record.alias("record"))
-    )
 
 
-def _lines_in_both_cases(spark: SparkSession, uris: list[str]) -> DataFrame:
-    """Each line with its quote states, and the number of records begun in its block so far."""
-    lines = spark.read.text([literal_path(unquote(uri)) for uri in uris], lineSep="\n").select(
-        F.col("_metadata.file_path").alias("uri"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("line_no"),
-        F.col("value").alias("line"),
-        ends_quoted(F.col("value")).alias("ends_quoted"),
-    )
-    in_block = Window.partitionBy("uri", "block").orderBy("line_no")
-    begins = [(F.col("starts_quoted")[case] == 0) & ~_is_blank(F.col("line")) for case in (0, 1)]
-    return _with_starts_quoted(lines, in_block).withColumns(
-        {
-            "records_so_far": F.array(*[F.count_if(case).over(in_block) for case in begins]),
-            "ends_quoted": F.transform("starts_quoted", lambda state: F.get("ends_quoted", state)),
-        }
-    )
+def records_of_pieces(files: DataFrame, pieces: DataFrame) -> DataFrame:
+    """`path`, `header`, `row_no`, `record` and `error`; a damaged file has only its head row."""
+    settled = measure(_settle(pieces))
+    sound = settled.join_side.where(F.col("error").isNull()).drop("error")
+    records = materialize(_split(lookup(pieces, sound, ["path", "piece"], "inner")))
+    in_order = F.sort_array(F.collect_list(F.struct("piece", "record")))["record"]
+    spanning = records.where("is_part").groupBy("path", "row_no")
+    joined = spanning.agg(F.array_join(in_order, "").alias("record"))
+    whole = joined.union(records.where(~F.col("is_part")).select(joined.columns))
 
+    errors = settled.rows.select("path", "error").distinct()
+    first_records = whole.where(F.col("row_no") == 0)
+    header = F.coalesce(split_cells(F.col("record")), F.array()).alias("header")
+    described = files.join(errors, "path", "left").join(first_records, "path", "left")
+    heads = measure(described.select("path", header, "error"))
+    data = lookup(whole.where(F.col("row_no") > 0), heads.join_side, "path")
+    return stack([heads.rows.withColumn("row_no", F.lit(0)), data])
 
-def _settled_blocks(lines: DataFrame) -> DataFrame:
-    """The `case` that holds for each block, and the number of `records_before` it in its file."""
-    blocks = lines.groupBy("uri", "block").agg(
-        *[
-            F.array(*[F.max_by(F.col(pair)[case], "line_no") for case in (0, 1)]).alias(pair)
-            for pair in ("ends_quoted", "records_so_far")
-        ]
-    )
-    in_file = Window.partitionBy("uri").orderBy("block")
-    own_records = F.get("records_so_far", "case")
-    return (
-        _with_starts_quoted(blocks, in_file)
-        .withColumn("case", F.col("starts_quoted")[0])
-        .withColumn("records_before", F.sum(own_records).over(in_file) - own_records)
-        .select("uri", "block", "case", "records_before")
-    )
+
+def _records(state: Column) -> Column:
+    """A piece's records. One that starts inside quotes is read as if it had opened them."""
+    text = F.col("content").cast("string")
+    text = F.when(F.col("piece") == 0, without_byte_order_mark(text)).otherwise(text)
+    return split_records(F.concat(F.repeat(F.lit('"'), state), text))
+
+
+def _ends_quoted(record: Column) -> Column:
+    """Pieces end with a line, and a record keeps its last line break only inside quotes."""
+    return F.coalesce(record.endswith("\n"), F.lit(False))
 
 
-def _with_starts_quoted(pieces: DataFrame, in_order: WindowSpec) -> DataFrame:
-    """Chain the pieces' `ends_quoted` pairs into the pair of states that each piece starts in.
+def _settle(pieces: DataFrame) -> DataFrame:
+    """Each piece's starting `state`, the `records_before` it, and any `error` in its file.
 
     A piece keeps the state, flips it, or resets it to a fixed value. So the state is that of the
-    last reset, or else the initial one, flipped once for every flip since.
+    last reset, flipped once for every flip since.
     """
-    from_outside, from_inside = F.col("ends_quoted")[0], F.col("ends_quoted")[1]
-    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    flips = F.col("_flips")
+
+    def summary(records: Column) -> Column:
+        ends = _ends_quoted(F.try_element_at(records, F.lit(-1))).cast("int")
+        return F.struct(F.size(records).alias("count"), ends.alias("end_state"))
+
+    cases = F.transform(F.transform(F.lit([0, 1]), _records), summary)
+    of_file = Window.partitionBy("path")
+    earlier = of_file.orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
+    from_outside, from_inside = (F.col("cases.end_state")[state] for state in (0, 1))
+    flips, state = F.col("flips"), F.col("state")
     reset = F.when(from_outside == from_inside, from_outside - flips)
-    last_reset = F.last(reset, ignorenulls=True).over(earlier)
-    states = [(F.coalesce(last_reset, F.lit(initial)) + flips) % 2 for initial in (0, 1)]
+    last_reset = F.coalesce(F.last(reset, ignorenulls=True).over(earlier), F.lit(0))
+    begun = F.sum(F.get("cases.count", state) - state).over(earlier)
     return (
-        pieces.withColumn("_flips", F.count_if(from_outside > from_inside).over(earlier))
-        .withColumn("starts_quoted", F.array(*states).cast("array<int>"))
-        .drop("_flips")
+        pieces.select("path", "piece", "error", once(cases).alias("cases"))
+        .withColumn("flips", F.count_if(from_outside > from_inside).over(earlier))
+        .withColumn("state", ((last_reset + flips) % 2).cast("int"))
+        .select(
+            "path",
+            "piece",
+            "state",
+            F.coalesce(begun, F.lit(0)).alias("records_before"),
+            F.max("error").over(of_file).alias("error"),
+        )
     )
 
 
-def _is_blank(line: Column) -> Column:
-    return line.isin("", "\r")
+def _split(pieces: DataFrame) -> DataFrame:
+    state, record = F.col("state"), F.col("record")
+    continued = F.col("index") < state
+    return pieces.select("*", F.posexplode(_records(state)).alias("index", "record")).select(
+        "path",
+        "piece",
+        (F.col("records_before") + F.col("index") - state).cast("int").alias("row_no"),
+        F.when(continued, F.substr(record, F.lit(2))).otherwise(record).alias("record"),
+        (continued | _ends_quoted(record)).alias("is_part"),
+    )

@@ -2,6 +2,7 @@
 
 import io
 import posixpath
+import re
 import zipfile
 import zlib
 from xml.etree import ElementTree
@@ -13,11 +14,12 @@ from pyspark.sql.types import ArrayType
 
 from shelfmark.functions.evaluation import once, per_document
 from shelfmark.schemas import TEXT, schema_of
-from shelfmark.sources.files import LARGEST_VALUE_BYTES, FileSet, read_files
+from shelfmark.sources.files import FileSet, Listing, list_files
 
 Cells = list[str | None]
 
 _LAST_COLUMN = 16_384
+_ESCAPED_UNIT = "_x([0-9A-Fa-f]{4})_"
 _TAB = schema_of(rows=ArrayType(ArrayType(TEXT)), error=TEXT)
 _DAMAGE = (
     zipfile.BadZipFile,
@@ -33,16 +35,24 @@ _DAMAGE = (
 
 def read_workbooks(spark: SparkSession, root: str, files: FileSet) -> DataFrame:
     """The sheets of a set of workbooks below `root`."""
-    return workbook_sheets(read_files(spark, root, files, LARGEST_VALUE_BYTES))
+    return listed_workbooks(list_files(spark, root, files))
+
+
+def listed_workbooks(listing: Listing) -> DataFrame:
+    """The sheets of listed workbooks."""
+    return workbook_sheets(listing.contents())
 
 
 def workbook_sheets(files: DataFrame) -> DataFrame:
-    """The sheets of a table of workbooks with `path` and `content`.
+    """The sheets of a table of workbooks with `path`, `content` and perhaps a reader's `error`.
 
-    Row 1 is the header. Empty cells are null, and rows without any value are left out. A damaged
-    workbook gives only its head row, with an `error`.
+    Row 1 is the header. Empty cells are null, and rows without any value are left out. A workbook
+    that is damaged or could not be read gives only its head row, with an `error`.
     """
-    tabs = files.select("path", once(per_document(_first_tab, _TAB, "content")).alias("tab"))
+    unread = F.col("error") if "error" in files.columns else F.lit("no content")
+    head_only = F.struct(F.array(F.array()), unread).cast(_TAB)
+    tab = F.coalesce(per_document(_first_tab, _TAB, "content"), head_only)
+    tabs = files.select("path", once(tab).alias("tab"))
     return tabs.select("path", F.col("tab.rows")[0].alias("header"), "tab.*").select(
         "path", "header", F.posexplode("rows").alias("row_no", "cells"), "error"
     )
@@ -90,6 +100,8 @@ def _cells(row: Element, shared: list[str]) -> Cells:
         value = cell.findtext("{*}v") or "".join(map(_text, cell.iterfind("{*}is")))
         if value and cell.get("t") == "s":
             value = shared[int(value)]
+        elif value and cell.get("t") == "str":
+            value = _unescape(value)
         elif value and cell.get("t") == "b":
             value = "true" if value == "1" else "false"
         if value and cell.get("t") != "e":
@@ -110,4 +122,12 @@ def _column_number(address: str) -> int:
 def _text(rich_text: Element) -> str:
     """Plain text and formatted runs, without phonetic hints."""
     parts = [*rich_text.iterfind("{*}t"), *rich_text.iterfind("{*}r/{*}t")]
-    return "".join(part.text or "" for part in parts)
+    return "".join(_unescape(part.text or "") for part in parts)
+
+
+def _unescape(text: str) -> str:
+    """XLSX writes `_xHHHH_` for a UTF-16 unit that XML can't hold, such as a carriage return."""
+    if "_x" not in text:
+        return text
+    units = re.sub(_ESCAPED_UNIT, lambda escape: chr(int(escape[1], 16)), text)
+    return units.encode("utf-16-le", "surrogatepass").decode("utf-16-le", "replace")

@@ -1,6 +1,5 @@
 """Small file operations on any file system that Hadoop can reach."""
 
-import re
 import uuid
 from datetime import UTC, datetime
 
@@ -12,11 +11,6 @@ def fresh_path(parent: str, label: str) -> str:
     return f"{parent.rstrip('/')}/{label}-{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
 
 
-def literal_path(path: str) -> str:
-    """The path for Spark's readers, which would take brackets, braces and stars for a pattern."""
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
-
-
 class Folder:
     """A folder, addressed by names relative to it. Nothing here overwrites or deletes."""
 

@@ -159,6 +159,7 @@ PORTAL_REPLIES = [
     (3, _portal()),
     (3, '{"error": "later"}'),
     (3, None),
+    (4, _portal({"datasetid": "PQL-6"}, 5, None, '{"datasetid": 1}', [], {"datasetid": "PQL-7"})),
 ]
 
 PAGES = [
@@ -170,7 +171,8 @@ PAGES = [
     "<tr><td><img src=1></td><td><a>Twice</a></td><td>first</td></tr></table>"
     "<table><tr><td><img src=x><a>Second table</a></td></tr></table>",
     None,
-    "<p>No table</p>",
+    "<p>No table <![ x]></p>",
+    "<![foo bar]><table><tr><td><img src=m></td><td><a>Marked<![ x]></a></td></tr></table>",
     "<table><tr><td><img src=2></td><td><a>Twice</a><a>other</a></td><td></td></tr>"
     "<tr><td><img src=''></td><td><a></a> a<!-- c -->b </td></tr></table>",
 ]
@@ -196,6 +198,7 @@ WORKBOOKS = {
     "repositories/c/r.xlsx": b"",
     "scripts/b/s.xlsx": workbook(["id", "script_name"], [9, "same"], [9, "same"], [4]),
     "scripts/a/s.xlsx": workbook(["script_url", "script_name"], ["u", "first"]),
+    "scripts/_c/.s.xlsx": workbook(["script_name"], ["a_x000D_b _x005F_x000D_ _xD83E__xDDEC_"]),
 }
 
 TEXT_FILES = {
@@ -211,6 +214,8 @@ TEXT_FILES = {
         ["short", "GSE2"],
         ending="\r\n",
     ),
+    "analyses/_c/.y-canned_analyses.txt": tsv(ANALYSIS_COLUMNS, _submitted("GSE8", "mapper", "{}")),
+    "analyses/b/part-00001-canned_analyses.txt": tsv(["tool_name", "day"], ["mapper", "soon"]),
     "analyses/b/empty.txt": "",
     "analyses/b/header.txt": "\t".join(ANALYSIS_COLUMNS),
     "analyses/b/lacking.txt": "tool_name\tMetadata\nmapper\t{}\n\t\n",

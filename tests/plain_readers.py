@@ -135,7 +135,8 @@ def read_workbook(content):
         return minidom.parseString(archive.read(member)).getElementsByTagName(tag)
 
     def text(node, tag):
-        return "".join(_leading_text(part) or "" for part in node.getElementsByTagName(tag))
+        plain = "".join(_leading_text(part) or "" for part in node.getElementsByTagName(tag))
+        return json.loads(re.sub("_x([0-9A-F]{4})_", r"\\u\1", json.dumps(plain)))
 
     def value(cell):
         if cell.getAttribute("t") == "s":

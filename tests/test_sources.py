@@ -1,5 +1,6 @@
 """Readers of files, pages and services. The damaged inputs here are made up for the tests."""
 
+import gzip
 import io
 import os
 import random
@@ -9,13 +10,15 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from shelfmark.runtime import materialize
 from shelfmark.schemas import LONG, PORTAL_REPLY, TEXT, schema_of
-from shelfmark.sources import portal
-from shelfmark.sources.files import FileSet, fingerprint, read_files
-from shelfmark.sources.listings import listing_rows
+from shelfmark.sources import file_tasks, portal
+from shelfmark.sources.files import FileSet, list_files
+from shelfmark.sources.listings import listing_rows, unreadable_pages
 from shelfmark.sources.remote import Service, http_call
 from shelfmark.sources.sheets import infer_schema, typed_rows, unusable_files
-from shelfmark.sources.tsv import tsv_sheets
+from shelfmark.sources.tsv import listed_tsv
+from shelfmark.sources.workbooks import workbook_sheets
 from tests import plain_readers as read
 from tests.helpers import (
     assert_same_rows,
@@ -31,25 +34,36 @@ from tests.helpers import (
 ABC = schema_of(a=TEXT, b=TEXT, c=TEXT)
 
 
-def test_a_folder_lists_matching_files_at_any_depth(spark, tmp_path):
+@pytest.mark.parametrize("seconds_per_walk", [60, 0])
+def test_a_folder_lists_every_matching_file(spark, tmp_path, monkeypatch, seconds_per_walk):
+    monkeypatch.setattr(file_tasks, "_SECONDS_PER_WALK", seconds_per_walk)
     wanted = {"in/x-d.txt": "1", "in/a=1/b c+%41é/y-d.txt": "2", "in/z/empty-d.txt": ""}
+    wanted |= {"in/_a/.b/_-d.txt": "3", "in/.-d.txt": "4"}
     others = {"in/d.txt": "", "in/x-d_txt": "3", "inn/x-d.txt": "4"}
     root, files = write_files(tmp_path / "my root", wanted | others), FileSet("in", "*-d.txt")
-    assert_same_rows(read_files(spark, root, files), [(p, t.encode()) for p, t in wanted.items()])
+    listed = list_files(spark, root, files).contents()
+    assert_same_rows(listed, [(path, text.encode(), None) for path, text in wanted.items()])
     packed = frame(spark, "path string", [(path,) for path in wanted | others])
     assert_same_rows(packed.where(files.contains(F.col("path"))), [(path,) for path in wanted])
-    assert read_files(spark, root, FileSet("absent")).count() == 0
+    assert list_files(spark, root, FileSet("absent")).contents().count() == 0
     with pytest.raises(FileNotFoundError):
-        read_files(spark, f"{root}/typo", files)
+        list_files(spark, f"{root}/typo", files)
+
+
+def test_markers_and_unfinished_files_are_no_input(spark, tmp_path):
+    names = ["a", "_SUCCESS", ".a.crc", "_temporary/0/b", "c.inprogress", "d._COPYING_"]
+    root = write_files(tmp_path, {f"in/{name}": "1" for name in names})
+    assert_same_rows(list_files(spark, root, FileSet("in")).files.select("path"), [("in/a",)])
 
 
 def test_the_fingerprint_follows_only_its_own_files(spark, tmp_path):
-    root, files = write_files(tmp_path, {"in/a": "1"}), FileSet("in")
-    first = fingerprint(spark, root, files)
-    write_files(root, {"other/b": "2"})
-    assert fingerprint(spark, root, files) == first
+    def fingerprint(files):
+        return list_files(spark, write_files(tmp_path, files), FileSet("in")).fingerprint()
+
+    first = fingerprint({"in/a": "1"})
+    assert fingerprint({"other/b": "2"}) == first
     os.utime(tmp_path / "in/a", (1, 1))
-    assert fingerprint(spark, root, files) != first
+    assert len({first, fingerprint({}), fingerprint({"in/empty": ""})}) == 3
 
 
 def test_columns_go_by_header(spark):
@@ -67,9 +81,8 @@ def test_columns_go_by_header(spark):
     assert_same_rows(typed_rows(text_sheets(spark, files), ABC), expected)
 
 
-@pytest.mark.parametrize("whole_file_bytes", [10**6, 100])
-def test_text_reads_the_same_whole_and_in_blocks(spark, tmp_path, configure, whole_file_bytes):
-    configure({"files.maxPartitionBytes": "150", "files.openCostInBytes": "0"})
+@pytest.mark.parametrize("piece_bytes", [10**6, 150, 1])
+def test_text_reads_the_same_whole_and_in_pieces(spark, tmp_path, piece_bytes):
     chance = random.Random(7)
 
     def noise(length):
@@ -81,6 +94,9 @@ def test_text_reads_the_same_whole_and_in_blocks(spark, tmp_path, configure, who
         "in/crlf.txt": "\n" + tsv("cba", *rows, ending="\r\n").removesuffix("\r\n"),
         "in/stray.txt": f'a\tb\tc\n{noise(1_500)}x"x',
         "in/small.txt": "a\n1",
+        "in/unclosed.txt": 'a\n\N{BYTE ORDER MARK}\n"x\n\ny\n',
+        "in/packed.txt.gz": tsv("abc", *rows),
+        "in/blank.txt": "\n\r\n",
     }
     expected = [
         (path, number, *[row.get(name) for name in "abc"])
@@ -88,8 +104,20 @@ def test_text_reads_the_same_whole_and_in_blocks(spark, tmp_path, configure, who
         for number, row in enumerate(read.read_tsv(text)[1], 1)
     ]
     files["in/lf [1].txt"] = "\N{BYTE ORDER MARK}" + files["in/lf [1].txt"]
-    listed = read_files(spark, write_files(tmp_path, files), FileSet("in"), whole_file_bytes)
-    assert_same_rows(typed_rows(tsv_sheets(listed), ABC), expected)
+    files["in/packed.txt.gz"] = gzip.compress(files["in/packed.txt.gz"].encode())
+    files |= {"in/cut.gz": files["in/packed.txt.gz"][:-20], "in/return.txt": "a\n2\r"}
+    expected.append(("in/return.txt", 1, "2\r", None, None))
+    listing = list_files(spark, write_files(tmp_path, files), FileSet("in"))
+    sheets = materialize(listed_tsv(listing, piece_bytes=piece_bytes))
+    assert_same_rows(typed_rows(sheets, ABC), expected)
+    problems = {path: text.split(":")[0] for path, text in unusable_files(sheets, ["a"]).collect()}
+    assert problems == {"in/cut.gz": "unreadable", "in/blank.txt": "missing columns"}
+
+
+def test_an_oversized_workbook_is_reported(spark, tmp_path):
+    root = write_files(tmp_path, {"in/a.xlsx": workbook(["a"], ["1"])})
+    sheets = workbook_sheets(list_files(spark, root, FileSet("in")).contents(max_bytes=100))
+    assert_same_rows(unusable_files(sheets), [("in/a.xlsx", "unreadable: larger than 100 bytes")])
 
 
 def test_workbook_cells_of_every_kind(spark):
@@ -116,13 +144,14 @@ def test_a_damaged_workbook_gives_no_rows_and_is_reported(spark):
 
 
 def test_types_are_inferred_from_every_cell_of_every_file(spark):
-    header = ["whole", "real", "day", "flag", "mixed", "empty"]
+    header = ["whole", "real", "day", "flag", "mixed", "empty", "code", "long"]
     files = {
-        "a": tsv(header, *[["1", "1", "2017-01-01", "true", "1", "NA"]] * 50),
-        "b": tsv(header, ["2.0", "2.5", "", "FALSE", "2017-01-01", ""]),
+        "a": tsv(header, *[["1", "1", "2017-01-01", "true", "1", "NA", "1", "1"]] * 50),
+        "b": tsv(header, ["2.0", "2.5", "", "FALSE", "2017-01-01", "", "007", "1" * 20]),
     }
     assert infer_schema(text_sheets(spark, files)).simpleString() == (
-        "struct<whole:bigint,real:double,day:date,flag:boolean,mixed:string,empty:string>"
+        "struct<whole:bigint,real:double,day:date,flag:boolean,mixed:string,empty:string,"
+        "code:string,long:string>"
     )
 
 
@@ -132,6 +161,12 @@ def test_listing_rows_survive_missing_end_tags(spark):
     assert_same_rows(rows, [(1, 1, "A", "i", "one", None), (1, 2, "B", None, "two", "no_icon")])
 
 
+def test_a_page_that_cannot_be_parsed_is_reported(spark):
+    pages = frame(spark, "page_id long, html string", [(1, f"&#{'1' * 5_000};"), (2, None)])
+    assert listing_rows(pages).isEmpty()
+    assert_same_rows(unreadable_pages(pages).select("page_id"), [(1,)])
+
+
 def test_unreadable_portal_replies_are_reported(handmade):
     unreadable = portal.unreadable_replies(handmade["portal_reply"])
     assert sorted(row.reply_id for row in unreadable.collect()) == [5, 6, 8, 9]
