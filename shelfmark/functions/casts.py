@@ -7,6 +7,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# How many decimal digits a double always keeps.
+_DOUBLE_DIGITS = 15
+
 
 def whole_number(text: Column) -> Column:
     """A 64-bit integer. Spreadsheets write 20 as `20.0`, which counts; `7.5` does not."""
@@ -31,7 +34,7 @@ def truth_value(text: Column) -> Column:
     return F.when(text.rlike(r"(?i)^(?:true|false)\z"), text.try_cast("boolean"))
 
 
-# Narrowest first: type inference takes the first that reads all of a column's cells.
+# Narrowest first: type inference takes the first that holds a column's cells.
 CASTS = {
     T.LongType(): whole_number,
     T.DoubleType(): finite_number,
@@ -43,3 +46,13 @@ CASTS = {
 def parse_as(text: Column, kind: T.DataType) -> Column:
     """The text as a value of the given type, or null."""
     return CASTS[kind](text) if kind in CASTS else text.try_cast(kind)
+
+
+def holds_exactly(text: Column, kind: T.DataType) -> Column:
+    """Whether the type keeps all that the text says. A number loses a sign or zeros in front."""
+    readable = parse_as(text, kind).isNotNull()
+    if not isinstance(kind, T.NumericType):
+        return readable
+    digits = F.length(F.regexp_replace(text, "^[-0.]+|[eE].*|[.]", ""))
+    precise = F.lit(True) if kind == T.LongType() else digits <= _DOUBLE_DIGITS
+    return readable & ~text.rlike(r"^(?:\+|-?0[0-9])") & precise

@@ -8,6 +8,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
+def named(name: str) -> Column:
+    """The column of exactly this name, even if it holds dots or backticks."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def present(rows: DataFrame, *columns: str) -> DataFrame:
     """The rows with a value in all these columns. Unlike `dropna`, this reaches a Parquet scan."""
     return reduce(DataFrame.where, [F.col(name).isNotNull() for name in columns], rows)

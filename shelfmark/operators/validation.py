@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Row
 
 from shelfmark.errors import RejectedInput
 from shelfmark.functions.text import any_of
+from shelfmark.operators.selection import named
 
 NAMES_IN_MESSAGE = 20
 
@@ -23,7 +24,7 @@ def require_columns(rows: DataFrame, required: Sequence[str]) -> DataFrame:
 
 def has_null(rows: DataFrame) -> Column:
     """Whether a row has a null in any of its columns."""
-    return any_of(rows[f"`{name}`"].isNull() for name in rows.columns)
+    return any_of(named(name).isNull() for name in rows.columns)
 
 
 def reject_any(offenders: DataFrame, name: Column | str, problem: str) -> None:

@@ -2,25 +2,34 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from shelfmark.functions.casts import parse_as
 from shelfmark.functions.evaluation import once
 from shelfmark.functions.text import any_of
 from shelfmark.operators.selection import stack
-from shelfmark.schemas import TEXT
-from shelfmark.sources import archive
+from shelfmark.plans.calendar_files import KEY_MARK
+from shelfmark.schemas import DATASET_FILE, DATE, LONG, PROCESSED_DATASET, TEXT
+from shelfmark.sources import archive, files
 from shelfmark.sources.sheets import FILE_ORDER, is_data_row
 
+_DECLARED = {
+    files.SOURCE_DATASET_FILES: DATASET_FILE,
+    files.APPROVED_DATASET_FILES: DATASET_FILE,
+    files.PROCESSED_FILES: PROCESSED_DATASET,
+}
 
-def unreadable_cells(sheets: DataFrame, schema: StructType) -> DataFrame:
-    """The cells that hold something but would load as null, not being of their column's type."""
-    kinds = {field.name: field.dataType for field in schema if field.dataType != TEXT}
-    name, text = F.col("column_name"), F.col("text")
-    unreadable = any_of(
-        name.isin([n for n in kinds if kinds[n] == kind]) & parse_as(text, kind).isNull()
-        for kind in dict.fromkeys(kinds.values())
-    )
+
+def unreadable_cells(sheets: DataFrame) -> DataFrame:
+    """The cells that hold something but that their own folder's load would make null."""
+    path, name, text = F.col("path"), F.col("column_name"), F.col("text")
+    in_calendar, is_key = files.CALENDAR_FILES.contains(path), name.contains(KEY_MARK)
+    casts = [(in_calendar & is_key, LONG), (in_calendar & ~is_key, DATE)] + [
+        (file_set.contains(path) & (name == field.name), field.dataType)
+        for file_set, schema in _DECLARED.items()
+        for field in schema
+        if field.dataType != TEXT
+    ]
+    unreadable = any_of(applies & parse_as(text, kind).isNull() for applies, kind in casts)
     pairs = F.inline(F.arrays_zip("header", "cells")).alias("column_name", "text")
     return sheets.where(is_data_row()).select(*FILE_ORDER, pairs).dropna().where(unreadable)
 

@@ -1,25 +1,29 @@
 """What the file loads share, and the loads that pass their rows through unchanged."""
 
-import re
 from collections.abc import Mapping
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
+from shelfmark.functions.casts import parse_as
 from shelfmark.functions.dates import day_literal
 from shelfmark.operators.joins import unmatched
 from shelfmark.operators.numbering import dense_ids
+from shelfmark.operators.validation import collect_at_most
 from shelfmark.runtime import concurrently, materialize
-from shelfmark.schemas import SCRIPT, without
+from shelfmark.schemas import SCRIPT, TEXT, without
 from shelfmark.sources.sheets import (
     FILE_ORDER,
+    MAX_COLUMNS,
+    cell,
     infer_schema,
     is_data_row,
     typed_rows,
     unusable_files,
+    with_distinct_headers,
 )
 from shelfmark.storage.catalog import Catalog
 
@@ -47,18 +51,39 @@ def unloaded_sheets(catalog: Catalog, sheets: DataFrame) -> DataFrame:
 def append_from_sheets(
     catalog: Catalog, sheets: DataFrame, rows_by_table: Mapping[str, DataFrame]
 ) -> None:
-    """Append rows and record their files as loaded in one commit, so that none loads twice."""
-    appends = {table: rows.drop(*FILE_ORDER) for table, rows in rows_by_table.items()}
-    appends["loaded_file"] = sheets.where(~is_data_row()).select("path")
-    writes = [partial(catalog.appending, table, rows) for table, rows in appends.items()]
-    catalog.commit(*concurrently(catalog.spark, writes))
+    """Append rows and record their files as loaded in one commit, so that none loads twice.
+
+    Files that can't be read are listed in `skipped_file`, and tried again by the next run.
+    """
+    loaded = sheets.where(~is_data_row() & F.col("error").isNull()).select("path")
+    appends = {**rows_by_table, "loaded_file": loaded, "skipped_file": unusable_files(sheets)}
+    catalog.commit(*catalog.appending_all(appends))
+
 
+def load_processed_datasets(
+    catalog: Catalog, sheets: DataFrame, max_columns: int = MAX_COLUMNS
+) -> None:
+    """Append the rows of files not loaded before to `processed_dataset`, as they are.
+
+    A header that the table lacks becomes a new text column. If its name is taken but for case, it
+    gets underscores, and the header as its comment. More than `max_columns` headers raise.
+    """
+    table, pending = "processed_dataset", unloaded_sheets(catalog, with_distinct_headers(sheets))
+    heads = pending.where(~is_data_row()).select(F.explode("header")).distinct()
+    headers = {header for (header,) in collect_at_most(heads, max_columns, "different columns")}
+    stored, added = catalog.schema(table), StructType()
+    for header in sorted(headers - set(map(_header_of, stored))):
+        name = header
+        while name.lower() in {taken.lower() for taken in stored.names + added.names}:
+            name += "_"
+        added.add(name, TEXT, metadata={"comment": header})
+    catalog.add_columns(table, added)
+    cells = [parse_as(cell(_header_of(f)), f.dataType).alias(f.name) for f in [*stored, *added]]
+    append_from_sheets(catalog, pending, {table: pending.where(is_data_row()).select(cells)})
 
-def load_processed_datasets(catalog: Catalog, sheets: DataFrame) -> None:
-    """Append the rows of files not loaded before to `processed_dataset`, as they are."""
-    pending = unloaded_sheets(catalog, sheets)
-    rows = typed_rows(pending, catalog.schema("processed_dataset"))
-    append_from_sheets(catalog, pending, {"processed_dataset": rows})
+
+def _header_of(field: StructField) -> str:
+    return field.metadata.get("comment", field.name)
 
 
 def load_scripts(catalog: Catalog, sheets: DataFrame, schema: StructType | None = SCRIPT) -> None:
@@ -74,22 +99,3 @@ def load_scripts(catalog: Catalog, sheets: DataFrame, schema: StructType | None
         partial(catalog.replacing, "skipped_script_file", unusable_files(parsed)),
     ]
     catalog.commit(*concurrently(catalog.spark, writes))
-
-
-def load_with_inferred_types(catalog: Catalog, table: str, sheets: DataFrame) -> None:
-    """Make a table of files of unknown layout: each row's origin and every column, typed.
-
-    Headers become distinct lower-case identifiers, and stay readable as the columns' comments.
-    """
-    parsed = materialize(sheets)
-    schema = infer_schema(parsed)
-    names = list(FILE_ORDER)
-    for header in schema.names:
-        name = re.sub(r"\W+", "_", header.lower()).strip("_") or "column"
-        while name in names:
-            name += "_"
-        names.append(name)
-    rows = typed_rows(parsed, schema).toDF(*names)
-    headers = zip(names[len(FILE_ORDER) :], schema.names, strict=True)
-    commented = [F.col(name).alias(name, metadata={"comment": header}) for name, header in headers]
-    catalog.replace(table, rows.select(*FILE_ORDER, *commented))

@@ -1,12 +1,16 @@
 """Summaries of the catalog: exact usage counts, and sketches of fixed size for the rest."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.functions.casts import finite_number
+from shelfmark.functions.casts import finite_number, whole_number
 from shelfmark.operators.joins import follow
-from shelfmark.operators.selection import present
+from shelfmark.operators.selection import named, present, stack
 from shelfmark.plans.natural_keys import with_term_names
+from shelfmark.schemas import CONTENT_TABLES
+from shelfmark.storage.catalog import Catalog
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
@@ -14,6 +18,63 @@ QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 _SKETCH_GROUPS = 256
 
 
+def column_counts(catalog: Catalog, tables: Collection[str]) -> DataFrame:
+    """Each stored column's `data_type`, its table's `row_count`, and its non-null `filled_rows`."""
+
+    def counts(table: str) -> DataFrame:
+        columns = [
+            F.struct(
+                F.lit(table).alias("table_name"),
+                F.lit(field.name).alias("column_name"),
+                F.lit(field.dataType.simpleString()).alias("data_type"),
+                F.count("*").alias("row_count"),
+                F.count(named(field.name)).alias("filled_rows"),
+            )
+            for field in catalog.schema(table)
+        ]
+        return catalog.read(table).agg(F.array(columns).alias("all")).select(F.inline("all"))
+
+    return stack(map(counts, tables))
+
+
+def key_counts(catalog: Catalog, tables: Collection[str]) -> DataFrame:
+    """`distinct_keys` of each `id` and `*_fk` column; for the latter also its `dangling_rows`."""
+    column = F.col("column_name")
+    values = stack(
+        present(catalog.read(table).select(named(name).cast("string").alias("key")), "key")
+        .withColumn("table_name", F.lit(table))
+        .withColumn("column_name", F.lit(name))
+        for table in tables
+        for name in catalog.schema(table).names
+        if name == "id" or name.endswith("_fk")
+    )
+    keys = values.groupBy(values.columns).count().withColumn("id", whole_number(F.col("key")))
+    ids = keys.where(column == "id").select("table_name", "id", F.lit(True)).distinct()
+    pointing = keys.withColumn("parent", F.regexp_replace(column, "_fk$", ""))
+    dangling = F.sum(F.when(F.col("exists").isNull(), F.col("count")).otherwise(0))
+    return (
+        pointing.join(ids.toDF("parent", "id", "exists"), ["parent", "id"], "left")
+        .groupBy("table_name", column)
+        .agg(
+            F.count("*").alias("distinct_keys"),
+            F.when(column != "id", dangling).alias("dangling_rows"),
+        )
+    )
+
+
+def inventory(catalog: Catalog, tables: Collection[str] = tuple(CONTENT_TABLES)) -> DataFrame:
+    """The counts of `column_counts` and `key_counts` side by side, to check a build by."""
+    column = F.col("column_name")
+    is_foreign = column.endswith("_fk")
+    zeros = {"distinct_keys": is_foreign | (column == "id"), "dangling_rows": is_foreign}
+    return (
+        column_counts(catalog, tables)
+        .drop("data_type")
+        .join(key_counts(catalog, tables), ["table_name", "column_name"], "left")
+        .withColumns({name: F.coalesce(name, F.when(due, 0)) for name, due in zeros.items()})
+    )
+
+
 def usage(analyses: DataFrame, datasets: DataFrame) -> DataFrame:
     """Analyses and analysed datasets by repository and tool, with subtotals and a grand total."""
     pairs = analyses.groupBy("dataset_fk", "tool_fk").count()

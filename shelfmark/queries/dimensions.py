@@ -1,12 +1,10 @@
 """Tools, repositories and files of unknown layout."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
-from shelfmark.plans import input_quality, loading, repositories, tools
+from shelfmark.plans import inference, input_quality, repositories, statistics, tools
 from shelfmark.queries.snapshot import Snapshot
 from shelfmark.runtime import spread
-from shelfmark.schemas import CALENDARS, DATASET_FILE, PROCESSED_DATASET
 from shelfmark.sources.files import REPOSITORY_WORKBOOKS, TOOL_WORKBOOKS
 from shelfmark.sources.tsv import tsv_sheets
 from shelfmark.sources.workbooks import workbook_sheets
@@ -46,18 +44,15 @@ def suggest_tool_names(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scan_with_inferred_types(spark: SparkSession, folder: str) -> DataFrame:
-    """All text files and workbooks as one stored table, with every column and its guessed type."""
+    """Store all text files and workbooks, a table per layout; each column's type and counts."""
     data = Snapshot(spark, folder)
     texts, workbooks = spread(data["tsv_file"]), spread(data["workbook"])
     catalog = data.catalog()
     sheets = tsv_sheets(texts).unionByName(workbook_sheets(workbooks))
-    loading.load_with_inferred_types(catalog, "input_row", sheets)
-    return catalog.read("input_row")
+    tables = inference.load_with_inferred_types(catalog, "input", sheets)
+    return statistics.column_counts(catalog, [*tables, "input_misfit"])
 
 
 def unreadable_cells(spark: SparkSession, folder: str) -> DataFrame:
     """The keys, counts and days in all text files that a load would silently make null."""
-    schemas = [DATASET_FILE, PROCESSED_DATASET, *CALENDARS.values()]
-    typed = StructType([field for schema in schemas for field in schema])
-    sheets = tsv_sheets(spread(Snapshot(spark, folder)["tsv_file"]))
-    return input_quality.unreadable_cells(sheets, typed)
+    return input_quality.unreadable_cells(tsv_sheets(spread(Snapshot(spark, folder)["tsv_file"])))

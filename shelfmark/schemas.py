@@ -69,7 +69,7 @@ CALENDARS = {
     "featured_tool": schema_of(tool_fk=LONG, start_day=DATE, end_day=DATE),
 }
 
-CATALOG_TABLES = {
+CONTENT_TABLES = {
     "tool": TOOL,
     "repository": REPOSITORY,
     "dataset": DATASET,
@@ -79,13 +79,18 @@ CATALOG_TABLES = {
     "processed_dataset": PROCESSED_DATASET,
     "script": SCRIPT,
     **CALENDARS,
+}
+CATALOG_TABLES = {
+    **CONTENT_TABLES,
     # What the loads record about their own work.
     "loaded_file": schema_of(path=TEXT),
+    "skipped_file": schema_of(path=TEXT, problem=TEXT),
     "fetched_reply": schema_of(
         reply_id=LONG, endpoint=TEXT, request_key=TEXT, fetched_at=TIME, body=TEXT, error=TEXT
     ),
     "upload_reply": schema_of(request_key=TEXT, body=TEXT, error=TEXT),
-    "analysis_origin": schema_of(id=LONG, source_file=TEXT, row_id=LONG, metadata_rows=LONG),
+    "dataset_alias": schema_of(dataset_accession=TEXT, merged_into=TEXT),
+    "analysis_origin": schema_of(id=LONG, source_file=TEXT, row_id=LONG, metadata_keys=LONG),
     "rejected_file": schema_of(source_file=TEXT, reason=TEXT, first_row_id=LONG, bad_rows=LONG),
     "file_outcome": schema_of(
         path=TEXT,

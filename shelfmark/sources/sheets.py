@@ -5,19 +5,22 @@ one head row with `row_no` 0, so that files without data can be reported too, an
 rows from 1. `cells` line up with `header`; `error` says why a file could not be read.
 """
 
+import re
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelfmark.functions.casts import CASTS, parse_as
+from shelfmark.functions.casts import CASTS, holds_exactly, parse_as
 from shelfmark.operators.validation import collect_at_most
 
 # A data row's place among all rows of all files.
 FILE_ORDER = ("path", "row_no")
 
-MAX_INFERRED_COLUMNS = 2_000
+# Column names are collected, so by default a load raises beyond this many.
+MAX_COLUMNS = 2_000
 
 
 def is_data_row() -> Column:
@@ -70,21 +73,50 @@ def unusable_files(sheets: DataFrame, required: Sequence[str] = ()) -> DataFrame
     return sheets.where(~is_data_row()).select("path", problem.alias("problem")).dropna()
 
 
-def infer_schema(sheets: DataFrame) -> T.StructType:
-    """Every named column, with the narrowest type that fits all of its cells in all files."""
+def with_distinct_headers(sheets: DataFrame) -> DataFrame:
+    """Name blank and repeated headers by their place, as in `column #3` and `day #4`."""
+
+    def distinct(name: Column, index: Column) -> Column:
+        is_first = (name != "") & (F.array_position("header", name) == index + 1)
+        stem = F.when(name != "", name).otherwise("column")
+        return F.when(is_first, name).otherwise(F.concat_ws(" #", stem, index + 1))
+
+    return sheets.withColumn("header", F.transform("header", distinct))
+
+
+def column_names(headers: Sequence[str], taken: Sequence[str] = ()) -> list[str]:
+    """Distinct lower-case identifiers for headers, none of which is `taken`."""
+    names = list(taken)
+    for header in headers:
+        name = re.sub(r"\W+", "_", header.lower()).strip("_") or "column"
+        while name in names:
+            name += "_"
+        names.append(name)
+    return names[len(taken) :]
+
+
+def infer_schema(sheets: DataFrame, max_columns: int = MAX_COLUMNS) -> T.StructType:
+    """Every named column, with the narrowest type that holds all of its cells in all files."""
+    return infer_schemas(sheets.withColumn("layout", F.lit("")), 1.0, max_columns)[""]
+
+
+def infer_schemas(sheets: DataFrame, min_share: float, max_columns: int) -> dict[str, T.StructType]:
+    """Each `layout`'s columns, with the narrowest types that hold `min_share` of their cells."""
     cells = sheets.withColumn("cells", F.when(is_data_row(), F.col("cells")).otherwise(F.array()))
-    pairs = cells.select(F.posexplode(F.arrays_zip("header", "cells")).alias("place", "pair"))
+    pair = F.posexplode(F.arrays_zip("header", "cells")).alias("place", "pair")
     text = F.col("pair.cells")
-    fits = [F.count(cast(text)) == F.count(text) for cast in CASTS.values()]
+    fits = [F.count_if(holds_exactly(text, kind)) >= min_share * F.count(text) for kind in CASTS]
     columns = (
-        pairs.where(F.col("pair.header") != "")
-        .groupBy(F.col("pair.header").alias("name"))
+        cells.select("layout", pair)
+        .where(F.col("pair.header") != "")
+        .groupBy("layout", F.col("pair.header").alias("name"))
         .agg(
             F.min("place").alias("place"),
             F.when(F.count(text) > 0, F.array_position(F.array(*fits), True)).alias("cast"),
         )
     )
-    kinds = [T.StringType(), *CASTS]
-    found = collect_at_most(columns, MAX_INFERRED_COLUMNS, "different columns")
-    found.sort(key=lambda column: (column.place, column.name))
-    return T.StructType([T.StructField(column.name, kinds[column.cast or 0]) for column in found])
+    kinds, schemas = [T.StringType(), *CASTS], defaultdict(T.StructType)
+    found = collect_at_most(columns, max_columns, "different columns")
+    for column in sorted(found, key=lambda column: (column.place, column.name)):
+        schemas[column.layout].add(column.name, kinds[column.cast or 0])
+    return schemas

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfmark.errors import CatalogError, RejectedInput
-from shelfmark.operators.selection import no_rows
+from shelfmark.operators.selection import named, no_rows
 from shelfmark.runtime import concurrently
 from shelfmark.schemas import CATALOG_TABLES
 from shelfmark.storage.folders import Folder, fresh_path
@@ -108,10 +108,19 @@ class Catalog:
         if table not in self.tables():
             self.commit(Change(table, None, schema))
 
+    def add_columns(self, table: str, columns: StructType) -> None:
+        """Widen a table; the rows that it has are null in the new columns."""
+        if columns.fields:
+            self.commit(Change(table, None, StructType([*self.schema(table), *columns])))
+
     def appending(self, table: str, rows: DataFrame, rows_per_file: int = 0) -> Change:
         """Write rows for adding to a table, optionally in files of bounded size."""
         return self._write(table, conform(rows, self.schema(table)), False, rows_per_file)
 
+    def appending_all(self, tables: Mapping[str, DataFrame]) -> list[Change]:
+        """Write rows for adding to several tables, side by side."""
+        return concurrently(self.spark, [partial(self.appending, *item) for item in tables.items()])
+
     def reloading(self, table: str, rows: DataFrame) -> Change:
         """Write rows for taking the place of a table's rows; its schema stays."""
         return self._write(table, conform(rows, self.schema(table)), True)
@@ -194,7 +203,7 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     present = set(rows.columns)
     return rows.select(
         *[
-            (rows[field.name] if field.name in present else F.lit(None))
+            (named(field.name) if field.name in present else F.lit(None))
             .cast(field.dataType)
             .alias(field.name)
             for field in schema
