@@ -1,22 +1,26 @@
 """Fetching replies from the archive and from the data portal."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from operator import itemgetter
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.functions.text import format_url
 from shelfmark.operators.joins import distinct_keys, lookup, missing_keys
 from shelfmark.operators.numbering import highest_value
-from shelfmark.operators.selection import keep_last, present
-from shelfmark.runtime import Measured, materialize, measure
+from shelfmark.operators.selection import keep_last
+from shelfmark.plans.natural_keys import known_datasets
+from shelfmark.runtime import materialize
 from shelfmark.sources import archive
 from shelfmark.sources.remote import Request, Service
 from shelfmark.storage.catalog import Catalog
 
+# Where a job gets the archive's replies: from a log of them, or by asking as it goes.
+Replies = DataFrame | Service
+
 
 @dataclass(frozen=True, kw_only=True)
 class ReplayedArchive(Service):
@@ -25,27 +29,46 @@ class ReplayedArchive(Service):
     log: DataFrame
     call: Callable[[Request], str | None] = itemgetter("body")
 
-    def answer(self, requests: DataFrame, key: str) -> DataFrame:
+    def answer_in_waves(self, requests: DataFrame, key: str) -> Iterator[DataFrame]:
         """Join each request to its latest logged body; one without a body fails."""
         request = ["endpoint", "request_key"]
         latest = keep_last(self.log, request, archive.REPLY_ORDER).select(*request, "body")
-        return Service(self.call, self.max_in_flight).answer(lookup(requests, latest, request), key)
+        plain = Service(self.call, self.max_in_flight, requests_per_wave=self.requests_per_wave)
+        return plain.answer_in_waves(requests.join(latest, request, "left"), key)
+
+
+def logged_replies(catalog: Catalog, rows: DataFrame, replies: Replies) -> DataFrame:
+    """A log for annotating the accessions in `rows`: the given one, or what the service answers."""
+    if isinstance(replies, DataFrame):
+        return replies
+    fetch_accessions(catalog, rows, replies)
+    return catalog.read("fetched_reply")
 
 
 def fetch_missing_accessions(
     catalog: Catalog, rows: DataFrame, service: Service, retry_failed: bool = False
 ) -> DataFrame:
-    """Fetch search and summary for the archive accessions in `rows` that the catalog lacks.
+    """`fetch_accessions` for only those accessions in `rows` that the catalog lacks."""
+    unseen = missing_keys(rows, known_datasets(catalog), "dataset_accession")
+    return fetch_accessions(catalog, unseen, service, retry_failed)
+
+
+def fetch_accessions(
+    catalog: Catalog, rows: DataFrame, service: Service, retry_failed: bool = False, after: int = 0
+) -> DataFrame:
+    """Fetch search and summary for the distinct archive accessions in `rows`.
 
     The service gets rows of `endpoint`, `request_key` and `url`. Every outcome is added to the
     table `fetched_reply`, which serves as the log of replies for annotating. No key is requested
-    again, unless it failed and `retry_failed` is set. Returns each accession's `status`.
+    that has an outcome there with a `reply_id` above `after`, unless it failed and `retry_failed`
+    is set. Returns each accession's `status`.
     """
-    with_body = partial(_with_fetched_body, catalog, service, retry_failed)
+    settled = (F.col("reply_id") > after) & (F.col("body").isNotNull() | (not retry_failed))
+    with_body = partial(_with_fetched_body, catalog, service, settled)
     accession = F.col("dataset_accession")
     in_archive = rows.where(archive.is_archive_accession(accession))
-    wanted = measure(missing_keys(in_archive, catalog.read("dataset"), "dataset_accession"))
-    searched = measure(
+    wanted = materialize(distinct_keys(in_archive, "dataset_accession"))
+    searched = materialize(
         with_body(wanted, "dataset_accession", "search").select(
             accession,
             F.col("body").isNull().alias("search_failed"),
@@ -75,19 +98,18 @@ def fetch_portal_replies(pages: DataFrame, service: Service) -> DataFrame:
 
 
 def _with_fetched_body(
-    catalog: Catalog, service: Service, retry_failed: bool, keys: Measured, key: str, endpoint: str
+    catalog: Catalog, service: Service, settled: Column, keys: DataFrame, key: str, endpoint: str
 ) -> DataFrame:
-    """Request the distinct keys that the log doesn't settle; add each key's logged `body`."""
-    log = catalog.read("fetched_reply").where(F.col("endpoint") == endpoint)
-    settled = present(log, "body") if retry_failed else log
-    unseen = missing_keys(keys.rows.select(key).toDF("request_key"), settled, "request_key")
+    """Request the distinct keys that have no `settled` reply; add each key's logged `body`."""
+    log = catalog.read("fetched_reply").where((F.col("endpoint") == endpoint) & settled)
+    unseen = missing_keys(keys.select(key).toDF("request_key"), log, "request_key")
     url = format_url(archive.REQUEST_URLS[endpoint], "request_key")
     requests = unseen.withColumns({"endpoint": F.lit(endpoint), "url": url})
-    for replies in service.answer_in_waves(requests, "request_key", keys.row_count):
+    for replies in service.answer_in_waves(requests, "request_key"):
         stamped = _stamped(replies, highest_value(catalog.read("fetched_reply"), "reply_id") + 1)
         catalog.append("fetched_reply", stamped.withColumn("endpoint", F.lit(endpoint)))
     bodies = archive.latest_bodies(catalog.read("fetched_reply"), endpoint, key)
-    return lookup(keys.rows, bodies, key)
+    return lookup(keys, bodies, key)
 
 
 def _stamped(replies: DataFrame, first_id: int) -> DataFrame:

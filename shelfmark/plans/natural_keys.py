@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.functions.text import loose_name, strip_non_ascii
-from shelfmark.operators.joins import lookup, lowest_ids
+from shelfmark.operators.joins import lookup, lowest_ids, unmatched
+from shelfmark.storage.catalog import Catalog
 
 
 def tool_ids(tools: DataFrame) -> DataFrame:
@@ -21,6 +22,14 @@ def dataset_ids(datasets: DataFrame) -> DataFrame:
     return lowest_ids(datasets, F.col("dataset_accession"), "dataset_fk")
 
 
+def known_datasets(catalog: Catalog) -> DataFrame:
+    """Each dataset's `id` under its own `dataset_accession`, and under any merged into it."""
+    datasets = catalog.read("dataset").select("id", "dataset_accession")
+    aliases = unmatched(catalog.read("dataset_alias"), datasets, "dataset_accession")
+    merged = lookup(aliases, datasets.toDF("id", "merged_into"), "merged_into", "inner")
+    return datasets.union(merged.select(datasets.columns))
+
+
 def term_ids(terms: DataFrame) -> DataFrame:
     """`term_fk` by lower-cased `term_name`."""
     return lowest_ids(terms, F.lower("term_name").alias("term_name"), "term_fk")

@@ -2,20 +2,24 @@
 
 import json
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfmark.operators.joins import lookup, unmatched
+from shelfmark.operators.joins import lookup, matching, unmatched
 from shelfmark.operators.numbering import number_within
+from shelfmark.operators.selection import stack
 from shelfmark.operators.validation import require_columns
 from shelfmark.plans.screening import SUBMISSION_COLUMNS
-from shelfmark.runtime import measure
+from shelfmark.runtime import materialize, measure
 from shelfmark.schemas import ANALYSIS_COLUMNS
 from shelfmark.sources.remote import Request, Service
 from shelfmark.storage.catalog import Catalog
 
 ROWS_PER_REQUEST = 100
 
+# A longer file is numbered by many tasks, at the price of a second shuffle.
+_ROWS_PER_TASK = 20_000
+
 
 def upload_requests(submissions: DataFrame, batch_rows: int = ROWS_PER_REQUEST) -> DataFrame:
     """One request per file and batch, with a `payload` of the form `{column: {row: cell}}`.
@@ -24,11 +28,19 @@ def upload_requests(submissions: DataFrame, batch_rows: int = ROWS_PER_REQUEST)
     the payload, so it is the same on every attempt.
     """
     rows = require_columns(submissions, SUBMISSION_COLUMNS).select(*SUBMISSION_COLUMNS)
-    batches = (
-        number_within(rows, "source_file", ["row_id"], "number")
-        .groupBy("source_file", F.floor(F.col("number") / batch_rows).cast("int").alias("batch"))
-        .agg(F.sort_array(F.collect_list(F.struct("number", *ANALYSIS_COLUMNS))).alias("rows"))
-    )
+    long_files = measure(rows.groupBy("source_file").count().where(F.col("count") > _ROWS_PER_TASK))
+    number = F.row_number().over(Window.partitionBy("source_file").orderBy("row_id")) - 1
+    parts = [unmatched(rows, long_files.join_side, "source_file").withColumn("number", number)]
+    if long_files.row_count:
+        long_rows = matching(rows, long_files.join_side, "source_file")
+        parts.append(number_within(long_rows, "source_file", ["row_id"], "number"))
+    return stack(_as_requests(numbered, batch_rows) for numbered in parts)
+
+
+def _as_requests(numbered: DataFrame, batch_rows: int) -> DataFrame:
+    batch = F.floor(F.col("number") / batch_rows).cast("int").alias("batch")
+    in_order = F.sort_array(F.collect_list(F.struct("number", *ANALYSIS_COLUMNS)))
+    batches = numbered.groupBy("source_file", batch).agg(in_order.alias("rows"))
     numbers = F.col("rows.number").cast("array<string>")
     columns = [
         F.map_from_arrays(numbers, F.col("rows")[name]).alias(name) for name in ANALYSIS_COLUMNS
@@ -53,9 +65,9 @@ def upload_analyses(
         outcomes = catalog.read("upload_reply")
         return outcomes.select("request_key", F.col("body").alias("reply")).dropna()
 
-    requests, count, _ = measure(upload_requests(submissions, batch_rows))
+    requests = materialize(upload_requests(submissions, batch_rows))
     unanswered = unmatched(requests, stored_replies(), "request_key")
-    for outcomes in service.answer_in_waves(unanswered, "request_key", count):
+    for outcomes in service.answer_in_waves(unanswered, "request_key"):
         catalog.append("upload_reply", outcomes)
     return lookup(requests, stored_replies(), "request_key").drop("request_key")
 

@@ -1,6 +1,5 @@
 """Calling a remote service once per row, from the executors."""
 
-import math
 import time
 import urllib.request
 from collections.abc import Callable, Iterator, Mapping
@@ -12,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shelfmark.operators.waves import in_waves
 from shelfmark.schemas import TEXT
 
 Request = Mapping[str, Any]
@@ -31,14 +31,13 @@ class Service:
     retry_seconds: float = 1.0
     requests_per_wave: int = 1_000_000
 
-    def answer_in_waves(self, requests: DataFrame, key: str, most: int) -> Iterator[DataFrame]:
-        """All answers to up to `most` requests, in parts to be stored one by one.
+    def answer_in_waves(self, requests: DataFrame, key: str) -> Iterator[DataFrame]:
+        """All answers, in parts to be stored one by one; without requests there is no part.
 
         A job that stops then has to repeat only the calls of one part.
         """
-        waves = math.ceil(most / self.requests_per_wave)
-        for wave in range(waves):
-            yield self.answer(requests.where(F.pmod(F.xxhash64(key), waves) == wave), key)
+        for wave in in_waves(requests, key, self.requests_per_wave):
+            yield self.answer(wave, key)
 
     def answer(self, requests: DataFrame, key: str) -> DataFrame:
         """`key`, `body` and `error` for each request. A failed call never fails the job."""
