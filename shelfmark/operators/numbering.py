@@ -1,6 +1,6 @@
 """Gapless row numbers without a single-partition window."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,19 +10,21 @@ from shelfmark.runtime import concurrently, materialize, measure
 
 
 def dense_ids(
-    rows: DataFrame, order_by: Sequence[Column | str], name: str = "id", start: int = 1
+    rows: DataFrame,
+    order_by: Sequence[Column | str],
+    name: str = "id",
+    start: int = 1,
+    derived: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """Number the rows `start`, `start + 1`, ... by `order_by`, which must be a total order.
 
     Rows are sorted into ranges, counted within each range, and shifted by the size of all earlier
     ranges. Only one count per range is collected. The ranges are materialized, because their
-    bounds come from a sample; that also keeps the numbers fixed if an executor is lost.
+    bounds come from a sample; that also keeps the numbers fixed if an executor is lost. Costly
+    `derived` columns are computed once, after the sort, and stored along with them.
     """
-    placed = materialize(
-        rows.orderBy(*order_by).withColumns(
-            {"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
-        )
-    )
+    places = {"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
+    placed = materialize(rows.orderBy(*order_by).withColumns({**places, **(derived or {})}))
     number = F.col("_place") + _range_shift(placed) + start
     return placed.withColumn(name, number).drop("_range", "_place")
 
@@ -53,9 +55,13 @@ def highest_value(table: DataFrame, column: str = "id") -> int:
     return table.agg(F.max(column)).first()[0] or 0
 
 
-def with_next_ids(rows: DataFrame, table: DataFrame, order_by: Sequence[Column | str]) -> DataFrame:
+def with_next_ids(
+    rows: DataFrame,
+    table: DataFrame,
+    order_by: Sequence[Column | str],
+    derived: Mapping[str, Column] | None = None,
+) -> DataFrame:
     """Give the rows the ids that follow the highest `id` in `table`."""
-    numbered, highest = concurrently(
-        rows.sparkSession, [lambda: dense_ids(rows, order_by), lambda: highest_value(table)]
-    )
+    steps = [lambda: dense_ids(rows, order_by, derived=derived), lambda: highest_value(table)]
+    numbered, highest = concurrently(rows.sparkSession, steps)
     return numbered.withColumn("id", F.col("id") + highest)

@@ -33,7 +33,9 @@ def annotate(
     found = in_archive & ~any_empty
     texts = {name: clean_text(archive.item_value("items", name)) for name in items}
     texts["dataset_landing_url"] = format_url(archive.LANDING_URL, accession)
-    return _look_up(rows, replies).select(
+    is_search = F.col("endpoint") == "search"
+    relevant = replies.where(~is_search | archive.is_archive_accession(F.col("request_key")))
+    return _look_up(rows, relevant).select(
         *rows.columns,
         *[F.when(found, text).otherwise("").alias(name) for name, text in texts.items()],
         F.when(in_archive, archive.ARCHIVE_NAME).otherwise("").alias("repository_name"),

@@ -2,7 +2,8 @@
 
 Submissions have a `source_file`, a `row_id` and the seven analysis columns. New ids follow the
 highest in each table: for analyses in submission order, for datasets and terms by name. They are
-therefore the same however the input is split.
+therefore the same however the input is split. New datasets are annotated from `replies`: a log of
+the archive's replies, or a `Service` that is asked about just those accessions.
 """
 
 import uuid
@@ -17,9 +18,11 @@ from shelfmark.functions.strict_json import object_entries, object_keys, value_t
 from shelfmark.functions.text import strip_non_ascii
 from shelfmark.operators.joins import distinct_keys, follow, lookup, unmatched
 from shelfmark.operators.numbering import with_next_ids
+from shelfmark.operators.selection import stack
 from shelfmark.operators.surrogate_keys import Resolved, get_or_create
 from shelfmark.plans.annotations import annotate_as_datasets
-from shelfmark.plans.natural_keys import repository_ids, term_name
+from shelfmark.plans.fetching import Replies, logged_replies
+from shelfmark.plans.natural_keys import known_datasets, repository_ids, term_name
 from shelfmark.plans.publishing import AUDITED_TABLES, Batch, finish_interrupted
 from shelfmark.plans.screening import screen
 from shelfmark.runtime import concurrently, materialize
@@ -45,11 +48,12 @@ class EnsuredDatasets(NamedTuple):
     keyed_rows: DataFrame
 
 
-def resolve_datasets(catalog: Catalog, rows: DataFrame, replies: DataFrame) -> EnsuredDatasets:
+def resolve_datasets(catalog: Catalog, rows: DataFrame, replies: Replies) -> EnsuredDatasets:
     """Key the rows, making an annotated dataset for each accession that the catalog lacks."""
     key = "dataset_accession"
-    resolved = get_or_create(distinct_keys(rows, key), key, catalog.read("dataset"), F.col(key))
-    annotated = annotate_as_datasets(resolved.created, replies)
+    resolved = get_or_create(distinct_keys(rows, key), key, known_datasets(catalog), F.col(key))
+    log = logged_replies(catalog, resolved.created, replies)
+    annotated = annotate_as_datasets(resolved.created, log)
     housed = lookup(annotated, repository_ids(catalog.read("repository")), "repository_name")
     ids = resolved.ids.select(key, F.col("id").alias("dataset_fk"))
     return EnsuredDatasets(housed.select("id", *DATASET_FILE.names), lookup(rows, ids, key))
@@ -62,7 +66,7 @@ def resolve_terms(catalog: Catalog, names: DataFrame) -> Resolved:
     return Resolved(ids.withColumnRenamed("id", "term_fk"), terms)
 
 
-def ensure_datasets(catalog: Catalog, rows: DataFrame, replies: DataFrame) -> EnsuredDatasets:
+def ensure_datasets(catalog: Catalog, rows: DataFrame, replies: Replies) -> EnsuredDatasets:
     """Store a dataset for every accession in `rows` that lacks one."""
     resolved = resolve_datasets(catalog, rows, replies)
     created = materialize(resolved.created)
@@ -81,7 +85,7 @@ def ensure_terms(catalog: Catalog, rows: DataFrame) -> DataFrame:
 def plan_ingest(
     catalog: Catalog,
     submissions: DataFrame,
-    replies: DataFrame,
+    replies: Replies,
     order_by: Sequence[str] = ARRIVAL_ORDER,
     ascii_only: bool = True,
 ) -> dict[str, DataFrame]:
@@ -94,40 +98,39 @@ def plan_ingest(
         return strip_non_ascii(F.col(name)) if ascii_only else F.col(name)
 
     screened = screen(submissions, catalog.read("tool"))
-    numbered = with_next_ids(screened.accepted, catalog.read("canned_analysis"), order_by)
+    parsed = {"metadata": object_entries("metadata", term_name)}
+    numbered = with_next_ids(screened.accepted, catalog.read("canned_analysis"), order_by, parsed)
 
     def datasets_and_analyses() -> tuple[DataFrame, DataFrame]:
         created, keyed = resolve_datasets(catalog, numbered, replies)
         texts = {name: stored_text(name) for name in ANALYSIS_TEXTS}
         return created, keyed.withColumns(texts).select(*ANALYSIS.names)
 
-    def terms_metadata_and_origins() -> tuple[DataFrame, DataFrame, DataFrame]:
-        entries = object_entries("metadata", term_name).alias("entries")
-        parsed = materialize(numbered.select("id", "source_file", "row_id", entries))
-        values = parsed.select("id", F.inline("entries")).select(
+    def terms_and_metadata() -> tuple[DataFrame, DataFrame]:
+        values = numbered.select("id", F.inline("metadata")).select(
             F.col("id").alias("canned_analysis_fk"),
             F.col("key").alias("term_name"),
             value_text(F.col("tagged")).alias("value"),
         )
         ids, created = resolve_terms(catalog, distinct_keys(values, "term_name"))
         keyed = lookup(values, ids, "term_name").withColumn("value", stored_text("value"))
-        origins = parsed.withColumn("metadata_rows", F.size("entries")).drop("entries")
-        return created, keyed.select(*METADATA.names), origins
+        return created, keyed.select(*METADATA.names)
 
-    (datasets, analyses), (terms, metadata, origins) = concurrently(
-        catalog.spark, [datasets_and_analyses, terms_metadata_and_origins]
+    (datasets, analyses), (terms, metadata) = concurrently(
+        catalog.spark, [datasets_and_analyses, terms_and_metadata]
     )
+    key_count = F.size("metadata").alias("metadata_keys")
     return {
         "dataset": datasets,
         "term": terms,
         "canned_analysis": analyses,
         "canned_analysis_metadata": metadata,
-        "analysis_origin": origins,
+        "analysis_origin": numbered.select("id", "source_file", "row_id", key_count),
         "rejected_file": screened.rejected_files,
     }
 
 
-def export_audit(catalog: Catalog, submissions: DataFrame, replies: DataFrame, folder: str) -> None:
+def export_audit(catalog: Catalog, submissions: DataFrame, replies: Replies, folder: str) -> None:
     """A dry run: write what an ingest would add as text, one subfolder per table."""
     additions = plan_ingest(catalog, submissions, replies)
     writes = [
@@ -137,66 +140,89 @@ def export_audit(catalog: Catalog, submissions: DataFrame, replies: DataFrame, f
     concurrently(catalog.spark, writes)
 
 
-def stage(catalog: Catalog, batch_id: str, submissions: DataFrame, replies: DataFrame) -> Batch:
+def stage(
+    catalog: Catalog, batch_id: str, submissions: DataFrame, replies: Replies, audit: bool = True
+) -> Batch:
     """Store an ingest for checking. Readers see none of it until the batch is published."""
-    return Batch(catalog, batch_id).stage(partial(plan_ingest, catalog, submissions, replies))
+    plan = partial(plan_ingest, catalog, submissions, replies)
+    return Batch(catalog, batch_id).stage(plan, audit)
 
 
-def ingest(catalog: Catalog, batch_id: str, submissions: DataFrame, replies: DataFrame) -> Batch:
+def ingest(
+    catalog: Catalog, batch_id: str, submissions: DataFrame, replies: Replies, audit: bool = True
+) -> Batch:
     """Stage and publish an ingest. Under the same `batch_id` it resumes and never repeats."""
-    batch = stage(catalog, batch_id, submissions, replies)
+    batch = stage(catalog, batch_id, submissions, replies, audit)
     batch.publish()
     return batch
 
 
-def stage_files(catalog: Catalog, batch_id: str, sheets: DataFrame, replies: DataFrame) -> Batch:
-    """Stage the analysis files that are not loaded yet, with a `file_outcome` row for each."""
-
-    def plan() -> dict[str, DataFrame]:
-        loaded = catalog.read("file_outcome").where(F.col("status") == "loaded")
-        rows = materialize(
-            unmatched(sheets, loaded, "path").select(
-                "path",
-                "row_no",
-                has_headers(ANALYSIS_COLUMNS).alias("has_columns"),
-                is_complete_row().alias("complete"),
-                *typed_cells(ANALYSIS_FILE),
-            )
-        )
-        submissions = rows.where(F.col("has_columns") & F.col("complete")).select(
-            F.col("path").alias("source_file"), F.col("row_no").alias("row_id"), *ANALYSIS_COLUMNS
+def plan_files(
+    catalog: Catalog, batch_id: str, sheets: DataFrame, replies: Replies
+) -> dict[str, DataFrame]:
+    """`plan_ingest` for the analysis files not loaded yet, with a `file_outcome` row for each."""
+    loaded = catalog.read("file_outcome").where(F.col("status") == "loaded")
+    rows = materialize(
+        unmatched(sheets, loaded, "path").select(
+            "path",
+            "row_no",
+            F.when(F.col("error").isNotNull(), "unreadable")
+            .when(~has_headers(ANALYSIS_COLUMNS), "missing_columns")
+            .alias("flaw"),
+            is_complete_row().alias("complete"),
+            *typed_cells(ANALYSIS_FILE),
         )
-        additions = plan_ingest(catalog, submissions, replies, ["source_file", "row_id"])
-        outcomes = _file_outcomes(rows, additions).withColumn("batch_id", F.lit(batch_id))
-        return {**additions, "file_outcome": outcomes}
+    )
+    submissions = rows.where(F.col("flaw").isNull() & F.col("complete")).select(
+        F.col("path").alias("source_file"), F.col("row_no").alias("row_id"), *ANALYSIS_COLUMNS
+    )
+    additions = plan_ingest(catalog, submissions, replies, ["source_file", "row_id"])
+    outcomes = _file_outcomes(rows, additions).withColumn("batch_id", F.lit(batch_id))
+    return {**additions, "file_outcome": outcomes}
 
-    return Batch(catalog, batch_id).stage(plan)
 
+def stage_files(
+    catalog: Catalog, batch_id: str, sheets: DataFrame, replies: Replies, audit: bool = True
+) -> Batch:
+    """Stage the analysis files that are not loaded yet."""
+    plan = partial(plan_files, catalog, batch_id, sheets, replies)
+    return Batch(catalog, batch_id).stage(plan, audit)
 
-def ingest_files(catalog: Catalog, sheets: DataFrame, replies: DataFrame) -> DataFrame:
+
+def ingest_files(catalog: Catalog, sheets: DataFrame, replies: Replies) -> DataFrame:
     """Ingest the analysis files that are not loaded yet, and return what became of each."""
     finish_interrupted(catalog)
-    batch = stage_files(catalog, f"files-{uuid.uuid4().hex}", sheets, replies)
+    batch = stage_files(catalog, f"files-{uuid.uuid4().hex}", sheets, replies, audit=False)
     batch.publish()
     return batch.rows("file_outcome").drop("batch_id")
 
 
 def ingested_analyses(catalog: Catalog) -> DataFrame:
-    """The analyses that ingests have added, with their origin, accession and `metadata_rows`."""
-    origins = catalog.read("analysis_origin")
-    analyses = catalog.read("canned_analysis").join(origins, "id")
-    return follow(analyses, "dataset_fk", catalog.read("dataset"), "dataset_accession")
+    """The analyses that ingests have added, with their origin and their dataset's columns."""
+    analyses = catalog.read("canned_analysis").join(catalog.read("analysis_origin"), "id")
+    return follow(analyses, "dataset_fk", catalog.read("dataset"), *DATASET_FILE.names)
+
+
+def with_metadata_gained(analyses: DataFrame, stored: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Add `metadata_rows`: how many more rows the metadata table holds for each than it did.
+
+    This counts what readers really see, so unlike an origin's `metadata_keys` it shows a loss.
+    """
+    signed = [stored.withColumn("sign", F.lit(1)), earlier.withColumn("sign", F.lit(-1))]
+    by_owner = stack(signed).groupBy(F.col("canned_analysis_fk").alias("id"))
+    counted = analyses.join(by_owner.agg(F.sum("sign").alias("metadata_rows")), "id", "left")
+    return counted.fillna({"metadata_rows": 0})
 
 
 def _file_outcomes(rows: DataFrame, additions: dict[str, DataFrame]) -> DataFrame:
     path = F.col("source_file").alias("path")
-    files = rows.groupBy("path", "has_columns").agg(F.count_if(is_data_row()).alias("data_rows"))
+    files = rows.groupBy("path", "flaw").agg(F.count_if(is_data_row()).alias("data_rows"))
     added = (
         additions["analysis_origin"]
         .groupBy(path)
-        .agg(F.count("*").alias("analyses_added"), F.sum("metadata_rows").alias("metadata_added"))
+        .agg(F.count("*").alias("analyses_added"), F.sum("metadata_keys").alias("metadata_added"))
     )
-    status = F.coalesce(F.when(~F.col("has_columns"), "missing_columns"), "reason", F.lit("loaded"))
+    status = F.coalesce("flaw", "reason", F.lit("loaded"))
     return (
         files.join(additions["rejected_file"].select(path, "reason"), "path", "left")
         .join(added, "path", "left")

@@ -51,8 +51,8 @@ class Batch:
         reader = self.catalog.spark.read.schema(self.catalog.schema(table))
         return reader.parquet(f"{self._record()['folder']}/{table}")
 
-    def stage(self, plan: Callable[[], Mapping[str, DataFrame]]) -> "Batch":
-        """Store the rows that `plan` gives for each table, parents first, and their exports.
+    def stage(self, plan: Callable[[], Mapping[str, DataFrame]], audit: bool = True) -> "Batch":
+        """Store the rows that `plan` gives for each table, parents first; for `audit` as text too.
 
         A batch that is already staged or published is not planned again: against a catalog that
         holds part of it, the plan would come out differently.
@@ -68,7 +68,7 @@ class Batch:
         def store(table: str) -> None:
             schema, path = self.catalog.schema(table), f"{folder.path}/{table}"
             conform(additions[table], schema).write.parquet(path)
-            if table in AUDITED_TABLES:
+            if audit and table in AUDITED_TABLES:
                 write_tsv(spark.read.schema(schema).parquet(path), f"{folder.path}/audit/{table}")
 
         concurrently(spark, [partial(store, table) for table in additions])
@@ -104,19 +104,24 @@ class Batch:
             if table == through:
                 return
 
-    def discard(self) -> None:
+    def discard(self) -> str | None:
         """Withdraw what is not published yet; the batch id is then free again.
 
-        The staged files and exports are deleted if this object wrote them and none is in use.
-        Those of another run are only forgotten.
+        The staged files and exports are deleted if this object wrote them and none is in use. A
+        path read from stored state is never deleted: if the files are those of another run, their
+        folder is returned instead, which nothing refers to any more.
         """
         state, record = self.state, self._record()
         if state == "published":
             raise CatalogError(f"Batch {self.batch_id} is published and cannot be discarded.")
         withdrawn = [self._key, _IN_PROGRESS] if state == "publishing" else [self._key]
         self.catalog.commit(marks=dict.fromkeys(withdrawn))
-        if state == "staged" and self._own_folder and self._own_folder.path == record["folder"]:
-            self._own_folder.remove()
+        if state != "staged":
+            return None
+        if self._own_folder is None or self._own_folder.path != record["folder"]:
+            return record["folder"]
+        self._own_folder.remove()
+        return None
 
     def _record(self) -> dict:
         record = self.catalog.mark(self._key)

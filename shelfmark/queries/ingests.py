@@ -3,14 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfmark.operators.numbering import highest_value
 from shelfmark.operators.selection import stack
 from shelfmark.plans import ingest
 from shelfmark.plans.publishing import AUDITED_TABLES, Batch, audit_summary, finish_interrupted
 from shelfmark.plans.screening import screen
 from shelfmark.queries.snapshot import Snapshot
 from shelfmark.queries.submissions import COMPLETE_ROWS_SQL
-from shelfmark.runtime import spread
-from shelfmark.schemas import ANALYSIS
+from shelfmark.runtime import materialize, spread
+from shelfmark.schemas import ANALYSIS, DATASET_FILE
+from shelfmark.sources.archive import is_archive_accession
 from shelfmark.storage.catalog import Catalog
 
 BATCH_ID = "submissions"
@@ -77,12 +79,29 @@ FROM new_analysis
 """
 
 
+def ingest_with_fetch(spark: SparkSession, folder: str) -> DataFrame:
+    """An ingest that asks the archive itself; each analysis, its dataset and how that was found."""
+    data = Snapshot(spark, folder)
+    catalog = data.catalog()
+    ingest.ingest(catalog, BATCH_ID, data.as_stored("submission"), data.archive(), audit=False)
+    outcome = (
+        F.when(F.col("dataset_fk") <= highest_value(data["dataset"]), "known")
+        .when(~is_archive_accession(F.col("dataset_accession")), "not_archive")
+        .when(F.col("dataset_landing_url") == "", "failed")
+        .otherwise("annotated")
+    )
+    return data.ingested_since(catalog).select(
+        "row_id", "id", "dataset_fk", *DATASET_FILE.names, outcome.alias("lookup"), "metadata_rows"
+    )
+
+
 def ensure_datasets(spark: SparkSession, folder: str) -> DataFrame:
     """Create the datasets that the accepted rows need, and store those rows with their keys."""
     data = Snapshot(spark, folder)
     submissions, replies = _inputs(data)
     accepted = screen(submissions, data["tool"]).accepted
-    ensured = ingest.ensure_datasets(data.catalog(), accepted, replies)
+    mentions = materialize(accepted.select("row_id", "dataset_accession"))
+    ensured = ingest.ensure_datasets(data.catalog(), mentions, replies)
     ensured.keyed_rows.select("row_id", "dataset_fk").write.parquet(data.output("dataset-keys"))
     return ensured.created
 
@@ -108,7 +127,8 @@ LEFT JOIN new_term USING (term_name)
 def normalize_metadata(spark: SparkSession, folder: str) -> DataFrame:
     """The rows of analysis, term and value that the full ingest adds."""
     data = Snapshot(spark, folder)
-    return ingest.ingest(data.catalog(), BATCH_ID, *_inputs(data)).rows("canned_analysis_metadata")
+    batch = ingest.ingest(data.catalog(), BATCH_ID, *_inputs(data), audit=False)
+    return batch.rows("canned_analysis_metadata")
 
 
 def export_ingest_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -161,11 +181,11 @@ def resume_publish(spark: SparkSession, folder: str) -> DataFrame:
     """Rehearse a recovery: stop a publish after the parent tables, then finish it from storage."""
     data = Snapshot(spark, folder)
     stopped = data.catalog()
-    ingest.stage(stopped, BATCH_ID, *_inputs(data)).publish(through="term")
+    ingest.stage(stopped, BATCH_ID, *_inputs(data), audit=False).publish(through="term")
 
     restarted = Catalog(spark, stopped.root)
     finish_interrupted(restarted)
-    added = ingest.ingested_analyses(restarted)
+    added = data.ingested_since(restarted)
     return added.select("id", "dataset_fk", "dataset_accession", "metadata_rows")
 
 

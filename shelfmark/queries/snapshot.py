@@ -6,6 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfmark.plans.fetching import ReplayedArchive
+from shelfmark.plans.ingest import ingested_analyses, with_metadata_gained
 from shelfmark.runtime import scratch_folder, spread
 from shelfmark.schemas import CATALOG_TABLES, INPUT_TABLES
 from shelfmark.sources.files import FileSet
@@ -52,6 +54,16 @@ class Snapshot:
         catalog.commit(*[catalog.adopting(name, self._path(name)) for name in SNAPSHOT_TABLES])
         return catalog
 
+    def archive(self) -> ReplayedArchive:
+        """The archive as the snapshot's log of replies shows it."""
+        cores = self.spark.sparkContext.defaultParallelism
+        return ReplayedArchive(log=self["lookup_reply"], max_in_flight=cores)
+
+    def ingested_since(self, catalog: Catalog) -> DataFrame:
+        """The analyses that a catalog has gained over the snapshot, with their `metadata_rows`."""
+        table = "canned_analysis_metadata"
+        return with_metadata_gained(ingested_analyses(catalog), catalog.read(table), self[table])
+
     def output(self, name: str) -> str:
         """A new scratch path that ends in `name`. It is logged, so that the output can be found."""
         path = f"{scratch_folder(self.spark, 'output')}/{name}"

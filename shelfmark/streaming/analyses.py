@@ -1,15 +1,15 @@
 """Taking in analyses as they arrive."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.operators.selection import stack
 from shelfmark.operators.validation import has_null
-from shelfmark.plans.ingest import ingest
-from shelfmark.plans.natural_keys import with_dataset_keys, with_tool_keys
-from shelfmark.runtime import concurrently, materialize
+from shelfmark.plans.fetching import Replies
+from shelfmark.plans.ingest import plan_files, plan_ingest
+from shelfmark.plans.natural_keys import known_datasets, with_dataset_keys, with_tool_keys
+from shelfmark.plans.publishing import finish_interrupted
+from shelfmark.runtime import materialize
 from shelfmark.schemas import (
     ANALYSIS_COLUMNS,
     ANALYSIS_FILE,
@@ -20,57 +20,72 @@ from shelfmark.schemas import (
     schema_of,
     text_columns,
 )
-from shelfmark.sources.files import ANALYSIS_FILES, one_listing_task_per_core, stream_files
+from shelfmark.sources.files import ANALYSIS_FILES, Listing
 from shelfmark.sources.sheets import has_headers, is_complete_row, typed_rows, unusable_files
-from shelfmark.sources.tsv import tsv_sheets
+from shelfmark.sources.tsv import listed_tsv
 from shelfmark.storage.catalog import Catalog, Change
+from shelfmark.streaming.folders import watch_folder
 from shelfmark.streaming.runner import run_stream
 
 RECEIVED = "received_analysis"
+RECEIVED_FILES = "received_analysis_file"
 SKIPPED = "skipped_analysis_file"
 DAILY_COVERAGE = "daily_coverage"
 
 _COUNTS = ("submitted", "incomplete", "unknown_tool", "unseen_dataset")
 
 
-def watch_files(catalog: Catalog, root: str, every: str | None = None) -> None:
-    """Append the complete rows of each new analysis file below `root` to `received_analysis`.
+def watch_into_catalog(
+    catalog: Catalog, root: str, replies: Replies, every: str | None = None
+) -> None:
+    """Ingest each new analysis file below `root`, with the datasets and terms that it needs.
 
-    A path is loaded once, even if its content changes later. So write a file under a name that
-    starts with a dot and then rename it, and give a correction a new name. Files that lack a
-    required column are listed in `skipped_analysis_file`; Spark passes over empty ones.
+    What became of every file, empty and rejected ones included, is added to `file_outcome`.
+    """
+
+    def load(files: Listing) -> list[Change]:
+        finish_interrupted(catalog)
+        return catalog.appending_all(plan_files(catalog, "watch", listed_tsv(files), replies))
+
+    watch_folder(catalog, root, ANALYSIS_FILES, "file_outcome", load, every)
+
+
+def receive_files(catalog: Catalog, root: str, every: str | None = None) -> None:
+    """Append the complete rows of each new analysis file to `received_analysis`, as they are.
+
+    Files that are empty or unreadable, or lack a column, are listed in `skipped_analysis_file`.
     """
     catalog.create(RECEIVED, schema_of(path=TEXT, row_no=INT, **text_columns(*ANALYSIS_COLUMNS)))
+    catalog.create(RECEIVED_FILES, schema_of(path=TEXT))
     catalog.create(SKIPPED, schema_of(path=TEXT, problem=TEXT))
 
-    def load(files: DataFrame, _: int) -> list[Change]:
-        sheets = materialize(tsv_sheets(files))
+    def load(files: Listing) -> list[Change]:
+        sheets = materialize(listed_tsv(files))
         usable = sheets.where(has_headers(ANALYSIS_COLUMNS) & is_complete_row())
-        writes = [
-            partial(catalog.appending, RECEIVED, typed_rows(usable, ANALYSIS_FILE)),
-            partial(catalog.appending, SKIPPED, unusable_files(sheets, ANALYSIS_COLUMNS)),
-        ]
-        return concurrently(files.sparkSession, writes)
+        additions = {
+            RECEIVED: typed_rows(usable, ANALYSIS_FILE),
+            RECEIVED_FILES: files.files.select("path"),
+            SKIPPED: unusable_files(sheets, ANALYSIS_COLUMNS),
+        }
+        return catalog.appending_all(additions)
 
-    with one_listing_task_per_core(catalog.spark):
-        files = stream_files(catalog.spark, root, ANALYSIS_FILES)
-        run_stream(catalog, "files", files, load, every)
+    watch_folder(catalog, root, ANALYSIS_FILES, RECEIVED_FILES, load, every)
 
 
 def ingest_submissions(
-    catalog: Catalog, submissions: DataFrame, replies: DataFrame, every: str | None = None
+    catalog: Catalog, submissions: DataFrame, replies: Replies, every: str | None = None
 ) -> None:
     """Ingest a stream of submissions in which each file's rows arrive together.
 
-    Every micro-batch is a batch ingest against the catalog as the earlier ones left it, so each
+    Every micro-batch is one commit against the catalog as the earlier ones left it, so each
     dataset and term is created once. Rejected files go to `rejected_file`.
     """
 
-    def publish(rows: DataFrame, number: int) -> list[Change]:
-        ingest(catalog, f"stream-{number}", rows, replies)
-        return []
+    def add(rows: DataFrame, _: int) -> list[Change]:
+        finish_interrupted(catalog)
+        return catalog.appending_all(plan_ingest(catalog, rows, replies))
 
-    run_stream(catalog, "submissions", submissions, publish, every)
+    run_stream(catalog, "submissions", submissions, add, every)
 
 
 def daily_counts(submissions: DataFrame, tools: DataFrame, datasets: DataFrame) -> DataFrame:
@@ -104,7 +119,7 @@ def count_daily_coverage(
     catalog.create(DAILY_COVERAGE, schema_of(day=DATE, **dict.fromkeys(_COUNTS, LONG)))
 
     def add(rows: DataFrame, _: int) -> list[Change]:
-        arrived = daily_counts(rows, catalog.read("tool"), catalog.read("dataset"))
+        arrived = daily_counts(rows, catalog.read("tool"), known_datasets(catalog))
         days = stack([arrived, catalog.read(DAILY_COVERAGE)]).groupBy("day")
         totals = days.agg(*[F.sum(name).alias(name) for name in _COUNTS])
         return [catalog.reloading(DAILY_COVERAGE, totals)]

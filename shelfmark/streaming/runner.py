@@ -5,16 +5,27 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from shelfmark.sources.files import ANY_FILE_AGE
 from shelfmark.storage.catalog import Catalog, Change
 
 Step = Callable[[DataFrame, int], Sequence[Change]]
 
+BYTES_PER_BATCH = 64 * 1024**3
+# By default a stream ignores files that are a week older than the newest that it has seen.
+_ANY_FILE_AGE = "36500d"
 
-def stream_table(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """A stream of the rows of the Parquet files that appear anywhere below `folder`."""
-    options = {"recursiveFileLookup": "true", "maxFileAge": ANY_FILE_AGE}
-    return spark.readStream.schema(schema).options(**options).parquet(folder)
+
+def stream_table(
+    spark: SparkSession, folder: str, schema: StructType, bytes_per_batch: int = BYTES_PER_BATCH
+) -> DataFrame:
+    """A stream of the rows of the Parquet files that appear anywhere below `folder`.
+
+    A backlog is worked off in batches of whole files, so rows that must arrive together belong in
+    one file.
+    """
+    reader = spark.readStream.schema(schema).options(
+        recursiveFileLookup=True, maxFileAge=_ANY_FILE_AGE, maxBytesPerTrigger=bytes_per_batch
+    )
+    return reader.parquet(folder)
 
 
 def run_stream(
@@ -27,10 +38,8 @@ def run_stream(
 ) -> None:
     """Commit the changes that `step` makes of each micro-batch.
 
-    Returns once the stream has caught up. With an interval such as `"5 minutes"` for `every`, it
-    runs until it is interrupted or stopped through `spark.streams`. Progress is kept with the
-    catalog under `name`. A batch's number is committed together with its changes, so a batch that
-    Spark replays after a failure adds nothing.
+    A batch's number is committed together with its changes, so a batch that Spark replays after a
+    failure adds nothing.
     """
     mark = f"stream/{name}"
 
@@ -41,6 +50,22 @@ def run_stream(
         else:
             catalog.commit(*step(batch, number), marks={mark: number})
 
+    run_batches(catalog, name, rows, apply, every, output_mode)
+
+
+def run_batches(
+    catalog: Catalog,
+    name: str,
+    rows: DataFrame,
+    apply: Callable[[DataFrame, int], None],
+    every: str | None = None,
+    output_mode: str = "append",
+) -> None:
+    """Hand each micro-batch to `apply`; progress is kept with the catalog under `name`.
+
+    Returns once the stream has caught up. With an interval such as `"5 minutes"` for `every`, it
+    runs until it is interrupted or stopped through `spark.streams`.
+    """
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
     query = (
         rows.writeStream.outputMode(output_mode)

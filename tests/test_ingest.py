@@ -10,10 +10,12 @@ from shelfmark.errors import CatalogError, RejectedInput
 from shelfmark.operators.joins import distinct_keys
 from shelfmark.plans import annotations, datasets, fetching, ingest, repairs, screening, upload
 from shelfmark.plans.publishing import AUDITED_TABLES, Batch, finish_interrupted
+from shelfmark.schemas import METADATA
 from shelfmark.sources.files import ANALYSIS_FILES
 from shelfmark.sources.remote import Service
 from shelfmark.storage.catalog import Catalog
 from tests import brute_force
+from tests.handmade import BIG_ID
 from tests.helpers import (
     assert_same_rows,
     bag,
@@ -91,6 +93,28 @@ def test_an_ingest_adds_what_it_exports_once_and_no_orphans(handmade, catalog):
     }
 
 
+def test_metadata_counts_show_what_is_really_stored(spark, handmade, catalog):
+    table, rows = "canned_analysis_metadata", handmade["submission"].where("row_id = 3")
+    catalog.append(table, frame(spark, METADATA, [(BIG_ID + 1, 1, "dangling until now")]))
+    earlier = catalog.read(table)
+    batch = ingest.ingest(catalog, "batch", rows, handmade["lookup_reply"], audit=False)
+
+    def counted():
+        added = ingest.ingested_analyses(catalog)
+        return ingest.with_metadata_gained(added, catalog.read(table), earlier).first()
+
+    assert (counted().id, counted().metadata_rows) == (BIG_ID + 1, 3)
+    catalog.reload(table, earlier)
+    assert counted().metadata_rows == 0 and not local(batch.audit_folder).exists()
+
+
+def test_an_ingest_asks_only_about_the_accessions_that_it_creates(handmade, catalog):
+    for attempt in ("stopped", "restarted"):
+        ingest.stage(catalog, attempt, handmade["submission"], handmade.archive(), audit=False)
+    asked = [row.request_key for row in catalog.read("fetched_reply").collect()]
+    assert sorted(asked) == ["200", "300", "900", "GSE2", "GSE3", "GSE6"]
+
+
 def test_ids_start_at_one_and_unicode_can_be_kept(handmade, empty_catalog):
     empty_catalog.append("tool", handmade["tool"])
     rows = handmade["submission"].where("row_id = 3")
@@ -136,8 +160,8 @@ def test_a_discard_leaves_no_trace(staged):
 
 def test_a_discard_from_another_run_withdraws_but_deletes_nothing(spark, staged):
     exports = local(staged.audit_folder)
-    Batch(Catalog(spark, staged.catalog.root), "first").discard()
-    assert (staged.state, exports.exists()) == ("unknown", True)
+    unused = Batch(Catalog(spark, staged.catalog.root), "first").discard()
+    assert (staged.state, exports.exists(), local(unused)) == ("unknown", True, exports.parent)
 
 
 def test_a_stopped_publish_is_finished_from_stored_state(spark, staged):
@@ -206,6 +230,15 @@ def test_a_stopped_upload_keeps_the_replies_of_its_finished_waves(handmade, cata
         run()
     assert 0 < catalog.read("upload_reply").count() < 69
     assert run().dropna().count() == catalog.read("upload_reply").count() == 69
+    revision = catalog.revision("upload_reply")
+    run()
+    assert catalog.revision("upload_reply") == revision
+
+
+def test_long_files_are_cut_into_the_same_requests(handmade, monkeypatch):
+    expected = upload.upload_requests(handmade["submission"], batch_rows=7).collect()
+    monkeypatch.setattr(upload, "_ROWS_PER_TASK", 9)
+    assert_same_rows(upload.upload_requests(handmade["submission"], batch_rows=7), expected)
 
 
 def test_an_upload_resends_only_unanswered_batches_under_the_same_key(handmade, catalog):

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from shelfmark.plans.ingest import ingested_analyses
 from shelfmark.schemas import ANALYSIS_COLUMNS
-from shelfmark.sources.files import stream_files
+from shelfmark.sources.remote import Service
 from shelfmark.storage.catalog import Catalog
-from shelfmark.streaming import analyses, replies
-from shelfmark.streaming.runner import stream_table
+from shelfmark.streaming import analyses, folders, replies
+from shelfmark.streaming.runner import run_batches, stream_table
 from tests import brute_force
-from tests.helpers import assert_same_rows, local, tsv, write_files
+from tests.helpers import assert_same_rows, local, search_reply, summary_reply, tsv, write_files
 
 
 def forget_last_commit(catalog):
@@ -35,44 +35,48 @@ def deliver(catalog, rows, deliveries, start, inbox):
             forget_last_commit(catalog)
 
 
-def test_each_path_is_loaded_once_however_old_or_edited(empty_catalog, tmp_path):
+def test_each_path_is_loaded_once_however_old_or_edited(empty_catalog, tmp_path, monkeypatch):
     def run(files):
         root = write_files(tmp_path / "input", files)
-        if "analyses/old" in files:
-            os.utime(f"{root}/analyses/old", (1, 1))
-        analyses.watch_files(empty_catalog, root)
+        if "analyses/_old" in files:
+            os.utime(f"{root}/analyses/_old", (1, 1))
+        analyses.receive_files(empty_catalog, root)
 
+    monkeypatch.setattr(folders, "FILES_PER_COMMIT", 2)
+    unusable = {"analyses/lacking": "a\n1", "analyses/empty": ""}
     run({"elsewhere/a": "nothing has arrived yet"})
-    run({"analyses/a": tsv(ANALYSIS_COLUMNS, "x", "1234567"), "analyses/lacking": "a\n1"})
+    run({"analyses/a": tsv(ANALYSIS_COLUMNS, "x", "1234567"), **unusable})
     forget_last_commit(empty_catalog)
-    run(dict.fromkeys(["analyses/a", "analyses/old"], tsv(ANALYSIS_COLUMNS, "abcdefg")))
+    run(dict.fromkeys(["analyses/a", "analyses/_old"], tsv(ANALYSIS_COLUMNS, "abcdefg")))
+    revision = empty_catalog.revision(analyses.RECEIVED)
     run({})
-    expected = [("analyses/a", 2, *"1234567"), ("analyses/old", 1, *"abcdefg")]
+    expected = [("analyses/a", 2, *"1234567"), ("analyses/_old", 1, *"abcdefg")]
     assert_same_rows(empty_catalog.read(analyses.RECEIVED), expected)
-    assert_same_rows(empty_catalog.read(analyses.SKIPPED).select("path"), [("analyses/lacking",)])
+    assert_same_rows(empty_catalog.read(analyses.SKIPPED).select("path"), zip(unusable))
+    assert empty_catalog.revision(analyses.RECEIVED) == revision
 
 
-def test_a_running_watch_picks_up_small_and_large_files(empty_catalog, tmp_path, monkeypatch):
-    monkeypatch.setattr(analyses, "stream_files", partial(stream_files, whole_file_bytes=500))
-    files = {"small": ["1234567"], "large": [[f"line\n{n}", *"234567"] for n in range(50)]}
-    texts = {f"analyses/.{name}": tsv(ANALYSIS_COLUMNS, *rows) for name, rows in files.items()}
-    root = write_files(tmp_path / "input", texts)
+def test_a_running_watch_takes_finished_files_into_the_catalog(catalog, tmp_path):
+    bodies = {"search": search_reply(7), "summary": summary_reply(title="Fetched")}
+    archive = Service(lambda request: bodies[request["endpoint"]])
+    text = tsv(ANALYSIS_COLUMNS, ["GSE77", "mapper", *"1234", '{"new": 1}'])
+    root = write_files(tmp_path / "input", {f"analyses/{name}.inprogress": text for name in "abc"})
     with ThreadPoolExecutor(1) as pool:
-        watching = pool.submit(analyses.watch_files, empty_catalog, root, every="1 second")
+        watching = pool.submit(analyses.watch_into_catalog, catalog, root, archive, "1 second")
         deadline = time.monotonic() + 120
-        for number, name in enumerate(files):
-            os.rename(f"{root}/analyses/.{name}", f"{root}/analyses/{name}")
-            while empty_catalog.mark("stream/files") != number and time.monotonic() < deadline:
+        for number, name in enumerate("ab"):
+            os.rename(f"{root}/analyses/{name}.inprogress", f"{root}/analyses/{name}")
+            while catalog.revision("file_outcome") == number and time.monotonic() < deadline:
+                assert not watching.done(), watching.result()
                 time.sleep(0.2)
-        for query in empty_catalog.spark.streams.active:
+        for query in catalog.spark.streams.active:
             query.stop()
         watching.result()
-    expected = [
-        (f"analyses/{name}", number, *row)
-        for name, rows in files.items()
-        for number, row in enumerate(rows, 1)
-    ]
-    assert_same_rows(empty_catalog.read(analyses.RECEIVED), expected)
+    added = ingested_analyses(catalog)
+    expected = [("analyses/a", "Fetched"), ("analyses/b", "Fetched")]
+    assert_same_rows(added.select("source_file", "dataset_title"), expected)
+    assert added.select("dataset_fk").distinct().count() == 1
+    assert catalog.read("fetched_reply").count() == 2
 
 
 def test_later_deliveries_reuse_created_datasets_and_terms(handmade, catalog, tmp_path):
@@ -88,6 +92,15 @@ def test_later_deliveries_reuse_created_datasets_and_terms(handmade, catalog, tm
     names = [row.term_name for row in catalog.read("term").where("id > 9").collect()]
     assert sorted(names) == ["", "a", "a ", "dose_m", "list", "n"]
     assert catalog.read("rejected_file").count() == 2
+    assert len(list(local(catalog.root).glob("index/*.json"))) == 3
+
+
+def test_a_backlog_is_worked_off_in_batches_of_whole_files(spark, empty_catalog, tmp_path):
+    rows, sizes = spark.range(30, numPartitions=3), []
+    rows.write.parquet(str(tmp_path / "inbox"))
+    arriving = stream_table(spark, str(tmp_path / "inbox"), rows.schema, bytes_per_batch=1)
+    run_batches(empty_catalog, "backlog", arriving, lambda batch, _: sizes.append(batch.count()))
+    assert sizes == [10, 10, 10]
 
 
 def test_late_rows_count_on_their_own_day(handmade, catalog, tmp_path):
