@@ -17,21 +17,24 @@ from shelfmark.operators.draws import DEFAULT_SEED
 from shelfmark.operators.validation import reject_any
 from shelfmark.plans import (
     calendar_files,
+    dataset_updates,
     datasets,
     featured,
     fetching,
+    inference,
     ingest,
     loading,
     repairs,
     repositories,
+    statistics,
     upload,
 )
 from shelfmark.plans.publishing import Batch, audit_summary
-from shelfmark.plans.rebuild import TARGETS, rebuild_catalog
+from shelfmark.plans.rebuild import TARGETS, build_whole_catalog, rebuild_catalog
 from shelfmark.plans.screening import file_submissions
 from shelfmark.runtime import build_session
 from shelfmark.sources import files
-from shelfmark.sources.listings import read_pages
+from shelfmark.sources.listings import read_pages, unreadable_pages
 from shelfmark.sources.portal import unreadable_replies
 from shelfmark.sources.remote import Service, http_call
 from shelfmark.sources.tsv import read_tsv
@@ -40,26 +43,36 @@ from shelfmark.storage.catalog import Catalog
 from shelfmark.storage.database import Database
 from shelfmark.storage.exports import write_tsv
 from shelfmark.storage.folders import Folder
-from shelfmark.streaming.analyses import watch_files
+from shelfmark.streaming.analyses import receive_files, watch_into_catalog
 
 _HTTP_ATTEMPTS = 3
+# How many requests to the archive run at once. With 0, only stored replies are used.
+_IN_FLIGHT = 3
 _ARGUMENT_TYPES = {str: str, int: int, date: date.fromisoformat}
 
 
+def _build(catalog: Catalog, inputs: str, exports: str, in_flight: int = _IN_FLIGHT) -> DataFrame:
+    """Build all tables from an input folder, loading nothing twice; lists what is stored."""
+    return build_whole_catalog(catalog, inputs, _archive(catalog, in_flight), exports)
+
+
 def _rebuild(catalog: Catalog, inputs: str, target: str = TARGETS[-1]) -> None:
     """Reload tools, repositories and datasets, up to a target, where their files have changed."""
     print("ran:", ", ".join(rebuild_catalog(catalog, target, inputs)) or "nothing")
 
 
 def _scrape_repositories(catalog: Catalog, inputs: str) -> DataFrame:
-    """List the repositories on the saved index pages."""
-    return repositories.build_repositories(read_pages(catalog.spark, inputs, files.INDEX_PAGES))
+    """List the repositories on the saved index pages; unreadable ones go to skipped_page."""
+    pages = read_pages(catalog.spark, inputs, files.INDEX_PAGES)
+    catalog.replace("skipped_page", unreadable_pages(pages))
+    return repositories.build_repositories(pages)
 
 
-def _list_datasets(catalog: Catalog, inputs: str) -> DataFrame:
-    """List the analysis files' accessions as datasets, annotated from the fetched replies."""
+def _list_datasets(catalog: Catalog, inputs: str, in_flight: int = _IN_FLIGHT) -> DataFrame:
+    """List all the analysis files' accessions as annotated datasets, known or not."""
     rows = file_submissions(_analysis_files(catalog, inputs))
-    return datasets.datasets_from_analyses(rows, catalog.read("fetched_reply"))
+    replies = fetching.logged_replies(catalog, rows, _archive(catalog, in_flight))
+    return datasets.datasets_from_analyses(rows, replies)
 
 
 def _list_portal_datasets(catalog: Catalog, url: str) -> DataFrame:
@@ -92,7 +105,14 @@ def _load_featured(catalog: Catalog, inputs: str) -> None:
     calendar_files.load_featured(catalog, read_tsv(catalog.spark, inputs, files.CALENDAR_FILES))
 
 
-def _fetch(catalog: Catalog, inputs: str, in_flight: int = 3) -> DataFrame:
+def _load_unknown(catalog: Catalog, inputs: str, folder: str, prefix: str) -> DataFrame:
+    """Store a folder of text files of any layout as tables with guessed types; lists columns."""
+    sheets = read_tsv(catalog.spark, inputs, files.FileSet(folder))
+    tables = inference.load_with_inferred_types(catalog, prefix, sheets)
+    return statistics.column_counts(catalog, [*tables, f"{prefix}_misfit"])
+
+
+def _fetch(catalog: Catalog, inputs: str, in_flight: int = _IN_FLIGHT) -> DataFrame:
     """Ask the archive about the analysis files' new accessions, and keep its replies."""
     service = Service(http_call, in_flight, _HTTP_ATTEMPTS)
     rows = file_submissions(_analysis_files(catalog, inputs))
@@ -100,18 +120,34 @@ def _fetch(catalog: Catalog, inputs: str, in_flight: int = 3) -> DataFrame:
     return fetched.groupBy("status").count()
 
 
-def _ingest(catalog: Catalog, inputs: str) -> DataFrame:
+def _resync(
+    catalog: Catalog, inputs: str, exports: str, run: str, in_flight: int = _IN_FLIGHT
+) -> DataFrame:
+    """Look all archive accessions up afresh and update their texts; a named run can be resumed."""
+    service = Service(http_call, in_flight, _HTTP_ATTEMPTS)
+    rows = file_submissions(_analysis_files(catalog, inputs))
+    return dataset_updates.resync_archive_datasets(catalog, run, rows, service, exports)
+
+
+def _ingest(catalog: Catalog, inputs: str, in_flight: int = _IN_FLIGHT) -> DataFrame:
     """Ingest the analysis files that are not loaded yet; lists what became of each."""
-    replies = catalog.read("fetched_reply")
+    replies = _archive(catalog, in_flight)
     return ingest.ingest_files(catalog, _analysis_files(catalog, inputs), replies)
 
 
-def _stage(catalog: Catalog, inputs: str, batch: str) -> DataFrame:
+def _stage(catalog: Catalog, inputs: str, batch: str, in_flight: int = _IN_FLIGHT) -> DataFrame:
     """Prepare an ingest and export it for checking, without publishing it."""
-    replies = catalog.read("fetched_reply")
-    staged = ingest.stage_files(catalog, batch, _analysis_files(catalog, inputs), replies)
-    print("exports:", staged.audit_folder)
-    return audit_summary(catalog.spark, staged.audit_folder)
+    return audit_summary(catalog.spark, _staged(catalog, inputs, batch, in_flight).audit_folder)
+
+
+def _review(catalog: Catalog, inputs: str, batch: str, in_flight: int = _IN_FLIGHT) -> None:
+    """Stage an ingest, ask, and then publish it or discard it with its files."""
+    staged = _staged(catalog, inputs, batch, in_flight)
+    audit_summary(catalog.spark, staged.audit_folder).show()
+    if input("Publish? [y/N] ").strip().lower() in ("y", "yes"):
+        staged.publish()
+    else:
+        _withdraw(staged)
 
 
 def _publish(catalog: Catalog, batch: str) -> None:
@@ -120,8 +156,8 @@ def _publish(catalog: Catalog, batch: str) -> None:
 
 
 def _discard(catalog: Catalog, batch: str) -> None:
-    """Withdraw a staged batch."""
-    Batch(catalog, batch).discard()
+    """Withdraw a staged batch; names the folder that is then unused."""
+    _withdraw(Batch(catalog, batch))
 
 
 def _upload(catalog: Catalog, inputs: str, url: str, in_flight: int = 8) -> DataFrame:
@@ -131,9 +167,14 @@ def _upload(catalog: Catalog, inputs: str, url: str, in_flight: int = 8) -> Data
     return upload.upload_analyses(catalog, rows, service).where("reply IS NULL").drop("payload")
 
 
-def _watch(catalog: Catalog, inputs: str, every: str = "") -> None:
-    """Receive new analysis files: those there now, or at an interval such as '5 minutes'."""
-    watch_files(catalog, inputs, every or None)
+def _watch(catalog: Catalog, inputs: str, every: str = "", in_flight: int = _IN_FLIGHT) -> None:
+    """Ingest new analysis files: those there now, or at an interval such as '5 minutes'."""
+    watch_into_catalog(catalog, inputs, _archive(catalog, in_flight), every or None)
+
+
+def _receive(catalog: Catalog, inputs: str, every: str = "") -> None:
+    """Like watch, but only collect the files' complete rows in received_analysis."""
+    receive_files(catalog, inputs, every or None)
 
 
 def _refresh_featured(
@@ -154,6 +195,11 @@ def _orphans(catalog: Catalog) -> DataFrame:
     return repairs.orphan_keys(catalog)
 
 
+def _quarantine(catalog: Catalog) -> DataFrame:
+    """Move the rows whose foreign keys name no row to quarantine tables; lists them."""
+    return repairs.quarantine_orphans(catalog)
+
+
 def _compact(catalog: Catalog, table: str) -> None:
     """Rewrite a table that many appends have scattered."""
     catalog.compact(table)
@@ -168,7 +214,26 @@ def _analysis_files(catalog: Catalog, inputs: str) -> DataFrame:
     return read_tsv(catalog.spark, inputs, files.ANALYSIS_FILES)
 
 
+def _archive(catalog: Catalog, in_flight: int) -> fetching.Replies:
+    if not in_flight:
+        return catalog.read("fetched_reply")
+    return Service(http_call, in_flight, _HTTP_ATTEMPTS)
+
+
+def _staged(catalog: Catalog, inputs: str, batch: str, in_flight: int) -> Batch:
+    sheets = _analysis_files(catalog, inputs)
+    staged = ingest.stage_files(catalog, batch, sheets, _archive(catalog, in_flight))
+    print("exports:", staged.audit_folder)
+    return staged
+
+
+def _withdraw(batch: Batch) -> None:
+    if unused := batch.discard():
+        print("no longer used:", unused)
+
+
 _COMMANDS: dict[str, Callable[..., DataFrame | None]] = {
+    "build": _build,
     "rebuild": _rebuild,
     "scrape-repositories": _scrape_repositories,
     "list-datasets": _list_datasets,
@@ -177,21 +242,29 @@ _COMMANDS: dict[str, Callable[..., DataFrame | None]] = {
     "load-scripts": _load_scripts,
     "load-processed": _load_processed,
     "load-featured": _load_featured,
+    "load-unknown": _load_unknown,
     "fetch": _fetch,
+    "resync": _resync,
     "ingest": _ingest,
     "stage": _stage,
+    "review": _review,
     "publish": _publish,
     "discard": _discard,
     "upload": _upload,
     "watch": _watch,
+    "receive": _receive,
     "refresh-featured": _refresh_featured,
     "mirror": _mirror,
     "orphans": _orphans,
+    "quarantine": _quarantine,
     "compact": _compact,
     "sql": _sql,
 }
 # For these, a mistyped path must not pass for a new, empty catalog.
-_NEED_A_CATALOG = {"ingest", "stage", "refresh-featured", "mirror", "orphans", "compact", "sql"}
+_NEED_A_CATALOG = {
+    *("resync", "ingest", "stage", "review", "watch", "refresh-featured"),
+    *("mirror", "orphans", "quarantine", "compact", "sql"),
+}
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -8,17 +8,22 @@ from pyspark.sql import functions as F
 
 from shelfmark.functions.dates import day_literal
 from shelfmark.operators.joins import distinct_keys, follow, lookup, unmatched
-from shelfmark.operators.numbering import with_next_ids
-from shelfmark.operators.selection import keep_last, stack
+from shelfmark.operators.numbering import highest_value, with_next_ids
+from shelfmark.operators.selection import keep_first, keep_last, stack
 from shelfmark.plans.annotations import annotate_as_datasets
-from shelfmark.plans.datasets import PORTAL_REPOSITORY, numbered_datasets
+from shelfmark.plans.datasets import PORTAL_REPOSITORY, describe, listed_by_file, numbered_datasets
+from shelfmark.plans.fetching import fetch_accessions
 from shelfmark.plans.loading import LOAD_DATE
-from shelfmark.plans.natural_keys import dataset_ids, with_dataset_keys
+from shelfmark.plans.natural_keys import known_datasets, with_dataset_keys
 from shelfmark.runtime import concurrently, materialize, measure
-from shelfmark.schemas import DATASET_TEXTS
+from shelfmark.schemas import DATASET_FILE, DATASET_TEXTS
 from shelfmark.sources.archive import is_archive_accession
 from shelfmark.sources.portal import RECORD_ORDER, identified_records
+from shelfmark.sources.remote import Service
+from shelfmark.sources.sheets import FILE_ORDER, typed_rows
 from shelfmark.storage.catalog import Catalog
+from shelfmark.storage.exports import write_tsv
+from shelfmark.storage.folders import fresh_path
 
 
 def upsert_portal_datasets(
@@ -41,7 +46,7 @@ def upsert_portal_datasets(
     existing = lookup(datasets, updates, "dataset_accession").withColumn(
         "action", F.when(changed, "updated").otherwise("unchanged")
     )
-    unseen = unmatched(latest, dataset_ids(datasets), "dataset_accession")
+    unseen = unmatched(latest, known_datasets(catalog), "dataset_accession")
     inserted = with_next_ids(unseen, datasets, ["dataset_accession"]).withColumns(
         {
             "repository_fk": F.lit(repository_fk),
@@ -54,6 +59,15 @@ def upsert_portal_datasets(
     return merged
 
 
+def add_listed_datasets(catalog: Catalog, sheets: DataFrame, load_date: date = LOAD_DATE) -> None:
+    """Append the first listed row of each accession that the catalog lacks; no id changes."""
+    listed = typed_rows(sheets, DATASET_FILE).dropna(subset="dataset_accession")
+    unseen = unmatched(listed, known_datasets(catalog), "dataset_accession")
+    firsts = keep_first(unseen, ["dataset_accession"], FILE_ORDER)
+    added = with_next_ids(firsts, catalog.read("dataset"), FILE_ORDER).drop(*FILE_ORDER)
+    catalog.append("dataset", added.withColumn("date", day_literal(load_date)))
+
+
 def backfill_annotations(catalog: Catalog, replies: DataFrame) -> DataFrame:
     """Fill in the archive datasets that have no title, where a lookup now gives one.
 
@@ -75,6 +89,44 @@ def backfill_annotations(catalog: Catalog, replies: DataFrame) -> DataFrame:
     return filled.rows
 
 
+def resync_archive_datasets(
+    catalog: Catalog, run_id: str, submissions: DataFrame, service: Service, output: str
+) -> DataFrame:
+    """Look every stored or submitted archive accession up afresh, and update the stored texts.
+
+    A text that the archive doesn't give stays as it is, and no row is added. The submitted files'
+    dataset lists are written to a new folder below `output`. Under the same `run_id` a restart
+    asks for nothing twice. Returns each accession's texts, whether it was `found`, and how many
+    `catalog_rows` have it and how many of those are `updated_rows`.
+    """
+    key, started = "dataset_accession", f"resync/{run_id}"
+    if catalog.mark(started) is None:
+        catalog.commit(marks={started: highest_value(catalog.read("fetched_reply"), "reply_id")})
+    datasets = catalog.read("dataset")
+    accessions = materialize(distinct_keys(stack([datasets, submissions.select(key)]), key))
+    fetch_accessions(catalog, accessions, service, after=catalog.mark(started))
+    fresh = catalog.read("fetched_reply").where(F.col("reply_id") > catalog.mark(started))
+    described = materialize(describe(accessions, fresh))
+
+    texts = F.struct(*DATASET_TEXTS)
+    answered = lookup(datasets, described.select(key, texts.alias("answer")), key)
+    update = F.struct(*[F.coalesce(f"answer.{name}", name).alias(name) for name in DATASET_TEXTS])
+    updating = answered.withColumn("update", update).drop("answer")
+    writes = [
+        partial(catalog.reload, "dataset", _apply_update(updating)),
+        partial(write_tsv, listed_by_file(submissions, described), fresh_path(output, "datasets")),
+    ]
+    concurrently(catalog.spark, writes)
+
+    counts = updating.groupBy(key).agg(
+        F.count("*").alias("catalog_rows"),
+        F.count_if(~F.col("update").eqNullSafe(texts)).alias("updated_rows"),
+    )
+    found = F.col("dataset_landing_url").isNotNull().alias("found")
+    looked_up = described.where(is_archive_accession(F.col(key))).select(key, found, *DATASET_TEXTS)
+    return looked_up.join(counts, key, "left").fillna(0)
+
+
 def _apply_update(datasets: DataFrame) -> DataFrame:
     """Overwrite the texts, nulls included, of the rows that have an `update`."""
     texts = F.coalesce("update", F.struct(*DATASET_TEXTS))

@@ -30,12 +30,19 @@ def datasets_from_analyses(
     submissions: DataFrame, replies: DataFrame, repository_fk: int = ARCHIVE_REPOSITORY
 ) -> DataFrame:
     """Each `source_file`'s distinct accessions as datasets. An accession is looked up once."""
-    described = _described(distinct_keys(submissions, "dataset_accession"), replies, repository_fk)
+    accessions = distinct_keys(submissions, "dataset_accession")
+    return listed_by_file(submissions, describe(accessions, replies, repository_fk))
+
+
+def listed_by_file(submissions: DataFrame, described: DataFrame) -> DataFrame:
+    """Each `source_file`'s distinct accessions with their descriptions."""
     named = present(submissions, "dataset_accession").select("source_file", "dataset_accession")
     return lookup(named.distinct(), described, "dataset_accession")
 
 
-def _described(accessions: DataFrame, replies: DataFrame, repository_fk: int) -> DataFrame:
+def describe(
+    accessions: DataFrame, replies: DataFrame, repository_fk: int = ARCHIVE_REPOSITORY
+) -> DataFrame:
     """Add the archive's texts, which are null rather than blank where the lookup found none."""
     columns = {name: null_if_in(F.col(name), [""]) for name in DATASET_TEXTS}
     columns["repository_fk"] = F.lit(repository_fk).cast("long")
@@ -111,7 +118,7 @@ def build_dataset_table(
     """
     mentions = submissions.select("dataset_accession", "source_file", "row_id").dropna()
     firsts = keep_first(mentions, ["dataset_accession"], ["source_file", "row_id"])
-    submitted = _described(firsts, archive_replies, ARCHIVE_REPOSITORY)
+    submitted = describe(firsts, archive_replies)
     sources = [submitted, datasets_from_portal(portal_replies)]
     lined_up = stack(rows.withColumn("source", F.lit(rank)) for rank, rows in enumerate(sources))
     order = ["source", "source_file", "row_id", "reply_id", "position"]

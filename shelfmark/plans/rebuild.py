@@ -1,26 +1,43 @@
-"""Rebuilding the catalog's dimensions from an input folder, redoing only what is out of date."""
+"""Building the catalog from an input folder, redoing only what is out of date."""
+
+from collections.abc import Callable
+from functools import partial
+
+from pyspark.sql import DataFrame
 
 from shelfmark.errors import RejectedInput
+from shelfmark.plans.dataset_updates import add_listed_datasets
 from shelfmark.plans.datasets import load_datasets
+from shelfmark.plans.featured import refresh_featured
+from shelfmark.plans.fetching import Replies
+from shelfmark.plans.ingest import ingest_files
+from shelfmark.plans.loading import load_processed_datasets, load_scripts
+from shelfmark.plans.publishing import finish_interrupted
 from shelfmark.plans.repositories import load_repositories
+from shelfmark.plans.statistics import inventory
 from shelfmark.plans.tools import load_tools
-from shelfmark.sources.files import (
-    APPROVED_DATASET_FILES,
-    REPOSITORY_WORKBOOKS,
-    TOOL_WORKBOOKS,
-    fingerprint,
-)
-from shelfmark.sources.tsv import read_tsv
-from shelfmark.sources.workbooks import read_workbooks
+from shelfmark.runtime import concurrently
+from shelfmark.sources import files
+from shelfmark.sources.tsv import listed_tsv, read_tsv
+from shelfmark.sources.workbooks import listed_workbooks
 from shelfmark.storage.catalog import Catalog
 
-# Each load's files, reader and job. A target includes the loads before it.
-_LOADS = {
-    "load_tools": (TOOL_WORKBOOKS, read_workbooks, load_tools),
-    "load_repositories": (REPOSITORY_WORKBOOKS, read_workbooks, load_repositories),
-    "load_datasets": (APPROVED_DATASET_FILES, read_tsv, load_datasets),
+Load = Callable[[Catalog, DataFrame], object]
+
+# Each load's files and their reader.
+_INPUTS = {
+    "load_tools": (files.TOOL_WORKBOOKS, listed_workbooks),
+    "load_repositories": (files.REPOSITORY_WORKBOOKS, listed_workbooks),
+    "load_datasets": (files.APPROVED_DATASET_FILES, listed_tsv),
+    "load_scripts": (files.SCRIPT_WORKBOOKS, listed_workbooks),
 }
-TARGETS = tuple(_LOADS)
+# A target includes the loads before it.
+_DIMENSIONS: dict[str, Load] = {
+    "load_tools": load_tools,
+    "load_repositories": load_repositories,
+    "load_datasets": load_datasets,
+}
+TARGETS = tuple(_DIMENSIONS)
 
 
 def rebuild_catalog(catalog: Catalog, target: str, input_root: str) -> list[str]:
@@ -32,12 +49,40 @@ def rebuild_catalog(catalog: Catalog, target: str, input_root: str) -> list[str]
     if target not in TARGETS:
         raise RejectedInput(f"Unknown target {target}; choose from {', '.join(TARGETS)}.")
     catalog.initialize()
-    executed = []
-    for name in TARGETS[: TARGETS.index(target) + 1]:
-        files, read, load = _LOADS[name]
-        state = fingerprint(catalog.spark, input_root, files)
-        if catalog.mark(f"finished/{name}") != state:
-            load(catalog, read(catalog.spark, input_root, files))
-            catalog.commit(marks={f"finished/{name}": state})
-            executed.append(name)
-    return executed
+    due = TARGETS[: TARGETS.index(target) + 1]
+    return [name for name in due if _load_if_changed(catalog, input_root, name, _DIMENSIONS[name])]
+
+
+def build_whole_catalog(
+    catalog: Catalog, input_root: str, replies: Replies, exports: str
+) -> DataFrame:
+    """Fill every table from an input folder, and return the `inventory` of what is stored.
+
+    The dimensions come first, then the analyses against them, then the calendars, which are also
+    written below `exports`. Files left out are listed in `file_outcome` and the `skipped_` tables.
+    A rerun loads nothing twice. Once analyses point at datasets, changed lists only add new ones.
+    """
+
+    def load_processed() -> None:
+        load_processed_datasets(catalog, read_tsv(catalog.spark, input_root, files.PROCESSED_FILES))
+
+    finish_interrupted(catalog)
+    loads = {**_DIMENSIONS, "load_scripts": load_scripts}
+    if catalog.folders("canned_analysis"):
+        loads["load_datasets"] = add_listed_datasets
+    steps = [partial(_load_if_changed, catalog, input_root, *load) for load in loads.items()]
+    concurrently(catalog.spark, [*steps, load_processed])
+    ingest_files(catalog, read_tsv(catalog.spark, input_root, files.ANALYSIS_FILES), replies)
+    refresh_featured(catalog, exports)
+    return inventory(catalog)
+
+
+def _load_if_changed(catalog: Catalog, input_root: str, name: str, load: Load) -> bool:
+    file_set, read = _INPUTS[name]
+    listing = files.list_files(catalog.spark, input_root, file_set)
+    state = listing.fingerprint()
+    if catalog.mark(f"finished/{name}") == state:
+        return False
+    load(catalog, read(listing))
+    catalog.commit(marks={f"finished/{name}": state})
+    return True

@@ -1,5 +1,7 @@
 """Finding and mending what reloads and repeated ingests leave behind."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from shelfmark.operators.graphs import connected_components
 from shelfmark.operators.joins import distinct_keys, follow, lookup, lowest_ids, matching, unmatched
 from shelfmark.operators.selection import stack
 from shelfmark.plans.natural_keys import term_ids
-from shelfmark.runtime import materialize, measure
+from shelfmark.runtime import concurrently, materialize, measure
 from shelfmark.schemas import DATASET_TEXTS, FOREIGN_KEYS, PLACEHOLDERS
 from shelfmark.storage.catalog import Catalog
 
@@ -27,6 +29,58 @@ def orphan_keys(catalog: Catalog) -> DataFrame:
     return stack(orphans(*foreign_key) for foreign_key in FOREIGN_KEYS)
 
 
+def quarantine_orphans(catalog: Catalog) -> DataFrame:
+    """Make every foreign key name a row again, and lose none of the rows that were in the way.
+
+    A dataset whose repository is missing loses that key. Analyses without their dataset or tool,
+    and metadata without its analysis or term, move to `quarantined_<table>` with a `reason`; the
+    metadata of a moved analysis follows it as a `cascade`. All tables change in one commit.
+    Returns each changed or moved row's `table_name`, `id`, `reason` and `broken_key`.
+    """
+
+    def judged(table: str, **parents: DataFrame) -> DataFrame:
+        """Add the first `fault` among a row's keys; a parent with one passes it down."""
+        rows, faults = catalog.read(table), []
+        for key, parent in parents.items():
+            sound = F.every(F.col("fault").isNull()).alias(f"{key}_sound")
+            rows = follow(rows, key, parent.groupBy("id").agg(sound), f"{key}_sound")
+            missing = key.removesuffix("_fk").removeprefix("canned_")
+            reason = F.when(F.col(f"{key}_sound").isNull(), missing).otherwise("cascade")
+            broken = F.col(key).isNotNull() & ~F.col(f"{key}_sound").eqNullSafe(True)
+            fault = F.struct(reason.alias("reason"), F.col(key).alias("broken_key"))
+            faults.append(F.when(broken, fault))
+        names = catalog.schema(table).names
+        return materialize(rows.select(*names, F.coalesce(*faults).alias("fault")))
+
+    def faultless(table: str) -> DataFrame:
+        return catalog.read(table).select("id", F.lit(None).alias("fault"))
+
+    datasets = judged("dataset", repository_fk=faultless("repository"))
+    analyses = judged("canned_analysis", dataset_fk=faultless("dataset"), tool_fk=faultless("tool"))
+    metadata = judged(
+        "canned_analysis_metadata", canned_analysis_fk=analyses, term_fk=faultless("term")
+    )
+    sound = F.col("fault").isNull()
+    unhoused = datasets.withColumn("repository_fk", F.when(sound, F.col("repository_fk")))
+    writes = [partial(catalog.reloading, "dataset", unhoused.drop("fault"))]
+    for table, rows in [("canned_analysis", analyses), ("canned_analysis_metadata", metadata)]:
+        moved = rows.where(~sound).withColumn("reason", F.col("fault.reason")).drop("fault")
+        catalog.create(f"quarantined_{table}", moved.schema)
+        writes.append(partial(catalog.appending, f"quarantined_{table}", moved))
+        writes.append(partial(catalog.reloading, table, rows.where(sound).drop("fault")))
+
+    reported = {
+        "dataset": datasets,
+        "canned_analysis": analyses,
+        "canned_analysis_metadata": metadata.withColumnRenamed("canned_analysis_fk", "id"),
+    }
+    together = stack(rows.withColumn("table_name", F.lit(name)) for name, rows in reported.items())
+    report = together.where(~sound).select("table_name", "id", "fault.*", "term_fk", "value")
+    if not report.isEmpty():
+        catalog.commit(*concurrently(catalog.spark, writes))
+    return report
+
+
 def unused_rows(catalog: Catalog) -> DataFrame:
     """The `id` of each repository, dataset, tool and term that no row points at."""
 
@@ -119,14 +173,15 @@ def duplicate_datasets(datasets: DataFrame, analyses: DataFrame) -> DataFrame:
 def merge_duplicate_datasets(catalog: Catalog) -> DataFrame:
     """Keep one dataset of each group of duplicates, and repoint analyses and calendars at it.
 
-    The lowest id survives. Where it lacks a text, it takes the first real one of its group. All
-    tables change in one commit. Returns each removed `id` with its `canonical_id`.
+    The lowest id survives. Where it lacks an accession or a text, it takes the first real one of
+    its group. The others' accessions go to `dataset_alias`, so that no ingest creates them again.
+    All tables change in one commit. Returns each removed `id` with its `canonical_id`.
     """
-    datasets = catalog.read("dataset")
+    datasets, texts = catalog.read("dataset"), ["dataset_accession", *DATASET_TEXTS]
     removed = measure(_canonical_ids(datasets))
     first_real = [
         F.min_by(name, F.when(~F.col(name).isin(*PLACEHOLDERS), F.col("id"))).alias(name)
-        for name in DATASET_TEXTS
+        for name in texts
     ]
     offers = (
         datasets.join(removed.join_side, "id")
@@ -136,10 +191,12 @@ def merge_duplicate_datasets(catalog: Catalog) -> DataFrame:
     )
     filled = {
         name: F.coalesce(null_if_in(F.col(name), PLACEHOLDERS), F.col("offered")[name], name)
-        for name in DATASET_TEXTS
+        for name in texts
     }
     survivors = unmatched(datasets, removed.join_side, "id").join(offers, "id", "left")
-    tables = {"dataset": survivors.withColumns(filled).drop("offered")}
+    merged = materialize(survivors.withColumns(filled).drop("offered"))
+    renamed = datasets.join(removed.join_side, "id").select("dataset_accession", "canonical_id")
+    tables = {"dataset": merged, "dataset_alias": _aliases(catalog, renamed, merged)}
     for table in ("canned_analysis", "featured_dataset"):
         moved = follow(catalog.read(table), "dataset_fk", removed.join_side, "canonical_id")
         repointed = moved.withColumn("dataset_fk", F.coalesce("canonical_id", "dataset_fk"))
@@ -148,6 +205,17 @@ def merge_duplicate_datasets(catalog: Catalog) -> DataFrame:
     return removed.rows
 
 
+def _aliases(catalog: Catalog, removed: DataFrame, survivors: DataFrame) -> DataFrame:
+    """The stored aliases and those of the removed rows, each leading straight to a survivor."""
+    accession, target = F.col("dataset_accession"), F.col("merged_into")
+    led = follow(removed, "canonical_id", survivors, accession.alias("merged_into"))
+    lost = led.where(~accession.isin(*PLACEHOLDERS) & (accession != target))
+    new = lost.select(accession, target).distinct()
+    stored = unmatched(catalog.read("dataset_alias"), new, "dataset_accession")
+    onward = lookup(stored, new.toDF("merged_into", "further"), "merged_into")
+    return new.union(onward.select(accession, F.coalesce("further", target)))
+
+
 def _canonical_ids(datasets: DataFrame) -> DataFrame:
     """`id` and `canonical_id` of the datasets that are tied to one with a lower id."""
     members = (

@@ -38,9 +38,15 @@ def annotate_accessions_strict(spark: SparkSession, folder: str) -> DataFrame:
 def fetch_missing_accessions(spark: SparkSession, folder: str) -> DataFrame:
     """Fetch the submitted accessions that the catalog lacks, from a replay of the archive's log."""
     data = Snapshot(spark, folder)
-    cores = spark.sparkContext.defaultParallelism
-    replay = fetching.ReplayedArchive(log=data["lookup_reply"], max_in_flight=cores)
-    return fetching.fetch_missing_accessions(data.catalog(), data["submission"], replay)
+    return fetching.fetch_missing_accessions(data.catalog(), data["submission"], data.archive())
+
+
+def resync_archive_datasets(spark: SparkSession, folder: str) -> DataFrame:
+    """Look all archive accessions up afresh in a replay of the log; what that changed for each."""
+    data = Snapshot(spark, folder)
+    return dataset_updates.resync_archive_datasets(
+        data.catalog(), "replay", data["submission"], data.archive(), data.output("resynced")
+    )
 
 
 def datasets_from_analyses(spark: SparkSession, folder: str) -> DataFrame:

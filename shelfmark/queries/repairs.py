@@ -30,6 +30,33 @@ GROUP BY ALL
 """
 
 
+def quarantine_orphans(spark: SparkSession, folder: str) -> DataFrame:
+    """Mend every broken foreign key; each row that was changed or moved to quarantine, and why."""
+    return repairs.quarantine_orphans(Snapshot(spark, folder).catalog())
+
+
+QUARANTINED_ROWS_SQL = """
+WITH moved_analysis AS (
+    SELECT id,
+           CASE WHEN dataset_fk NOT IN (SELECT id FROM dataset) THEN 'dataset'
+                WHEN tool_fk NOT IN (SELECT id FROM tool) THEN 'tool' END AS reason,
+           if(reason = 'dataset', dataset_fk, tool_fk) AS broken_key
+    FROM canned_analysis WHERE reason IS NOT NULL
+)
+SELECT 'dataset' AS table_name, id, 'repository' AS reason, repository_fk AS broken_key,
+       NULL::BIGINT AS term_fk, NULL::VARCHAR AS value
+FROM dataset WHERE repository_fk NOT IN (SELECT id FROM repository)
+UNION ALL SELECT 'canned_analysis', *, NULL, NULL FROM moved_analysis
+UNION ALL
+SELECT 'canned_analysis_metadata', canned_analysis_fk,
+       CASE WHEN canned_analysis_fk NOT IN (SELECT id FROM canned_analysis) THEN 'analysis'
+            WHEN canned_analysis_fk IN (SELECT id FROM moved_analysis) THEN 'cascade'
+            WHEN term_fk NOT IN (SELECT id FROM term) THEN 'term' END AS reason,
+       if(reason = 'term', term_fk, canned_analysis_fk), term_fk, value
+FROM canned_analysis_metadata WHERE reason IS NOT NULL
+"""
+
+
 def unused_catalog_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The repositories, datasets, tools and terms that nothing points at."""
     return repairs.unused_rows(Snapshot(spark, folder).catalog())
@@ -116,7 +143,9 @@ def merge_duplicate_datasets(spark: SparkSession, folder: str) -> DataFrame:
 
 
 MERGED_DATASETS_SQL = f"""
-SELECT canonical_id AS id, first(dataset_accession ORDER BY d.id) AS dataset_accession,
+SELECT canonical_id AS id,
+       first(dataset_accession ORDER BY coalesce(dataset_accession, '') IN ('', '-'), d.id)
+           AS dataset_accession,
        first(dataset_title ORDER BY coalesce(dataset_title, '') IN ('', '-'), d.id)
            AS dataset_title,
        first(dataset_description ORDER BY coalesce(dataset_description, '') IN ('', '-'), d.id)

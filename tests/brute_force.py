@@ -62,6 +62,11 @@ class Tables:
             self._tables[name] = table.sort_by(table.column_names[0]).to_pylist()
         return self._tables[name]
 
+    def replacing(self, **tables):
+        other = Tables(self._folder)
+        other._tables = self._tables | tables
+        return other
+
     def values(self, table, column):
         return {row[column] for row in self[table]} - {None}
 
@@ -119,7 +124,7 @@ class Tables:
                 records = json.loads(reply["body"])["results"]["documents"]
             except (TypeError, ValueError, KeyError):
                 continue
-            for record in records:
+            for record in (element if isinstance(element, dict) else {} for element in records):
                 texts = [record.get(f, "-") for f in ("datasetname", "description", "ldplink")]
                 yield reply, record, tuple(texts)
 
@@ -347,6 +352,70 @@ def ensure_datasets(tables):
         yield number, accession, *(tables.annotation(accession) or [""] * 3), home
 
 
+def ingest_with_fetch(tables):
+    names = ["id", "dataset_accession", *DATASET_TEXTS, "repository_fk"]
+    datasets = {r["dataset_accession"]: (*cells(r, names), "known") for r in tables["dataset"][::-1]}
+    for row in ensure_datasets(tables):
+        outcome = "annotated" if row[4] else "failed"
+        datasets[row[1]] = *row, outcome if row[1][:3] in ("GSE", "GDS") else "not_archive"
+    for number, row in enumerate(tables.accepted, tables.next_id("canned_analysis")):
+        dataset = datasets[row["dataset_accession"]]
+        yield row["row_id"], number, *dataset, len(terms_of(row["metadata"]))
+
+
+def resync_archive_datasets(tables):
+    stored = grouped(tables["dataset"], lambda row: row["dataset_accession"])
+    for accession in tables.values("submission", "dataset_accession") | (stored.keys() - {None}):
+        if accession[:3] in ("GSE", "GDS"):
+            texts = [text or None for text in tables.annotation(accession) or [None] * 3]
+            given = {name: text for name, text in zip(DATASET_TEXTS, texts, strict=True) if text}
+            updated = sum(row | given != row for row in stored[accession])
+            yield accession, bool(given), *texts, len(stored[accession]), updated
+
+
+def accepted_file_rows(tables):
+    loaded = {path for path, status, *_ in ingest_analysis_files(tables) if status == "loaded"}
+    for path, number, *values in ingest_new_files(tables):
+        if path in loaded:
+            row = dict(zip(ANALYSIS_COLUMNS, values, strict=True))
+            yield {"source_file": path, "row_id": number, **row}
+
+
+def built_tables(tables):
+    """The rows of a catalog built from the raw files, but for its randomly drawn calendars."""
+    built = {
+        "tool": load_tools(tables),
+        "repository": load_repositories(tables),
+        "dataset": load_datasets(tables),
+        "script": load_scripts(tables),
+        "processed_dataset": list(load_processed_datasets(tables)),
+    }
+
+    def keyed(table, name):
+        rows = sorted((row for row in built[table] if row[0] is not None), key=lambda row: row[0])
+        return [{"id": row[0], name: row[1]} for row in rows]
+
+    fresh = tables.replacing(
+        tool=keyed("tool", "tool_name"),
+        repository=keyed("repository", "repository_name"),
+        dataset=keyed("dataset", "dataset_accession"),
+        term=[],
+        canned_analysis=[],
+    )
+    fresh = fresh.replacing(submission=list(accepted_file_rows(fresh)))
+    tools = {(tool["tool_name"] or "").lower(): tool["id"] for tool in fresh["tool"][::-1]}
+    terms = sorted({name for row in fresh.accepted for name in terms_of(row["metadata"])})
+    return built | {
+        "dataset": built["dataset"] + [(*row, None) for row in ensure_datasets(fresh)],
+        "term": [(number, name, "") for number, name in enumerate(terms, 1)],
+        "canned_analysis": [
+            (*keys[1:3], tools[row["tool_name"].lower()], *cells(row, ANALYSIS_COLUMNS[2:6]))
+            for keys, row in zip(ingest_with_fetch(fresh), fresh.accepted, strict=True)
+        ],
+        "canned_analysis_metadata": list(normalize_metadata(fresh)),
+    }
+
+
 def normalize_metadata(tables):
     named = [term for term in reversed(tables["term"]) if term["term_name"] is not None]
     ids = {term["term_name"].lower(): term["id"] for term in named}
@@ -424,7 +493,7 @@ def load_featured(tables):
 
 
 def unreadable_cells(tables):
-    for path, _, rows in tables.files("tsv_file", ".*"):
+    for path, _, rows in tables.files("tsv_file", "(datasets|featured|processed)/.*"):
         for number, row in enumerate(rows, 1):
             for name, text in row.items():
                 parse = {"fk": read.whole, "count": read.whole, "day": read.day}

@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from shelfmark.schemas import CONTENT_TABLES
 from shelfmark.sources.tsv import tsv_sheets
 from shelfmark.sources.workbooks import workbook_sheets
 
@@ -58,6 +59,26 @@ def assert_matches_sql(result, folder, sql):
     assert_same_rows(result, expected.fetchall())
 
 
+def assert_inventory(result, built):
+    """An inventory counts exactly the `built` tables, and calendars drawn from them."""
+    titled = {row[0] for row in built["dataset"] if row[2] is not None}
+    ids, datasets, tools = ({row[n] for row in built["canned_analysis"]} for n in range(3))
+    tables = built | {
+        "featured_analysis": [(key, "day") for key in sorted(ids)[:1_500]],
+        "featured_dataset": [(key, "day") for key in sorted(datasets & titled)[:1_500]],
+        "featured_tool": [(key, "start", "end") for key in tools] * 50,
+    }
+    expected = []
+    for table, rows in tables.items():
+        for place, name in enumerate(CONTENT_TABLES[table].names):
+            filled = [row[place] for row in rows if row[place] is not None]
+            distinct = len(set(filled)) if name == "id" or name.endswith("_fk") else None
+            parents = {row[0] for row in tables[name[:-3]]} if name.endswith("_fk") else None
+            dangling = None if parents is None else sum(key not in parents for key in filled)
+            expected.append((table, name, len(rows), len(filled), distinct, dangling))
+    assert_same_rows(result, expected)
+
+
 def local(path):
     return Path(str(path).removeprefix("file:"))
 

@@ -7,7 +7,9 @@ import pytest
 from shelfmark.cli import main
 from shelfmark.storage.database import embedded_database
 from tests.handmade import PAGES, TEXT_FILES, WORKBOOKS
-from tests.helpers import exported_lines, write_files
+from tests.helpers import exported_lines, local, write_files
+
+OFFLINE = ("--in-flight", 0)
 
 
 @pytest.fixture
@@ -22,19 +24,30 @@ def run(spark, tmp_path, capsys):
 def test_from_an_input_folder_to_a_featured_analysis(run, tmp_path):
     inputs = write_files(tmp_path / "input", WORKBOOKS | TEXT_FILES)
     assert "ran: load_tools\n" in run("rebuild", inputs, "--target", "load_tools")
-    assert "exports:" in run("stage", inputs, "june")
+    assert "exports:" in run("stage", inputs, "june", *OFFLINE)
     assert "No batch july" in run("publish", "july", status=1)
     run("publish", "june")
     assert "2020-01-02" in run("refresh-featured", tmp_path / "calendars", "--start", "2020-01-01")
 
     tables = "featured_analysis JOIN canned_analysis ON id = canned_analysis_fk"
     run("sql", f"SELECT count(*) AS n FROM {tables}", "--output", tmp_path / "result")
-    assert exported_lines(tmp_path / "result") == ({("n",)}, [["121"]])
+    assert exported_lines(tmp_path / "result") == ({("n",)}, [["122"]])
+
+
+def test_a_refused_review_leaves_no_files_and_a_watch_then_ingests(run, tmp_path, monkeypatch):
+    inputs = write_files(tmp_path / "input", WORKBOOKS)
+    assert "dangling_rows" in run("build", inputs, tmp_path / "calendars", *OFFLINE)
+    write_files(inputs, TEXT_FILES)
+    monkeypatch.setattr("builtins.input", lambda question: "no")
+    exports = run("review", inputs, "june", *OFFLINE).splitlines()[0].removeprefix("exports: ")
+    assert not local(exports).parent.exists() and local(exports).parent.parent.exists()
+    run("watch", inputs, *OFFLINE)
+    assert "|122|" in run("sql", "SELECT count(*) AS n FROM canned_analysis")
 
 
 def test_one_commands_export_is_the_next_ones_input(run, tmp_path):
     inputs = write_files(tmp_path / "input", {"analyses/a": "dataset_accession\nGSE1\nGSE1\nX\n"})
-    run("list-datasets", inputs, "--output", f"{inputs}/datasets/submitted-datasets.txt")
+    run("list-datasets", inputs, *OFFLINE, "--output", f"{inputs}/datasets/submitted-datasets.txt")
     run("merge-datasets", inputs, "--output", f"{inputs}/datasets/datasets.txt")
     run("rebuild", inputs)
     run("sql", "SELECT dataset_accession FROM dataset", "--output", tmp_path / "result")
@@ -43,13 +56,13 @@ def test_one_commands_export_is_the_next_ones_input(run, tmp_path):
 
 def test_appending_commands_fill_their_tables(run, tmp_path):
     inputs = write_files(tmp_path / "input", TEXT_FILES)
-    for command in ("load-processed", "load-featured", "watch"):
+    for command in ("load-processed", "load-featured", "receive"):
         run(command, inputs)
     run("compact", "featured_tool")
     tables = ["processed_dataset", "featured_tool", "received_analysis"]
     counts = ", ".join(f"(SELECT count(*) FROM {table}) AS {table}" for table in tables)
     run("sql", f"SELECT {counts}", "--output", tmp_path / "result")
-    assert exported_lines(tmp_path / "result")[1] == [["3", "4", "134"]]
+    assert exported_lines(tmp_path / "result")[1] == [["3", "4", "135"]]
 
 
 def test_service_commands_call_the_given_address(run, tmp_path):

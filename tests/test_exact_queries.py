@@ -38,6 +38,7 @@ STATED_IN_SQL = {
     repairs.merge_duplicate_datasets: repairs.MERGED_DATASETS_SQL,
     repairs.merge_duplicate_terms: repairs.MERGED_METADATA_SQL,
     repairs.orphan_keys: repairs.ORPHAN_KEYS_SQL,
+    repairs.quarantine_orphans: repairs.QUARANTINED_ROWS_SQL,
     repairs.remove_reloaded_analyses: repairs.RELOADED_ANALYSES_SQL,
     repairs.resolve_duplicate_datasets: repairs.DATASET_GROUPS_SQL,
     repairs.unused_catalog_rows: repairs.UNUSED_ROWS_SQL,
@@ -64,6 +65,7 @@ WORKED_OUT_BY_HAND = [
     datasets.datasets_from_analyses,
     datasets.fetch_missing_accessions,
     datasets.rekey_after_reload,
+    datasets.resync_archive_datasets,
     datasets.summary_items,
     datasets.upsert_portal_datasets,
     dimensions.build_repositories,
@@ -73,6 +75,7 @@ WORKED_OUT_BY_HAND = [
     dimensions.tool_reload_changes,
     dimensions.unreadable_cells,
     ingests.ensure_datasets,
+    ingests.ingest_with_fetch,
     ingests.normalize_metadata,
     insights.related_dataset_hops,
     submissions.ascii_loss_report,

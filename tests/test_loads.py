@@ -9,6 +9,9 @@ from shelfmark.plans import (
     calendar_files,
     dataset_updates,
     datasets,
+    inference,
+    ingest,
+    input_quality,
     loading,
     rebuild,
     repairs,
@@ -17,11 +20,25 @@ from shelfmark.plans import (
     tools,
 )
 from shelfmark.queries.dimensions import scan_with_inferred_types
+from shelfmark.queries.snapshot import Snapshot
 from shelfmark.sources import files
+from shelfmark.sources.remote import Service
 from shelfmark.storage.catalog import Catalog
 from tests import brute_force
 from tests.handmade import TEXT_FILES, WORKBOOKS
-from tests.helpers import assert_same_rows, bag, exported_lines, local, text_sheets, write_files
+from tests.helpers import (
+    assert_inventory,
+    assert_same_rows,
+    bag,
+    exported_lines,
+    frame,
+    local,
+    search_reply,
+    summary_reply,
+    text_sheets,
+    tsv,
+    write_files,
+)
 
 
 @pytest.fixture(scope="module")
@@ -77,28 +94,74 @@ def test_calendar_files_go_to_the_table_named_after_them(spark, handmade, catalo
         calendar_files.load_featured(catalog, text_sheets(spark, {"tool.txt": "id\n1\n"}))
 
 
-def test_inferred_tables_get_distinct_plain_column_names(spark, empty_catalog):
-    sheets = text_sheets(spark, {"f": "Path\ta.b\tA b\t`\nx\t1\t2.5\ttrue\n"})
-    loading.load_with_inferred_types(empty_catalog, "any", sheets)
-    stored = empty_catalog.read("any")
-    assert stored.columns == ["path", "row_no", "path_", "a_b", "a_b_", "column"]
-    assert stored.schema["a_b_"].metadata == {"comment": "A b"}
-    assert_same_rows(stored, [("f", 1, "x", 1, 2.5, True)])
+def test_undeclared_columns_of_processed_files_are_passed_through(spark, catalog):
+    deliveries = {"a": tsv(["path", "n.b"], "12"), "b": tsv(["Path", "", "path", "path"], "3456")}
+    for path, text in deliveries.items():
+        loading.load_processed_datasets(catalog, text_sheets(spark, {path: text}))
+    stored = catalog.read("processed_dataset")
+    assert stored.columns[4:] == ["n.b", "path", "Path_", "column #2", "path #4"]
+    expected = [("2", "1", None, None, None), (None, "5", "3", "4", "6")]
+    assert_same_rows([row[4:] for row in stored.collect()], expected)
+
+
+def test_each_folders_own_types_decide_which_cells_are_unreadable(spark):
+    text = tsv(["script_fk", "day", "sample_count"], ["7.5", "soon", "2017-01-01"])
+    sheets = text_sheets(spark, {f"{top}/a": text for top in ("featured", "processed", "analyses")})
+    expected = [("featured/a", "script_fk"), ("featured/a", "day"), ("processed/a", "sample_count")]
+    assert_same_rows(input_quality.unreadable_cells(sheets).select("path", "column_name"), expected)
+
+
+def test_each_layout_becomes_a_typed_table_and_no_cell_is_lost(spark, empty_catalog):
+    header, ids = ["Path", "code", "code", "", "n"], [str(10**19 + n) for n in range(10)]
+    texts = {
+        "wide": tsv(header, *[["x", "007", key, "2.5", "1"] for key in ids]),
+        "part": tsv(["n"], ["many", "beyond"]),
+        "other": tsv(["n", "flag"], ["one", "true"]),
+    }
+    tables = inference.load_with_inferred_types(empty_catalog, "any", text_sheets(spark, texts))
+    wide, other = map(empty_catalog.read, tables)
+    assert wide.columns == ["path", "row_no", "path_", "n", "code", "code_3", "column_4"]
+    assert wide.schema["path_"].metadata == {"comment": "Path"}
+    rows = [("wide", n, "x", 1, "007", key, 2.5) for n, key in enumerate(ids, 1)]
+    assert_same_rows(wide, [*rows, ("part", 1, *[None] * 5)])
+    assert_same_rows(other, [("other", 1, "one", True)])
+    misfits = [("any_1", "part", 1, "n", "many"), ("any_1", "part", 1, None, "beyond")]
+    assert_same_rows(empty_catalog.read("any_misfit"), misfits)
+
+
+def test_inferred_tables_account_for_every_cell(spark, folder, tables):
+    columns = scan_with_inferred_types(spark, folder).where("column_name NOT IN ('path', 'row_no')")
+    kept = columns.where("table_name <> 'input_misfit' OR column_name = 'text'").collect()
+    rows = tables.file_rows("tsv_file", ".*") + tables.file_rows("workbook", ".*")
+    cells = sum(cell is not None for row in rows for cell in row.values())
+    assert sum(column.filled_rows for column in kept) == cells
+
+
+def test_keys_and_days_are_typed_despite_some_bad_cells(spark, large_folder):
+    columns = scan_with_inferred_types(spark, large_folder).collect()
+    assert {row.data_type for row in columns if row.column_name.endswith("_fk")} == {"bigint"}
+    assert {row.data_type for row in columns if row.column_name.endswith("day")} == {"date"}
+
+
+def test_a_whole_build_resumes_and_keeps_analyses_on_their_datasets(
+    handmade, empty_catalog, plain, tmp_path, monkeypatch
+):
+    def build(files):
+        root, exports = write_files(tmp_path / "input", files), str(tmp_path / "calendars")
+        return rebuild.build_whole_catalog(empty_catalog, root, handmade["lookup_reply"], exports)
 
+    def accessions():
+        return bag(ingest.ingested_analyses(empty_catalog).select("id", "dataset_accession"))
 
-def test_inferred_types_lose_no_cell(spark, folder, tables):
-    stored = scan_with_inferred_types(spark, folder)
-    readers = {"bigint": brute_force.read.whole, "double": float, "date": brute_force.read.day}
-    columns = [
-        (field.metadata["comment"], readers.get(field.dataType.simpleString(), str))
-        for field in stored.schema[2:]
-    ]
-    expected = [
-        (path, number, *[row.get(header) and parse(row[header]) for header, parse in columns])
-        for path, _, rows in tables.files("tsv_file", ".*") + tables.files("workbook", ".*")
-        for number, row in enumerate(rows, 1)
-    ]
-    assert_same_rows(stored, expected)
+    with monkeypatch.context() as crash, pytest.raises(ZeroDivisionError):
+        crash.setattr(rebuild, "refresh_featured", lambda *_: 1 / 0)
+        build(WORKBOOKS | TEXT_FILES)
+    assert_inventory(build({}), brute_force.built_tables(plain))
+    before = accessions()
+    counts = build({"datasets/A/datasets.txt": tsv(["dataset_accession"], ["listed first"])})
+    assert accessions() == before
+    assert counts.where("column_name = 'dataset_fk' AND dangling_rows > 0").isEmpty()
+    assert empty_catalog.read("dataset").where("dataset_accession = 'listed first'").count() == 1
 
 
 def test_rebuild_resumes_and_redoes_only_what_changed(spark, tmp_path, monkeypatch):
@@ -159,6 +222,50 @@ def test_backfill_changes_only_the_texts_of_the_rows_it_returns(handmade, catalo
     assert_same_rows(catalog.read("dataset"), expected)
 
 
+def test_a_resync_asks_afresh_once_per_run_and_erases_nothing(spark, handmade, catalog, tmp_path):
+    calls = spark.sparkContext.accumulator(0)
+    submitted = frame(spark, "source_file string, dataset_accession string", ["fX", ("f", "GSE0")])
+
+    def resync(run, title):
+        def archive(request):
+            calls.add(1)
+            bodies = {"search": search_reply(7), "summary": summary_reply(title=title)}
+            return None if request["request_key"] == "GDS9" else bodies[request["endpoint"]]
+
+        calls.value, exports = 0, str(tmp_path / title)
+        dataset_updates.resync_archive_datasets(catalog, run, submitted, Service(archive), exports)
+        return calls.value, [row[2:4] for row in sorted(catalog.read("dataset").collect())]
+
+    before = [row[2:4] for row in sorted(handmade["dataset"].collect())]
+    for run, title, asked, stored in [("may", "A", 6, "A"), ("may", "B", 0, "A"), ("june", "C", 6, "C")]:
+        texts = [(stored, row[1]) if n in (0, 1, 3, 8) else row for n, row in enumerate(before)]
+        assert resync(run, title) == (asked, texts)
+    listed = exported_lines(next((tmp_path / "C").iterdir()))[1]
+    assert sorted(line[:3] for line in listed) == [["f", "GSE0", "C"], ["f", "X", ""]]
+
+
+def test_a_quarantine_keeps_every_row_and_leaves_no_orphan(handmade, catalog):
+    assert not repairs.quarantine_orphans(catalog).isEmpty()
+    for table in ("canned_analysis", "canned_analysis_metadata"):
+        moved = catalog.read(f"quarantined_{table}").dropna(subset="reason").drop("reason")
+        assert_same_rows(catalog.read(table).union(moved), handmade[table])
+    assert_same_rows(catalog.read("dataset").select("id"), handmade["dataset"].select("id"))
+    revision = catalog.revision("dataset")
+    assert repairs.orphan_keys(catalog).isEmpty() and repairs.quarantine_orphans(catalog).isEmpty()
+    assert catalog.revision("dataset") == revision
+
+
+def test_no_ingest_creates_a_merged_accession_again(spark, large_folder):
+    data = Snapshot(spark, large_folder)
+    catalog = data.catalog()
+    repairs.merge_duplicate_datasets(catalog)
+    vanished = data["dataset"].join(catalog.read("dataset"), "dataset_accession", "left_anti")
+    submitted = vanished.select("dataset_accession").where("dataset_accession NOT IN ('', '-')")
+    created, keyed = ingest.ensure_datasets(catalog, submitted, data["lookup_reply"])
+    stored = keyed.join(catalog.read("dataset").selectExpr("id AS dataset_fk"), "dataset_fk")
+    assert created.isEmpty() and stored.count() == submitted.count() > 0
+
+
 def test_rekeyed_analyses_keep_their_accession(handmade, catalog):
     tables = "canned_analysis a JOIN dataset d ON d.id = dataset_fk"
     query = f"SELECT a.id, dataset_accession FROM {tables}"
