@@ -11,15 +11,15 @@ _NEUTRAL_SIGHTINGS = 20
 
 
 def significant_associations(
-    sightings: DataFrame, shares: DataFrame, min_deviations: float, min_excess: float
+    counts: DataFrame, shares: DataFrame, min_deviations: float, min_excess: float
 ) -> DataFrame:
     """The pairs of `cue` and `outcome` that are seen together clearly more often than expected.
 
-    `shares` holds each outcome's overall `share`. A pair's `excess` is how much likelier than that
-    the outcome is beside the cue. It must reach `min_excess`, and lie `min_deviations` standard
-    deviations above chance. A cue's excesses sum to less than 1, so the result is always sparse.
+    `counts` says how often each pair was seen `together`, and `shares` holds each outcome's overall
+    `share`. A pair's `excess` is how much likelier than that the outcome is beside the cue. It must
+    reach `min_excess`, and lie `min_deviations` standard deviations above chance.
     """
-    counts = materialize(sightings.groupBy("cue", "outcome").agg(F.count("*").alias("together")))
+    counts = materialize(counts)
     totals = counts.groupBy("cue").agg(F.sum("together").alias("total"))
     share, total = F.col("share"), F.col("total")
     surplus = F.col("together") - total * share

@@ -5,18 +5,22 @@ than its links. Loops materialize their state, which keeps plans short and survi
 """
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.operators.joins import lookup, matching
+from shelfmark.operators.joins import lookup, matching, unmatched
 from shelfmark.operators.selection import stack
-from shelfmark.runtime import materialize, materialize_as_table, measure
+from shelfmark.runtime import materialize, materialize_as_table, measure, shared_folder
+from shelfmark.storage.folders import OwnFolder
 
 _LINKS_PER_MERGE = 2_000_000
 _LEVELS_PER_UNION = 32
+# Up to this many keys are collected, to be pushed into a scan as a filter.
+_FEW_KEYS = 1_000
 
 
 def connected_components(members: DataFrame) -> DataFrame:
@@ -35,15 +39,18 @@ def linked_components(links: DataFrame) -> DataFrame:
     Each task merges a bounded share of the links. Between such passes come the large-star and
     small-star steps of Kiveris et al. (SoCC 2014), so a chain needs about log(length) passes.
     """
-    links = links.toDF("high", "low")
+    spark, is_proper = links.sparkSession, F.col("high") > F.col("low")
+    proper = measure(links.toDF("high", "low").where(is_proper).distinct())
     while True:
-        proper = measure(links.where(F.col("high") > F.col("low")).distinct())
         tasks = proper.row_count // _LINKS_PER_MERGE + 1
         merged = proper.rows.coalesce(tasks).mapInArrow(_merge_within_task, "high long, low long")
-        links = materialize_as_table(merged)
-        if tasks == 1 or _all_stars(links):
-            return links.toDF("node", "component")
-        links = _small_star(_large_star(links))
+        folder = OwnFolder(spark, shared_folder(spark), "links")
+        merged.write.parquet(f"{folder.path}/stars")
+        stars = spark.read.schema(merged.schema).parquet(f"{folder.path}/stars")
+        if tasks == 1 or _all_stars(stars):
+            return stars.toDF("node", "component")
+        proper = measure(_small_star(_large_star(stars)).where(is_proper).distinct())
+        folder.remove()
 
 
 def _large_star(links: DataFrame) -> DataFrame:
@@ -98,25 +105,61 @@ def hops_from(start: DataFrame, members: DataFrame) -> DataFrame:
 
     Takes start `node`s and rows of `node` and `group`. Returns each reachable `node` with its
     fewest `hops` and `via`, its lowest neighbour with one hop fewer.
+
+    The ties are stored sorted by node and by group, so a hop from a few nodes reads only the row
+    groups that hold them. Wider hops scan the ties, from which visited nodes are dropped whenever
+    they have come to make up half.
     """
     shared = members.groupBy("group").agg((F.min("node") < F.max("node")).alias("ties"))
-    ties = materialize(matching(members, shared.where("ties"), "group").distinct())
-    frontier = measure(start.select("node", F.lit(None).cast("long").alias("via")))
-    previous = frontier
-    levels, hops = [], 0
+    by_node, by_group = _sorted_copies(matching(members, shared.where("ties"), "group").distinct())
+    frontier = previous = _hold(start.select("node", F.lit(None).cast("long").alias("via")))
+    levels, hops, visited, stored = [], 0, 0, by_node.select("node").distinct().count()
     while True:
+        if frontier.keys is None and 2 * visited > stored:
+            by_node, by_group = _sorted_copies(unmatched(by_node, stack(levels), "node"))
+            visited, stored = 0, stored - visited
         levels.append(frontier.rows.select("node", F.lit(hops).alias("hops"), "via"))
-        if frontier.row_count == 0:
+        if frontier.size == 0:
             return stack(levels)
         if len(levels) == _LEVELS_PER_UNION:
             levels = [materialize(stack(levels).hint("rebalance"))]
-        touched = matching(ties, frontier.join_side, "node")
-        entered = measure(touched.groupBy("group").agg(F.min("node").alias("via")))
-        reached = lookup(ties, entered.join_side, "group", "inner").select("node", "via")
+        entered = _hold(frontier.ties_in(by_node).groupBy("group").agg(F.min("node").alias("via")))
+        reached = lookup(entered.near(by_group), entered.rows, "group", "inner")
         # A neighbour of the frontier is new unless it is in one of the last two levels.
         seen = stack([frontier.rows, previous.rows]).select("node")
-        ways = stack([reached, seen]).groupBy("node")
+        ways = stack([reached.select("node", "via"), seen]).groupBy("node")
         via = F.when(F.every(F.col("via").isNotNull()), F.min("via"))
-        new = ways.agg(via.alias("via")).dropna()
-        previous, frontier = frontier, measure(new)
-        hops += 1
+        previous, frontier = frontier, _hold(ways.agg(via.alias("via")).dropna())
+        hops, visited = hops + 1, visited + previous.size
+
+
+class _Held(NamedTuple):
+    """Computed rows and their number; if they are few, also the `keys` in their first column."""
+
+    rows: DataFrame
+    size: int
+    keys: list | None
+
+    def near(self, ties: DataFrame) -> DataFrame:
+        """At least the ties with one of the keys."""
+        return ties if self.keys is None else ties.where(ties[self.rows.columns[0]].isin(self.keys))
+
+    def ties_in(self, ties: DataFrame) -> DataFrame:
+        """Exactly the ties with one of the keys."""
+        key = self.rows.columns[0]
+        return matching(ties, self.rows, key) if self.keys is None else self.near(ties)
+
+
+def _hold(rows: DataFrame) -> _Held:
+    """Few rows become part of the plan, which needs no checkpoint; more are stored."""
+    first = rows.limit(_FEW_KEYS + 1).toArrow()
+    if len(first) > _FEW_KEYS:
+        stored = materialize_as_table(rows)
+        return _Held(stored, stored.count(), None)
+    local = rows.sparkSession.createDataFrame(first, rows.schema)
+    return _Held(local, len(first), first.column(0).to_pylist())
+
+
+def _sorted_copies(ties: DataFrame) -> tuple[DataFrame, DataFrame]:
+    by_node = materialize_as_table(ties.orderBy("node", "group"))
+    return by_node, materialize_as_table(by_node.orderBy("group", "node"))

@@ -27,49 +27,74 @@ def most_similar(members: DataFrame, limit: int, narrow_group: int = NARROW_GROU
     distinct = materialize(members.distinct())
     sizes = distinct.groupBy("item").agg(F.count("*").alias("size"))
     wide = measure(distinct.groupBy("group").count().where(F.col("count") > narrow_group))
-    overlaps = _narrow_overlaps(unmatched(distinct, wide.join_side, "group"))
+    counted = _narrow_overlaps(unmatched(distinct, wide.join_side, "group"))
     if wide.row_count:
         wide_members = matching(distinct, wide.join_side, "group")
-        overlaps = _with_wide_groups(overlaps, wide_members, sizes, limit)
-    sized = lookup(lookup(overlaps, sizes, "item"), sizes.toDF("partner", "other_size"), "partner")
+        counted = _with_wide_groups(counted, wide_members, sizes, limit, narrow_group)
+    sized = lookup(lookup(counted, sizes, "item"), sizes.toDF("partner", "other_size"), "partner")
     either = F.col("size") + F.col("other_size") - F.col("shared")
     scored = sized.withColumn("similarity", F.col("shared") / either)
     best = top_per_group(scored, ["item"], [F.desc("similarity"), "partner"], limit)
     return best.select("item", "rank", "partner", "shared", "similarity")
 
 
+def overlaps(members: DataFrame, narrow_group: int = NARROW_GROUP) -> DataFrame:
+    """Every `item` and other `partner` with the groups that they have `shared`, from distinct rows.
+
+    Tasks multiply blocks of the group-by-item matrix, so no row is made per group and pair.
+    """
+    wide = measure(members.groupBy("group").count().where(F.col("count") > narrow_group))
+    parts = [_narrow_overlaps(unmatched(members, wide.join_side, "group"))]
+    if wide.row_count:
+        parts.append(_tiled_overlaps(matching(members, wide.join_side, "group"), narrow_group))
+    return stack(parts).groupBy("item", "partner").agg(F.sum("shared").alias("shared"))
+
+
 def _narrow_overlaps(members: DataFrame) -> DataFrame:
-    """Tasks multiply blocks of the group-by-item matrix, so no row is made per group and pair."""
     baskets = members.groupBy("group").agg(F.collect_list("item").alias("items"))
-    return (
-        baskets.where(F.size("items") > 1)
-        .select("items")
-        .mapInArrow(_block_products, "item long, partner long, shared long")
-        .groupBy("item", "partner")
-        .agg(F.sum("shared").alias("shared"))
-    )
+    return _multiply(baskets.where(F.size("items") > 1).withColumn("partners", F.col("items")))
+
+
+def _tiled_overlaps(members: DataFrame, tile_items: int) -> DataFrame:
+    """Deal the items into tiles. Sorting brings together the groups that span the same two."""
+    tiles = members.select("item").distinct().count() // tile_items + 1
+    tile = F.pmod(F.xxhash64("item"), F.lit(tiles)).alias("tile")
+    baskets = materialize(members.groupBy("group", tile).agg(F.collect_list("item").alias("items")))
+    spans = lookup(baskets, baskets.toDF("group", "other_tile", "partners"), "group", "inner")
+    return _multiply(spans.orderBy("tile", "other_tile", "group"))
+
+
+def _multiply(baskets: DataFrame) -> DataFrame:
+    blocks = baskets.select("items", "partners")
+    products = blocks.mapInArrow(_block_products, "item long, partner long, shared long")
+    return products.groupBy("item", "partner").agg(F.sum("shared").alias("shared"))
 
 
 def _block_products(blocks: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each block's overlaps. A block whose matrix would be too large is halved first."""
+    """Each block's overlaps. A block whose matrices would be too large is halved first."""
     for block in blocks:
-        baskets = block["items"]
-        items, columns = np.unique(baskets.flatten().to_numpy(), return_inverse=True)
-        if len(baskets) > 1 and len(items) * max(len(items), len(baskets)) > _MATRIX_CELLS:
+        items, partners = (np.unique(side.flatten().to_numpy()) for side in block.columns)
+        widest = max(len(items), len(partners))
+        if len(block) > 1 and widest * max(widest, len(block)) > _MATRIX_CELLS:
             yield from _block_products([block[: len(block) // 2], block[len(block) // 2 :]])
             continue
-        matrix = np.zeros((len(baskets), len(items)), np.float32)
-        matrix[np.repeat(np.arange(len(baskets)), baskets.value_lengths()), columns] = 1
-        shared = (matrix.T @ matrix).astype(np.int64)
-        np.fill_diagonal(shared, 0)
+        product = _matrix(block["items"], items).T @ _matrix(block["partners"], partners)
+        shared = product.astype(np.int64) * (items[:, None] != partners)
         item, partner = shared.nonzero()
         yield pa.record_batch(
-            {"item": items[item], "partner": items[partner], "shared": shared[item, partner]}
+            {"item": items[item], "partner": partners[partner], "shared": shared[item, partner]}
         )
 
 
+def _matrix(baskets: pa.ListArray, items: np.ndarray) -> np.ndarray:
+    matrix = np.zeros((len(baskets), len(items)), np.float32)
+    rows = np.repeat(np.arange(len(baskets)), baskets.value_lengths())
+    matrix[rows, np.searchsorted(items, baskets.flatten().to_numpy())] = 1
+    return matrix
+
+
 def _with_wide_groups(
-    overlaps: DataFrame, members: DataFrame, sizes: DataFrame, limit: int
+    narrow: DataFrame, members: DataFrame, sizes: DataFrame, limit: int, narrow_group: int
 ) -> DataFrame:
     """Add what the wide groups contribute, without pairing their items.
 
@@ -77,20 +102,20 @@ def _with_wide_groups(
     Short of a narrow overlap, only a class's smallest items can be among anyone's best partners:
     each of the others is beaten by all of those. So they stand in for the class.
     """
-    signature = set_digest(row_digest("group")).alias("class")
-    classes = materialize(members.groupBy("item").agg(signature))
-    places = materialize(lookup(members, classes, "item").select("class", "group").distinct())
-    class_overlaps = materialize(
-        lookup(places, places.toDF("other_class", "group"), "group", "inner")
-        .groupBy("class", "other_class")
-        .agg(F.count("*").alias("wide_shared"))
+    signed = members.groupBy("item").agg(set_digest(row_digest("group")).alias("signature"))
+    names = signed.groupBy("signature").agg(F.min("item").alias("class"))
+    classes = materialize(lookup(signed, names, "signature").drop("signature"))
+    places = materialize(matching(members, classes.select("class").distinct().toDF("item"), "item"))
+    with_itself = places.groupBy("item", F.col("item").alias("partner")).count()
+    class_overlaps = materialize(overlaps(places, narrow_group).union(with_itself)).toDF(
+        "class", "other_class", "wide_shared"
     )
     smallest = top_per_group(classes.join(sizes, "item"), ["class"], ["size", "item"], limit + 1)
     stand_ins = smallest.select("class", "item").toDF("other_class", "partner")
     offered = lookup(class_overlaps, stand_ins, "other_class", "inner")
     candidates = lookup(classes, offered, "class", "inner").select("item", "partner")
     pairs = (
-        stack([overlaps, candidates.where(F.col("item") != F.col("partner"))])
+        stack([narrow, candidates.where(F.col("item") != F.col("partner"))])
         .groupBy("item", "partner")
         .agg(F.max("shared").alias("shared"))
     )

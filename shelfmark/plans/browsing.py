@@ -16,9 +16,6 @@ from shelfmark.storage.catalog import Catalog
 
 Pair = tuple[str, str]
 
-# The keywords found in a text are kept as the bits of one number.
-MAX_KEYWORDS = 63
-
 
 def analysis_documents(catalog: Catalog) -> DataFrame:
     """Each analysis as one record with its tool, dataset, repository and `name=value` metadata."""
@@ -93,12 +90,13 @@ def search_by_keywords(catalog: Catalog, keywords: Sequence[str]) -> DataFrame:
     matches are shuffled. The result counts the keywords found in each of the three places.
     """
     words = sorted({keyword.lower() for keyword in keywords})
-    if not 0 < len(words) <= MAX_KEYWORDS or not all(re.fullmatch("[a-z0-9]+", w) for w in words):
-        raise RejectedInput(f"Give 1 to {MAX_KEYWORDS} keywords of ASCII letters and digits.")
+    if not words or not all(re.fullmatch("[a-z0-9]+", word) for word in words):
+        raise RejectedInput("Give one or more keywords of ASCII letters and digits.")
 
     def found_in(*texts: str) -> Column:
         text = F.concat_ws(" ", *texts)
-        return sum(has_word(text, word).cast("long") * (1 << bit) for bit, word in enumerate(words))
+        marks = [F.when(has_word(text, word), word).otherwise("") for word in words]
+        return F.array_remove(F.array(marks), "")
 
     analyses = catalog.read("canned_analysis").withColumn(
         "in_analysis", found_in("canned_analysis_title", "canned_analysis_description")
@@ -108,18 +106,17 @@ def search_by_keywords(catalog: Catalog, keywords: Sequence[str]) -> DataFrame:
     )
     metadata = (
         catalog.read("canned_analysis_metadata")
-        .where(found_in("value") != 0)
+        .withColumn("word", F.explode(found_in("value")))
         .groupBy(F.col("canned_analysis_fk").alias("id"))
-        .agg(F.bit_or(found_in("value")).alias("in_metadata"))
+        .agg(F.collect_set("word").alias("in_metadata"))
     )
-    places = ["in_analysis", "in_dataset", "in_metadata"]
-    anywhere = F.col("in_analysis").bitwiseOR(F.col("in_dataset")).bitwiseOR(F.col("in_metadata"))
+    places = {at: F.coalesce(at, F.array()) for at in ("in_analysis", "in_dataset", "in_metadata")}
     return (
         follow(analyses, "dataset_fk", datasets, "in_dataset")
         .join(metadata, "id", "left")
-        .fillna(0, subset=places)
-        .where(F.bit_count(anywhere) == len(words))
-        .select("id", "canned_analysis_title", *[F.bit_count(at).alias(at) for at in places])
+        .withColumns(places)
+        .where(F.size(F.array_distinct(F.concat(*places))) == len(words))
+        .select("id", "canned_analysis_title", *[F.size(at).alias(at) for at in places])
     )
 
 

@@ -19,8 +19,6 @@ from shelfmark.runtime import materialize, measure
 from shelfmark.schemas import PLACEHOLDERS
 from shelfmark.storage.catalog import Catalog
 
-_MIN_DEVIATIONS = 4.0
-_MIN_EXCESS = 0.15
 # Decimals add up to the same sum in any order, so equal texts get equal predictions.
 _WEIGHT = "decimal(8, 6)"
 # Beyond this, more evidence changes no confidence but would overflow it.
@@ -52,9 +50,17 @@ def stated_labels(catalog: Catalog, term: str) -> DataFrame:
 
 
 def predict_organism(
-    catalog: Catalog, term: str = "organism", held_out_share: float = 0.2, seed: int = DEFAULT_SEED
+    catalog: Catalog,
+    term: str = "organism",
+    held_out_share: float = 0.2,
+    seed: int = DEFAULT_SEED,
+    min_deviations: float = 4.0,
+    min_excess: float = 0.15,
 ) -> Predictions:
-    """Predict the term's value for every dataset with a text, learning from the labelled ones."""
+    """Predict the term's value for every dataset with a text, learning from the labelled ones.
+
+    A word counts for a label if it passes the two thresholds of `significant_associations`.
+    """
     title, description = F.col("dataset_title"), F.col("dataset_description")
     held_out = F.col("label").isNotNull() & (random_fraction(seed, "id") < held_out_share)
     documents = materialize(
@@ -82,7 +88,8 @@ def predict_organism(
         F.lit(total and top_count / total).cast("double").alias("share"),
     )
     cues = documents.select("id", F.explode("words").alias("cue"))
-    evidence = lookup(cues, measure(_word_weights(training, shares)).join_side, "cue", "inner")
+    weights = measure(_word_weights(training, shares, min_deviations, min_excess))
+    evidence = lookup(cues, weights.join_side, "cue", "inner")
     verdicts = _most_likely(stack([evidence, fallback]))
     predicted = materialize(documents.drop("words").join(verdicts, "id"))
     evaluation = predicted.where("held_out").agg(
@@ -93,13 +100,16 @@ def predict_organism(
     return Predictions(predicted, evaluation)
 
 
-def _word_weights(training: DataFrame, shares: DataFrame) -> DataFrame:
+def _word_weights(
+    training: DataFrame, shares: DataFrame, min_deviations: float, min_excess: float
+) -> DataFrame:
     """By how much each telling word raises the log odds of a label."""
     sightings = training.select(F.explode("words").alias("cue"), F.col("label").alias("outcome"))
+    counts = sightings.groupBy("cue", "outcome").agg(F.count("*").alias("together"))
     share = F.col("share")
     given_word = share + F.col("excess")
     weight = F.log(given_word) - F.log1p(-given_word) - F.log(share) + F.log1p(-share)
-    telling = significant_associations(sightings, shares, _MIN_DEVIATIONS, _MIN_EXCESS)
+    telling = significant_associations(counts, shares, min_deviations, min_excess)
     return telling.select("cue", "outcome", "share", weight.cast(_WEIGHT).alias("weight"))
 
 

@@ -1,8 +1,8 @@
 """Suggesting the next tools for each dataset.
 
 A tool's score is its overall popularity, plus a boost from each of the dataset's tools that is
-significantly often applied shortly before or after it. The model is a table, learnt and applied
-with joins, and the best tools under it are found exactly without scoring every tool.
+significantly often applied to the same datasets. The model is a table, learnt from every known
+pair, and the best tools under it are found exactly without scoring every tool.
 """
 
 from typing import NamedTuple
@@ -14,13 +14,11 @@ from shelfmark.operators.associations import significant_associations
 from shelfmark.operators.joins import lookup, matching
 from shelfmark.operators.numbering import dense_ids
 from shelfmark.operators.selection import present, stack, top_per_group
+from shelfmark.operators.similarity import overlaps
 from shelfmark.runtime import materialize, measure
 
 _PAIR = ["dataset_fk", "tool_fk"]
 _MIN_TOOLS_TO_WITHHOLD = 3
-_CONTEXT_WIDTH = 4
-_MIN_DEVIATIONS = 2.0
-_MIN_BOOST = 0.01
 # Decimals add up to the same sum in any order, which makes a run repeatable.
 _WEIGHT = "decimal(8, 7)"
 
@@ -32,8 +30,13 @@ class Recommendations(NamedTuple):
     evaluation: DataFrame
 
 
-def recommend_tools(analyses: DataFrame, per_dataset: int = 5) -> Recommendations:
-    """Rank unused tools for each dataset, and test that on each dataset's withheld newest tool."""
+def recommend_tools(
+    analyses: DataFrame, per_dataset: int = 5, min_deviations: float = 2.0
+) -> Recommendations:
+    """Rank unused tools for each dataset, and test that on each dataset's withheld newest tool.
+
+    Two tools boost each other if they meet `min_deviations` standard deviations above chance.
+    """
     pairs = materialize(
         present(analyses, *_PAIR).groupBy(*_PAIR).agg(F.min("id").alias("first_id"))
     )
@@ -43,11 +46,12 @@ def recommend_tools(analyses: DataFrame, per_dataset: int = 5) -> Recommendation
         .where(F.col("tools") >= _MIN_TOOLS_TO_WITHHOLD)
         .drop("tools")
     )
-    known = dense_ids(pairs.join(withheld, _PAIR, "left_anti"), ["dataset_fk", "first_id"], "place")
+    known = materialize(pairs.join(withheld, _PAIR, "left_anti").select(_PAIR))
 
     uses = known.groupBy("tool_fk").agg((F.count("*") / max(known.count(), 1)).alias("share"))
     popularity = measure(dense_ids(uses, [F.desc("share"), "tool_fk"], "standing")).join_side
-    candidates = materialize(_candidates(known, popularity, per_dataset))
+    boosts = measure(_boosts(known, popularity, min_deviations)).join_side
+    candidates = materialize(_candidates(known, popularity, boosts, per_dataset))
 
     def best_by(rows: DataFrame, score: str) -> DataFrame:
         best = top_per_group(rows, ["dataset_fk"], [F.desc(score), "tool_fk"], per_dataset)
@@ -67,23 +71,21 @@ def recommend_tools(analyses: DataFrame, per_dataset: int = 5) -> Recommendation
     return Recommendations(ranked, evaluation)
 
 
-def _boosts(known: DataFrame, popularity: DataFrame) -> DataFrame:
-    """How much likelier than usual each `outcome` tool is near each `cue` tool."""
-    following = F.explode(F.sequence(F.col("place") + 1, F.col("place") + _CONTEXT_WIDTH))
-    earlier = known.select("dataset_fk", F.col("tool_fk").alias("other"), following.alias("place"))
-    near = earlier.join(known, ["dataset_fk", "place"])
-    both_ways = F.stack(F.lit(2), "tool_fk", "other", "other", "tool_fk").alias("cue", "outcome")
+def _boosts(known: DataFrame, popularity: DataFrame, min_deviations: float) -> DataFrame:
+    """How much likelier than usual each `outcome` tool is beside each `cue` tool."""
+    counts = overlaps(known.toDF("group", "item")).toDF("cue", "outcome", "together")
     shares = popularity.select(F.col("tool_fk").alias("outcome"), "share")
-    found = significant_associations(near.select(both_ways), shares, _MIN_DEVIATIONS, _MIN_BOOST)
+    found = significant_associations(counts, shares, min_deviations, min_excess=0)
     return found.select("cue", "outcome", F.col("excess").cast(_WEIGHT).alias("boost"))
 
 
-def _candidates(known: DataFrame, popularity: DataFrame, wanted: int) -> DataFrame:
+def _candidates(
+    known: DataFrame, popularity: DataFrame, boosts: DataFrame, wanted: int
+) -> DataFrame:
     """Each dataset's unused tools that have a boost or are among its `wanted` most popular.
 
     Any other tool scores only its popularity, so it cannot outrank these.
     """
-    boosts = measure(_boosts(known, popularity)).join_side
     cues = known.select("dataset_fk", F.col("tool_fk").alias("cue"))
     boosted = lookup(cues, boosts, "cue", "inner").withColumnRenamed("outcome", "tool_fk")
     standings = F.explode(F.sequence(F.lit(1), F.col("count") + wanted)).alias("standing")

@@ -1,123 +1,129 @@
 """Grouping datasets into subjects by their titles and descriptions.
 
-Texts become TF-IDF vectors, and k-means by cosine distance makes more clusters than there can be
-subjects. Clusters with similar centres are merged, which finds the number of subjects and mends
-the splits that k-means leaves. A classifier learnt from the substantial groups then places every
-dataset, also those whose cluster had formed around a chance phrase.
-"""
+Labels spread between datasets and words. A dataset takes the label that its words vote for, and a
+word votes for the label under which it is most overrepresented, so common words weigh next to
+nothing. A word learns from each dataset's label as it would be without that word's own vote, which
+keeps a chance phrase from holding a group together. The labels that survive are the subjects.
 
-import math
+The vocabulary and the labels are tables of any size. Votes are whole numbers and the start comes
+from a hash of the ids, so the groups don't depend on how the input is split.
+"""
 
-import numpy as np
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
-from pyspark.ml.linalg import Vectors
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmark.functions.text import words
 from shelfmark.operators.draws import DEFAULT_SEED
-from shelfmark.operators.joins import lookup
-from shelfmark.operators.selection import no_rows
-from shelfmark.runtime import materialize, measure
-from shelfmark.schemas import INT, LONG, TEXT, schema_of
-
-# Bounds on the model, which is the only thing that is collected.
-MAX_CLUSTERS = 48
-VOCABULARY_SIZE = 30_000
-
-_DATASETS_PER_CLUSTER = 12
-# A word tells of a subject if it is neither a one-off nor found in a large share of all texts.
-_MIN_WORD_DATASETS = 3
-_MAX_WORD_SHARE = 0.15
-_ITERATIONS = 5
-_SAME_SUBJECT_COSINE = 0.35
-# A subject is as large as an average cluster, or has this share of the average dataset's group.
-_MIN_RELATIVE_SIZE = 0.3
-_SMOOTHING = 0.02
-_WORDS_PER_TOPIC = 6
+from shelfmark.operators.graphs import linked_components
+from shelfmark.operators.joins import lookup, matching
+from shelfmark.operators.numbering import dense_ids
+from shelfmark.operators.selection import present, top_per_group
+from shelfmark.runtime import Measured, materialize, materialize_as_table, measure, measure_as_table
+
+_FULL_VOTE = 1_000_000
+# A surplus of this many standard deviations counts half; larger ones count almost fully.
+_DOUBTFUL_DEVIATIONS = 2.0
+# A rare word's vote is shrunk as if it had this many more datasets that told nothing.
+_NEUTRAL_DATASETS = 20
+_SETTLED_SHARE = 0.99
 
 
 def group_by_topic(
-    datasets: DataFrame, max_clusters: int = MAX_CLUSTERS, seed: int = DEFAULT_SEED
+    datasets: DataFrame, merge_share: float = 0.2, words_shown: int = 6, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Each dataset's `topic`, numbered from 1, with the topic's size and most typical words.
+    """Each dataset's `topic`, numbered from the largest, with its size and most typical words.
 
-    Datasets without a telling word form one more group, whose `topic` and words are null.
+    A group joins another whose words cast over `merge_share` of its votes. Datasets that share no
+    word with another form one more group, whose `topic` and words are null.
     """
-    texts = materialize(
-        datasets.select("id", words("dataset_title", "dataset_description").alias("words"))
+    word = F.explode(F.array_distinct(words("dataset_title", "dataset_description"))).alias("word")
+    mentions = materialize(datasets.select("id", word))
+    votes = measure(_first_votes(mentions, datasets.count(), seed))
+    postings = materialize_as_table(matching(mentions, votes.join_side, "word"))
+    votes = _settle(postings, votes)
+    ballots = materialize(_ballots(postings, votes).select("id", "best", "label", "weight"))
+    merges = linked_components(_alike(ballots, merge_share)).toDF("label", "merged")
+
+    def merged(rows: DataFrame) -> DataFrame:
+        return lookup(rows, merges, "label").withColumn("label", F.coalesce("merged", "label"))
+
+    placed = materialize(merged(ballots.select("id", "best.label").distinct()).dropna(subset="label"))
+    sizes = placed.groupBy("label").agg(F.count("*").alias("topic_size"))
+    topics = dense_ids(sizes, [F.desc("topic_size"), "label"], "topic")
+    typical = top_per_group(merged(votes.rows), ["label"], [F.desc("weight"), "word"], words_shown)
+    in_order = F.sort_array(F.collect_list(F.struct("rank", "word")))["word"]
+    descriptions = typical.groupBy("label").agg(F.array_join(in_order, ", ").alias("topic_words"))
+    described = measure(topics.join(descriptions, "label")).join_side
+    return lookup(datasets.join(placed, "id", "left"), described, "label").select(
+        "id",
+        F.col("topic").cast("int"),
+        F.coalesce("topic_size", F.lit(datasets.count() - placed.count())).alias("topic_size"),
+        "topic_words",
     )
-    total = texts.count()
-    if weights := _telling_words(texts, total):
-        clusters = max(2, min(max_clusters, total // _DATASETS_PER_CLUSTER))
-        placed = _topics(_vectors(texts, weights), list(weights), clusters, seed)
-    else:
-        placed = no_rows(texts.sparkSession, schema_of(id=LONG, topic=INT, topic_words=TEXT))
-    grouped = materialize(texts.select("id").join(placed, "id", "left"))
-    labelled = grouped.withColumn("group", F.coalesce("topic", F.lit(0)))
-    sizes = measure(labelled.groupBy("group").agg(F.count("*").alias("topic_size"))).join_side
-    return lookup(labelled, sizes, "group").select("id", "topic", "topic_size", "topic_words")
-
-
-def _telling_words(texts: DataFrame, total: int) -> dict[str, float]:
-    """The commonest words that can tell of a subject, each with its inverse document frequency."""
-    used = texts.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").count()
-    telling = used.where(F.col("count").between(_MIN_WORD_DATASETS, _MAX_WORD_SHARE * total))
-    commonest = telling.orderBy(F.desc("count"), "word").take(VOCABULARY_SIZE)
-    return {word: math.log(total / count) for word, count in commonest}
-
-
-def _vectors(texts: DataFrame, weights: dict[str, float]) -> DataFrame:
-    """TF-IDF `features` of unit length for the texts that have one of the weighted words."""
-    counter = CountVectorizerModel.from_vocabulary(list(weights), "words", "counts")
-    scale = Vectors.dense(list(weights.values()))
-    weigher = ElementwiseProduct(scalingVec=scale, inputCol="counts", outputCol="weighted")
-    rows = texts.where(F.arrays_overlap("words", F.split(F.lit(" ".join(weights)), " ")))
-    for step in (counter, weigher, Normalizer(inputCol="weighted", outputCol="features")):
-        rows = step.transform(rows)
-    return materialize(rows.select("id", "features"))
-
-
-def _topics(vectors: DataFrame, vocabulary: list[str], clusters: int, seed: int) -> DataFrame:
-    """`id`, `topic` and `topic_words` for each vector."""
-    clustering = KMeans(
-        k=clusters, distanceMeasure="cosine", initMode="random", maxIter=_ITERATIONS, seed=seed
-    ).fit(vectors)
-    centres = np.array(clustering.clusterCenters())
-    sizes = np.array(clustering.summary.clusterSizes[: len(centres)])
-    group_of_cluster, sums = _merge_similar(centres * sizes[:, None])
-    group_sizes = np.bincount(group_of_cluster, sizes)
-    typical_size = np.average(group_sizes, weights=group_sizes)
-    subjects = np.flatnonzero(group_sizes >= min(_MIN_RELATIVE_SIZE * typical_size, sizes.mean()))
-
-    group = F.lit(group_of_cluster.tolist())[F.col("prediction")]
-    label = F.array_position(F.lit(subjects.tolist()), group) - 1
-    examples = clustering.transform(vectors).select("features", label.alias("label"))
-    classifier = NaiveBayes(smoothing=_SMOOTHING).fit(examples.where(F.col("label") >= 0))
-
-    descriptions = [
-        ", ".join(vocabulary[i] for i in np.argsort(-weights)[:_WORDS_PER_TOPIC] if weights[i] > 0)
-        for weights in sums[subjects]
-    ]
-    topic = F.col("prediction").cast("int")
-    return classifier.transform(vectors).select(
-        "id", (topic + 1).alias("topic"), F.lit(descriptions)[topic].alias("topic_words")
+
+
+def _first_votes(mentions: DataFrame, datasets: int, seed: int) -> DataFrame:
+    """Each shared `word` votes for one of its datasets, with its inverse document frequency."""
+    used = mentions.groupBy("word").agg(
+        F.min(F.xxhash64(F.lit(seed), "id")).alias("label"), F.count("*").alias("uses")
+    )
+    weight = F.floor(_FULL_VOTE * F.log(datasets / F.col("uses"))) + 1
+    return used.where(F.col("uses") > 1).select("word", "label", weight.alias("weight"))
+
+
+def _settle(postings: DataFrame, votes: Measured) -> Measured:
+    """Vote again until labels stop dying out."""
+    before = float("inf")
+    while (labels := votes.rows.select("label").distinct().count()) < _SETTLED_SHARE * before:
+        votes, before = measure_as_table(_next_votes(_ballots(postings, votes))), labels
+    return votes
+
+
+def _ballots(postings: DataFrame, votes: Measured) -> DataFrame:
+    """Each word of each dataset with its vote, and the dataset's `best` and `second` label."""
+    dataset = Window.partitionBy("id")
+    standing = F.when(F.col("label").isNotNull(), F.struct("score", "label"))
+    beaten = F.when(F.col("label") != F.col("best.label"), standing)
+    return (
+        lookup(postings, votes.join_side, "word")
+        .repartition("id")
+        .withColumn("score", F.sum("weight").over(Window.partitionBy("id", "label")))
+        .withColumn("best", F.max(standing).over(dataset))
+        .withColumn("second", F.max(beaten).over(dataset))
     )
 
 
-def _merge_similar(sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Add up the two most similar vectors until none are alike; also where each one ended up."""
-    destination = np.arange(len(sums))
-    while len(sums) > 1:
-        directions = sums / np.linalg.norm(sums, axis=1, keepdims=True).clip(min=1e-9)
-        cosines = np.triu(directions @ directions.T, 1)
-        kept, absorbed = np.unravel_index(cosines.argmax(), cosines.shape)
-        if cosines[kept, absorbed] < _SAME_SUBJECT_COSINE:
-            break
-        sums[kept] += sums[absorbed]
-        sums = np.delete(sums, absorbed, axis=0)
-        destination[destination == absorbed] = kept
-        destination[destination > absorbed] -= 1
-    return destination, sums
+def _next_votes(ballots: DataFrame) -> DataFrame:
+    lead = F.col("best.score") - F.coalesce("second.score", F.lit(0))
+    decisive = (F.col("label") == F.col("best.label")) & (F.col("weight") >= lead)
+    unswayed = F.when(decisive, F.col("second.label")).otherwise(F.col("best.label"))
+    seen = ballots.select("word", unswayed.alias("label")).dropna()
+    counts = materialize_as_table(seen.groupBy("word", "label").count())
+    total = counts.agg(F.sum("count")).first()[0] or 1
+    uses = counts.groupBy("word").agg(F.sum("count").alias("uses"))
+    shares = counts.groupBy("label").agg((F.sum("count") / total).alias("share"))
+
+    expected = F.col("uses") * F.col("share")
+    surplus = F.col("count") - expected
+    doubt = _DOUBTFUL_DEVIATIONS**2 * expected * (1 - F.col("share"))
+    gain = F.when(surplus > 0, surplus**3 / (surplus**2 + doubt)).otherwise(0.0)
+    weight = F.floor(_FULL_VOTE * gain / (F.col("uses") + _NEUTRAL_DATASETS)) + 1
+    vote = F.max(F.struct(weight.alias("weight"), "label")).alias("vote")
+    weighed = lookup(lookup(counts, shares, "label"), uses, "word")
+    return weighed.groupBy("word").agg(vote).select("word", "vote.*")
+
+
+def _alike(ballots: DataFrame, merge_share: float) -> DataFrame:
+    """Links from each label to the other that gets most of its datasets' votes, if enough."""
+    own, label = F.col("own"), F.col("label")
+    cast = present(ballots, "label").groupBy(F.col("best.label").alias("own"), label)
+    groups = (
+        cast.agg(F.sum("weight").alias("votes"))
+        .groupBy(own)
+        .agg(
+            F.sum("votes").alias("total"),
+            F.max(F.when(label != own, F.struct("votes", "label"))).alias("rival"),
+        )
+    )
+    close = groups.where(F.col("rival.votes") > merge_share * F.col("total"))
+    return close.select(F.greatest(own, "rival.label"), F.least(own, "rival.label"))

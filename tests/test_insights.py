@@ -12,7 +12,7 @@ from shelfmark.errors import RejectedInput
 from shelfmark.plans import browsing, organisms, recommendations, statistics, topics
 from shelfmark.queries import insights
 from shelfmark.queries.snapshot import Snapshot
-from shelfmark.schemas import DATASET
+from shelfmark.schemas import DATASET, METADATA
 from tests.brute_force import Tables, grouped
 from tests.helpers import assert_same_rows, frame
 
@@ -143,8 +143,8 @@ def test_held_out_labels_are_never_learnt(catalog):
     assert_same_rows(predicted.select("predicted", "confidence").distinct(), [(None, None)])
 
 
-@pytest.mark.parametrize("sizes", [[100] * 6, [700, *[100] * 5]])
-def test_planted_subjects_are_recovered_and_described(spark, sizes):
+def planted_subjects(sizes):
+    """Each dataset's subject, and made-up rows whose titles mix its words with common ones."""
     chance = random.Random(9)
 
     def text(subject):
@@ -152,15 +152,35 @@ def test_planted_subjects_are_recovered_and_described(spark, sizes):
         return " ".join(["the", "data", *own, f"noise{chance.randrange(60)}"])
 
     subjects = [subject for subject, size in enumerate(sizes) for _ in range(size)]
-    rows = [(n, None, text(subject)) for n, subject in enumerate(subjects)] + [(-1, None, "-")]
-    blank, *found = sorted(topics.group_by_topic(frame(spark, DATASET, rows)).collect())
+    return subjects, [(n, None, text(subject)) for n, subject in enumerate(subjects)]
+
+
+@pytest.mark.parametrize("sizes", [[200] * 3, [700, *[100] * 5], [50] * 80])
+def test_planted_subjects_are_recovered_and_described(spark, sizes):
+    subjects, rows = planted_subjects(sizes)
+    datasets = frame(spark, DATASET, [*rows, (-1, None, "-")])
+    blank, *found = sorted(topics.group_by_topic(datasets).collect())
     assert blank == (-1, None, 1, None)
     groups = sorted({(subjects[row.id], *row[1:]) for row in found})
     assert [size for _, _, size, _ in groups] == sizes
-    assert sorted(topic for _, topic, _, _ in groups) == [1, 2, 3, 4, 5, 6]
+    assert sorted(topic for _, topic, _, _ in groups) == list(range(1, len(sizes) + 1))
     assert all(words.count(f"s{subject}w") == 6 for subject, _, _, words in groups)
 
 
+def test_the_rarest_words_of_a_large_vocabulary_place_datasets_at_any_split(spark, configure):
+    _, rows = planted_subjects([40] * 3)
+    shared_by_four = [" ".join(f"r{n // 4}x{k}" for k in range(1_100)) for n in range(120)]
+    rows = [(n, None, f"{title} only{n}", shared_by_four[n]) for n, _, title in rows]
+    rows += [(1_000 + n, None, f"only{n}") for n in range(120)]
+    results = []
+    for partitions in (2, 7):
+        configure({"shuffle.partitions": str(partitions)})
+        datasets = frame(spark, DATASET, rows).repartition(partitions)
+        results.append({row.id: row for row in topics.group_by_topic(datasets).collect()})
+    assert results[0] == results[1]
+    assert all(results[0][1_000 + n].topic == results[0][n].topic > 0 for n in range(120))
+
+
 def test_every_dataset_has_one_topic_row(spark, folder, tables):
     rows = insights.group_datasets_by_topic(spark, folder).collect()
     assert sorted(row.id for row in rows) == sorted(tables.values("dataset", "id"))
@@ -171,5 +191,8 @@ def test_searches_take_other_conditions(catalog):
     without_mice = browsing.search_by_metadata(catalog, [], [("ORGANISM", " Mouse")])
     assert without_mice.count() == catalog.read("canned_analysis").count() - 4
     assert [row.id for row in browsing.search_by_keywords(catalog, ["Rat", "rat"]).collect()] == [5]
+    many = [f"word{n}" for n in range(70)]
+    catalog.append("canned_analysis_metadata", frame(catalog.spark, METADATA, [(7, 1, " ".join(many))]))
+    assert_same_rows(browsing.search_by_keywords(catalog, many), [(7, "deliver", 0, 0, 70)])
     with pytest.raises(RejectedInput):
         browsing.search_by_keywords(catalog, ["two words"])

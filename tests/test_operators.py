@@ -12,6 +12,7 @@ from shelfmark.operators import draws, graphs, joins, numbering, selection, simi
 from shelfmark.operators.fuzzy import within_edits
 from shelfmark.operators.page_rank import page_rank
 from shelfmark.operators.surrogate_keys import get_or_create
+from shelfmark.operators.waves import in_waves
 from tests import brute_force
 from tests.helpers import assert_same_rows, executed_plan, frame
 
@@ -104,6 +105,21 @@ def test_only_a_side_measured_to_be_small_is_broadcast(skewed, configure, monkey
     assert "Broadcast" not in executed_plan(joins.unmatched(skewed, keys.join_side, "key"))
 
 
+@pytest.mark.parametrize(("rows", "waves"), [(0, 0), (50, 1), (400, 8)])
+def test_waves_read_each_row_twice_however_many_there_are(spark, rows, waves):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    keys = spark.range(rows).mapInArrow(counted, "id long")
+    parts = [wave.collect() for wave in in_waves(keys, "id", 50)]
+    assert sorted(row.id for part in parts for row in part) == list(range(rows))
+    assert (len(parts), reads.value) == (waves, 2 * rows)
+
+
 def test_checks_raise_with_short_messages(spark):
     many = spark.range(1_000)
     with pytest.raises(RejectedInput, match=r"^Bad: 0, 1, .*, 19 and more$"):
@@ -155,10 +171,15 @@ def test_most_similar_is_exact_wherever_wide_groups_begin(spark, monkeypatch, na
         expected += [(item, n, p[1], p[2], -p[0]) for n, p in enumerate(partners[:3], 1)]
     rows = frame(spark, "item long, group long", members * 2)
     assert_same_rows(similarity.most_similar(rows, 3, narrow_group), expected)
+    shared = [(a, b, len(groups[a] & groups[b])) for a in groups for b in groups if a != b]
+    counted = similarity.overlaps(rows.distinct(), narrow_group)
+    assert_same_rows(counted, [pair for pair in shared if pair[2]])
 
 
-def test_components_follow_long_chains_and_hubs_across_tasks(spark, configure):
+@pytest.mark.parametrize("links_per_merge", [10_000, 800])
+def test_components_follow_long_chains_and_hubs(spark, configure, monkeypatch, links_per_merge):
     configure(MANY_TASKS)
+    monkeypatch.setattr(graphs, "_LINKS_PER_MERGE", links_per_merge)
     nodes = random.Random(4).sample(range(-1_000, 2_000), 3_000)
     chain, hub, loners = nodes[:1_500], nodes[1_500:2_900], nodes[2_900:]
     members = [(node, f"link {n + step}") for n, node in enumerate(chain) for step in (0, 1)]
@@ -169,7 +190,9 @@ def test_components_follow_long_chains_and_hubs_across_tasks(spark, configure):
     assert found._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 10**6
 
 
-def test_hops_match_a_plain_search(spark, monkeypatch):
+@pytest.mark.parametrize("few_keys", [1_000, 10])
+def test_hops_match_a_plain_search(spark, monkeypatch, few_keys):
+    monkeypatch.setattr(graphs, "_FEW_KEYS", few_keys)
     monkeypatch.setattr(graphs, "_LEVELS_PER_UNION", 3)
     chance = random.Random(5)
     members = [(chance.randrange(150), chance.randrange(120)) for _ in range(330)]
