@@ -47,7 +47,7 @@ def group_by_topic(
     def merged(rows: DataFrame) -> DataFrame:
         return lookup(rows, merges, "label").withColumn("label", F.coalesce("merged", "label"))
 
-    placed = materialize(merged(ballots.select("id", "best.label").distinct()).dropna(subset="label"))
+    placed = materialize(merged(present(ballots, "best").select("id", "best.label").distinct()))
     sizes = placed.groupBy("label").agg(F.count("*").alias("topic_size"))
     topics = dense_ids(sizes, [F.desc("topic_size"), "label"], "topic")
     typical = top_per_group(merged(votes.rows), ["label"], [F.desc("weight"), "word"], words_shown)

@@ -36,24 +36,26 @@ def quarantine_orphans(spark: SparkSession, folder: str) -> DataFrame:
 
 
 QUARANTINED_ROWS_SQL = """
-WITH moved_analysis AS (
-    SELECT id,
-           CASE WHEN dataset_fk NOT IN (SELECT id FROM dataset) THEN 'dataset'
-                WHEN tool_fk NOT IN (SELECT id FROM tool) THEN 'tool' END AS reason,
-           if(reason = 'dataset', dataset_fk, tool_fk) AS broken_key
-    FROM canned_analysis WHERE reason IS NOT NULL
+WITH analyses AS (
+    SELECT *, CASE WHEN dataset_fk NOT IN (SELECT id FROM dataset) THEN 'dataset'
+                   WHEN tool_fk NOT IN (SELECT id FROM tool) THEN 'tool' END AS reason
+    FROM canned_analysis
+), metadata AS (
+    SELECT m.*, CASE WHEN a.id IS NULL THEN 'analysis'
+                     WHEN a.reason IS NOT NULL THEN 'cascade'
+                     WHEN term_fk NOT IN (SELECT id FROM term) THEN 'term' END AS reason
+    FROM canned_analysis_metadata m LEFT JOIN analyses a ON a.id = canned_analysis_fk
 )
 SELECT 'dataset' AS table_name, id, 'repository' AS reason, repository_fk AS broken_key,
        NULL::BIGINT AS term_fk, NULL::VARCHAR AS value
 FROM dataset WHERE repository_fk NOT IN (SELECT id FROM repository)
-UNION ALL SELECT 'canned_analysis', *, NULL, NULL FROM moved_analysis
 UNION ALL
-SELECT 'canned_analysis_metadata', canned_analysis_fk,
-       CASE WHEN canned_analysis_fk NOT IN (SELECT id FROM canned_analysis) THEN 'analysis'
-            WHEN canned_analysis_fk IN (SELECT id FROM moved_analysis) THEN 'cascade'
-            WHEN term_fk NOT IN (SELECT id FROM term) THEN 'term' END AS reason,
+SELECT 'canned_analysis', id, reason, if(reason = 'dataset', dataset_fk, tool_fk), NULL, NULL
+FROM analyses WHERE reason IS NOT NULL
+UNION ALL
+SELECT 'canned_analysis_metadata', canned_analysis_fk, reason,
        if(reason = 'term', term_fk, canned_analysis_fk), term_fk, value
-FROM canned_analysis_metadata WHERE reason IS NOT NULL
+FROM metadata WHERE reason IS NOT NULL
 """
 
 

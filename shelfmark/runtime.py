@@ -140,7 +140,7 @@ def spread(rows: DataFrame) -> DataFrame:
     cores = rows.sparkSession.sparkContext.defaultParallelism
     if estimated_size(rows) > cores * _SPLIT_BYTES or not 0 < len(rows.inputFiles()) < cores:
         return rows
-    return rows.repartition(cores, rows.columns[0])
+    return rows.repartition(cores, rows[0])
 
 
 def concurrently(spark: SparkSession, steps: Iterable[Callable[[], Result]]) -> list[Result]:

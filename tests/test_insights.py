@@ -192,7 +192,8 @@ def test_searches_take_other_conditions(catalog):
     assert without_mice.count() == catalog.read("canned_analysis").count() - 4
     assert [row.id for row in browsing.search_by_keywords(catalog, ["Rat", "rat"]).collect()] == [5]
     many = [f"word{n}" for n in range(70)]
-    catalog.append("canned_analysis_metadata", frame(catalog.spark, METADATA, [(7, 1, " ".join(many))]))
+    wordy = frame(catalog.spark, METADATA, [(7, 1, " ".join(many))])
+    catalog.append("canned_analysis_metadata", wordy)
     assert_same_rows(browsing.search_by_keywords(catalog, many), [(7, "deliver", 0, 0, 70)])
     with pytest.raises(RejectedInput):
         browsing.search_by_keywords(catalog, ["two words"])

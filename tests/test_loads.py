@@ -237,7 +237,8 @@ def test_a_resync_asks_afresh_once_per_run_and_erases_nothing(spark, handmade, c
         return calls.value, [row[2:4] for row in sorted(catalog.read("dataset").collect())]
 
     before = [row[2:4] for row in sorted(handmade["dataset"].collect())]
-    for run, title, asked, stored in [("may", "A", 6, "A"), ("may", "B", 0, "A"), ("june", "C", 6, "C")]:
+    runs = [("may", "A", 6, "A"), ("may", "B", 0, "A"), ("june", "C", 6, "C")]
+    for run, title, asked, stored in runs:
         texts = [(stored, row[1]) if n in (0, 1, 3, 8) else row for n, row in enumerate(before)]
         assert resync(run, title) == (asked, texts)
     listed = exported_lines(next((tmp_path / "C").iterdir()))[1]
