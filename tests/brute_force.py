@@ -354,7 +354,8 @@ def ensure_datasets(tables):
 
 def ingest_with_fetch(tables):
     names = ["id", "dataset_accession", *DATASET_TEXTS, "repository_fk"]
-    datasets = {r["dataset_accession"]: (*cells(r, names), "known") for r in tables["dataset"][::-1]}
+    stored = [cells(row, names) for row in reversed(tables["dataset"])]
+    datasets = {row[1]: (*row, "known") for row in stored}
     for row in ensure_datasets(tables):
         outcome = "annotated" if row[4] else "failed"
         datasets[row[1]] = *row, outcome if row[1][:3] in ("GSE", "GDS") else "not_archive"

@@ -1,6 +1,7 @@
 """The Spark session and the snapshots that the tests run on."""
 
 import os
+import threading
 from pathlib import Path
 
 import pytest
@@ -83,3 +84,20 @@ def configure(spark):
             spark.conf.unset(name)
         else:
             spark.conf.set(name, value)
+
+
+@pytest.fixture
+def losing_shuffle_output(spark):
+    """Forget all shuffle output every few seconds, as happens when an executor is lost."""
+    tracker = spark._jvm.org.apache.spark.SparkEnv.get().mapOutputTracker()
+    finished = threading.Event()
+
+    def lose():
+        while not finished.wait(3):
+            tracker.removeOutputsOnExecutor(spark.conf.get("spark.executor.id"))
+
+    thread = threading.Thread(target=lose)
+    thread.start()
+    yield
+    finished.set()
+    thread.join()

@@ -1,7 +1,5 @@
 """Results don't change when shuffle output is lost while a job runs."""
 
-import threading
-
 import pytest
 
 from shelfmark import runtime
@@ -9,23 +7,6 @@ from shelfmark.queries import ingests
 from tests.helpers import assert_matches_sql
 
 
-@pytest.fixture
-def losing_shuffle_output(spark):
-    """Forget all shuffle output every few seconds, as happens when an executor is lost."""
-    tracker = spark._jvm.org.apache.spark.SparkEnv.get().mapOutputTracker()
-    finished = threading.Event()
-
-    def lose():
-        while not finished.wait(3):
-            tracker.removeOutputsOnExecutor(spark.conf.get("spark.executor.id"))
-
-    thread = threading.Thread(target=lose)
-    thread.start()
-    yield
-    finished.set()
-    thread.join()
-
-
 @pytest.mark.usefixtures("losing_shuffle_output")
 def test_an_ingest_that_shuffles_everything_gives_the_same_ids(handmade, configure, monkeypatch):
     configure({"autoBroadcastJoinThreshold": "-1", "adaptive.coalescePartitions.enabled": "false"})
