@@ -92,5 +92,5 @@ def test_scripts_are_loaded_and_mirrored(spark, run, tmp_path):
     with embedded_database(spark) as database:
         write_files(tmp_path, {"settings.json": json.dumps(database.options)})
         run("mirror", tmp_path / "settings.json", "script")
-        assert database.read("script").columns == ["id", "script_url", "script_name"]
-        assert database.count("script") == 4
+        assert database.read("script").columns == ["id", "script_name", "script_url"]
+        assert database.count("script") == 5
