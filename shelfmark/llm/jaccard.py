@@ -10,10 +10,11 @@ the corpus is first dealt into neighbourhoods, such that any two linked document
    a shingle in common are neighbours.
 
 Neighbourhoods are cut into tiles of bounded size, and a signature tree per tile finds the links.
-Tiles report groups, never pairs. No step loses a link; shingles are compared by 64-bit hashes.
+No step loses a link; shingles are compared by 64-bit hashes.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,9 +22,11 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
 from shelfmark.llm.documents import decodable_text, document_key
-from shelfmark.llm.signature_tree import linked_groups
+from shelfmark.llm.signature_tree import linked_groups, linked_pairs
 from shelfmark.llm.word_arrays import bounds_of, hash_strings, hash_windows, short_runs, split_words
 from shelfmark.operators.graphs import linked_components
 from shelfmark.operators.joins import lookup, matching, unmatched
@@ -32,11 +35,26 @@ from shelfmark.runtime import materialize, measure
 _TILE = ["hood", "row", "column"]
 _BLOCK_SHINGLES = 1 << 19
 # A set counts as at least this many shingles in a block, which bounds the sets in a tile.
-_LEAST_WEIGHT = 2048
+_LEAST_WEIGHT = 8192
 # Step 2 looks at this much more of the hash range than a set may miss. Only speed depends on it.
 _PROBE_MARGIN_PERCENT = 12
 
 
+class SimilarityJoin(NamedTuple):
+    """The links between classes of documents with equal sets, and who belongs to which class."""
+
+    pairs: DataFrame
+    members: DataFrame
+
+
+class _Corpus(NamedTuple):
+    """Each row's `set_id`, each class's first `key`, and the `sets` that may have a link."""
+
+    rows: DataFrame
+    classes: DataFrame
+    sets: DataFrame
+
+
 def similarity_groups(
     docs: DataFrame, width: int = 5, percent: int = 80, block_shingles: int = _BLOCK_SHINGLES
 ) -> DataFrame:
@@ -55,6 +73,38 @@ def similarity_groups(
     )
 
 
+def similarity_join(
+    docs: DataFrame, width: int = 5, percent: int = 80, block_shingles: int = _BLOCK_SHINGLES
+) -> SimilarityJoin:
+    """Every link that `similarity_groups` follows, with odd rows treated as they are there.
+
+    `members` has each row's `doc_id` and its `class_id`, the lowest id with the same set. `pairs`
+    has each link between two classes once: `class_id`, the higher `other_id` and their
+    `similarity`. Many near copies have quadratically many links, so ask for groups where they do.
+    """
+    corpus = _prepare(docs, width, percent)
+    blocked = materialize(
+        _with_blocks(_neighbourhoods(corpus.sets, percent), block_shingles, "own", "blocks")
+    )
+    met = blocked.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    tiles = met.withColumns({"row": F.least("own", "other"), "column": F.greatest("own", "other")})
+
+    def search(nodes: list[int], sets: list[np.ndarray]) -> list[tuple]:
+        found = linked_pairs(sets, percent)
+        return [(*sorted([nodes[a], nodes[b]]), similarity) for a, b, similarity in found]
+
+    links = _per_tile(tiles, corpus.sets, search, "low long, high long, similarity double")
+    named = links.distinct()
+    for end in ("low", "high"):
+        named = lookup(named, corpus.sets.select("node", "key.doc_id").toDF(end, f"{end}_id"), end)
+    ids = F.sort_array(F.array("low_id", "high_id"))
+    members = _with_first(corpus.rows, corpus.classes)
+    return SimilarityJoin(
+        named.select(ids[0].alias("class_id"), ids[1].alias("other_id"), "similarity"),
+        members.select("key.doc_id", F.col("first.doc_id").alias("class_id")),
+    )
+
+
 def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Keep exactly one row of each similarity group, one with the lowest id, with all columns.
 
@@ -73,30 +123,35 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
 
 def _grouped(docs: DataFrame, width: int, percent: int, block_shingles: int) -> DataFrame:
     """Each row's `key`, the `size` of its set, and the `first` key of its group."""
+    rows, classes, sets = _prepare(docs, width, percent)
+    components = _search(_neighbourhoods(sets, percent), sets, percent, block_shingles)
+    labelled = _with_components(sets.select("node", "set_id", "key"), components)
+    firsts = labelled.groupBy("component").agg(_first_key().alias("first"))
+    linked = lookup(labelled, firsts, "component").select("set_id", F.col("first").alias("key"))
+    leaders = classes.select("set_id", "key").union(linked).groupBy("set_id")
+    return _with_first(rows, leaders.agg(_first_key().alias("key")))
+
+
+def _prepare(docs: DataFrame, width: int, percent: int) -> _Corpus:
     if width < 1 or not 0 < percent <= 100:
         raise ValueError("The width must be positive, and the percentage from 1 to 100.")
     texts = docs.select(document_key().alias("key"), decodable_text().alias("text"))
-    described = materialize(_shingle(texts, width, 0).drop("shingles"))
+    rows = materialize(_shingle(texts, width, 0).drop("shingles"))
     classes = materialize(
-        described.where(F.col("size") > 0)
+        rows.where(F.col("size") > 0)
         .groupBy("set_id", "size")
         .agg(_first_key().alias("key"), F.count("*").alias("copies"))
     )
     probes = _shingle(texts, width, 100 - percent + _PROBE_MARGIN_PERCENT)
     unsettled = measure(_not_provably_alone(classes, probes, percent))
-    sets = materialize(
-        _shingle(matching(texts, unsettled.join_side, "key"), width, 100).withColumn(
-            "node", F.monotonically_increasing_id()
-        )
-    )
-    components = _search(_neighbourhoods(sets, percent), sets, percent, block_shingles)
-    labelled = _with_components(sets.select("node", "set_id", "key"), components)
-    firsts = labelled.groupBy("component").agg(_first_key().alias("first"))
-    linked = lookup(labelled, firsts, "component").select("set_id", F.col("first").alias("key"))
-    leaders = classes.select("set_id", "key").union(linked).groupBy("set_id")
-    return lookup(described, leaders.agg(_first_key().alias("first")), "set_id").select(
-        "key", "size", F.coalesce("first", "key").alias("first")
-    )
+    sets = _shingle(matching(texts, unsettled.join_side, "key"), width, 100)
+    numbered = materialize(sets.withColumn("node", F.monotonically_increasing_id()))
+    return _Corpus(rows, classes, numbered)
+
+
+def _with_first(rows: DataFrame, leaders: DataFrame) -> DataFrame:
+    led = lookup(rows, leaders.select("set_id", F.col("key").alias("first")), "set_id")
+    return led.select("key", "size", F.coalesce("first", "key").alias("first"))
 
 
 def _first_key() -> Column:
@@ -156,50 +211,70 @@ def _not_provably_alone(classes: DataFrame, probes: DataFrame, percent: int) ->
 def _neighbourhoods(sets: DataFrame, percent: int) -> DataFrame:
     """Rows of `hood`, `node` and `weight`, such that any two linked sets share a `hood`.
 
-    A neighbourhood is named after the first set that has the shingle among its rarest. That merges
-    the many shingles which near copies have in common, so a set is sent to few places.
+    Among the sets that have a shingle among their rarest, the most typical one names its
+    neighbourhood. That merges the many shingles which near copies have in common, so a set is sent
+    to few places. If a shingle is the rarest that two sets share, only those after it can overlap.
+    That bounds the size of a partner, and a set stays out where no holder is of a fitting size.
     """
+    size, n_shared = F.col("size"), F.col("n_shared")
     postings = sets.select("node", "size", F.explode("shingles").alias("shingle"))
     shared = postings.groupBy("shingle").count().where(F.col("count") > 1)
-    by_rarity = F.sort_array(F.collect_list(F.struct("count", "shingle")))["shingle"]
-    ranked = lookup(postings, shared, "shingle", "inner").groupBy("node", "size")
-    prefix_length = F.greatest(F.size("ranked") - _least_overlap(percent) + 1, F.lit(0))
-    prefix = F.slice("ranked", 1, prefix_length.cast("int"))
-    rarest = materialize(
-        ranked.agg(by_rarity.alias("ranked")).select("node", "size", prefix.alias("prefix"))
-    ).select("node", "size", F.explode("prefix").alias("shingle"))
-    holders = rarest.groupBy("shingle").agg(F.min("node").alias("hood"), F.count("*").alias("n"))
-    members = lookup(rarest, holders.where(F.col("n") > 1), "shingle", "inner")
-    weight = F.greatest("size", F.lit(_LEAST_WEIGHT)).alias("weight")
+    ranked = (
+        lookup(postings, shared, "shingle", "inner")
+        .groupBy("node", "size")
+        .agg(
+            F.sort_array(F.collect_list(F.struct("count", "shingle")))["shingle"].alias("rarest"),
+            F.count("*").alias("n_shared"),
+            (F.sum("count") / size).alias("typicality"),
+        )
+    )
+    prefix_length = F.greatest(n_shared - _least_overlap(percent) + 1, F.lit(0)).cast("int")
+    prefixes = materialize(ranked.withColumn("rarest", F.slice("rarest", 1, prefix_length)))
+    offers = prefixes.select("*", F.posexplode("rarest").alias("place", "shingle")).withColumn(
+        "reach", F.floor((n_shared - F.col("place")) * (100 + percent) / percent) - size
+    )
+    holders = offers.groupBy("shingle").agg(
+        F.max(F.struct("typicality", "node"))["node"].alias("hood"),
+        F.min(size).alias("smallest"),
+        F.max("reach").alias("widest_reach"),
+        F.count("*").alias("holders"),
+    )
+    members = lookup(offers, holders.where(F.col("holders") > 1), "shingle", "inner").where(
+        (F.col("smallest") <= F.col("reach")) & (size <= F.col("widest_reach"))
+    )
+    weight = F.greatest(size, F.lit(_LEAST_WEIGHT)).alias("weight")
     return materialize(members.select("hood", "node", weight).distinct())
 
 
 def _search(members: DataFrame, sets: DataFrame, percent: int, block_shingles: int) -> DataFrame:
     """The `component` of every `node` that is not the lowest of its own.
 
-    A tile is two blocks of one neighbourhood. First each block meets the next, which covers all
-    pairs of up to three blocks and unites the bulk of a larger group of near copies in linear
-    time. Sets that are already united need no comparing, so after that only those outside a large
-    neighbourhood's main component meet every block.
+    A tile is two blocks of one neighbourhood. First each block meets the next one and the most
+    typical set. That covers all pairs of up to three blocks. In a larger group it unites, in linear
+    time, the copies that are near each other or near their original. Sets that are united need no
+    comparing, so after that only those outside the main component meet every block.
     """
 
+    def search(nodes: list[int], sets: list[np.ndarray]) -> list[tuple]:
+        groups = enumerate(linked_groups(sets, percent))
+        return [(nodes[member], nodes[first]) for member, first in groups if member != first]
+
     def links_in(tiles: DataFrame) -> DataFrame:
-        filled = tiles.join(sets.select("node", "shingles"), "node").groupBy(_TILE)
-        return filled.applyInArrow(lambda tile: _tile_links(tile, percent), "high long, low long")
+        return _per_tile(tiles, sets, search, "high long, low long")
 
     blocked = materialize(_with_blocks(members, block_shingles, "column", "columns"))
     column, columns = F.col("column"), F.col("columns")
-    rings = F.array_distinct(F.array(column, (column + 1) % columns))
-    tiles = blocked.select("hood", "node", F.lit(0).alias("row"), F.explode(rings).alias("column"))
+    every_column = F.sequence(F.lit(0), columns - 1)
+    ring = F.array_distinct(F.array(column, (column + 1) % columns))
+    visited = F.explode(F.when(F.col("node") == F.col("hood"), every_column).otherwise(ring))
+    tiles = blocked.select("hood", "node", F.lit(0).alias("row"), visited.alias("column"))
     components = linked_components(links_in(tiles))
 
     crowded = blocked.where(columns > 3)
-    if crowded.isEmpty():
+    if crowded.isEmpty() or (strays := _outside_main_component(crowded, components)).isEmpty():
         return components
-    outsiders = materialize(
-        _with_blocks(_outside_main_component(crowded, components), block_shingles, "row", "rows")
-    )
-    visiting = outsiders.withColumn("column", F.explode(F.sequence(F.lit(0), columns - 1)))
+    outsiders = materialize(_with_blocks(strays, block_shingles, "row", "rows"))
+    visiting = outsiders.withColumn("column", F.explode(every_column))
     hosts = lookup(crowded, outsiders.select("hood", "rows").distinct(), "hood", "inner")
     hosting = hosts.withColumn("row", F.explode(F.sequence(F.lit(0), F.col("rows") - 1)))
     tiles = visiting.select(*_TILE, "node").union(hosting.select(*_TILE, "node")).distinct()
@@ -225,9 +300,21 @@ def _outside_main_component(members: DataFrame, components: DataFrame) -> DataFr
     return materialize(outside.select(members.columns))
 
 
-def _tile_links(tile: pa.Table, percent: int) -> pa.Table:
-    tile = tile.sort_by("node")
-    nodes, shingles = tile["node"].to_numpy(), tile["shingles"].combine_chunks()
-    sets = np.split(shingles.values.to_numpy(), shingles.offsets.to_numpy()[1:-1])
-    lowest = nodes[linked_groups(sets, percent)]
-    return pa.table({"high": nodes[nodes > lowest], "low": lowest[nodes > lowest]})
+def _per_tile(
+    tiles: DataFrame,
+    sets: DataFrame,
+    search: Callable[[list[int], list[np.ndarray]], list[tuple]],
+    columns: str,
+) -> DataFrame:
+    """The rows that `search` makes of each tile's nodes, in ascending order, and their sets."""
+    row_type = to_arrow_type(StructType.fromDDL(columns))
+
+    def run(tile: pa.Table) -> pa.Table:
+        tile = tile.sort_by("node")
+        shingles = tile["shingles"].combine_chunks()
+        pieces = np.split(shingles.values.to_numpy(), shingles.offsets.to_numpy()[1:-1])
+        found = pa.array(search(tile["node"].to_pylist(), pieces), row_type)
+        return pa.Table.from_struct_array(found)
+
+    filled = lookup(tiles.select(*_TILE, "node"), sets.select("node", "shingles"), "node", "inner")
+    return filled.groupBy(_TILE).applyInArrow(run, columns)

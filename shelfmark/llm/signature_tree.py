@@ -5,7 +5,7 @@ holds the OR of its children and their range of sizes. From these follows the gr
 any two sets below a pair of nodes can have, and pairs that fall short are pruned whole.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,12 +25,22 @@ class Node:
     united: bool = True
 
 
+def linked_pairs(sets: Sequence[np.ndarray], percent: int) -> Iterator[tuple[int, int, float]]:
+    """Every two non-empty sets with a similarity of at least `percent`, and that similarity."""
+    for first, second in _dual_traversal(build_tree(sets), percent, lambda *nodes: False):
+        overlap = (first.bits & second.bits).bit_count()
+        yield first.member, second.member, overlap / (first.largest + second.largest - overlap)
+
+
 def linked_groups(sets: Sequence[np.ndarray], percent: int) -> list[int]:
-    """For each non-empty set, the first one that it reaches by links of at least `percent`."""
-    traversal = _DualTraversal(len(sets), percent)
-    if len(sets) > 1:
-        traversal.within(build_tree(sets))
-    return [traversal.group_of(member) for member in range(len(sets))]
+    """For each non-empty set, the first one that it reaches by links of at least `percent`.
+
+    Nodes that are already in one group are not compared, so n near copies take about n steps.
+    """
+    groups = _Groups(len(sets))
+    for first, second in _dual_traversal(build_tree(sets), percent, groups.together):
+        groups.unite(first.member, second.member)
+    return [groups.first_of(member) for member in range(len(sets))]
 
 
 def build_tree(sets: Sequence[np.ndarray]) -> Node:
@@ -80,41 +90,45 @@ def _parent(left: Node, right: Node | None = None) -> Node:
     )
 
 
-class _DualTraversal:
-    """Unites linked sets. Nodes already in one group are skipped, so n copies take n steps."""
+def _dual_traversal(
+    root: Node, percent: int, settled: Callable[[Node, Node], bool]
+) -> Iterator[tuple[Node, Node]]:
+    """The linked leaves, except below `settled` pairs. Subtrees are finished before they meet."""
+    pending = [(root, root)]
+    while pending:
+        first, second = pending.pop()
+        if not may_link(first, second, percent) or settled(first, second):
+            continue
+        larger, other = (first, second) if first.leaves >= second.leaves else (second, first)
+        if first is second and first.children:
+            left, right = first.children
+            pending += [(left, right), (right, right), (left, left)]
+        elif larger.children:
+            pending += [(child, other) for child in larger.children]
+        elif first is not second:
+            yield first, second
+
+
+class _Groups:
+    """Disjoint sets of members, which also know when a whole node has come to lie in one."""
 
-    def __init__(self, size: int, percent: int) -> None:
+    def __init__(self, size: int) -> None:
         self._above = list(range(size))
-        self._percent = percent
 
-    def group_of(self, member: int) -> int:
+    def first_of(self, member: int) -> int:
         while self._above[member] != member:
             self._above[member] = self._above[self._above[member]]
             member = self._above[member]
         return member
 
-    def within(self, node: Node) -> None:
-        if node.children and may_link(node, node, self._percent):
-            for child in node.children:
-                self.within(child)
-            self._across(*node.children)
-            self._note_if_united(node)
+    def unite(self, *members: int) -> None:
+        low, high = sorted(map(self.first_of, members))
+        self._above[high] = low
 
-    def _across(self, first: Node, second: Node) -> None:
-        if self._together(first, second) or not may_link(first, second, self._percent):
-            return
-        larger, other = (first, second) if first.leaves >= second.leaves else (second, first)
-        if larger.children:
-            for child in larger.children:
-                self._across(child, other)
-            self._note_if_united(larger)
-        else:
-            low, high = sorted([self.group_of(first.member), self.group_of(second.member)])
-            self._above[high] = low
-
-    def _together(self, first: Node, second: Node) -> bool:
-        whole = first.united and second.united
-        return whole and self.group_of(first.member) == self.group_of(second.member)
-
-    def _note_if_united(self, node: Node) -> None:
-        node.united = node.united or self._together(*node.children)
+    def together(self, first: Node, second: Node) -> bool:
+        met = self.first_of(first.member) == self.first_of(second.member)
+        return met and self._is_united(first) and self._is_united(second)
+
+    def _is_united(self, node: Node) -> bool:
+        node.united = node.united or self.together(*node.children)
+        return node.united
