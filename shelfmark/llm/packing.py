@@ -35,8 +35,6 @@ _SEQUENCE = pa.schema(
 _TOKENS_PER_BATCH = 1 << 19
 # What a segment's bookkeeping weighs in a pool, so that tiny documents don't outgrow memory.
 _SEGMENT_OVERHEAD_TOKENS = 64
-# Rows never repeat and are wide, so dictionaries are useless and large row groups cost memory.
-_FILE_OPTIONS = {"parquet.enable.dictionary": "false", "parquet.block.size": 32 * 1024 * 1024}
 
 
 class _Segment(NamedTuple):
@@ -76,20 +74,6 @@ def pack_documents(
     return texts.mapInArrow(pack, from_arrow_schema(_SEQUENCE))
 
 
-def write_packed(sequences: DataFrame, path: str) -> DataFrame:
-    """Write the result of `pack_documents` to a new folder, a file per shard, and read it back."""
-    sequences.write.options(**_FILE_OPTIONS).parquet(path)
-    return sequences.sparkSession.read.schema(sequences.schema).parquet(path)
-
-
-def as_matrix(sequences: pa.Table, column: str = "input_ids") -> np.ndarray:
-    """`input_ids` or `position_ids` of some packed rows, such as one file's, as a matrix."""
-    if not sequences.num_rows:
-        return np.empty((0, 0), "<u2")
-    cells = b"".join(sequences[column].to_pylist())
-    return np.frombuffer(cells, f"<u{sequences['id_bytes'][0]}").reshape(sequences.num_rows, -1)
-
-
 def best_fit_decreasing(lengths: Sequence[int], capacity: int) -> list[list[int]]:
     """Bins of item numbers. Each item, longest first, goes where it leaves the least room."""
     bins: list[list[int]] = []

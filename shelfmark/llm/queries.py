@@ -9,11 +9,12 @@ from shelfmark.llm.jaccard import similarity_groups
 from shelfmark.llm.language import guess_language, learn_profiles
 from shelfmark.llm.line_templates import drop_recurring_lines
 from shelfmark.llm.mixing import mix_sources, repetition_rates
-from shelfmark.llm.packing import pack_documents, write_packed
+from shelfmark.llm.packing import pack_documents
 from shelfmark.llm.pii import find_personal_data, train_span_classifier
 from shelfmark.llm.quality import apply_quality_rules
 from shelfmark.llm.secret_scan import BASE_RULES, find_secrets
 from shelfmark.llm.spans import count_of, spelled_out
+from shelfmark.llm.token_files import write_packed
 from shelfmark.llm.tokenizing import Vocabulary
 from shelfmark.runtime import scratch_folder
 

@@ -26,7 +26,8 @@ def prose(seed, words=60, language="aa"):
     """Words that are the same for one seed and share no passage with another's."""
     chance = random.Random(seed)
     syllables = SYLLABLES[language]
-    return " ".join("".join(chance.choices(syllables, k=chance.randint(2, 4))) for _ in range(words))
+    spelled = (chance.choices(syllables, k=chance.randint(2, 4)) for _ in range(words))
+    return " ".join(map("".join, spelled))
 
 
 def edited(text, *places):

@@ -1,5 +1,6 @@
 """Packed token ids, unpacked again and decoded."""
 
+import random
 from collections import Counter, defaultdict
 from itertools import pairwise
 
@@ -9,8 +10,9 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from shelfmark.llm import queries, tokenizing
-from shelfmark.llm.packing import as_matrix, best_fit_decreasing, pack_documents, write_packed
+from shelfmark.llm import queries
+from shelfmark.llm.packing import best_fit_decreasing, pack_documents
+from shelfmark.llm.token_files import as_matrix, write_matrices, write_packed
 from shelfmark.llm.tokenizing import Vocabulary
 from tests.llm.corpus import (
     ODD_ROWS,
@@ -85,11 +87,33 @@ def test_only_documents_longer_than_a_row_are_split(spark):
     assert [row.cu_seqlens for row in rows[-2:]] == [[0, 5, 8], [0, 7, 8]]
 
 
-def test_cutting_a_long_text_into_pieces_changes_no_id(monkeypatch):
-    text = "it's  a\n\n test,   of 1234 spaces \n " * 30
-    whole = Vocabulary.read().load().encode(text)
-    monkeypatch.setattr(tokenizing, "_PIECE_CHARS", 17)
-    assert np.array_equal(Vocabulary.read().load().encode(text), whole)
+def test_both_files_of_one_vocabulary_give_the_same_ids():
+    ranks, merges = (
+        Vocabulary.read(vocabulary_file(f"byte_bpe_50k.{suffix}")).load()
+        for suffix in ("tiktoken", "json")
+    )
+    chance = random.Random(3)
+    pieces = [" ", " ", "\n", "\t", "\N{NO-BREAK SPACE}", "\x1c", "it", "'s", "é", "42", "!", "🧬"]
+    for text in ("".join(chance.choices(pieces, k=12)) for _ in range(3_000)):
+        assert ranks.encode(text).tolist() == merges.encode(text)
+
+
+def test_matrix_files_hold_the_packed_rows(spark, configure, tmp_path):
+    configure({"execution.arrow.maxRecordsPerBatch": "5"})
+    docs = documents(spark, [prose(n, n) for n in range(40)]).coalesce(2)
+    sequences = pack_documents(docs, Vocabulary.read(), length=32)
+    manifest = sorted(write_matrices(sequences, str(tmp_path / "npy"), file_bytes=2_000).collect())
+
+    def stored(column):
+        paths = [tmp_path / f"npy/{name}.{column}.npy" for name, _ in manifest]
+        return [row for path in paths for row in np.load(path, mmap_mode="r").tolist()]
+
+    table = sequences.toArrow()
+    assert len(manifest) > 2 and sum(row.sequences for row in manifest) == table.num_rows
+    assert stored("input_ids") == as_matrix(table).tolist()
+    assert stored("position_ids") == as_matrix(table, "position_ids").tolist()
+    assert [sorted(set(row)) for row in stored("cu_seqlens")] == table["cu_seqlens"].to_pylist()
+    assert write_matrices(sequences.limit(0), str(tmp_path / "none")).isEmpty()
 
 
 def test_the_given_documents_round_trip_with_little_padding(spark):
