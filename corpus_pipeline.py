@@ -5,6 +5,8 @@ All but the last return the columns of `documents` and no others. Each stage tre
 repeated rows and empty tables as its operator says.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfmark.llm.decontamination import drop_contaminated
@@ -13,8 +15,9 @@ from shelfmark.llm.jaccard import drop_near_duplicates
 from shelfmark.llm.language import keep_identified, learn_profiles
 from shelfmark.llm.mixing import mix_sources, repetition_rates
 from shelfmark.llm.packing import pack_documents
+from shelfmark.llm.token_files import write_matrices
 from shelfmark.llm.tokenizing import Vocabulary
-from shelfmark.runtime import materialize_as_table
+from shelfmark.runtime import build_session, materialize_as_table
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,3 +60,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize_as_table(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline on a folder of tables and write the token matrices to another."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("inputs", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the .npy files and their manifest")
+    arguments = parser.parse_args()
+    write_matrices(run(build_session("corpus pipeline"), arguments.inputs), arguments.output).show()
+
+
+if __name__ == "__main__":
+    main()
