@@ -2,8 +2,9 @@
 
 import base64
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import pairwise
 from pathlib import Path
 from typing import NamedTuple
 
@@ -11,11 +12,9 @@ import numpy as np
 import regex
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
-# How byte-level BPE vocabularies cut a text before merging; rank files don't record it.
-BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
-_PIECE_CHARS = 200_000
-_LAST_WORD_END = r"(?r)(?<=\S) "
+# How byte-level BPE vocabularies cut a text before merging; rank files don't record it. They also
+# part a run of white space from its last character, which `_pieces` does faster than a lookahead.
+_BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+"""
 
 
 class Tokenizer(NamedTuple):
@@ -53,26 +52,22 @@ def _from_ranks(vocabulary: Vocabulary) -> Tokenizer:
 
     entries = map(bytes.split, vocabulary.content.splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in entries}
+    end_id = max(ranks.values()) + 1
+    special = {vocabulary.end_token: end_id}
     encoding = tiktoken.Encoding(
-        "ranks", pat_str=BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens={}
+        "ranks", pat_str=_BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens=special
     )
 
     def encode(text: str) -> np.ndarray:
-        return np.concatenate([encoding.encode_to_numpy(piece) for piece in _pieces(text)])
+        ids = [encoding.encode_to_numpy(piece, disallowed_special=()) for piece in _pieces(text)]
+        return np.concatenate(ids)
 
-    end_id = max(ranks.values()) + 1
     return Tokenizer(encode, encoding.decode, end_id, end_id + 1)
 
 
-def _pieces(text: str) -> Iterator[str]:
-    """Cut a long text at word ends, which changes no id, before it overflows the regex stack."""
-    start = 0
-    while len(text) - start > _PIECE_CHARS:
-        gap = regex.search(_LAST_WORD_END, text, pos=start + 1, endpos=start + _PIECE_CHARS)
-        end = gap.start() if gap else start + _PIECE_CHARS
-        yield text[start:end]
-        start = end
-    yield text[start:]
+def _pieces(text: str) -> list[str]:
+    cuts = [gap.start() + 1 for gap in regex.finditer(r"\s\s\S", text)]
+    return [text[start:end] for start, end in pairwise([0, *cuts, len(text)])]
 
 
 def _from_json(vocabulary: Vocabulary) -> Tokenizer:
