@@ -11,10 +11,18 @@ def places_up_to(count: Column) -> Column:
     return F.when(count > 0, F.sequence(F.lit(1), count)).otherwise(F.array().cast("array<int>"))
 
 
-def running_totals(lengths: Column) -> Column:
-    """The cumulative sums of positive numbers: count each one down, and note where it ends."""
-    countdowns = F.flatten(F.transform(lengths, lambda n: F.sequence(n, F.lit(1), F.lit(-1))))
-    return F.array_compact(F.transform(countdowns, lambda left, i: F.when(left == 1, i + 1)))
+def running_totals(numbers: Column) -> Column:
+    """The cumulative sums. Each of log(length) passes adds what lies twice as far back."""
+
+    def add_earlier(sums: Column, power: Column) -> Column:
+        distance = F.pow(2, power - 1).cast("int")
+        return F.transform(sums, lambda own, i: own + F.ifnull(F.get(sums, i - distance), F.lit(0)))
+
+    def accumulate(given: Column) -> Column:
+        passes = places_up_to(F.length(F.bin(F.size(given))))
+        return F.aggregate(passes, given.cast("array<int>"), add_earlier)
+
+    return using(numbers, accumulate)
 
 
 def covered_length(starts: Column, width: int) -> Column:

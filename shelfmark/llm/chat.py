@@ -11,15 +11,16 @@ expressions.
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.functions.evaluation import using
+from shelfmark.llm.arrays import running_totals
 from shelfmark.llm.documents import text_or_empty
 from shelfmark.operators.joins import lookup, unmatched
 from shelfmark.operators.numbering import number_within
+from shelfmark.operators.selection import stack
 from shelfmark.runtime import measure
 
 _ESCAPE = "&"
@@ -162,7 +163,7 @@ def format_conversations(
         text_or_empty().alias("text"),
     )
     parts = [_render_parts(side, template, loss_role) for side in _in_parts(rows, turns_per_part)]
-    return reduce(DataFrame.unionByName, parts)
+    return stack(parts)
 
 
 def masked_text(text: Column, spans: Column, template: ChatTemplate = DEFAULT_TEMPLATE) -> Column:
@@ -211,21 +212,13 @@ def _render_parts(rows: DataFrame, template: ChatTemplate, loss_role: str) -> Da
 
 
 def _loss_spans(loss_role: str, first_offset: int) -> Column:
-    def advance(done: Column, turn: Column) -> Column:
-        start = done["length"] + F.length(turn["head"])
-        end = start + F.length(turn["body"])
-        span = F.struct(start.alias("start"), end.alias("end"))
-        spans = F.when(turn["learned"], F.array_append(done["spans"], span)).otherwise(
-            done["spans"]
-        )
-        return F.struct((end + F.length(turn["tail"])).alias("length"), spans.alias("spans"))
-
-    turns = F.zip_with(
-        "rendered", "source", lambda laid, t: laid.withField("learned", t["role"] == loss_role)
-    )
-    no_spans = F.array().cast("array<struct<start:int,end:int>>")
-    beginning = F.struct(F.lit(first_offset).alias("length"), no_spans.alias("spans"))
-    return F.aggregate(turns, beginning, advance)["spans"]
+    def body_span(turn: Column, length_so_far: Column) -> Column:
+        end = first_offset + length_so_far - F.length(turn["tail"])
+        return F.struct((end - F.length(turn["body"])).alias("start"), end.alias("end"))
+
+    lengths = F.transform("rendered", lambda t: F.length(F.concat(t["head"], t["body"], t["tail"])))
+    spans = F.zip_with("rendered", running_totals(lengths), body_span)
+    return F.filter(spans, lambda _, place: F.col("source")[place]["role"] == loss_role)
 
 
 def _reference(character: str) -> str:

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from shelfmark.functions.evaluation import using
 
+_BLOCK = 1024
+
 
 def spelled_out(spans: Column) -> Column:
     """The spans as `kind:start:end`, joined by commas."""
@@ -20,18 +22,25 @@ def count_of(spans: Column, kind: str) -> Column:
 def redact(text: Column, spans: Column, mask: str = "█") -> Column:
     """The text with every character in any span masked, so that all offsets stay valid."""
 
-    def masked(characters: Column) -> Column:
-        hidden = F.flatten(F.transform(spans, lambda s: F.sequence(s["start"], s["end"] - 1)))
-        shown = F.array_except(F.sequence(F.lit(0), F.size(characters)), hidden)
+    def masked(blocks: Column) -> Column:
+        def piece(bounds: Column) -> Column:
+            shown, hidden, end = (bounds[str(place)] for place in range(3))
+            hidden = F.greatest(shown, hidden)
+            return F.concat(_between(blocks, shown, hidden), F.repeat(F.lit(mask), end - hidden))
 
-        def spell(places: Column) -> Column:
-            def after_gap(place: Column, index: Column) -> Column:
-                gap = place - F.coalesce(F.get(places, index - 1), F.lit(-1)) - 1
-                return F.concat_ws("", F.repeat(F.lit(mask), gap), F.get(characters, place))
+        # With starts and ends sorted apart, text shows only from an end to the start that follows.
+        starts, ends = (
+            F.array_append(F.sort_array(spans[side]), F.length(text)) for side in ("start", "end")
+        )
+        bounds = F.arrays_zip(F.array_prepend(F.sort_array(spans["end"]), 0), starts, ends)
+        return F.array_join(F.transform(bounds, piece), "")
 
-            return F.array_join(F.transform(places, after_gap), "")
+    blocks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_BLOCK}}}"), 0)
+    return F.when(F.size(spans) == 0, text).otherwise(using(blocks, masked))
 
-        return using(shown, spell)
 
-    characters = F.regexp_extract_all(text, F.lit("(?s)."), 0)
-    return F.when(F.size(spans) == 0, text).otherwise(using(characters, masked))
+def _between(blocks: Column, start: Column, end: Column) -> Column:
+    """Part of a text that is cut into blocks. `substr` alone would count from its very start."""
+    skipped = F.floor(start / _BLOCK).cast("int")
+    near = F.slice(blocks, skipped + 1, F.ceil(end / _BLOCK).cast("int") - skipped)
+    return F.array_join(near, "").substr(start % _BLOCK + 1, end - start)

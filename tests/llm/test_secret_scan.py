@@ -21,7 +21,7 @@ from tests.llm.corpus import (
     with_clashing_columns,
 )
 
-ASSIGNMENT = r"""(?ia)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+ASSIGNMENT = r"""(?ia)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
 PLAIN_RULES = {
     "assign": (ASSIGNMENT, 2, 8),
     "access": ("AKIA[A-Z0-9]+", 0, 16),
@@ -39,6 +39,11 @@ def plain_spans(text):
     return sorted(spans, key=lambda span: span[1])
 
 
+def masked(text):
+    hidden = {place for _, start, end in plain_spans(text) for place in range(start, end)}
+    return "".join("█" if place in hidden else letter for place, letter in enumerate(text))
+
+
 def admits(query, text):
     tests = [t in text.lower() if isinstance(t, str) else admits(t, text) for t in query.terms]
     return all(tests) if query.needs == "all" else any(tests)
@@ -49,7 +54,7 @@ PATTERNS = st.recursive(
     ATOMS,
     lambda inner: st.builds(
         str.format,
-        st.sampled_from(["{}{}", "(?:{}|{})", "(?:{})?{}", "({})+{}", "(?:{}){{2}}{}", "(?i:{}){}"]),
+        st.sampled_from(["{}{}", "({}|{})", "({})?{}", "({})+{}", "(?:{}){{2}}{}", "(?i:{}){}"]),
         inner,
         inner,
     ),
@@ -78,14 +83,14 @@ def test_patterns_without_a_certain_trigram_scan_everything(pattern):
 
 def test_spans_match_plain_expressions_on_noise_and_odd_rows(spark):
     chance = random.Random(4)
-    pieces = ["PassWord", "token", "api_key", "apikey", "=", ": ", '"', "AKIA", "Q7Q7Q7", "🧬é", "\n"]
-    pieces += ["0123456789abcdef", "to\N{KELVIN SIGN}en", " "]
+    pieces = ["PassWord", "token", "api_key", "apikey", "=", ": ", '"', "AKIA", "Q7Q7Q7"]
+    pieces += ["🧬é", "\n", "0123456789abcdef", "to\N{KELVIN SIGN}en", " "]
     noise = ["".join(chance.choices(pieces, k=chance.randint(0, 40))) for _ in range(400)]
     rows = [(n % 300 or None, text) for n, text in enumerate(noise)] + ODD_ROWS
     rows.append((9, "é token=12345678 " * 5_000))
     docs = with_clashing_columns(documents(spark, rows))
     found = find_secrets(docs, BASE_RULES)
-    assert_same_rows(found.drop("redacted"), [(row[0], plain_spans(row[1])) for row in rows])
+    assert_same_rows(found, [(row[0], plain_spans(row[1]), masked(row[1] or "")) for row in rows])
     assert {kind for text in noise for kind, _, _ in plain_spans(text)} == set(PLAIN_RULES)
     assert not runs_python(found) and not runs_python(build_index(docs))
     assert find_secrets(docs.limit(0), BASE_RULES).isEmpty()
@@ -115,7 +120,10 @@ def test_a_stored_index_decides_where_indexed_rules_are_verified(spark, tmp_path
     build_index(docs.where("doc_id = 0")).write.parquet(str(tmp_path / "index"))
     rules = [Rule("pin", "pin [0-9]+"), Rule("number", "[0-9]+")]
     found = find_secrets(docs, rules, spark.read.parquet(str(tmp_path / "index")))
-    assert_same_rows(found.select("doc_id", "spans.kind"), [(0, ["pin", "number"]), (1, ["number"])])
+    assert dict(found.select("doc_id", "spans.kind").collect()) == {
+        0: ["pin", "number"],
+        1: ["number"],
+    }
 
 
 def test_the_given_documents_match_plain_expressions(spark):
