@@ -11,6 +11,20 @@ def places_up_to(count: Column) -> Column:
     return F.when(count > 0, F.sequence(F.lit(1), count)).otherwise(F.array().cast("array<int>"))
 
 
+def window_hashes(items: Column, width: int) -> Column:
+    """A hash of each run of `width` items, made from those of its two overlapping halves."""
+    if width == 1:
+        return F.transform(items, lambda item: F.xxhash64(item))
+    shift = width // 2
+
+    def paired(halves: Column) -> Column:
+        count = F.greatest(F.size(halves) - shift, F.lit(0))
+        firsts, seconds = F.slice(halves, 1, count), F.slice(halves, shift + 1, count)
+        return F.zip_with(firsts, seconds, lambda first, second: F.xxhash64(first, second))
+
+    return using(window_hashes(items, width - shift), paired)
+
+
 def running_totals(numbers: Column) -> Column:
     """The cumulative sums. Each of log(length) passes adds what lies twice as far back."""
 

@@ -9,8 +9,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.functions.evaluation import using
-from shelfmark.llm.arrays import covered_length, places_up_to
+from shelfmark.functions.evaluation import once, using
+from shelfmark.llm.arrays import covered_length, places_up_to, window_hashes
 from shelfmark.llm.documents import WORD, lines_of, text_key, text_or_empty, without_lines, words_of
 from shelfmark.operators.joins import lookup, matching
 from shelfmark.runtime import materialize
@@ -61,7 +61,8 @@ def apply_quality_rules(
         text_key().alias("text_key"),
     )
     removed = _frequent_lines(keyed, limits)
-    judged = lookup(text_statistics(keyed), removed, ["host", "text_key"])
+    counted = keyed.withColumn("counts", once(text_statistics(F.col("text"))))
+    judged = lookup(counted.select("*", "counts.*"), removed, ["host", "text_key"])
     n_words, n_removed = F.col("n_words"), F.coalesce("n_removed_words", F.lit(0))
     base_failed = (n_words < limits.min_words) | (
         100 * F.col("n_repeat_words") > limits.max_repeat_percent * n_words
@@ -83,36 +84,42 @@ def apply_quality_rules(
     )
 
 
-def text_statistics(docs: DataFrame) -> DataFrame:
-    """Add counts that need nothing but the row's own `text`.
+def text_statistics(text: Column) -> Column:
+    """A struct of the counts that need nothing but the text itself.
 
     They are `n_words`, `word_chars`, `n_symbols`, `n_dup_lines` (lines with a word that equal an
     earlier line) and `n_repeat_words` (words in 8-word windows that occur more than once).
     """
-    text, words, lines = text_or_empty(), F.col("_words"), F.col("_lines")
-    parts = {"_words": words_of(text), "_lines": F.filter(lines_of(text), lambda x: x.rlike(WORD))}
-    counts = {
-        "n_words": F.size(words),
-        "word_chars": F.length(F.concat_ws("", words)),
-        "n_symbols": F.regexp_count(text, F.lit(SYMBOLS)),
-        "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-        "n_repeat_words": _repeated_words(words),
-    }
-    as_longs = {name: count.cast("long") for name, count in counts.items()}
-    return docs.withColumns(parts).withColumns(as_longs).drop(*parts)
+
+    def count(words: Column) -> Column:
+        lines = F.filter(lines_of(text), lambda line: line.rlike(WORD))
+        counts = {
+            "n_words": F.size(words),
+            "word_chars": F.length(F.concat_ws("", words)),
+            "n_symbols": F.regexp_count(text, F.lit(SYMBOLS)),
+            "n_dup_lines": using(lines, _repeats_in),
+            "n_repeat_words": _repeated_words(words),
+        }
+        return F.struct(*[value.cast("long").alias(name) for name, value in counts.items()])
+
+    return using(words_of(text), count)
+
+
+def _repeats_in(items: Column) -> Column:
+    return F.size(items) - F.size(F.array_distinct(items))
 
 
 def _repeated_words(words: Column) -> Column:
-    def covered(windows: Column) -> Column:
-        placed = F.transform(windows, lambda w, i: F.struct(w.alias("words"), i.alias("place")))
-        all_differ = F.size(F.array_distinct(windows)) == F.size(windows)
-        repeats = using(F.sort_array(placed), _places_of_repeats)
-        return F.when(all_differ, 0).otherwise(covered_length(repeats, REPEAT_WINDOW))
-
-    starts = places_up_to(F.size(words) - REPEAT_WINDOW + 1)
-    return using(
-        F.transform(starts, lambda i: F.concat_ws(" ", F.slice(words, i, REPEAT_WINDOW))), covered
-    )
+    """Windows are spelled out and compared only if two of their hashes are equal."""
+
+    def window(start: Column) -> Column:
+        spelled = F.concat_ws(" ", F.slice(words, start, REPEAT_WINDOW))
+        return F.struct(spelled.alias("words"), start.alias("place"))
+
+    windows = F.transform(places_up_to(F.size(words) - REPEAT_WINDOW + 1), window)
+    repeats = using(F.sort_array(windows), _places_of_repeats)
+    all_differ = using(window_hashes(words, REPEAT_WINDOW), _repeats_in) == 0
+    return F.when(all_differ, 0).otherwise(covered_length(repeats, REPEAT_WINDOW))
 
 
 def _places_of_repeats(ordered: Column) -> Column:
