@@ -8,6 +8,7 @@ nobody else. Literal windows are joined too, so that a change of case hides noth
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,8 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmark.llm.documents import decodable_text, document_key
-from shelfmark.llm.question_templates import NUMBER, WORD, tokenize
-from shelfmark.llm.word_arrays import bounds_of, ranges, short_runs
+from shelfmark.llm.question_templates import NUMBER, WORD, Tokens, tokenize
+from shelfmark.llm.word_arrays import Windows, bounds_of, ranges, short_runs
 from shelfmark.operators.joins import lookup, unmatched
 from shelfmark.runtime import Measured, measure
 
@@ -31,7 +32,8 @@ class MatchRule:
     """An occurrence must cover `min_tokens` of an item, or `min_share` of a shorter item.
 
     Only runs of `width` tokens are seen, so an item shorter than that matches only a document that
-    is nothing else. With changed slots, at least half of the covered tokens must be plain words.
+    is nothing else. With changed slots, at least half of the covered tokens must be plain words,
+    and a third of each window: a template of slots alone would fit any table or list of names.
     """
 
     width: int = 6
@@ -142,35 +144,38 @@ def _windows(docs: DataFrame, width: int, wanted: Callable[[np.ndarray], np.ndar
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for run in short_runs(batches):
             tokens = tokenize(run["text"])
-            sizes = np.diff(tokens.bounds)
-            literal, bounds = tokens.literal_windows(width)
-            template = tokens.template_windows(width).hashes
-            for hashes, eligible in [(literal, True), (template, template != literal)]:
-                chosen = np.flatnonzero(wanted(hashes) & eligible)
-                rows = np.searchsorted(bounds, chosen, "right") - 1
-                starts = chosen - bounds[rows]
-                lengths = np.minimum(sizes[rows], width)
-                inside = ranges(tokens.bounds[rows] + starts, lengths)
-                offsets = bounds_of(lengths)
-                yield pa.record_batch(
-                    {
-                        "key": run["key"].take(rows),
-                        "size": sizes[rows].astype(np.int32),
-                        "start": starts.astype(np.int32),
-                        "window": hashes[chosen],
-                        "literal": np.full(len(chosen), hashes is literal),
-                        "types": pa.ListArray.from_arrays(offsets, tokens.types[inside]),
-                        "fillers": pa.ListArray.from_arrays(
-                            offsets, tokens.values[inside].view(np.int64)
-                        ),
-                    }
-                )
+            literal, template = tokens.literal_windows(width), tokens.template_windows(width)
+            has_slot = template.hashes != literal.hashes
+            rows = partial(_window_rows, run["key"], tokens, width)
+            yield rows(literal, wanted(literal.hashes), is_literal=True)
+            yield rows(template, wanted(template.hashes) & has_slot, is_literal=False)
 
     texts = docs.select(document_key().alias("key"), decodable_text().alias("text"))
     key = texts.schema["key"].dataType.simpleString()
     return texts.mapInArrow(cut, f"key {key}, {_WINDOW_COLUMNS}")
 
 
+def _window_rows(
+    keys: pa.Array, tokens: Tokens, width: int, windows: Windows, mask: np.ndarray, is_literal: bool
+) -> pa.RecordBatch:
+    chosen = np.flatnonzero(mask)
+    rows = np.searchsorted(windows.bounds, chosen, "right") - 1
+    sizes, starts = np.diff(tokens.bounds)[rows], chosen - windows.bounds[rows]
+    firsts, lengths = tokens.bounds[rows] + starts, np.minimum(sizes, width)
+    inside, offsets = ranges(firsts, lengths), bounds_of(lengths)
+    columns = {
+        "key": keys.take(rows),
+        "size": sizes.astype(np.int32),
+        "start": starts.astype(np.int32),
+        "window": windows.hashes[chosen],
+        "literal": np.full(len(chosen), is_literal),
+        "types": pa.ListArray.from_arrays(offsets, tokens.types[inside]),
+        "fillers": pa.ListArray.from_arrays(offsets, tokens.values[inside].view(np.int64)),
+    }
+    telling = is_literal | (3 * tokens.plain_words(firsts, lengths) >= lengths)
+    return pa.record_batch(columns).filter(telling)
+
+
 def _bloom_filter(windows: Measured) -> Callable[[np.ndarray], np.ndarray]:
     """A test that all these windows pass and few others, so that few reach the join.
 

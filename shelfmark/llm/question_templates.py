@@ -63,6 +63,11 @@ class Tokens(NamedTuple):
         template = np.where(self.types == WORD, self.values, placeholders)
         return hash_windows(template, self.bounds, width)
 
+    def plain_words(self, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """How many tokens of each of these runs fill no slot."""
+        before = bounds_of(self.types == WORD)
+        return before[starts + lengths] - before[starts]
+
 
 def tokenize(texts: pa.Array) -> Tokens:
     """Cut texts into words and numbers, each with its type and the hash of its lower case."""
