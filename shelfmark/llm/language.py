@@ -15,11 +15,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.llm.documents import decodable_text
-from shelfmark.llm.word_arrays import short_runs
+from shelfmark.llm.word_arrays import ranges, short_runs
 from shelfmark.operators.selection import present, top_per_group
 
 UNDETERMINED = "und"
-MAX_LANGUAGES = 1000
 
 _BOUNDARY = ord(" ")
 _CODE_POINT_BITS = 21
@@ -34,11 +33,11 @@ class Profiles:
     size: int
 
 
-def learn_profiles(docs: DataFrame, size: int = 1000) -> Profiles:
+def learn_profiles(docs: DataFrame, size: int = 1000, max_languages: int = 1000) -> Profiles:
     """Count the n-grams in every whole `text` whose `lang` is not null, repeated rows included.
 
-    Tasks sum their counts before the shuffle. Only the profiles reach the Spark driver, and more
-    than `MAX_LANGUAGES` of them raise, because `lang` then can't be a language.
+    Tasks sum their counts before the shuffle. Only the profiles are collected, and more than
+    `max_languages` of them raise, because `lang` then can't be a language.
     """
     labelled = present(docs, "lang").select(
         F.col("lang").cast("string"), decodable_text().alias("text")
@@ -47,9 +46,9 @@ def learn_profiles(docs: DataFrame, size: int = 1000) -> Profiles:
     totals = counts.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     top = top_per_group(totals, ["lang"], [F.desc("n"), "gram"], size)
     ranked = top.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("rank", "gram")))["gram"])
-    rows = ranked.orderBy("lang").take(MAX_LANGUAGES + 1)
-    if len(rows) > MAX_LANGUAGES:
-        raise ValueError(f"The lang column has over {MAX_LANGUAGES} distinct values.")
+    rows = ranked.orderBy("lang").take(max_languages + 1)
+    if len(rows) > max_languages:
+        raise ValueError(f"The lang column has over {max_languages} distinct values.")
     return Profiles(dict(map(tuple, rows)), size)
 
 
@@ -105,25 +104,24 @@ class _Matcher:
         self._languages = sorted(profiles.ranked)
         self._document_size = document_size
         self._farthest = max(profiles.size, document_size)
-        known = {gram for grams in profiles.ranked.values() for gram in grams}
-        # The last row stands for every n-gram that no profile has.
-        self._grams = np.array([*sorted(known), np.iinfo(np.int64).max], np.int64)
-        self._ranks = np.full((len(self._grams), len(self._languages)), -1, np.int32)
-        for column, language in enumerate(self._languages):
-            grams = profiles.ranked[language]
-            self._ranks[np.searchsorted(self._grams, grams), column] = np.arange(len(grams))
+        entries = sorted(
+            (gram, number, rank)
+            for number, language in enumerate(self._languages)
+            for rank, gram in enumerate(profiles.ranked[language])
+        )
+        self._grams, self._owners, self._ranks = np.array(entries, np.int64).reshape(-1, 3).T.copy()
 
     def nearest(self, text: str) -> tuple[str, float]:
         grams, counts = self._counter.count(text)
         if not len(grams) or not self._languages:
             return UNDETERMINED, 0.0
         profile = grams[np.argsort(-counts, kind="stable")[: self._document_size]]
-        rows = np.searchsorted(self._grams, profile)
-        ranks = self._ranks[np.where(self._grams[rows] == profile, rows, -1)]
-        moved = np.abs(ranks - np.arange(len(profile))[:, None])
-        distances = np.where(ranks < 0, self._farthest, moved).sum(axis=0)
-        best = distances.argmin()
-        return self._languages[best], 1 - distances[best] / (len(profile) * self._farthest)
+        firsts = np.searchsorted(self._grams, profile)
+        holders = np.searchsorted(self._grams, profile, "right") - firsts
+        entries = ranges(firsts, holders)
+        moved = np.abs(self._ranks[entries] - np.repeat(np.arange(len(profile)), holders))
+        saved = np.bincount(self._owners[entries], self._farthest - moved, len(self._languages))
+        return self._languages[saved.argmax()], saved.max() / (len(profile) * self._farthest)
 
 
 def _count_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
