@@ -27,7 +27,7 @@ def inputs(spark, tmp_path_factory):
     return str(folder)
 
 
-def test_each_stage_acts_on_what_the_last_one_kept(spark, inputs):
+def test_each_stage_acts_on_what_the_last_one_kept(spark, inputs, request):
     docs, ids = spark.read.parquet(f"{inputs}/documents.parquet"), []
     for _, stage in corpus_pipeline.STAGES[:-1]:
         ids.append(Counter(row.doc_id for row in docs.collect()))
@@ -40,7 +40,9 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, inputs):
     sources = bag(docs.select("source"))
     assert sources["small",] > 0.2 * sources["large",]
 
-    segments = corpus_pipeline.run(spark, inputs).selectExpr("inline(arrays_zip(doc_ids, doc_offsets))")
+    request.getfixturevalue("losing_shuffle_output")
+    sequences = corpus_pipeline.run(spark, inputs)
+    segments = sequences.selectExpr("inline(arrays_zip(doc_ids, doc_offsets))")
     assert bag(segments.where("doc_offsets = 0").select("doc_ids")) == bag(docs.select("doc_id"))
 
 
