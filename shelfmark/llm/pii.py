@@ -65,9 +65,10 @@ def train_span_classifier(docs: DataFrame, max_examples: int = 50_000) -> SpanCl
     tallies = patterns.rows.collect()
     accuracies = np.array([_accuracies(kind, tallies) for kind in range(len(KINDS))])
 
-    turn = F.pmod(F.xxhash64("features"), F.lit(1 << 20)) * F.col("variants")
-    drawn = examples.join(patterns.join_side, ["kind", "votes"]).orderBy(turn, "features")
-    sample = drawn.select("kind", "votes", "features").take(max_examples)
+    turn = F.pmod(F.xxhash64("features"), F.lit(1 << 52)) / (1 << 52) * F.col("variants")
+    quota = _even_quota([tally.variants for tally in tallies], max_examples)
+    drawn = examples.join(patterns.join_side, ["kind", "votes"]).where(turn < quota)
+    sample = drawn.orderBy(turn, "features").select("kind", "votes", "features").take(max_examples)
     kinds, votes, features = map(np.array, zip(*sample, *_bare_examples(), strict=True))
     penalties = np.repeat([_VOTE_PENALTY, _WORD_PENALTY], [_VOTE_FEATURES, _HASHED_FEATURES])
     weights = fit_logistic(features, posterior(votes, accuracies[kinds]), penalties)
@@ -105,6 +106,15 @@ def _accuracies(kind: int, tallies: list) -> np.ndarray:
     return estimate_accuracies(votes, np.array([t.seen for t in own]), np.array(PRIOR_ACCURACY))
 
 
+def _even_quota(sizes: list[int], total: int) -> float:
+    """How many to take of each group for `total` in all; smaller groups give all they have."""
+    for done, size in enumerate(sorted(sizes)):
+        if size * (len(sizes) - done) > total:
+            return total / (len(sizes) - done)
+        total -= size
+    return float("inf")
+
+
 def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     proposer = Proposer()
     numbers = pa.list_(pa.int32())

@@ -113,7 +113,8 @@ def test_certain_spans_match_plain_expressions_on_noise_and_odd_rows(spark):
 
 
 def test_endless_runs_and_empty_tables_end_quickly(spark):
-    docs = documents(spark, [run * 100_000 + " @ at]" for run in ("z", "1", "1 ", "a@", "+1", "Aa")])
+    runs = ["z", "1", "1 ", "a@", "+1", "Aa"]
+    docs = documents(spark, [run * 100_000 + " @ at]" for run in runs])
     classifier = train_span_classifier(docs.limit(0))
     assert find_personal_data(docs, classifier).where("size(spans) > 0").isEmpty()
     assert find_personal_data(docs.limit(0), classifier).isEmpty()
