@@ -2,9 +2,9 @@
 
 Generated lines such as "Last edited by ann on 3 May" differ from page to page, so exact matching
 misses them. A tree of fixed depth routes each line by its token count and leading tokens. Within
-a leaf, the fields in which lines disagree become wildcards. Drain learns line by line; here the
-tree is a grouping and agreement is counted over a whole leaf, so order and partitioning don't
-matter. No leaf is ever gathered in one place, and all of it is DataFrame operations.
+a leaf, the fields in which like lines disagree become wildcards. Drain learns line by line; here
+the tree is a grouping and agreement is counted over a whole leaf, so order and partitioning don't
+matter. Lines travel as hashes, no leaf is gathered in one place, and all is DataFrame operations.
 """
 
 from dataclasses import dataclass
@@ -13,9 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.functions.evaluation import once, using
-from shelfmark.llm.documents import WORD, lines_of, text_key, text_or_empty, without_lines, words_of
+from shelfmark.llm.documents import lines_of, text_key, text_or_empty, without_lines, words_of
 from shelfmark.operators.joins import lookup, matching
-from shelfmark.runtime import materialize, measure
+from shelfmark.runtime import materialize_as_table, measure
 
 WILDCARD = "<*>"
 _DIGIT = "[0-9]"
@@ -23,18 +23,29 @@ _DIGIT = "[0-9]"
 
 @dataclass(frozen=True)
 class TemplateTree:
-    """The tree's shape and when a template counts as recurring.
+    """The tree's shape, how far a template may generalize, and when it counts as recurring.
 
-    Lines share a leaf if they have equally many tokens and the same first `leading_tokens`. A
-    template fixes those and at least the share `similarity` of the others, and never fewer than
-    `min_fixed` tokens in all. It recurs if `min_documents` distinct texts have it.
+    Lines share a leaf if they have equally many tokens and the same first `leading_tokens`. Each
+    token is a field; in a long line a field takes as many as keep their number within `max_fields`.
+    Tokens with a digit always vary. Beyond those, a template has at most `max_wildcards` variable
+    fields, and fixes at least `min_fixed` and at least `fixed_percent` of all. It recurs if
+    `min_documents` distinct texts have it.
     """
 
     leading_tokens: int = 2
-    similarity: float = 0.5
+    max_fields: int = 24
+    max_wildcards: int = 4
     min_fixed: int = 5
+    fixed_percent: int = 60
     min_documents: int = 5
 
+    def wildcards_allowed(self, fields: Column) -> Column:
+        """How many of these fields may vary."""
+        size = F.size(fields)
+        by_share = F.floor(size * (100 - self.fixed_percent) / 100).cast("int")
+        by_count = size - max(self.min_fixed, self.leading_tokens + 1)
+        return F.greatest(F.least(by_share, by_count, F.lit(self.max_wildcards)), F.lit(0))
+
 
 DEFAULT_TREE = TemplateTree()
 
@@ -42,94 +53,130 @@ DEFAULT_TREE = TemplateTree()
 def drop_recurring_lines(docs: DataFrame, tree: TemplateTree = DEFAULT_TREE) -> DataFrame:
     """Remove from every `text` the lines whose template recurs across documents.
 
-    Returns for each row `doc_id`, `n_lines`, `n_dropped` and the remaining `text`, otherwise
-    unchanged. Blank lines stay. Documents are distinct if their texts are, so copies and repeated
-    rows count once and get the same result. A null text is empty, with no line. Ids play no part,
-    other columns are ignored, and no rows give no rows.
+    Returns for each row `doc_id`, `n_lines`, `n_dropped`, the distinct `templates` of the dropped
+    lines in their order, and the remaining `text`, otherwise unchanged.
+
+    Blank lines stay. Documents are distinct if their texts are, so copies and repeated rows count
+    once and get the same result. A null text is empty, with no line. Ids play no part, other
+    columns are ignored, and no rows give no rows.
     """
-    dropped = recurring_lines(docs, tree).groupBy("text_key")
-    texts = docs.select("doc_id", text_or_empty().alias("text"), text_key().alias("text_key"))
-    marked = lookup(texts, dropped.agg(F.collect_list("place").alias("places")), "text_key")
-    text = F.col("text")
-    return marked.select(
+    texts = docs.select("doc_id", text_or_empty().alias("text"), once(text_key()).alias("text_key"))
+    recurring = _recurring(materialize_as_table(_routed_lines(texts, tree)), tree)
+    in_order = F.sort_array(F.collect_list(F.struct("place", "wildcards"))).alias("dropped")
+    by_text = measure(recurring.groupBy("text_key").agg(in_order)).join_side
+    text, dropped = F.col("text"), F.col("dropped")
+
+    def templates(lines: Column) -> Column:
+        return F.transform(dropped, lambda d: _spell(lines[d["place"]], d["wildcards"], tree))
+
+    spelled = F.when(dropped.isNotNull(), F.array_distinct(using(lines_of(text), templates)))
+    return lookup(texts, by_text, "text_key").select(
         "doc_id",
         F.when(text == "", 0).otherwise(F.size(lines_of(text))).cast("long").alias("n_lines"),
-        F.coalesce(F.array_size("places"), F.lit(0)).cast("long").alias("n_dropped"),
-        without_lines(text, F.col("places")).alias("text"),
+        F.coalesce(F.array_size(dropped), F.lit(0)).cast("long").alias("n_dropped"),
+        F.coalesce(spelled, F.array()).alias("templates"),
+        without_lines(text, dropped["place"]).alias("text"),
     )
 
 
-def recurring_lines(docs: DataFrame, tree: TemplateTree = DEFAULT_TREE) -> DataFrame:
-    """The `text_key`, `place` from 0 and `template` of every line whose template recurs."""
-    lines = _parsed_lines(docs, tree)
-    # Most prose is alone in its leaf. Counting hashes first keeps its tokens out of every shuffle.
-    leaves = lines.groupBy("leaf").count().where(F.col("count") >= tree.min_documents)
-    busy = matching(lines, measure(leaves.select("leaf")).join_side, "leaf")
-    spelled = F.concat_ws(" ", "tokens")
-    candidates = materialize(
-        busy.select(
-            "text_key", "place", "leaf", spelled.alias("line"), F.xxhash64(spelled).alias("variant")
-        )
+def _routed_lines(texts: DataFrame, tree: TemplateTree) -> DataFrame:
+    """The `text_key`, `place` from 0, `leaf` and hashed `fields` of every line with a token."""
+    lines = texts.select("text_key", F.posexplode(lines_of(F.col("text"))).alias("place", "line"))
+    line = F.col("line")
+    masked = lines.withColumn("line", once(_masked(line))).where(line != "")
+    return masked.withColumn("size", _token_count(line)).select(
+        "text_key",
+        "place",
+        F.xxhash64("size", F.substring_index(line, " ", tree.leading_tokens)).alias("leaf"),
+        F.transform(_fields(line, F.col("size"), tree), lambda text: F.hash(text)).alias("fields"),
     )
-    variants = candidates.select("leaf", "variant", "line").distinct()
-    templates = materialize(_generalize(variants, tree))
-    places = candidates.select("text_key", "place", "variant").distinct()
-    placed = lookup(places, templates, "variant", "inner")
-    reach = placed.groupBy("template_key").agg(F.count_distinct("text_key").alias("documents"))
-    recurring = reach.where(F.col("documents") >= tree.min_documents)
-    return matching(placed, recurring, "template_key").select("text_key", "place", "template")
-
-
-def _parsed_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
-    keyed = docs.select(text_or_empty().alias("text"), once(text_key()).alias("text_key"))
-    lines = keyed.select("text_key", F.posexplode(lines_of(F.col("text"))).alias("place", "line"))
-    filled = lines.where(F.col("line").rlike(WORD))
-    parsed = filled.select("text_key", "place", once(_masked(F.col("line"))).alias("tokens"))
-    path = [F.size("tokens"), F.slice("tokens", 1, tree.leading_tokens)]
-    return parsed.withColumn("leaf", F.xxhash64(*path))
 
 
 def _masked(line: Column) -> Column:
-    """The tokens, those with a digit as wildcards unless they are most of the line: a data row."""
+    """The tokens between single spaces. Those with a digit are wildcards, except in a data row."""
 
     def mask(tokens: Column) -> Column:
         numbers = F.size(F.filter(tokens, lambda token: token.rlike(_DIGIT)))
         masked = F.transform(tokens, lambda t: F.when(t.rlike(_DIGIT), WILDCARD).otherwise(t))
-        return F.when(2 * numbers > F.size(tokens), tokens).otherwise(masked)
+        return F.array_join(F.when(2 * numbers > F.size(tokens), tokens).otherwise(masked), " ")
 
-    return F.when(line.rlike(_DIGIT), using(words_of(line), mask)).otherwise(words_of(line))
+    is_plain = ~line.rlike(r"[0-9\x09-\x0D]") & ~line.contains("  ")
+    return F.when(is_plain, F.trim(line)).otherwise(using(words_of(line), mask))
 
 
-def _generalize(variants: DataFrame, tree: TemplateTree) -> DataFrame:
-    """Each distinct line's `template`: it keeps the fields that most lines of its leaf share.
+def _token_count(masked: Column) -> Column:
+    return F.octet_length(masked) - F.octet_length(F.replace(masked, F.lit(" "))) + 1
 
-    A field's support is the number of the leaf's distinct lines with that token in that position.
-    The best supported fields stay, as many as the tree asks for and all that tie with them.
-    """
-    field = ["leaf", "position", "token"]
-    tokens = F.posexplode(F.split("line", " ")).alias("position", "token")
-    fields = variants.select("leaf", "variant", tokens).select(
-        "variant", "position", F.xxhash64(*field).alias("field")
+
+def _fields(masked: Column, size: Column, tree: TemplateTree) -> Column:
+    further_tokens = F.floor((size - 1) / tree.max_fields).cast("string")
+    pattern = F.concat(F.lit("[^ ]+(?: [^ ]+){0,"), further_tokens, F.lit("}+"))
+    return F.regexp_extract_all(masked, pattern, 0)
+
+
+def _recurring(routed: DataFrame, tree: TemplateTree) -> DataFrame:
+    """The lines whose template enough texts have. Most lines are their own template."""
+    lines = routed.withColumn("variant", F.xxhash64("leaf", "fields"))
+    templates = measure(_generalize(_with_relatives(lines, tree), tree)).join_side
+    placed = lookup(lines, templates, "variant").withColumn(
+        "template", F.coalesce("template", "variant")
     )
-    shared = fields.groupBy("field").count().where(F.col("count") > 1)
-    supported = (
-        lookup(fields, shared, "field")
-        .groupBy("variant")
-        .agg(F.sort_array(F.collect_list(F.struct("position", "count")))["count"].alias("counts"))
+    reach = placed.groupBy("template").agg(F.count_distinct("text_key").alias("documents"))
+    recurring = reach.where(F.col("documents") >= tree.min_documents).select("template")
+    found = matching(placed, measure(recurring).join_side, "template")
+    return found.select("text_key", "place", "wildcards").distinct()
+
+
+def _with_relatives(lines: DataFrame, tree: TemplateTree) -> DataFrame:
+    """The distinct lines that may share a template with a different one, which little prose does.
+
+    Lines that differ in n fields agree on at least one of any n + 1 stretches.
+    """
+    allowed, number = F.col("allowed"), F.col("number")
+    flexible = lines.withColumn("allowed", tree.wildcards_allowed(F.col("fields")))
+    numbered = flexible.withColumn("number", F.explode(F.sequence(F.lit(0), allowed)))
+    start, end = (
+        F.floor(edge * (F.size("fields") - tree.leading_tokens) / (allowed + 1)).cast("int")
+        for edge in (number, number + 1)
     )
-    lines = variants.join(supported, "variant").withColumn(
-        "support", F.transform("counts", lambda count: F.coalesce(count, F.lit(1)))
+    run = F.slice("fields", tree.leading_tokens + start + 1, end - start)
+    stretches = numbered.where(allowed > 0).withColumn("stretch", F.xxhash64("leaf", number, run))
+    differ = (F.min("variant") < F.max("variant")).alias("differ")
+    holders = stretches.groupBy("stretch").agg(differ)
+    shared = measure(holders.where("differ").select("stretch")).join_side
+    related = matching(stretches, shared, "stretch").select("variant", "leaf", "fields")
+    return materialize_as_table(related.distinct())
+
+
+def _generalize(variants: DataFrame, tree: TemplateTree) -> DataFrame:
+    """Each `variant`'s `template`, and the positions of that template's `wildcards`.
+
+    A field's support is the number of the leaf's variants with that value in that position. The
+    least supported fields vary, as many as are allowed, unless they tie with one that must stay.
+    """
+    fields = variants.select("variant", "leaf", F.posexplode("fields").alias("position", "value"))
+    field = ["leaf", "position", "value"]
+    supports = fields.groupBy(field).agg(F.count("*").alias("support"))
+    in_order = F.sort_array(F.collect_list(F.struct("position", "value", "support")))
+    supported = lookup(fields, supports, field).groupBy("variant", "leaf")
+    support = F.col("fields.support")
+    weakest_fixed = F.get(F.sort_array(support), tree.wildcards_allowed(support))
+    fixed = F.filter("fields", lambda field: field["support"] >= F.col("least"))
+    return (
+        supported.agg(in_order.alias("fields"))
+        .withColumn("least", once(weakest_fixed))
+        .withColumn("fixed", fixed)
+        .select(
+            "variant",
+            F.array_except("fields.position", "fixed.position").alias("wildcards"),
+            F.xxhash64("leaf", "fixed.position", "fixed.value").alias("template"),
+        )
     )
-    size = F.size("support")
-    wanted = tree.leading_tokens + F.ceil((size - tree.leading_tokens) * tree.similarity)
-    n_fixed = F.least(size, F.greatest(wanted, F.lit(max(tree.min_fixed, 1)))).cast("int")
 
-    def spell(least: Column) -> Column:
-        def choose(token: Column, support: Column) -> Column:
-            return F.when(support >= least, token).otherwise(WILDCARD)
 
-        return F.array_join(F.zip_with(F.split("line", " "), "support", choose), " ")
+def _spell(line: Column, wildcards: Column, tree: TemplateTree) -> Column:
+    def choose(field: Column, position: Column) -> Column:
+        return F.when(F.array_contains(wildcards, position), WILDCARD).otherwise(field)
 
-    template = using(F.element_at(F.sort_array("support", asc=False), n_fixed), spell)
-    spelled = lines.select("variant", template.alias("template"))
-    return spelled.withColumn("template_key", F.xxhash64("template"))
+    fields = using(_masked(line), lambda masked: _fields(masked, _token_count(masked), tree))
+    return F.array_join(F.transform(fields, choose), " ")
