@@ -316,5 +316,6 @@ def _per_tile(
         found = pa.array(search(tile["node"].to_pylist(), pieces), row_type)
         return pa.Table.from_struct_array(found)
 
-    filled = lookup(tiles.select(*_TILE, "node"), sets.select("node", "shingles"), "node", "inner")
+    places = measure(tiles.select(*_TILE, "node")).join_side
+    filled = lookup(places, sets.select("node", "shingles"), "node", "inner")
     return filled.groupBy(_TILE).applyInArrow(run, columns)
