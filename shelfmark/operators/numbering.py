@@ -1,6 +1,6 @@
 """Gapless row numbers without a single-partition window."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,35 +8,35 @@ from pyspark.sql import functions as F
 from shelfmark.operators.joins import lookup
 from shelfmark.runtime import concurrently, materialize, measure
 
+Store = Callable[[DataFrame], DataFrame]
+
 
 def dense_ids(
     rows: DataFrame,
     order_by: Sequence[Column | str],
     name: str = "id",
     start: int = 1,
-    derived: Mapping[str, Column] | None = None,
+    store: Store = materialize,
 ) -> DataFrame:
     """Number the rows `start`, `start + 1`, ... by `order_by`, which must be a total order.
 
     Rows are sorted into ranges, counted within each range, and shifted by the size of all earlier
-    ranges. Only one count per range is collected. The ranges are materialized, because their
-    bounds come from a sample; that also keeps the numbers fixed if an executor is lost. Costly
-    `derived` columns are computed once, after the sort, and stored along with them.
+    ranges. Only one count per range is collected. The ranges are materialized by `store`, because
+    their bounds come from a sample; that also keeps the numbers fixed if an executor is lost.
     """
     places = {"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
-    placed = materialize(rows.orderBy(*order_by).withColumns({**places, **(derived or {})}))
+    placed = store(rows.orderBy(*order_by).withColumns(places))
     number = F.col("_place") + _range_shift(placed) + start
     return placed.withColumn(name, number).drop("_range", "_place")
 
 
 def _range_shift(placed: DataFrame) -> Column:
     """What to add to `_place`, which is consecutive only within a range, to count from 0."""
-    shifts = [0] * placed.rdd.getNumPartitions()
-    if len(shifts) <= 1:
+    if not placed.inputFiles() and placed.rdd.getNumPartitions() <= 1:
         return F.lit(0)
-    ranges = placed.groupBy("_range").agg(F.min("_place"), F.count("*")).collect()
-    rows_before = 0
-    for index, first_place, size in sorted(ranges):
+    ranges = sorted(placed.groupBy("_range").agg(F.min("_place"), F.count("*")).collect())
+    shifts, rows_before = [0] * (ranges[-1][0] + 1 if ranges else 0), 0
+    for index, first_place, size in ranges:
         shifts[index] = rows_before - first_place
         rows_before += size
     return F.from_json(F.lit(str(shifts)), "array<bigint>")[F.col("_range")]
@@ -56,12 +56,9 @@ def highest_value(table: DataFrame, column: str = "id") -> int:
 
 
 def with_next_ids(
-    rows: DataFrame,
-    table: DataFrame,
-    order_by: Sequence[Column | str],
-    derived: Mapping[str, Column] | None = None,
+    rows: DataFrame, table: DataFrame, order_by: Sequence[Column | str], store: Store = materialize
 ) -> DataFrame:
     """Give the rows the ids that follow the highest `id` in `table`."""
-    steps = [lambda: dense_ids(rows, order_by, derived=derived), lambda: highest_value(table)]
+    steps = [lambda: dense_ids(rows, order_by, store=store), lambda: highest_value(table)]
     numbered, highest = concurrently(rows.sparkSession, steps)
     return numbered.withColumn("id", F.col("id") + highest)

@@ -33,6 +33,7 @@ def get_or_create(wanted: DataFrame, key: str, table: DataFrame, stored_key: Col
     )
     unknown = F.col("id").isNull()
     flagged = found.rows.withColumn("created", unknown)
-    created = dense_ids(flagged.where(unknown), [key], start=highest + 1)
+    unseen = flagged.where(unknown)
+    created = dense_ids(unseen.coalesce(1) if found.is_small else unseen, [key], start=highest + 1)
     ids = found._replace(rows=flagged.where(~unknown).unionByName(created))
     return Resolved(ids.join_side, created.drop("created"))

@@ -25,7 +25,7 @@ from shelfmark.plans.fetching import Replies, logged_replies
 from shelfmark.plans.natural_keys import known_datasets, repository_ids, term_name
 from shelfmark.plans.publishing import AUDITED_TABLES, Batch, finish_interrupted
 from shelfmark.plans.screening import screen
-from shelfmark.runtime import concurrently, materialize
+from shelfmark.runtime import concurrently, estimated_size, materialize, materialize_as_table
 from shelfmark.schemas import (
     ANALYSIS,
     ANALYSIS_COLUMNS,
@@ -39,6 +39,8 @@ from shelfmark.storage.catalog import Catalog, conform
 from shelfmark.storage.exports import write_tsv
 
 ARRIVAL_ORDER = ("row_id",)
+# From here on it pays to keep the sorted rows as Parquet, whose readers skip most columns.
+COLUMNAR_BYTES = 64 * 1024 * 1024
 
 
 class EnsuredDatasets(NamedTuple):
@@ -48,15 +50,15 @@ class EnsuredDatasets(NamedTuple):
     keyed_rows: DataFrame
 
 
-def resolve_datasets(catalog: Catalog, rows: DataFrame, replies: Replies) -> EnsuredDatasets:
-    """Key the rows, making an annotated dataset for each accession that the catalog lacks."""
+def resolve_datasets(catalog: Catalog, rows: DataFrame, replies: Replies) -> Resolved:
+    """Give each accession its `dataset_fk`, making annotated datasets that the catalog lacks."""
     key = "dataset_accession"
     resolved = get_or_create(distinct_keys(rows, key), key, known_datasets(catalog), F.col(key))
     log = logged_replies(catalog, resolved.created, replies)
     annotated = annotate_as_datasets(resolved.created, log)
     housed = lookup(annotated, repository_ids(catalog.read("repository")), "repository_name")
     ids = resolved.ids.select(key, F.col("id").alias("dataset_fk"))
-    return EnsuredDatasets(housed.select("id", *DATASET_FILE.names), lookup(rows, ids, key))
+    return Resolved(ids, materialize(housed.select("id", *DATASET_FILE.names)))
 
 
 def resolve_terms(catalog: Catalog, names: DataFrame) -> Resolved:
@@ -68,10 +70,9 @@ def resolve_terms(catalog: Catalog, names: DataFrame) -> Resolved:
 
 def ensure_datasets(catalog: Catalog, rows: DataFrame, replies: Replies) -> EnsuredDatasets:
     """Store a dataset for every accession in `rows` that lacks one."""
-    resolved = resolve_datasets(catalog, rows, replies)
-    created = materialize(resolved.created)
+    ids, created = resolve_datasets(catalog, rows, replies)
     catalog.append("dataset", created)
-    return EnsuredDatasets(created, resolved.keyed_rows)
+    return EnsuredDatasets(created, lookup(rows, ids, "dataset_accession"))
 
 
 def ensure_terms(catalog: Catalog, rows: DataFrame) -> DataFrame:
@@ -97,16 +98,14 @@ def plan_ingest(
     def stored_text(name: str) -> Column:
         return strip_non_ascii(F.col(name)) if ascii_only else F.col(name)
 
-    screened = screen(submissions, catalog.read("tool"))
-    parsed = {"metadata": object_entries("metadata", term_name)}
-    numbered = with_next_ids(screened.accepted, catalog.read("canned_analysis"), order_by, parsed)
-
-    def datasets_and_analyses() -> tuple[DataFrame, DataFrame]:
-        created, keyed = resolve_datasets(catalog, numbered, replies)
-        texts = {name: stored_text(name) for name in ANALYSIS_TEXTS}
-        return created, keyed.withColumns(texts).select(*ANALYSIS.names)
+    def parse_and_store(ordered: DataFrame) -> DataFrame:
+        is_large = estimated_size(submissions) > COLUMNAR_BYTES
+        parsed = ordered.withColumn("metadata", object_entries("metadata", term_name))
+        return materialize_as_table(parsed) if is_large else materialize(parsed)
 
-    def terms_and_metadata() -> tuple[DataFrame, DataFrame]:
+    def analyses_terms_and_metadata() -> tuple[DataFrame, DataFrame, DataFrame]:
+        stored = catalog.read("canned_analysis")
+        numbered = with_next_ids(screened.accepted, stored, order_by, parse_and_store)
         values = numbered.select("id", F.inline("metadata")).select(
             F.col("id").alias("canned_analysis_fk"),
             F.col("key").alias("term_name"),
@@ -114,16 +113,20 @@ def plan_ingest(
         )
         ids, created = resolve_terms(catalog, distinct_keys(values, "term_name"))
         keyed = lookup(values, ids, "term_name").withColumn("value", stored_text("value"))
-        return created, keyed.select(*METADATA.names)
+        return numbered, created, keyed.select(*METADATA.names)
 
-    (datasets, analyses), (terms, metadata) = concurrently(
-        catalog.spark, [datasets_and_analyses, terms_and_metadata]
+    screened = screen(submissions, catalog.read("tool"))
+    find_datasets = partial(resolve_datasets, catalog, screened.accessions, replies)
+    (numbered, terms, metadata), (dataset_ids, datasets) = concurrently(
+        catalog.spark, [analyses_terms_and_metadata, find_datasets]
     )
+    texts = {name: stored_text(name) for name in ANALYSIS_TEXTS}
+    analyses = lookup(numbered, dataset_ids, "dataset_accession").withColumns(texts)
     key_count = F.size("metadata").alias("metadata_keys")
     return {
         "dataset": datasets,
         "term": terms,
-        "canned_analysis": analyses,
+        "canned_analysis": analyses.select(*ANALYSIS.names),
         "canned_analysis_metadata": metadata,
         "analysis_origin": numbered.select("id", "source_file", "row_id", key_count),
         "rejected_file": screened.rejected_files,

@@ -11,7 +11,7 @@ from shelfmark.functions.strict_json import is_object
 from shelfmark.operators.joins import unmatched
 from shelfmark.operators.validation import reject_any, require_columns
 from shelfmark.plans.natural_keys import with_tool_keys
-from shelfmark.runtime import materialize, measure, spread
+from shelfmark.runtime import materialize, measure_part, spread
 from shelfmark.schemas import ANALYSIS_COLUMNS, schema_of, text_columns
 from shelfmark.sources.sheets import is_data_row, missing_headers, null_headers, typed_cells
 
@@ -19,9 +19,10 @@ SUBMISSION_COLUMNS = ("source_file", "row_id", *ANALYSIS_COLUMNS)
 
 
 class Screened(NamedTuple):
-    """The rows to ingest, each with its `tool_fk`, and the files turned away with their reason."""
+    """The rows to ingest with their `tool_fk`, their accessions, and the files turned away."""
 
     accepted: DataFrame
+    accessions: DataFrame
     rejected_files: DataFrame
 
 
@@ -37,19 +38,27 @@ def screen(submissions: DataFrame, tools: DataFrame) -> Screened:
 
     require_columns(submissions, SUBMISSION_COLUMNS)
     unknown_tool = F.col("tool_fk").isNull()
-    reason = F.when(F.bool_or(unknown_tool), "unknown_tool").otherwise("bad_metadata")
-    rejected = measure(
+    is_bad = unknown_tool | ~F.col("readable")
+    mentions, bad = measure_part(
         keyed(spread(submissions))
         .withColumn("readable", once(is_object("metadata")))
-        .where(unknown_tool | ~F.col("readable"))
-        .groupBy("source_file")
+        .groupBy("source_file", "dataset_accession")
         .agg(
-            reason.alias("reason"),
-            F.min("row_id").alias("first_row_id"),
-            F.count("*").alias("bad_rows"),
-        )
+            F.bool_or(unknown_tool).alias("unknown_tool"),
+            F.min(F.when(is_bad, F.col("row_id"))).alias("first_row_id"),
+            F.count_if(is_bad).alias("bad_rows"),
+        ),
+        F.col("bad_rows") > 0,
+    )
+    rejected = bad.rows.groupBy("source_file").agg(
+        F.when(F.bool_or("unknown_tool"), "unknown_tool").otherwise("bad_metadata").alias("reason"),
+        F.min("first_row_id").alias("first_row_id"),
+        F.sum("bad_rows").alias("bad_rows"),
+    )
+    accepted, mentioned = (
+        unmatched(rows, bad.join_side, "source_file") for rows in (keyed(submissions), mentions)
     )
-    return Screened(unmatched(keyed(submissions), rejected.join_side, "source_file"), rejected.rows)
+    return Screened(accepted, mentioned.select("dataset_accession"), rejected)
 
 
 def check_tools(

@@ -110,20 +110,27 @@ def measure(rows: DataFrame) -> Measured:
     Spark cannot estimate the size of a derived table, so it shuffles the other side of a join
     before it learns that a broadcast would have done. A measured size settles that beforehand.
     """
-    stored, (count, size) = materialize_with_totals(rows, F.count("*"), _total_bytes(rows))
+    stored, (count, size) = materialize_with_totals(rows, F.count("*"), F.sum(_row_bytes(rows)))
     return Measured(stored, count, size or 0)
 
 
+def measure_part(rows: DataFrame, condition: Column) -> tuple[DataFrame, Measured]:
+    """Materialize all `rows`, and in the same pass measure those that meet a condition."""
+    totals = F.count_if(condition), F.sum(F.when(condition, _row_bytes(rows)))
+    stored, (count, size) = materialize_with_totals(rows, *totals)
+    return stored, Measured(stored.where(condition), count, size or 0)
+
+
 def measure_as_table(rows: DataFrame) -> Measured:
     """Like `measure`, for use in loops; see `materialize_as_table`."""
     stored = materialize_as_table(rows)
-    count, size = stored.agg(F.count("*"), _total_bytes(rows)).first()
+    count, size = stored.agg(F.count("*"), F.sum(_row_bytes(rows))).first()
     return Measured(stored, count, size or 0)
 
 
-def _total_bytes(rows: DataFrame) -> Column:
+def _row_bytes(rows: DataFrame) -> Column:
     lengths = [F.octet_length(F.col(name).cast("string")) for name in rows.columns]
-    return F.sum(sum(F.coalesce(length, F.lit(0)) + _CELL_OVERHEAD_BYTES for length in lengths))
+    return sum(F.coalesce(length, F.lit(0)) + _CELL_OVERHEAD_BYTES for length in lengths)
 
 
 def estimated_size(rows: DataFrame) -> int:

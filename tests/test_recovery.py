@@ -3,6 +3,7 @@
 import pytest
 
 from shelfmark import runtime
+from shelfmark.plans import ingest
 from shelfmark.queries import ingests
 from tests.helpers import assert_matches_sql
 
@@ -11,5 +12,6 @@ from tests.helpers import assert_matches_sql
 def test_an_ingest_that_shuffles_everything_gives_the_same_ids(handmade, configure, monkeypatch):
     configure({"autoBroadcastJoinThreshold": "-1", "adaptive.coalescePartitions.enabled": "false"})
     monkeypatch.setattr(runtime, "BROADCAST_BYTES", -1)
+    monkeypatch.setattr(ingest, "COLUMNAR_BYTES", -1)
     added = ingests.ingest_analyses(handmade.spark, handmade.folder)
     assert_matches_sql(added, handmade.folder, ingests.ADDED_ANALYSES_SQL)
