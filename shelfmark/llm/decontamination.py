@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfmark.llm.documents import decodable_text, document_key
+from shelfmark.llm.documents import document_key, texts_for_python
 from shelfmark.llm.question_templates import NUMBER, WORD, Tokens, tokenize
 from shelfmark.llm.word_arrays import Windows, bounds_of, ranges, short_runs
 from shelfmark.operators.joins import lookup, unmatched
@@ -150,7 +150,7 @@ def _windows(docs: DataFrame, width: int, wanted: Callable[[np.ndarray], np.ndar
             yield rows(literal, wanted(literal.hashes), is_literal=True)
             yield rows(template, wanted(template.hashes) & has_slot, is_literal=False)
 
-    texts = docs.select(document_key().alias("key"), decodable_text().alias("text"))
+    texts = texts_for_python(docs, document_key().alias("key"))
     key = texts.schema["key"].dataType.simpleString()
     return texts.mapInArrow(cut, f"key {key}, {_WINDOW_COLUMNS}")
 

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from shelfmark.llm.documents import decodable_text, document_key
+from shelfmark.llm.documents import document_key, texts_for_python
 from shelfmark.llm.signature_tree import linked_groups, linked_pairs
 from shelfmark.llm.word_arrays import bounds_of, hash_strings, hash_windows, short_runs, split_words
 from shelfmark.operators.graphs import linked_components
@@ -135,7 +135,7 @@ def _grouped(docs: DataFrame, width: int, percent: int, block_shingles: int) ->
 def _prepare(docs: DataFrame, width: int, percent: int) -> _Corpus:
     if width < 1 or not 0 < percent <= 100:
         raise ValueError("The width must be positive, and the percentage from 1 to 100.")
-    texts = docs.select(document_key().alias("key"), decodable_text().alias("text"))
+    texts = texts_for_python(docs, document_key().alias("key"))
     rows = materialize(_shingle(texts, width, 0).drop("shingles"))
     classes = materialize(
         rows.where(F.col("size") > 0)

@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.llm.documents import decodable_text
+from shelfmark.llm.documents import decodable_text, texts_for_python
 from shelfmark.llm.word_arrays import ranges, short_runs
 from shelfmark.operators.selection import present, top_per_group
 
@@ -39,9 +39,7 @@ def learn_profiles(docs: DataFrame, size: int = 1000, max_languages: int = 1000)
     Tasks sum their counts before the shuffle. Only the profiles are collected, and more than
     `max_languages` of them raise, because `lang` then can't be a language.
     """
-    labelled = present(docs, "lang").select(
-        F.col("lang").cast("string"), decodable_text().alias("text")
-    )
+    labelled = texts_for_python(present(docs, "lang"), F.col("lang").cast("string"))
     counts = labelled.mapInArrow(_count_by_language, "lang string, gram long, n long")
     totals = counts.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     top = top_per_group(totals, ["lang"], [F.desc("n"), "gram"], size)

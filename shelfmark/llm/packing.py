@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from shelfmark.llm.documents import decodable_text
+from shelfmark.llm.documents import texts_for_python
 from shelfmark.llm.tokenizing import Tokenizer, Vocabulary
 
 _SEQUENCE = pa.schema(
@@ -70,7 +70,7 @@ def pack_documents(
             packer = _Packer(Vocabulary(*shipped.value, end_token).load(), length, pool_tokens)
             yield from packer.pack(chain([first], batches))
 
-    texts = docs.select(F.col("doc_id").cast("long"), decodable_text().alias("text"))
+    texts = texts_for_python(docs, F.col("doc_id").cast("long"))
     return texts.mapInArrow(pack, from_arrow_schema(_SEQUENCE))
 
 

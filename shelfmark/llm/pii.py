@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from shelfmark.llm.documents import decodable_text
+from shelfmark.llm.documents import texts_for_python
 from shelfmark.llm.pii_labelers import KINDS, LABELERS, PRIOR_ACCURACY, Candidate, Proposer
 from shelfmark.llm.spans import redact
 from shelfmark.llm.weak_supervision import estimate_accuracies, fit_logistic, posterior, sigmoid
@@ -57,7 +57,7 @@ def train_span_classifier(docs: DataFrame, max_examples: int = 50_000) -> SpanCl
     by hash so that rare patterns are as well represented as common ones, and to one bare example
     of every possible pattern. So it follows the votes where the corpus says nothing more.
     """
-    texts = docs.select(decodable_text().alias("text"))
+    texts = texts_for_python(docs)
     found = texts.mapInArrow(_examples, "kind int, votes array<int>, features array<int>")
     examples = materialize(found.groupBy("kind", "votes", "features").count())
     totals = [F.sum("count").alias("seen"), F.count("*").alias("variants")]
@@ -95,7 +95,7 @@ def find_personal_data(
             spans = [_spans(text.as_py(), proposer, classifier, threshold) for text in texts]
             yield pa.array(spans, _SPANS)
 
-    texts = docs.select("doc_id", decodable_text().alias("text"))
+    texts = texts_for_python(docs, "doc_id")
     found = texts.withColumn("spans", F.arrow_udf(find, from_arrow_type(_SPANS))("text"))
     return found.select("doc_id", "spans", redact(F.col("text"), F.col("spans")).alias("redacted"))
 
