@@ -26,15 +26,12 @@ class TemplateTree:
     """The tree's shape, how far a template may generalize, and when it counts as recurring.
 
     Lines share a leaf if they have equally many tokens and the same first `leading_tokens`. Each
-    token is a field; in a long line a field takes as many as keep their number within `max_fields`.
-    Tokens with a digit always vary. Beyond those, a template has at most `max_wildcards` variable
-    fields, and fixes at least `min_fixed` and at least `fixed_percent` of all. It recurs if
+    token is a field. Tokens with a digit always vary. Beyond those, a template fixes at least
+    `min_fixed` fields and at least `fixed_percent` of all, however long the line is. It recurs if
     `min_documents` distinct texts have it.
     """
 
     leading_tokens: int = 2
-    max_fields: int = 24
-    max_wildcards: int = 4
     min_fixed: int = 5
     fixed_percent: int = 60
     min_documents: int = 5
@@ -44,7 +41,7 @@ class TemplateTree:
         size = F.size(fields)
         by_share = F.floor(size * (100 - self.fixed_percent) / 100).cast("int")
         by_count = size - max(self.min_fixed, self.leading_tokens + 1)
-        return F.greatest(F.least(by_share, by_count, F.lit(self.max_wildcards)), F.lit(0))
+        return F.greatest(F.least(by_share, by_count), F.lit(0))
 
 
 DEFAULT_TREE = TemplateTree()
@@ -67,7 +64,7 @@ def drop_recurring_lines(docs: DataFrame, tree: TemplateTree = DEFAULT_TREE) ->
     text, dropped = F.col("text"), F.col("dropped")
 
     def templates(lines: Column) -> Column:
-        return F.transform(dropped, lambda d: _spell(lines[d["place"]], d["wildcards"], tree))
+        return F.transform(dropped, lambda d: _spell(lines[d["place"]], d["wildcards"]))
 
     spelled = F.when(dropped.isNotNull(), F.array_distinct(using(lines_of(text), templates)))
     return lookup(texts, by_text, "text_key").select(
@@ -88,7 +85,7 @@ def _routed_lines(texts: DataFrame, tree: TemplateTree) -> DataFrame:
         "text_key",
         "place",
         F.xxhash64("size", F.substring_index(line, " ", tree.leading_tokens)).alias("leaf"),
-        F.transform(_fields(line, F.col("size"), tree), lambda text: F.hash(text)).alias("fields"),
+        F.transform(F.split(line, " "), lambda token: F.hash(token)).alias("fields"),
     )
 
 
@@ -108,16 +105,11 @@ def _token_count(masked: Column) -> Column:
     return F.octet_length(masked) - F.octet_length(F.replace(masked, F.lit(" "))) + 1
 
 
-def _fields(masked: Column, size: Column, tree: TemplateTree) -> Column:
-    further_tokens = F.floor((size - 1) / tree.max_fields).cast("string")
-    pattern = F.concat(F.lit("[^ ]+(?: [^ ]+){0,"), further_tokens, F.lit("}+"))
-    return F.regexp_extract_all(masked, pattern, 0)
-
-
 def _recurring(routed: DataFrame, tree: TemplateTree) -> DataFrame:
     """The lines whose template enough texts have. Most lines are their own template."""
     lines = routed.withColumn("variant", F.xxhash64("leaf", "fields"))
-    templates = measure(_generalize(_with_relatives(lines, tree), tree)).join_side
+    related = _with_relatives(_in_busy_leaves(lines, tree), tree)
+    templates = measure(_generalize(related, tree)).join_side
     placed = lookup(lines, templates, "variant").withColumn(
         "template", F.coalesce("template", "variant")
     )
@@ -127,25 +119,32 @@ def _recurring(routed: DataFrame, tree: TemplateTree) -> DataFrame:
     return found.select("text_key", "place", "wildcards").distinct()
 
 
-def _with_relatives(lines: DataFrame, tree: TemplateTree) -> DataFrame:
-    """The distinct lines that may share a template with a different one, which little prose does.
+def _in_busy_leaves(lines: DataFrame, tree: TemplateTree) -> DataFrame:
+    """The distinct lines that may vary, of the leaves with lines enough for a template to recur."""
+    flexible = lines.where(tree.wildcards_allowed(F.col("fields")) > 0)
+    leaves = lines.groupBy("leaf").count().where(F.col("count") >= tree.min_documents)
+    busy = matching(flexible, measure(leaves.select("leaf")).join_side, "leaf")
+    return materialize_as_table(busy.select("variant", "leaf", "fields").distinct())
+
+
+def _with_relatives(variants: DataFrame, tree: TemplateTree) -> DataFrame:
+    """The variants that may share a template with a different one, which little prose does.
 
-    Lines that differ in n fields agree on at least one of any n + 1 stretches.
+    Lines that differ in n fields agree on at least one of any n + 1 stretches. A stretch travels
+    without its line's fields, so the work stays linear in the length of a line.
     """
     allowed, number = F.col("allowed"), F.col("number")
-    flexible = lines.withColumn("allowed", tree.wildcards_allowed(F.col("fields")))
+    flexible = variants.withColumn("allowed", tree.wildcards_allowed(F.col("fields")))
     numbered = flexible.withColumn("number", F.explode(F.sequence(F.lit(0), allowed)))
     start, end = (
         F.floor(edge * (F.size("fields") - tree.leading_tokens) / (allowed + 1)).cast("int")
         for edge in (number, number + 1)
     )
     run = F.slice("fields", tree.leading_tokens + start + 1, end - start)
-    stretches = numbered.where(allowed > 0).withColumn("stretch", F.xxhash64("leaf", number, run))
-    differ = (F.min("variant") < F.max("variant")).alias("differ")
-    holders = stretches.groupBy("stretch").agg(differ)
-    shared = measure(holders.where("differ").select("stretch")).join_side
-    related = matching(stretches, shared, "stretch").select("variant", "leaf", "fields")
-    return materialize_as_table(related.distinct())
+    stretches = numbered.select("variant", F.xxhash64("leaf", number, run).alias("stretch"))
+    shared = stretches.groupBy("stretch").count().where(F.col("count") > 1).select("stretch")
+    related = matching(stretches, measure(shared).join_side, "stretch").select("variant").distinct()
+    return materialize_as_table(matching(variants, measure(related).join_side, "variant"))
 
 
 def _generalize(variants: DataFrame, tree: TemplateTree) -> DataFrame:
@@ -174,9 +173,8 @@ def _generalize(variants: DataFrame, tree: TemplateTree) -> DataFrame:
     )
 
 
-def _spell(line: Column, wildcards: Column, tree: TemplateTree) -> Column:
+def _spell(line: Column, wildcards: Column) -> Column:
     def choose(field: Column, position: Column) -> Column:
         return F.when(F.array_contains(wildcards, position), WILDCARD).otherwise(field)
 
-    fields = using(_masked(line), lambda masked: _fields(masked, _token_count(masked), tree))
-    return F.array_join(F.transform(fields, choose), " ")
+    return F.array_join(F.transform(F.split(_masked(line), " "), choose), " ")

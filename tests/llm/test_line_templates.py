@@ -1,6 +1,5 @@
 """Recurring templates planted among made-up prose, and a line-by-line version."""
 
-import math
 import random
 import re
 from collections import Counter
@@ -35,14 +34,13 @@ def routed(line, tree):
     if 2 * sum(a != b for a, b in zip(tokens, masked, strict=True)) <= len(tokens):
         tokens = masked
     leaf = len(tokens), *tokens[: tree.leading_tokens]
-    width = math.ceil(len(tokens) / tree.max_fields)
-    return leaf, tuple(tuple(tokens[n : n + width]) for n in range(0, len(tokens), width))
+    return leaf, tuple(tokens)
 
 
 def leaf_templates(variants, tree):
     size = len(variants[0])
     by_share = size * (100 - tree.fixed_percent) // 100
-    allowed = max(0, min(tree.max_wildcards, by_share, size - tree.min_fixed))
+    allowed = max(0, min(by_share, size - tree.min_fixed))
     cut = {v: list(enumerate(runs(v[tree.leading_tokens :], allowed + 1))) for v in variants}
     holders = Counter(stretch for stretches in cut.values() for stretch in stretches)
     related = [v for v in variants if any(holders[stretch] > 1 for stretch in cut[v])]
@@ -78,7 +76,7 @@ def test_generated_lines_go_and_prose_stays(spark):
     cleaned = drop_recurring_lines(documents(spark, map("\n".join, pages)))
     templates = [
         "Last edited by <*> on <*> May under <*> news",
-        f"{prose('start', 30)} <*> {prose('end', 17).partition(' ')[2]}",
+        f"{prose('start', 30)} <*> {prose('end', 17)}",
         "Share this",
     ]
     expected = [(n, 6, 3, templates, "\n".join(pages[n][1:4])) for n in range(6)]
@@ -86,6 +84,20 @@ def test_generated_lines_go_and_prose_stays(spark):
     assert not runs_python(cleaned)
 
 
+@pytest.mark.parametrize(
+    ("size", "varying", "recurs"),
+    [(40, range(4, 40, 6), True), (500, range(99, 499, 2), True), (500, range(97, 499, 2), False)],
+)
+def test_only_the_fixed_share_limits_the_wildcards_of_a_long_line(spark, size, varying, recurs):
+    def line(filler):
+        words = prose("notice", size).split()
+        return " ".join(filler if n in varying else word for n, word in enumerate(words))
+
+    texts = [line(name) for name in ("ann", "bob", "eve", "li", "omar")]
+    cleaned = drop_recurring_lines(documents(spark, texts)).select("templates", "text")
+    assert_same_rows(cleaned, [([line("<*>")], "") if recurs else ([], text) for text in texts])
+
+
 def test_copies_repeats_and_odd_rows_make_no_line_recur(spark):
     rows = [*ODD_ROWS, *[(n, "one text\nunder many ids") for n in range(9)], (9, "again\n" * 9)]
     docs = with_clashing_columns(documents(spark, rows))
@@ -98,7 +110,7 @@ def test_copies_repeats_and_odd_rows_make_no_line_recur(spark):
 def test_noise_matches_the_plain_version(spark, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(runtime, "BROADCAST_BYTES", broadcast_bytes)
     chance = random.Random(10)
-    tree = TemplateTree(1, max_fields=6, max_wildcards=2, min_fixed=3, min_documents=3)
+    tree = TemplateTree(1, min_fixed=3, min_documents=3)
 
     def line():
         return " ".join(chance.choices([*"aabcé7", "x9"], k=chance.randint(0, 9)))
