@@ -6,7 +6,7 @@ letters, of which the first and last may be a word boundary, and are packed into
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfmark.functions.evaluation import once
 from shelfmark.llm.documents import decodable_text, texts_for_python
 from shelfmark.llm.word_arrays import ranges, short_runs
 from shelfmark.operators.selection import present, top_per_group
@@ -22,22 +23,35 @@ UNDETERMINED = "und"
 
 _BOUNDARY = ord(" ")
 _CODE_POINT_BITS = 21
+_DOCUMENT_SIZE = 300
 _GUESS = pa.struct([("lang", pa.string()), ("score", pa.float64())])
 
 
 @dataclass(frozen=True)
 class Profiles:
-    """Each language's `size` most frequent n-grams; ties go to the lower n-gram."""
+    """Each language's `size` most frequent n-grams; ties go to the lower n-gram.
+
+    `medians` has the median score of each language's own texts, by the bit length of their length.
+    """
 
     ranked: dict[str, list[int]]
     size: int
+    medians: dict[str, dict[int, float]] = field(default_factory=dict)
+
+    def typical_score(self, language: str, length: int) -> float:
+        """The median score of the language's texts that are nearest in length, or 0 if unknown."""
+        medians = self.medians.get(language, {0: 0.0})
+        return medians[min(medians, key=lambda bits: (abs(bits - length.bit_length()), bits))]
 
 
-def learn_profiles(docs: DataFrame, size: int = 1000, max_languages: int = 1000) -> Profiles:
+def learn_profiles(
+    docs: DataFrame, size: int = 1000, max_languages: int = 1000, calibrate: bool = True
+) -> Profiles:
     """Count the n-grams in every whole `text` whose `lang` is not null, repeated rows included.
 
     Tasks sum their counts before the shuffle. Only the profiles are collected, and more than
-    `max_languages` of them raise, because `lang` then can't be a language.
+    `max_languages` of them raise, because `lang` then can't be a language. To `calibrate`, a second
+    pass scores the same texts; only `keep_identified` needs that.
     """
     labelled = texts_for_python(present(docs, "lang"), F.col("lang").cast("string"))
     counts = labelled.mapInArrow(_count_by_language, "lang string, gram long, n long")
@@ -47,10 +61,11 @@ def learn_profiles(docs: DataFrame, size: int = 1000, max_languages: int = 1000)
     rows = ranked.orderBy("lang").take(max_languages + 1)
     if len(rows) > max_languages:
         raise ValueError(f"The lang column has over {max_languages} distinct values.")
-    return Profiles(dict(map(tuple, rows)), size)
+    profiles = Profiles(dict(map(tuple, rows)), size)
+    return replace(profiles, medians=_median_scores(labelled, profiles)) if calibrate else profiles
 
 
-def guess_language(profiles: Profiles, document_size: int = 300) -> Column:
+def guess_language(profiles: Profiles, document_size: int = _DOCUMENT_SIZE) -> Column:
     """The nearest `lang` to the whole `text` of each row, and a `score` from 0 to 1.
 
     The text's `document_size` most frequent n-grams are compared. One that a profile lacks is as
@@ -67,11 +82,39 @@ def guess_language(profiles: Profiles, document_size: int = 300) -> Column:
     return F.arrow_udf(guess, "lang string, score double")(decodable_text())
 
 
-def keep_identified(docs: DataFrame, profiles: Profiles, min_score: float = 0.3) -> DataFrame:
-    """The rows whose text resembles a known language; without profiles, those with a letter."""
+def keep_identified(
+    docs: DataFrame, profiles: Profiles, min_score: float = 0.3, min_share: float = 0.6
+) -> DataFrame:
+    """The rows whose text resembles a known language; without profiles, those with a letter.
+
+    A shared alphabet alone reaches `min_score`, so a text must also score over `min_share` of what
+    is typical for its nearest language at its length. A few foreign words may still pass.
+    """
     if not profiles.ranked:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    return docs.where(guess_language(profiles)["score"] > min_score)
+
+    def resembles(matcher: _Matcher, text: str) -> bool:
+        language, score = matcher.nearest(text)
+        return bool(score > max(min_score, min_share * profiles.typical_score(language, len(text))))
+
+    def identified(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        matcher = _Matcher(profiles, _DOCUMENT_SIZE)
+        for texts in batches:
+            yield pa.array([resembles(matcher, text.as_py()) for text in texts], pa.bool_())
+
+    return docs.where(F.arrow_udf(identified, "boolean")(decodable_text()))
+
+
+def _median_scores(labelled: DataFrame, profiles: Profiles) -> dict[str, dict[int, float]]:
+    """Texts nearer to another language than their label's are left out."""
+    bits = F.length(F.bin(F.length("text"))).alias("bits")
+    scored = labelled.select("lang", bits, once(guess_language(profiles)).alias("guess"))
+    own = scored.where(F.col("guess.lang") == F.col("lang")).groupBy("lang", "bits")
+    medians = {}
+    # An exact median keeps a count per distinct value, so rounding bounds its memory.
+    for language, length_bits, median in own.agg(F.median(F.round("guess.score", 3))).collect():
+        medians.setdefault(language, {})[length_bits] = median
+    return medians
 
 
 class _GramCounter:

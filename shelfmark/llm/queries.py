@@ -98,7 +98,7 @@ def predicted_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_table(spark, sf_dir, "documents").select(
         "doc_id", "text", "lang", F.coalesce(held_out, F.lit(False)).alias("held_out")
     )
-    guess = guess_language(learn_profiles(docs.where(~F.col("held_out"))))
+    guess = guess_language(learn_profiles(docs.where(~F.col("held_out")), calibrate=False))
     return docs.withColumn("guess", guess).select(
         "doc_id", "held_out", F.col("guess.lang").alias("lang_pred"), "guess.score"
     )

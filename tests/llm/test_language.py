@@ -74,6 +74,15 @@ def test_only_texts_like_no_known_language_are_rejected(spark):
     assert_same_rows(kept, docs.where("doc_id < 2"))
 
 
+def test_a_language_left_out_is_rejected_though_it_shares_the_alphabet(spark):
+    docs = spark.read.parquet(f"{given_folder()}/documents.parquet")
+    known, unknown = docs.where("lang != 'es'"), docs.where("lang = 'es'")
+    profiles = learn_profiles(known)
+    assert keep_identified(unknown, profiles).count() < 0.05 * unknown.count()
+    assert not known.where("length(text) < 30").isEmpty()
+    assert keep_identified(known, profiles).count() == known.count()
+
+
 def test_held_out_documents_of_the_given_table_are_identified(spark):
     stated = {row["doc_id"]: row["lang"] for row in given_rows("documents")}
     rows = queries.predicted_languages(spark, given_folder()).collect()
