@@ -6,7 +6,7 @@ item and fills the item's slots consistently: whoever stands in for Ann does so
 nobody else. Literal windows are joined too, so that a change of case hides nothing.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from shelfmark.llm.documents import document_key, texts_for_python
 from shelfmark.llm.question_templates import NUMBER, WORD, Tokens, tokenize
-from shelfmark.llm.word_arrays import Windows, bounds_of, ranges, short_runs
+from shelfmark.llm.word_arrays import Windows, bounds_of, hash_runs, ranges, short_runs
 from shelfmark.operators.joins import lookup, unmatched
 from shelfmark.runtime import Measured, measure
 
@@ -31,14 +31,16 @@ _WINDOW_COLUMNS = (
 class MatchRule:
     """An occurrence must cover `min_tokens` of an item, or `min_share` of a shorter item.
 
-    Only runs of `width` tokens are seen, so an item shorter than that matches only a document that
-    is nothing else. With changed slots, at least half of the covered tokens must be plain words,
-    and a third of each window: a template of slots alone would fit any table or list of names.
+    Runs of `width` tokens are seen, and an item shorter than that only as a whole. A template of
+    slots alone would fit any table or list of names. So with changed slots, half of the required
+    tokens must be plain words, or `min_plain` if the occurrence covers `min_share` of the item.
+    Only the latter counts for an item under `width` tokens inside a longer document.
     """
 
     width: int = 6
     min_tokens: int = 13
     min_share: float = 0.8
+    min_plain: int = 3
 
 
 DEFAULT_RULE = MatchRule()
@@ -87,12 +89,17 @@ def find_occurrences(
 ) -> DataFrame:
     """Each occurrence: the document's `key`, `item_id`, `matched_tokens` and `verbatim`."""
     items = benchmark.select(F.col("item_id").alias("doc_id"), "text").distinct()
+    every = _windows(items, rule.width, range(1, rule.width), lambda h: np.ones(len(h), bool))
     item_windows = measure(
-        _windows(items, rule.width, lambda hashes: np.ones(len(hashes), bool)).toDF(
+        every.where(F.size("types") >= F.least("size", F.lit(rule.width))).toDF(
             "item", "item_size", "place", "window", "item_literal", "item_types", "item_fillers"
         )
     )
-    doc_windows = _windows(docs, rule.width, _bloom_filter(item_windows))
+    size = F.col("item_size")
+    short, longest = item_windows.rows.agg(
+        F.collect_set(F.when(size < rule.width, size)), F.max(F.size("item_types"))
+    ).first()
+    doc_windows = _windows(docs, rule.width, short, _bloom_filter(item_windows), longest or 0)
     hits = lookup(doc_windows, item_windows.join_side, "window", "inner")
 
     # Windows of one occurrence lie at about the same offset, even after small insertions.
@@ -100,12 +107,20 @@ def find_occurrences(
     by_offset = Window.partitionBy("key", "item").orderBy(offset)
     jumps = hits.withColumn("jump", offset - F.lag(offset).over(by_offset) > rule.width)
     aligned = jumps.withColumn("occurrence", F.count_if("jump").over(by_offset))
+    # A repetitive item also fits its own copy a few tokens off, which mixes up the slots. So where
+    # an occurrence has several offsets, each is judged alone as well.
+    together = Window.partitionBy("key", "item", "occurrence")
+    mixed = aligned.withColumn("mixed", F.min(offset).over(together) < F.max(offset).over(together))
+    offsets = F.when(F.col("mixed"), F.array(F.lit(None), offset))
+    readings = mixed.withColumn("only_offset", F.explode_outer(offsets))
     pairs = F.posexplode(F.arrays_zip("item_types", "item_fillers", "fillers"))
-    tokens = aligned.select("*", pairs.alias("step", "token")).select(
+    tokens = readings.select("*", pairs.alias("step", "token")).select(
         "key",
         "item",
+        "size",
         "item_size",
         "occurrence",
+        "only_offset",
         "literal",
         (F.col("place") + F.col("step")).alias("place"),
         F.col("token.item_types").alias("type"),
@@ -123,57 +138,95 @@ def _judge(tokens: DataFrame, rule: MatchRule) -> DataFrame:
     slot = ~F.col("type").isin(WORD, NUMBER)
     mapped = distinct(slot, "asked", "found")
     consistent = (mapped == distinct(slot, "asked")) & (mapped == distinct(slot, "found"))
-    occurrences = tokens.groupBy("key", "item", "item_size", "occurrence").agg(
+    grouped = tokens.groupBy("key", "item", "size", "item_size", "occurrence", "only_offset")
+    occurrences = grouped.agg(
         distinct(F.lit(True), "place").alias("matched_tokens"),
         distinct(F.col("literal"), "place").alias("literal_tokens"),
         distinct(F.col("type") == WORD, "place").alias("plain_tokens"),
         consistent.alias("consistent"),
         F.bool_and(F.col("asked") == F.col("found")).alias("verbatim"),
     )
-    needed = F.least(F.lit(rule.min_tokens), F.ceil(F.col("item_size") * rule.min_share))
-    matched = F.col("matched_tokens")
-    refilled = (matched >= needed) & (2 * F.col("plain_tokens") >= matched) & F.col("consistent")
-    return occurrences.where((F.col("literal_tokens") >= needed) | refilled).select(
+    most = F.ceil(F.col("item_size") * rule.min_share)
+    needed = F.least(F.lit(rule.min_tokens), most)
+    matched, plain = F.col("matched_tokens"), F.col("plain_tokens")
+    fills_window = F.col("item_size") >= F.least("size", F.lit(rule.width))
+    refilled = (matched >= needed) & (2 * plain >= needed) & fills_window & F.col("consistent")
+    passage = F.col("only_offset").isNull() & ((F.col("literal_tokens") >= needed) | refilled)
+    whole = (matched >= most) & (plain >= rule.min_plain) & F.col("consistent")
+    return occurrences.where(passage | whole).select(
         "key", F.col("item.doc_id").alias("item_id"), "matched_tokens", "verbatim"
     )
 
 
-def _windows(docs: DataFrame, width: int, wanted: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
-    """The literal and template windows with a `wanted` hash, and the tokens that fill them."""
+def _windows(
+    docs: DataFrame,
+    width: int,
+    short_widths: Sequence[int],
+    wanted: Callable[[np.ndarray], np.ndarray],
+    longest: float = np.inf,
+) -> DataFrame:
+    """The literal and template windows with a `wanted` hash, and the tokens that fill them.
+
+    A third of a template window must be plain words. Denser slots get wider windows that reach to
+    two plain words; none beyond `longest` tokens is wanted.
+    """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for run in short_runs(batches):
             tokens = tokenize(run["text"])
-            literal, template = tokens.literal_windows(width), tokens.template_windows(width)
-            has_slot = template.hashes != literal.hashes
-            rows = partial(_window_rows, run["key"], tokens, width)
-            yield rows(literal, wanted(literal.hashes), is_literal=True)
-            yield rows(template, wanted(template.hashes) & has_slot, is_literal=False)
+            rows = partial(_window_rows, run["key"], tokens)
+            for size in (width, *short_widths):
+                literal, template = tokens.literal_windows(size), tokens.template_windows(size)
+                yield rows(*_chosen(tokens, size, literal, wanted(literal.hashes)), is_literal=True)
+                with_slot = wanted(template.hashes) & (template.hashes != literal.hashes)
+                firsts, lengths, hashes = _chosen(tokens, size, template, with_slot)
+                telling = 3 * tokens.plain_words(firsts, lengths) >= lengths
+                yield rows(firsts, lengths, hashes, is_literal=False).filter(telling)
+
+            firsts, lengths = tokens.anchored_runs()
+            wide = (lengths > width) & (lengths <= longest)
+            if wide.any():
+                firsts, lengths = firsts[wide], lengths[wide]
+                hashes = hash_runs(tokens.template(), firsts, lengths)
+                mask = wanted(hashes)
+                yield rows(firsts[mask], lengths[mask], hashes[mask], is_literal=False)
 
     texts = texts_for_python(docs, document_key().alias("key"))
     key = texts.schema["key"].dataType.simpleString()
     return texts.mapInArrow(cut, f"key {key}, {_WINDOW_COLUMNS}")
 
 
-def _window_rows(
-    keys: pa.Array, tokens: Tokens, width: int, windows: Windows, mask: np.ndarray, is_literal: bool
-) -> pa.RecordBatch:
+def _chosen(
+    tokens: Tokens, width: int, windows: Windows, mask: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The first token, length and hash of each window in the mask."""
     chosen = np.flatnonzero(mask)
     rows = np.searchsorted(windows.bounds, chosen, "right") - 1
-    sizes, starts = np.diff(tokens.bounds)[rows], chosen - windows.bounds[rows]
-    firsts, lengths = tokens.bounds[rows] + starts, np.minimum(sizes, width)
+    firsts = tokens.bounds[rows] + chosen - windows.bounds[rows]
+    return firsts, np.minimum(np.diff(tokens.bounds)[rows], width), windows.hashes[chosen]
+
+
+def _window_rows(
+    keys: pa.Array,
+    tokens: Tokens,
+    firsts: np.ndarray,
+    lengths: np.ndarray,
+    hashes: np.ndarray,
+    is_literal: bool,
+) -> pa.RecordBatch:
+    rows = np.searchsorted(tokens.bounds, firsts, "right") - 1
+    sizes, starts = np.diff(tokens.bounds)[rows], firsts - tokens.bounds[rows]
     inside, offsets = ranges(firsts, lengths), bounds_of(lengths)
     columns = {
         "key": keys.take(rows),
         "size": sizes.astype(np.int32),
         "start": starts.astype(np.int32),
-        "window": windows.hashes[chosen],
-        "literal": np.full(len(chosen), is_literal),
+        "window": hashes,
+        "literal": np.full(len(hashes), is_literal),
         "types": pa.ListArray.from_arrays(offsets, tokens.types[inside]),
         "fillers": pa.ListArray.from_arrays(offsets, tokens.values[inside].view(np.int64)),
     }
-    telling = is_literal | (3 * tokens.plain_words(firsts, lengths) >= lengths)
-    return pa.record_batch(columns).filter(telling)
+    return pa.record_batch(columns)
 
 
 def _bloom_filter(windows: Measured) -> Callable[[np.ndarray], np.ndarray]:

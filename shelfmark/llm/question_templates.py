@@ -59,9 +59,22 @@ class Tokens(NamedTuple):
 
     def template_windows(self, width: int) -> Windows:
         """Windows of the template. One without a placeholder hashes like its literal window."""
+        return hash_windows(self.template(), self.bounds, width)
+
+    def template(self) -> np.ndarray:
+        """The values, with its type's placeholder in each slot."""
         placeholders = hash_strings(pa.array(_PLACEHOLDERS))[self.types]
-        template = np.where(self.types == WORD, self.values, placeholders)
-        return hash_windows(template, self.bounds, width)
+        return np.where(self.types == WORD, self.values, placeholders)
+
+    def anchored_runs(self) -> tuple[np.ndarray, np.ndarray]:
+        """Starts and lengths of the runs from each slot to the second plain word on either side."""
+        slots, plain = np.flatnonzero(self.types != WORD), np.flatnonzero(self.types == WORD)
+        anchors = np.concatenate([[-1, -1], plain, [len(self.types)] * 2])
+        passed, rows = np.searchsorted(plain, slots), np.searchsorted(self.bounds, slots, "right")
+        before, after = anchors[passed], anchors[passed + 3]
+        back, ahead = before >= self.bounds[rows - 1], after < self.bounds[rows]
+        starts = np.concatenate([before[back], slots[ahead]])
+        return starts, np.concatenate([slots[back], after[ahead]]) - starts + 1
 
     def plain_words(self, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """How many tokens of each of these runs fill no slot."""

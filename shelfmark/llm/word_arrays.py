@@ -81,3 +81,12 @@ def hash_windows(words: np.ndarray, bounds: np.ndarray, width: int) -> Windows:
         hashes ^= hashes >> np.uint64(32)
     counts = np.maximum(lengths - width + 1, np.minimum(lengths, 1))
     return Windows(hashes[ranges(starts, counts)].view(np.int64), bounds_of(counts))
+
+
+def hash_runs(words: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Hash these runs of word hashes, in a time that doesn't depend on their lengths."""
+    powers = np.cumprod(np.full(len(words), _ODD_MULTIPLIER))
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words * powers)])
+    inverse = np.uint64(pow(int(_ODD_MULTIPLIER), -1, 1 << 64))
+    hashes = (sums[starts + lengths] - sums[starts]) * inverse ** starts.astype(np.uint64)
+    return (hashes ^ hashes >> np.uint64(32)).view(np.int64)

@@ -59,6 +59,36 @@ def test_planted_items_are_found_and_lookalikes_are_not(spark, monkeypatch, broa
     assert_same_rows(flagged, [(n, bool(ids), ids, kind) for n, (_, ids, kind) in enumerate(cases)])
 
 
+def test_number_heavy_and_short_items_are_found_inside_documents(spark):
+    shopping = "{} buys {} at ${} and {} buys {} at ${}. What does {} pay?"
+    mean = "Find the mean of {}, {}, {}, {}, {}, {}, {}, {}, {}, {}, {}, {}."
+    loads = "{} has {} kg, {} has {} kg, {} has {} kg. Who carries most?"
+    items = [
+        shopping.format("Ann", "3 kg", 2, "Bob", "5 kg", 4, "Ann"),
+        mean.format(*range(12)),
+        loads.format("Ann", 1, "Bob", 2, "Eve", 3),
+        "What is 12 times 7?",
+        "Ann sings",
+    ]
+    cases = [
+        (shopping.format("Omar", "7 lb", 9, "Li", "2 lb", 6, "Omar"), [0], "reparameterised"),
+        (shopping.format("Omar", "7 lb", 9, "Li", "2 lb", 6, "Eve"), [], None),
+        (mean.format(*range(50, 62)), [1], "reparameterised"),
+        ("Find the mean of 7, 8, 9.", [], None),
+        (" ".join(map(str, range(50, 90))), [], None),
+        (loads.format("Li", 9, "Omar", 8, "Ann", 7), [2], "reparameterised"),
+        (items[3], [3], "verbatim"),
+        ("What is 3 times 4?", [3], "reparameterised"),
+        ("What is 12 times", [], None),
+        (items[4], [4], "verbatim"),
+        ("Omar sings", [], None),
+    ]
+    docs = documents(spark, [embedded(n + 1, text) for n, (text, _, _) in enumerate(cases)])
+    benchmark = frame(spark, ITEMS, list(enumerate(items)))
+    flagged = flag_contamination(docs, benchmark).drop("matched_tokens")
+    assert_same_rows(flagged, [(n, bool(ids), ids, kind) for n, (_, ids, kind) in enumerate(cases)])
+
+
 def test_odd_rows_are_judged_by_their_own_text(spark):
     tainted = [(4, embedded(9, PASSAGE)), (None, PASSAGE), (None, PASSAGE), (8, "Too short?")]
     docs = with_clashing_columns(documents(spark, ODD_ROWS + tainted))
