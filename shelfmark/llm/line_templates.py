@@ -29,18 +29,25 @@ class TemplateTree:
     token is a field. Tokens with a digit always vary. Beyond those, a template fixes at least
     `min_fixed` fields and at least `fixed_percent` of all, however long the line is. It recurs if
     `min_documents` distinct texts have it.
+
+    A terse line has at most `min_fixed` tokens, or opens with a word and is mostly numbers.
+    Leading tokens are a label, like "Posted by", if they open a terse line in `label_documents`
+    distinct texts, and in most texts where they open any line, which the openings of prose don't.
+    After a label `min_fixed` doesn't apply, and numbers vary however many they are.
     """
 
     leading_tokens: int = 2
     min_fixed: int = 5
     fixed_percent: int = 60
     min_documents: int = 5
+    label_documents: int = 20
 
-    def wildcards_allowed(self, fields: Column) -> Column:
+    def wildcards_allowed(self, fields: Column, labelled: Column) -> Column:
         """How many of these fields may vary."""
         size = F.size(fields)
         by_share = F.floor(size * (100 - self.fixed_percent) / 100).cast("int")
-        by_count = size - max(self.min_fixed, self.leading_tokens + 1)
+        fixed = max(self.min_fixed, self.leading_tokens + 1)
+        by_count = size - F.when(labelled, self.leading_tokens).otherwise(fixed)
         return F.greatest(F.least(by_share, by_count), F.lit(0))
 
 
@@ -59,12 +66,13 @@ def drop_recurring_lines(docs: DataFrame, tree: TemplateTree = DEFAULT_TREE) ->
     """
     texts = docs.select("doc_id", text_or_empty().alias("text"), once(text_key()).alias("text_key"))
     recurring = _recurring(materialize_as_table(_routed_lines(texts, tree)), tree)
-    in_order = F.sort_array(F.collect_list(F.struct("place", "wildcards"))).alias("dropped")
+    reading = F.struct("place", "numberless", "wildcards")
+    in_order = F.sort_array(F.collect_list(reading)).alias("dropped")
     by_text = measure(recurring.groupBy("text_key").agg(in_order)).join_side
     text, dropped = F.col("text"), F.col("dropped")
 
     def templates(lines: Column) -> Column:
-        return F.transform(dropped, lambda d: _spell(lines[d["place"]], d["wildcards"]))
+        return F.transform(dropped, lambda d: _spell(lines[d["place"]], d))
 
     spelled = F.when(dropped.isNotNull(), F.array_distinct(using(lines_of(text), templates)))
     return lookup(texts, by_text, "text_key").select(
@@ -77,14 +85,24 @@ def drop_recurring_lines(docs: DataFrame, tree: TemplateTree = DEFAULT_TREE) ->
 
 
 def _routed_lines(texts: DataFrame, tree: TemplateTree) -> DataFrame:
-    """The `text_key`, `place` from 0, `leaf` and hashed `fields` of every line with a token."""
+    """The `text_key`, `place` from 0, `leaf` and hashed `fields` of every line with a token.
+
+    A data row that opens with a word comes twice: as it is, and `numberless` in case of a label.
+    """
     lines = texts.select("text_key", F.posexplode(lines_of(F.col("text"))).alias("place", "line"))
     line = F.col("line")
     masked = lines.withColumn("line", once(_masked(line))).where(line != "")
-    return masked.withColumn("size", _token_count(line)).select(
+    may_be_labelled = line.rlike("^[^ 0-9]++ [^0-9]*+[0-9]")
+    readings = F.when(may_be_labelled, F.array(line, _numberless(line))).otherwise(F.array(line))
+    read = masked.select("text_key", "place", F.posexplode(readings).alias("reading", "line"))
+    opening, numberless = F.substring_index(line, " ", tree.leading_tokens), F.col("reading") == 1
+    return read.withColumn("size", _token_count(line)).select(
         "text_key",
         "place",
-        F.xxhash64("size", F.substring_index(line, " ", tree.leading_tokens)).alias("leaf"),
+        numberless.alias("numberless"),
+        (numberless | ((F.col("size") <= tree.min_fixed) & ~line.rlike(_DIGIT))).alias("terse"),
+        F.xxhash64(opening).alias("opening"),
+        F.xxhash64("size", opening).alias("leaf"),
         F.transform(F.split(line, " "), lambda token: F.hash(token)).alias("fields"),
     )
 
@@ -101,30 +119,47 @@ def _masked(line: Column) -> Column:
     return F.when(is_plain, F.trim(line)).otherwise(using(words_of(line), mask))
 
 
+def _numberless(masked: Column) -> Column:
+    return F.regexp_replace(masked, "(?<![^ ])[^ 0-9]*+[0-9][^ ]*", WILDCARD)
+
+
 def _token_count(masked: Column) -> Column:
     return F.octet_length(masked) - F.octet_length(F.replace(masked, F.lit(" "))) + 1
 
 
 def _recurring(routed: DataFrame, tree: TemplateTree) -> DataFrame:
     """The lines whose template enough texts have. Most lines are their own template."""
-    lines = routed.withColumn("variant", F.xxhash64("leaf", "fields"))
+    lines = _with_allowance(routed, tree).withColumn("variant", F.xxhash64("leaf", "fields"))
     related = _with_relatives(_in_busy_leaves(lines, tree), tree)
-    templates = measure(_generalize(related, tree)).join_side
+    templates = measure(_generalize(related)).join_side
     placed = lookup(lines, templates, "variant").withColumn(
         "template", F.coalesce("template", "variant")
     )
     reach = placed.groupBy("template").agg(F.count_distinct("text_key").alias("documents"))
     recurring = reach.where(F.col("documents") >= tree.min_documents).select("template")
     found = matching(placed, measure(recurring).join_side, "template")
-    return found.select("text_key", "place", "wildcards").distinct()
+    widest = F.max(F.struct("numberless", "wildcards")).alias("reading")
+    return found.groupBy("text_key", "place").agg(widest).select("text_key", "place", "reading.*")
+
+
+def _with_allowance(routed: DataFrame, tree: TemplateTree) -> DataFrame:
+    """The lines with how many wildcards they are `allowed`; `numberless` ones only if labelled."""
+    terse = routed.where("terse").groupBy("opening").agg(F.count_distinct("text_key").alias("n"))
+    common = measure(terse.where(F.col("n") >= tree.label_documents)).join_side
+    uses = lookup(routed, common, "opening", "inner").groupBy("opening", "n")
+    labels = uses.agg((2 * F.col("n") > F.count_distinct("text_key")).alias("labelled"))
+    marked = lookup(routed, measure(labels.where("labelled").drop("n")).join_side, "opening")
+    labelled = F.col("labelled").isNotNull()
+    allowed = tree.wildcards_allowed(F.col("fields"), labelled)
+    return marked.where(labelled | ~F.col("numberless")).withColumn("allowed", allowed)
 
 
 def _in_busy_leaves(lines: DataFrame, tree: TemplateTree) -> DataFrame:
     """The distinct lines that may vary, of the leaves with lines enough for a template to recur."""
-    flexible = lines.where(tree.wildcards_allowed(F.col("fields")) > 0)
+    flexible = lines.where(F.col("allowed") > 0)
     leaves = lines.groupBy("leaf").count().where(F.col("count") >= tree.min_documents)
     busy = matching(flexible, measure(leaves.select("leaf")).join_side, "leaf")
-    return materialize_as_table(busy.select("variant", "leaf", "fields").distinct())
+    return materialize_as_table(busy.select("variant", "leaf", "allowed", "fields").distinct())
 
 
 def _with_relatives(variants: DataFrame, tree: TemplateTree) -> DataFrame:
@@ -134,8 +169,7 @@ def _with_relatives(variants: DataFrame, tree: TemplateTree) -> DataFrame:
     without its line's fields, so the work stays linear in the length of a line.
     """
     allowed, number = F.col("allowed"), F.col("number")
-    flexible = variants.withColumn("allowed", tree.wildcards_allowed(F.col("fields")))
-    numbered = flexible.withColumn("number", F.explode(F.sequence(F.lit(0), allowed)))
+    numbered = variants.withColumn("number", F.explode(F.sequence(F.lit(0), allowed)))
     start, end = (
         F.floor(edge * (F.size("fields") - tree.leading_tokens) / (allowed + 1)).cast("int")
         for edge in (number, number + 1)
@@ -147,19 +181,20 @@ def _with_relatives(variants: DataFrame, tree: TemplateTree) -> DataFrame:
     return materialize_as_table(matching(variants, measure(related).join_side, "variant"))
 
 
-def _generalize(variants: DataFrame, tree: TemplateTree) -> DataFrame:
+def _generalize(variants: DataFrame) -> DataFrame:
     """Each `variant`'s `template`, and the positions of that template's `wildcards`.
 
     A field's support is the number of the leaf's variants with that value in that position. The
     least supported fields vary, as many as are allowed, unless they tie with one that must stay.
     """
-    fields = variants.select("variant", "leaf", F.posexplode("fields").alias("position", "value"))
+    values = F.posexplode("fields").alias("position", "value")
+    fields = variants.select("variant", "leaf", "allowed", values)
     field = ["leaf", "position", "value"]
     supports = fields.groupBy(field).agg(F.count("*").alias("support"))
     in_order = F.sort_array(F.collect_list(F.struct("position", "value", "support")))
-    supported = lookup(fields, supports, field).groupBy("variant", "leaf")
+    supported = lookup(fields, supports, field).groupBy("variant", "leaf", "allowed")
     support = F.col("fields.support")
-    weakest_fixed = F.get(F.sort_array(support), tree.wildcards_allowed(support))
+    weakest_fixed = F.get(F.sort_array(support), F.col("allowed"))
     fixed = F.filter("fields", lambda field: field["support"] >= F.col("least"))
     return (
         supported.agg(in_order.alias("fields"))
@@ -173,8 +208,9 @@ def _generalize(variants: DataFrame, tree: TemplateTree) -> DataFrame:
     )
 
 
-def _spell(line: Column, wildcards: Column) -> Column:
+def _spell(line: Column, reading: Column) -> Column:
     def choose(field: Column, position: Column) -> Column:
-        return F.when(F.array_contains(wildcards, position), WILDCARD).otherwise(field)
+        return F.when(F.array_contains(reading["wildcards"], position), WILDCARD).otherwise(field)
 
-    return F.array_join(F.transform(F.split(_masked(line), " "), choose), " ")
+    masked = F.when(reading["numberless"], _numberless(_masked(line))).otherwise(_masked(line))
+    return F.array_join(F.transform(F.split(masked, " "), choose), " ")

@@ -28,19 +28,29 @@ def runs(items, count):
     return tuple(tuple(items[ends[n] : ends[n + 1]]) for n in range(count))
 
 
-def routed(line, tree):
-    tokens = words_of(line)
-    masked = ["<*>" if re.search("[0-9]", token) else token for token in tokens]
+def readings(line, tree):
+    """The line's fields, whether they are terse, and whether they count only after a label."""
+    tokens = tuple(words_of(line))
+    masked = tuple("<*>" if re.search("[0-9]", token) else token for token in tokens)
     if 2 * sum(a != b for a, b in zip(tokens, masked, strict=True)) <= len(tokens):
-        tokens = masked
-    leaf = len(tokens), *tokens[: tree.leading_tokens]
-    return leaf, tuple(tokens)
+        return [(masked, len(tokens) <= tree.min_fixed, False)]
+    return [(tokens, False, False)] + [(masked, True, True)] * (tokens[0] == masked[0])
 
 
-def leaf_templates(variants, tree):
+def labels_of(texts, tree):
+    opened, tersely = Counter(), Counter()
+    for text in set(texts):
+        found = [r for line in text.split("\n") if words_of(line) for r in readings(line, tree)]
+        opened.update({fields[: tree.leading_tokens] for fields, _, _ in found})
+        tersely.update({fields[: tree.leading_tokens] for fields, terse, _ in found if terse})
+    return {key for key, n in tersely.items() if n >= tree.label_documents and 2 * n > opened[key]}
+
+
+def leaf_templates(variants, tree, labels):
     size = len(variants[0])
     by_share = size * (100 - tree.fixed_percent) // 100
-    allowed = max(0, min(by_share, size - tree.min_fixed))
+    fixed = tree.leading_tokens if variants[0][: tree.leading_tokens] in labels else tree.min_fixed
+    allowed = max(0, min(by_share, size - fixed))
     cut = {v: list(enumerate(runs(v[tree.leading_tokens :], allowed + 1))) for v in variants}
     holders = Counter(stretch for stretches in cut.values() for stretch in stretches)
     related = [v for v in variants if any(holders[stretch] > 1 for stretch in cut[v])]
@@ -53,15 +63,30 @@ def leaf_templates(variants, tree):
 
 
 def plain_version(texts, tree):
-    lines = {line: routed(line, tree) for t in texts for line in t.split("\n") if words_of(line)}
-    leaves = grouped(set(lines.values()), lambda route: route[0])
-    mined = {leaf: leaf_templates([v for _, v in same], tree) for leaf, same in leaves.items()}
-    template = {line: (leaf, mined[leaf][fields]) for line, (leaf, fields) in lines.items()}
-    reach = Counter(t for text in set(texts) for t in set(map(template.get, text.split("\n"))) if t)
-    return [
-        "\n".join(x for x in text.split("\n") if reach[template.get(x)] < tree.min_documents)
+    labels = labels_of(texts, tree)
+    lines = {
+        line: [
+            fields
+            for fields, _, needs_label in readings(line, tree)
+            if not needs_label or fields[: tree.leading_tokens] in labels
+        ]
         for text in texts
-    ]
+        for line in text.split("\n")
+        if words_of(line)
+    }
+    leaves = grouped(set().union(*lines.values()), lambda v: (len(v), *v[: tree.leading_tokens]))
+    mined = {
+        variant: (leaf, template)
+        for leaf, same in leaves.items()
+        for variant, template in leaf_templates(same, tree, labels).items()
+    }
+
+    def templates(text):
+        return {mined[fields] for line in text.split("\n") for fields in lines.get(line, [])}
+
+    reach = Counter(template for text in set(texts) for template in templates(text))
+    recurring = {template for template, n in reach.items() if n >= tree.min_documents}
+    return ["\n".join(x for x in t.split("\n") if not templates(x) & recurring) for t in texts]
 
 
 def test_generated_lines_go_and_prose_stays(spark):
@@ -98,6 +123,22 @@ def test_only_the_fixed_share_limits_the_wildcards_of_a_long_line(spark, size, v
     assert_same_rows(cleaned, [([line("<*>")], "") if recurs else ([], text) for text in texts])
 
 
+def test_short_and_number_heavy_lines_vary_after_a_common_label(spark):
+    def page(n):
+        word = prose(f"word {n}", 2).replace(" ", "")
+        kept = [f"It was {word}", f"{n} {n * n} apples"]
+        if n:
+            kept += [f"Thanks to {word}", f"Total {n} {n + 1}"]
+        return [f"Posted by {word}", f"Updated 2024-01-{n + 1:02} 12:30:{n:02}", *kept]
+
+    pages = [page(n) for n in range(20)]
+    stories = [f"It was {prose(n, 10 + n)}" for n in range(30)]
+    cleaned = drop_recurring_lines(documents(spark, [*map("\n".join, pages), *stories]))
+    expected = [(["Posted by <*>", "Updated <*> <*>"], "\n".join(lines[2:])) for lines in pages]
+    expected += [([], story) for story in stories]
+    assert_same_rows(cleaned.select("templates", "text"), expected)
+
+
 def test_copies_repeats_and_odd_rows_make_no_line_recur(spark):
     rows = [*ODD_ROWS, *[(n, "one text\nunder many ids") for n in range(9)], (9, "again\n" * 9)]
     docs = with_clashing_columns(documents(spark, rows))
