@@ -4,13 +4,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.functions.evaluation import using
-from shelfmark.runtime import spread
+from shelfmark.runtime import limit_arrow_batches, spread
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 WORD = r"[^\x20\x09-\x0D]+"
 
-_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
-
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table `<folder>/<name>.parquet`, on all cores even if it is one small file."""
@@ -28,14 +26,8 @@ def decodable_text() -> Column:
 
 
 def texts_for_python(docs: DataFrame, *others: Column | str) -> DataFrame:
-    """Some columns and the decodable `text`, for handing to Python workers.
-
-    Unless the session has its own limit, Arrow batches are kept to 4 MB from now on. Texts would
-    fill Spark's far larger ones, and both sides keep the memory that their largest batch took.
-    """
-    settings = docs.sparkSession.conf
-    if settings.get(_ARROW_BATCH_BYTES, None) is None:
-        settings.set(_ARROW_BATCH_BYTES, "4m")
+    """Some columns and the decodable `text`, for handing to Python workers in small batches."""
+    limit_arrow_batches(docs.sparkSession)
     return docs.select(*others, decodable_text().alias("text"))
 
 

@@ -1,5 +1,6 @@
 """Readers of files, pages and services. The damaged inputs here are made up for the tests."""
 
+import gc
 import gzip
 import io
 import os
@@ -193,6 +194,23 @@ def test_a_service_bounds_its_tasks_retries_and_records_failures(spark):
     assert [(row.id, row.error) for row in replies if row.error] == [(0, "TimeoutError: slow")]
 
 
+def test_a_service_holds_few_requests_at_a_time_and_sends_each_whole(spark):
+    def report(request):
+        return f"{len(request['payload'])} {requests_held()}"
+
+    def requests_held():
+        return sum(type(held) is dict and "payload" in held for held in gc.get_objects())
+
+    size = F.when(F.col("id") == 7, 6_000_000).otherwise(1_000_000)
+    # Python tracks only the dictionaries that hold a container, hence the array.
+    columns = {"payload": F.repeat(F.lit("x"), size), "tracked": F.array("id")}
+    requests = spark.newSession().range(30).withColumns(columns)
+    replies = Service(report, max_in_flight=1).answer(requests, "id").collect()
+    sent, held = zip(*(map(int, row.body.split()) for row in sorted(replies)), strict=True)
+    assert list(sent) == [6_000_000 if n == 7 else 1_000_000 for n in range(30)]
+    assert 1 <= max(held) <= 6
+
+
 def test_http_calls_get_or_post(monkeypatch):
     def echo(call, timeout):
         line = f"{call.get_method()} {call.full_url} {call.get_header('Idempotency-key')}"
