@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shelfmark.functions.evaluation import once, using
 from shelfmark.llm.documents import lines_of, text_key, text_or_empty, without_lines, words_of
-from shelfmark.operators.joins import lookup, matching
+from shelfmark.operators.joins import lookup, matching, possibly_matching
 from shelfmark.runtime import materialize_as_table, measure
 
 WILDCARD = "<*>"
@@ -65,7 +65,7 @@ def drop_recurring_lines(docs: DataFrame, tree: TemplateTree = DEFAULT_TREE) ->
     columns are ignored, and no rows give no rows.
     """
     texts = docs.select("doc_id", text_or_empty().alias("text"), once(text_key()).alias("text_key"))
-    recurring = _recurring(materialize_as_table(_routed_lines(texts, tree)), tree)
+    recurring = _recurring(_in_busy_leaves(_routed_lines(texts, tree), tree), tree)
     reading = F.struct("place", "numberless", "wildcards")
     in_order = F.sort_array(F.collect_list(reading)).alias("dropped")
     by_text = measure(recurring.groupBy("text_key").agg(in_order)).join_side
@@ -85,7 +85,7 @@ def drop_recurring_lines(docs: DataFrame, tree: TemplateTree = DEFAULT_TREE) ->
 
 
 def _routed_lines(texts: DataFrame, tree: TemplateTree) -> DataFrame:
-    """The `text_key`, `place` from 0, `leaf` and hashed `fields` of every line with a token.
+    """The `text_key`, `place` from 0, `leaf` and masked `line` of every line with a token.
 
     A data row that opens with a word comes twice: as it is, and `numberless` in case of a label.
     """
@@ -103,7 +103,7 @@ def _routed_lines(texts: DataFrame, tree: TemplateTree) -> DataFrame:
         (numberless | ((F.col("size") <= tree.min_fixed) & ~line.rlike(_DIGIT))).alias("terse"),
         F.xxhash64(opening).alias("opening"),
         F.xxhash64("size", opening).alias("leaf"),
-        F.transform(F.split(line, " "), lambda token: F.hash(token)).alias("fields"),
+        "line",
     )
 
 
@@ -127,10 +127,24 @@ def _token_count(masked: Column) -> Column:
     return F.octet_length(masked) - F.octet_length(F.replace(masked, F.lit(" "))) + 1
 
 
-def _recurring(routed: DataFrame, tree: TemplateTree) -> DataFrame:
+def _in_busy_leaves(routed: DataFrame, tree: TemplateTree) -> DataFrame:
+    """The lines of the leaves with lines enough for a template to recur, as hashed `fields`.
+
+    All lines' fields would take as much disk as the texts. So the texts are read twice: to count
+    the leaves, and to split only these lines. A quiet leaf that slips through changes nothing.
+    """
+    routes = materialize_as_table(routed.select("text_key", "terse", "opening", "leaf"))
+    leaves = routes.groupBy("leaf").count().where(F.col("count") >= tree.min_documents)
+    fields = F.transform(F.split("line", " "), lambda token: F.hash(token))
+    busy = possibly_matching(routed, leaves, "leaf").withColumn("fields", once(fields))
+    lines = _with_allowance(busy, _labels(routes, tree), tree).drop("line", "terse", "opening")
+    return materialize_as_table(lines.withColumn("variant", F.xxhash64("leaf", "fields")))
+
+
+def _recurring(lines: DataFrame, tree: TemplateTree) -> DataFrame:
     """The lines whose template enough texts have. Most lines are their own template."""
-    lines = _with_allowance(routed, tree).withColumn("variant", F.xxhash64("leaf", "fields"))
-    related = _with_relatives(_in_busy_leaves(lines, tree), tree)
+    flexible = lines.where(F.col("allowed") > 0).select("variant", "leaf", "allowed", "fields")
+    related = _with_relatives(materialize_as_table(flexible.distinct()), tree)
     templates = measure(_generalize(related)).join_side
     placed = lookup(lines, templates, "variant").withColumn(
         "template", F.coalesce("template", "variant")
@@ -142,26 +156,23 @@ def _recurring(routed: DataFrame, tree: TemplateTree) -> DataFrame:
     return found.groupBy("text_key", "place").agg(widest).select("text_key", "place", "reading.*")
 
 
-def _with_allowance(routed: DataFrame, tree: TemplateTree) -> DataFrame:
-    """The lines with how many wildcards they are `allowed`; `numberless` ones only if labelled."""
-    terse = routed.where("terse").groupBy("opening").agg(F.count_distinct("text_key").alias("n"))
+def _labels(routes: DataFrame, tree: TemplateTree) -> DataFrame:
+    """Each `opening` that is a label, marked as `labelled`."""
+    terse = routes.where("terse").groupBy("opening").agg(F.count_distinct("text_key").alias("n"))
     common = measure(terse.where(F.col("n") >= tree.label_documents)).join_side
-    uses = lookup(routed, common, "opening", "inner").groupBy("opening", "n")
+    uses = lookup(routes, common, "opening", "inner").groupBy("opening", "n")
     labels = uses.agg((2 * F.col("n") > F.count_distinct("text_key")).alias("labelled"))
-    marked = lookup(routed, measure(labels.where("labelled").drop("n")).join_side, "opening")
+    return measure(labels.where("labelled").drop("n")).join_side
+
+
+def _with_allowance(lines: DataFrame, labels: DataFrame, tree: TemplateTree) -> DataFrame:
+    """The lines with how many wildcards they are `allowed`; `numberless` ones only if labelled."""
+    marked = lookup(lines, labels, "opening")
     labelled = F.col("labelled").isNotNull()
     allowed = tree.wildcards_allowed(F.col("fields"), labelled)
     return marked.where(labelled | ~F.col("numberless")).withColumn("allowed", allowed)
 
 
-def _in_busy_leaves(lines: DataFrame, tree: TemplateTree) -> DataFrame:
-    """The distinct lines that may vary, of the leaves with lines enough for a template to recur."""
-    flexible = lines.where(F.col("allowed") > 0)
-    leaves = lines.groupBy("leaf").count().where(F.col("count") >= tree.min_documents)
-    busy = matching(flexible, measure(leaves.select("leaf")).join_side, "leaf")
-    return materialize_as_table(busy.select("variant", "leaf", "allowed", "fields").distinct())
-
-
 def _with_relatives(variants: DataFrame, tree: TemplateTree) -> DataFrame:
     """The variants that may share a template with a different one, which little prose does.
 

@@ -10,7 +10,7 @@ from shelfmark import runtime
 from shelfmark.llm import queries
 from shelfmark.llm.line_templates import DEFAULT_TREE, TemplateTree, drop_recurring_lines
 from tests.brute_force import grouped
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_same_rows, local
 from tests.llm.corpus import (
     ODD_ROWS,
     documents,
@@ -147,6 +147,18 @@ def test_copies_repeats_and_odd_rows_make_no_line_recur(spark):
     assert drop_recurring_lines(docs.limit(0)).isEmpty()
 
 
+def test_lines_that_cannot_recur_take_less_than_a_byte_of_disk_per_word(spark):
+    def stored_bytes():
+        tables = local(runtime.shared_folder(spark)).rglob("*.parquet")
+        return sum(file.stat().st_size for file in tables)
+
+    stories = [prose(n, 1_000) for n in range(100)]
+    before = stored_bytes()
+    cleaned = drop_recurring_lines(documents(spark, [f"{story}\nShare this" for story in stories]))
+    assert_same_rows(cleaned.select("doc_id", "text"), enumerate(stories))
+    assert stored_bytes() - before < 100 * 1_000
+
+
 @pytest.mark.parametrize("broadcast_bytes", [runtime.BROADCAST_BYTES, -1])
 def test_noise_matches_the_plain_version(spark, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(runtime, "BROADCAST_BYTES", broadcast_bytes)

@@ -208,3 +208,13 @@ def test_page_rank_is_the_same_by_both_methods(spark, few, steps):
     ranked = page_rank(frame(spark, "left long, right long", links), steps, 0.85, few).collect()
     expected = brute_force.page_rank([((False, a), (True, b)) for a, b in links], steps)
     assert {row[:3]: row.score for row in ranked} == pytest.approx(expected, rel=1e-12, abs=0)
+
+
+@pytest.mark.parametrize(("words", "most_keys"), [(joins._BITMAP_WORDS, 105), (4, 500)])
+def test_a_bitmap_keeps_whole_keys_and_loses_no_match(spark, skewed, monkeypatch, words, most_keys):
+    monkeypatch.setattr(joins, "_BITMAP_WORDS", words)
+    wanted = spark.range(100).select(F.col("id").cast("string").alias("key"))
+    kept = dict(joins.possibly_matching(skewed, wanted, "key").groupBy("key").count().collect())
+    assert kept.items() <= dict(skewed.groupBy("key").count().collect()).items()
+    assert kept.keys() >= set(map(str, range(100))) and len(kept) <= most_keys
+    assert joins.possibly_matching(skewed, wanted.limit(0), "key").isEmpty()
